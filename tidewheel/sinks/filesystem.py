@@ -1,0 +1,53 @@
+"""The few file operations that tables need, on whichever file system a path belongs to."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class FileSystem:
+    """The Hadoop file system of `root`, which Spark also uses to read and write it."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
+
+    def glob(self, pattern: str) -> list[str]:
+        """The paths that match `pattern`, in name order."""
+        matches = self._fs.globStatus(self._path(pattern)) or []
+        return sorted(match.getPath().toString() for match in matches)
+
+    def exists(self, path: str) -> bool:
+        """Whether a file or folder is there."""
+        return self._fs.exists(self._path(path))
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Create a small file so that readers see all of it or nothing."""
+        draft = self._path(f"{path}.{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if self.exists(path) or not self._fs.rename(draft, self._path(path)):
+            raise FileExistsError(path)
+
+    def create_folder(self, path: str) -> None:
+        """Make sure that a folder exists, and remember it if it had to be made."""
+        if not self.exists(path) and self._fs.mkdirs(self._path(path)):
+            self._own_folders.add(path)
+
+    def remove_own_folder(self, path: str) -> None:
+        """Remove a folder if this object made it. Anything else is left alone."""
+        if path in self._own_folders:
+            self._own_folders.remove(path)
+            self._fs.delete(self._path(path), True)
