@@ -26,6 +26,16 @@ def exact(number: float) -> Column:
     return F.lit(Decimal(str(number)))
 
 
+def to_cents(amount: ColumnLike) -> Column:
+    """A two-decimal amount as a whole number, which windows add up far faster than a decimal."""
+    return (as_column(amount) * 100).cast("bigint")
+
+
+def from_cents(cents: ColumnLike) -> Column:
+    """The inverse of `to_cents`."""
+    return (as_column(cents) * exact(0.01)).cast("decimal(20,2)")
+
+
 def ratio(numerator: ColumnLike, denominator: ColumnLike) -> Column:
     """The quotient as a double; null if the denominator is zero."""
     return F.try_divide(as_column(numerator).cast("double"), as_column(denominator))

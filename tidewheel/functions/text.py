@@ -30,7 +30,8 @@ def ascii_words(text: ColumnLike) -> Column:
 
     Other characters are deleted rather than split at: "Don't" gives "dont".
     """
-    kept = F.lower(F.regexp_replace(text, r"[^a-zA-Z0-9\s]+", ""))
+    # The named class is ASCII only, and in the JVM many times faster than the same three ranges.
+    kept = F.lower(F.regexp_replace(text, r"[^\p{Alnum}\s]", ""))
     return F.array_remove(F.split(F.replace(kept, F.lit("\n"), F.lit(" ")), " "), "")
 
 

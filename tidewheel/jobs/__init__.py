@@ -1,16 +1,46 @@
 """The jobs, one package per business area. Each module has up to three layers:
 
-- transforms and views, which take and return DataFrames and do no I/O;
-- `run_<job>(spark, <sources>, job, ...)`, which reads streams and keeps an output current;
+- transforms and views, which take and return DataFrames;
+- `run_<job>(spark, <sources>, ...)`, which reads its sources and keeps an output current;
 - `<job>(spark, data_dir)`, which replays a captured dataset and returns the final result.
 
 Where plain SQL can state a result, `sql/<job>.sql` beside the code does so for DuckDB.
 """
 
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 
+def entry_points() -> dict[str, Callable]:
+    """Every `run_<job>` function, by job name."""
+    return {
+        function.__name__.removeprefix("run_"): function
+        for function in _functions()
+        if function.__name__.startswith("run_")
+    }
+
+
+def replays() -> dict[str, Callable]:
+    """Every function that replays a dataset, by name."""
+    return {
+        function.__name__: function
+        for function in _functions()
+        if list(inspect.signature(function).parameters) == ["spark", "data_dir"]
+    }
+
+
 def specifications() -> dict[str, str]:
-    """For each job that has one, the SQL statement of what its replay returns."""
+    """For each replay that has one, the SQL statement of what it returns."""
     paths = sorted(Path(__file__).parent.glob("*/sql/*.sql"))
     return {path.stem: path.read_text(encoding="utf-8") for path in paths}
+
+
+def _functions() -> Iterator[Callable]:
+    for found in pkgutil.walk_packages(__path__, f"{__name__}."):
+        module = importlib.import_module(found.name)
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            if function.__module__ == module.__name__ and not name.startswith("_"):
+                yield function

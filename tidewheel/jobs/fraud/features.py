@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel import schemas
-from tidewheel.functions.numbers import ratio
+from tidewheel.functions.numbers import from_cents, ratio, to_cents
 from tidewheel.functions.time import DAY, HOUR
 from tidewheel.jobs.fraud.alerts import LATENESS, TIME
 from tidewheel.operators.sessions import SESSION_START
@@ -32,11 +32,11 @@ def rolling_features(
     for name, span in horizons.items():
         sums[f"count_{name}"] = RangeSum(F.lit(1), span)
         sums[f"priced_{name}"] = RangeSum(F.col("amount").isNotNull().cast("int"), span)
-        sums[f"sum_{name}"] = RangeSum(F.col("amount"), span)
+        sums[f"sum_{name}"] = RangeSum(to_cents("amount"), span)
         features += [
             F.col(f"count_{name}"),
-            F.col(f"sum_{name}").cast("decimal(20,2)"),
-            ratio(f"sum_{name}", f"priced_{name}").alias(f"mean_{name}"),
+            from_cents(f"sum_{name}").alias(f"sum_{name}"),
+            ratio(f"sum_{name}", F.col(f"priced_{name}") * 100).alias(f"mean_{name}"),
         ]
     history = range_sums(payments, ["user_id"], TIME, "log_offset", **sums)
     moments = payments.select("log_offset", "user_id", TIME)

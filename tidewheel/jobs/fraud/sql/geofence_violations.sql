@@ -10,7 +10,7 @@ WITH located AS (
     FROM transactions AS t
     JOIN customers AS c ON c.customer_id = t.user_id
     WHERE regexp_full_match(t.location, '-?[0-9]+(\.[0-9]+)?,-?[0-9]+(\.[0-9]+)?')
-        AND isfinite(c.fence_km)
+        AND isfinite(c.home_lat + c.home_lon + c.fence_km)
 ),
 angles AS (
     SELECT

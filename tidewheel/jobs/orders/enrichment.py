@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel import schemas
+from tidewheel.functions.numbers import from_cents, to_cents
 from tidewheel.functions.time import DAY, HOUR
 from tidewheel.jobs.customers.profiles import current_profiles, with_profile_as_of
 from tidewheel.jobs.orders.events import TIME, new_orders
@@ -59,7 +60,7 @@ def point_in_time_features(
         "transaction_time",
         "log_offset",
         payments_30d=RangeSum(F.lit(1), 30 * DAY),
-        spend_30d=RangeSum(F.col("amount"), 30 * DAY),
+        spend_30d=RangeSum(to_cents("amount"), 30 * DAY),
     )
     profile = F.struct(F.when(~F.col("is_deleted"), F.col("segment")).alias("segment"))
     profiles = versions(changes, _CUSTOMER, "changed_at", "log_offset", "profile", profile)
@@ -70,7 +71,7 @@ def point_in_time_features(
         "web_events_1h",
         "cart_adds_1h",
         "payments_30d",
-        F.col("spend_30d").cast("decimal(20,2)"),
+        from_cents("spend_30d").alias("spend_30d"),
         "profile.segment",
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewheel import schemas
 from tidewheel.functions.numbers import ratio
 from tidewheel.jobs.orders.events import TIME, new_orders
-from tidewheel.operators.folds import Fold, fold_by_key
+from tidewheel.operators.folds import Fold, fold_by_key, register_fold
 from tidewheel.replay import Replay, load
 from tidewheel.sinks.tables import KeyedTable
 from tidewheel.sources import StreamSource, read_stream
@@ -70,5 +70,6 @@ def sum_odd_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order value of every product in a dataset."""
+    """The order value of every product in a dataset. Also makes `order_value` available in SQL."""
+    register_fold(spark, ORDER_VALUE)
     return product_values(load(spark, data_dir, "raw_orders"))

@@ -26,9 +26,7 @@ def audit_lateness(
     A record is dropped if the newest event that arrived before it had already closed its window.
     """
     arrival = KeyOrder.fit(log, [], ["log_offset"])
-    records = arrival.scan(
-        log.select("log_offset", time).distinct(), high_mark=running_max(time, exclusive=True)
-    )
+    records = arrival.scan(log.select("log_offset", time).distinct(), high_mark=running_max(time))
     high_mark = F.col("high_mark")
     dropped = high_mark >= shift(floor_time(time, size), size + allowance)
     behind = high_mark > F.col(time)

@@ -2,13 +2,16 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewheel.functions.columns import ColumnLike
 from tidewheel.session import cut_lineage
 
+Classifier = GeneralizedLinearRegressionModel
+
 
 def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, path: str) -> None:
     """Learn the boolean `label` from the rows that have one, and save the model to a new path.
@@ -25,27 +28,31 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str, pat
     )
     total, positives = training.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, total):
+        class_size = F.when(F.col("id") == 1, positives).otherwise(total - positives)
         training = examples.sparkSession.range(2).select(
             _vector([F.lit(0.0)] * len(features)).alias("features"),
             F.col("id").cast("double").alias("label"),
-            (F.when(F.col("id") == 1, positives).otherwise(total - positives) + 1.0).alias("weight"),
+            (class_size + 1.0).alias("weight"),
         )
-    learner = LogisticRegression(regParam=0.01, maxIter=30, tol=1e-4, weightCol="weight")
+    # With few features, reweighted least squares needs far fewer passes than gradient methods.
+    learner = GeneralizedLinearRegression(
+        family="binomial", regParam=0.01, maxIter=10, tol=0.01, weightCol="weight"
+    )
     learner.fit(training).save(path)
 
 
-def load_classifier(path: str) -> LogisticRegressionModel:
+def load_classifier(path: str) -> Classifier:
     """The model that `fit_classifier` saved."""
-    return LogisticRegressionModel.load(path)
+    return Classifier.load(path)
 
 
 def with_probability(
-    rows: DataFrame, model: LogisticRegressionModel, features: Sequence[str], name: str
+    rows: DataFrame, model: Classifier, features: Sequence[str], name: str
 ) -> DataFrame:
     """Add the probability that each row's label is true."""
     scored = model.transform(rows.withColumn("features", _vector(features)))
-    return scored.select(*rows.columns, F.get(vector_to_array(F.col("probability")), 1).alias(name))
+    return scored.select(*rows.columns, F.col("prediction").alias(name))
 
 
-def _vector(features: Sequence[str | Column]) -> Column:
+def _vector(features: Sequence[ColumnLike]) -> Column:
     return array_to_vector(F.array(*features).cast("array<double>"))

@@ -1,8 +1,9 @@
 """Caller-defined, mergeable aggregates."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,14 +39,13 @@ def register_fold(spark: SparkSession, fold: Fold) -> None:
     arrow_type = to_arrow_type(DataType.fromDDL(fold.state_type))
 
     def add_rows(*columns: pa.Array) -> pa.Scalar:
-        rows = zip(*(column.to_pylist() for column in columns))
-        return pa.scalar(reduce(lambda state, row: fold.add(state, *row), rows, fold.start), arrow_type)
+        state = fold.start
+        for row in _rows(columns):
+            state = fold.add(state, *row)
+        return pa.scalar(state, arrow_type)
 
     def merge_states(states: pa.Array) -> pa.Scalar:
-        values = states.to_pylist()
-        if pa.types.is_struct(arrow_type):
-            values = [tuple(value.values()) for value in values]
-        return pa.scalar(reduce(fold.merge, values, fold.start), arrow_type)
+        return pa.scalar(reduce(fold.merge, _values(states), fold.start), arrow_type)
 
     for name, function in ((fold.name, add_rows), (f"{fold.name}_merge", merge_states)):
         spark.udf.register(name, F.arrow_udf(function, fold.state_type))
@@ -58,7 +58,6 @@ def fold_by_key(
 
     Rows are folded where they are read, and only one state per key and task is shuffled.
     """
-    spark = rows.sparkSession
     schema = StructType([rows.schema[key] for key in keys])
     schema = schema.add("state", DataType.fromDDL(fold.state_type))
     arrow_schema = to_arrow_schema(schema)
@@ -67,18 +66,32 @@ def fold_by_key(
     def as_batch(states: dict) -> pa.RecordBatch:
         return pa.record_batch([*map(list, zip(*states)), list(states.values())], arrow_schema)
 
-    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def fold_partition(
+        step: Callable[..., object], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         states = {}
-        for batch in batches:
-            for row in zip(*(column.to_pylist() for column in batch.columns)):
-                key = row[:key_count]
-                states[key] = fold.add(states.get(key, fold.start), *row[key_count:])
-            if len(states) >= _MAX_OPEN_STATES:
+        for row in chain.from_iterable(_rows(batch.columns) for batch in batches):
+            key = row[:key_count]
+            # Handing on only at a new key keeps each key whole when the input is sorted.
+            if len(states) >= _MAX_OPEN_STATES and key not in states:
                 yield as_batch(states)
                 states = {}
+            states[key] = step(states.get(key, fold.start), *row[key_count:])
         if states:
             yield as_batch(states)
 
-    register_fold(spark, fold)
-    partial_states = rows.select(*keys, *inputs).mapInArrow(fold_partition, schema)
-    return partial_states.groupBy(*keys).agg(F.expr(f"{fold.name}_merge(state) AS state"))
+    return (
+        rows.select(*keys, *inputs)
+        .mapInArrow(partial(fold_partition, fold.add), schema)
+        .repartition(*keys)
+        .sortWithinPartitions(*keys)
+        .mapInArrow(partial(fold_partition, fold.merge), schema)
+    )
+
+
+def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:
+    return zip(*map(_values, columns))
+
+
+def _values(column: pa.Array) -> Iterable:
+    return _rows(column.flatten()) if pa.types.is_struct(column.type) else column.to_pylist()

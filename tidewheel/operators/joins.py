@@ -49,16 +49,19 @@ def interval_join(
 
     Works on tables and on streams; if both streams have watermarks, Spark evicts rows that can no
     longer match. A time bucket is part of the join key, so a busy key is spread over tasks and its
-    rows are compared only with those nearby in time.
+    rows are compared only with those nearby in time. `right` goes to two buckets, so it should be
+    the smaller side.
     """
     width = micros(max(before + after, MICROSECOND))
-    at = F.unix_micros(left_time)
-    reach = F.sequence(F.floor((at - micros(before)) / width), F.floor((at + micros(after)) / width))
+    at = F.unix_micros(right_time)
+    first, last = (F.floor((at + micros(span)) / width) for span in (-after, before))
     renamed = {key: f"_right_{key}" for key in (*keys, "_bucket")}
-    left = left.dropna(subset=list(keys)).withColumn("_bucket", F.explode(reach))
+    left = left.dropna(subset=list(keys)).withColumn(
+        "_bucket", F.floor(F.unix_micros(left_time) / width)
+    )
     right = (
         right.dropna(subset=list(keys))
-        .withColumn("_bucket", F.floor(F.unix_micros(right_time) / width))
+        .withColumn("_bucket", F.explode(F.sequence(first, last)))
         .withColumnsRenamed(renamed)
     )
     conditions = [

@@ -1,8 +1,8 @@
 """Running values along each key's rows, without giving a hot key to a single task.
 
 `Window.partitionBy(key)` sorts all rows of a key in one task. Here the order of a hot key is cut
-into slices of similar size instead. Windows run inside each slice, and a summary with one row per
-slice carries the result across the cuts. Ordinary keys stay whole and pay for one shuffle only.
+into slices instead. Windows run inside each slice, and a summary with one row per slice carries the
+result across the cuts. Ordinary keys stay whole, and all rows are shuffled only once.
 """
 
 from collections.abc import Callable, Sequence
@@ -11,118 +11,95 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tidewheel.functions.columns import ColumnLike, as_column
 from tidewheel.operators.joins import join_null_safe
 from tidewheel.operators.latest import top_n
-from tidewheel.session import task_slots
+from tidewheel.operators.slices import SLICE, Slices, as_tuple
 
-MIN_SLICE_ROWS_SETTING = "spark.tidewheel.minSliceRows"
-_DEFAULT_MIN_SLICE_ROWS = 5000
-_SLICES_PER_TASK = 4
-_PROBES_PER_SLICE = 20
-
-_SLICE = "_slice"
 _UP_TO_HERE = (Window.unboundedPreceding, Window.currentRow)
 _BEFORE_HERE = (Window.unboundedPreceding, -1)
 _EVERYTHING = (Window.unboundedPreceding, Window.unboundedFollowing)
 
+_Windowed = Callable[[Column, WindowSpec], Column]
+
 
 @dataclass(frozen=True)
 class Scan:
-    """A running aggregate that can be computed slice by slice.
+    """A window function that can be computed slice by slice.
 
-    `fold` is the window aggregate, `summarise` reduces a slice given each row's value and position,
-    and `join` combines the carry from other slices with the result inside the slice.
+    `inside` is the function within a slice. `summarise` reduces a slice, given each row's value and
+    position, and `across` turns the summaries into each slice's carry. `join` combines a row's
+    carry, which may be null, with its result inside the slice.
     """
 
     value: Column
-    fold: Callable[[Column], Column]
+    inside: _Windowed
     summarise: Callable[[Column, Column], Column]
+    across: _Windowed
     join: Callable[[Column, Column], Column]
-    rows: tuple[int, int] = _UP_TO_HERE
-    slices: tuple[int, int] = _BEFORE_HERE
 
 
 def running_sum(value: ColumnLike) -> Scan:
     """The sum of the non-null values up to and including the row."""
     return Scan(
         as_column(value),
-        fold=F.sum,
+        inside=_over(F.sum, _UP_TO_HERE),
         summarise=lambda value, _: F.sum(value),
+        across=_over(F.sum, _BEFORE_HERE),
         join=lambda carry, local: F.coalesce(carry + local, carry, local),
     )
 
 
-def running_max(value: ColumnLike, exclusive: bool = False) -> Scan:
-    """The greatest value up to the row, or before it if `exclusive`."""
+def running_max(value: ColumnLike) -> Scan:
+    """The greatest value up to and including the row."""
     return Scan(
         as_column(value),
-        fold=F.max,
+        inside=_over(F.max, _UP_TO_HERE),
         summarise=lambda value, _: F.max(value),
+        across=_over(F.max, _BEFORE_HERE),
         join=F.greatest,
-        rows=_BEFORE_HERE if exclusive else _UP_TO_HERE,
     )
 
 
 def running_last(value: ColumnLike) -> Scan:
     """The latest non-null value up to and including the row."""
+
+    def last(column: Column) -> Column:
+        return F.last(column, ignorenulls=True)
+
     return Scan(
         as_column(value),
-        fold=lambda value: F.last(value, ignorenulls=True),
+        inside=_over(last, _UP_TO_HERE),
         summarise=lambda value, at: F.max_by(value, F.when(value.isNotNull(), at)),
-        join=lambda carry, local: F.coalesce(local, carry),
+        across=_over(last, _BEFORE_HERE),
+        join=_carry_if_missing,
     )
 
 
 def previous_value(value: ColumnLike) -> Scan:
     """Like `lag`, for a value that is never null."""
-    return Scan(
-        as_column(value),
-        fold=F.first,
-        summarise=F.max_by,
-        join=lambda carry, local: F.coalesce(local, carry),
-        rows=(-1, -1),
-        slices=(-1, -1),
-    )
+    return Scan(as_column(value), _over(F.lag), F.max_by, _over(F.lag), _carry_if_missing)
 
 
 def next_value(value: ColumnLike) -> Scan:
     """Like `lead`, for a value that is never null."""
-    return Scan(
-        as_column(value),
-        fold=F.first,
-        summarise=F.min_by,
-        join=lambda carry, local: F.coalesce(local, carry),
-        rows=(1, 1),
-        slices=(1, 1),
-    )
+    return Scan(as_column(value), _over(F.lead), F.min_by, _over(F.lead), _carry_if_missing)
 
 
 def key_total(value: ColumnLike) -> Scan:
     """The sum over all rows of the key."""
-    return Scan(
-        as_column(value),
-        fold=F.sum,
-        summarise=lambda value, _: F.sum(value),
-        join=F.coalesce,
-        rows=_EVERYTHING,
-        slices=_EVERYTHING,
-    )
+    total = _over(F.sum, _EVERYTHING)
+    return Scan(as_column(value), total, lambda value, _: F.sum(value), total, F.coalesce)
 
 
 @dataclass(frozen=True)
 class KeyOrder:
-    """The rows of each key in ascending `order`; without keys, all rows form one sequence.
-
-    `slice_id` numbers the slices of hot keys and is null for other keys. It is None if no key is
-    hot. Rows that tie in `order` always share a slice.
-    """
+    """The rows of each key in ascending `order`; without keys, all rows form one sequence."""
 
     keys: Sequence[str]
     order: Sequence[ColumnLike]
-    slice_id: Column | None
+    slices: Slices | None
 
     @classmethod
     def fit(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]) -> Self:
@@ -131,123 +108,77 @@ class KeyOrder:
         The cuts affect only how evenly work is spread, never a result. `rows` may therefore be any
         cheap stand-in with about the same distribution as the rows that are scanned later.
         """
-        return cls(keys, order, _choose_slices(rows, keys, order))
+        return cls(keys, order, Slices.choose(rows, keys, order))
 
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add or replace one column per scan."""
-        window = self._inside_slice()
-        local = {
-            name: scan.fold(scan.value).over(window.rowsBetween(*scan.rows))
-            for name, scan in scans.items()
-        }
-        if self.slice_id is None:
+        local = {name: scan.inside(scan.value, self._inside()) for name, scan in scans.items()}
+        if self.slices is None:
             return rows.withColumns(local)
 
-        sliced = rows.withColumn(_SLICE, self.slice_id)
-        position = _tuple(self.order)
+        position = as_tuple(self.order)
         summaries = (
-            sliced.filter(F.col(_SLICE).isNotNull())
-            .groupBy(*self.keys, _SLICE)
-            .agg(*(s.summarise(s.value, position).alias(_carry(n)) for n, s in scans.items()))
-        )
-        across = self._across_slices()
-        carries = summaries.withColumns(
-            {
-                _carry(name): scan.fold(F.col(_carry(name))).over(across.rowsBetween(*scan.slices))
-                for name, scan in scans.items()
-            }
-        )
-        joined = {name: s.join(F.col(_carry(name)), F.col(name)) for name, s in scans.items()}
-        return (
-            self._attach(sliced.withColumns(local), carries)
-            .withColumns(joined)
-            .drop(*map(_carry, scans))
+            self._hot(rows)
+            .groupBy(*self.keys, SLICE)
+            .agg(*(scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()))
         )
+        carries = {name: scan.across(F.col(name), self._across()) for name, scan in scans.items()}
+        joins = {name: scan.join for name, scan in scans.items()}
+        return self._stitch(rows, local, summaries.withColumns(carries), joins)
 
     def preceding(self, rows: DataFrame, value: Column, count: int, name: str) -> DataFrame:
         """Add the non-null `value` of up to `count` rows before each row, oldest first."""
-        window = self._inside_slice()
-        local = F.array_compact(
-            F.array(*(F.lag(value, back).over(window) for back in range(count, 0, -1)))
-        )
-        if self.slice_id is None:
-            return rows.withColumn(name, local)
+        last_few = _over(F.collect_list, (-count, -1))
+        local = {name: last_few(value, self._inside())}
+        if self.slices is None:
+            return rows.withColumns(local)
+
+        def join(carry: Column, inside: Column) -> Column:
+            missing = F.least(count - F.size(inside), F.size(carry))
+            topped_up = F.concat(F.slice(carry, -missing, missing), inside)
+            return F.when(carry.isNotNull() & (missing > 0), topped_up).otherwise(inside)
 
-        sliced = rows.withColumn(_SLICE, self.slice_id)
         newest_first = [as_column(column).desc() for column in self.order]
-        hot = sliced.filter(F.col(_SLICE).isNotNull())
         entries = F.sort_array(F.collect_list(F.struct("_age", value.alias("value"))), asc=False)
         tails = (
-            top_n(hot, [*self.keys, _SLICE], newest_first, count, "_age")
-            .groupBy(*self.keys, _SLICE)
-            .agg(entries["value"].alias(_carry(name)))
+            top_n(self._hot(rows), [*self.keys, SLICE], newest_first, count, "_age")
+            .groupBy(*self.keys, SLICE)
+            .agg(entries["value"].alias(name))
         )
-        earlier = F.collect_list(_carry(name)).over(self._across_slices().rowsBetween(-count, -1))
-        carries = tails.withColumn(_carry(name), F.flatten(earlier))
-        both = F.coalesce(F.concat(_carry(name), name), F.col(name))
-        return (
-            self._attach(sliced.withColumn(name, local), carries)
-            .withColumn(name, F.reverse(F.slice(F.reverse(both), 1, count)))
-            .drop(_carry(name))
+        carries = tails.withColumn(name, F.flatten(last_few(F.col(name), self._across())))
+        return self._stitch(rows, local, carries, {name: join})
+
+    def _hot(self, rows: DataFrame) -> DataFrame:
+        return self.slices.label(rows.filter(self.slices.is_hot))
+
+    def _inside(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([SLICE] if self.slices else [])).orderBy(*self.order)
+
+    def _across(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys).orderBy(SLICE)
+
+    def _stitch(
+        self,
+        rows: DataFrame,
+        local: dict[str, Column],
+        carries: DataFrame,
+        joins: dict[str, Callable[[Column, Column], Column]],
+    ) -> DataFrame:
+        """Join local results with carries, which are safe to broadcast: one row per slice."""
+        carried = {name: f"_carry_{name}" for name in local}
+        joined = join_null_safe(
+            self.slices.label(rows).withColumns(local),
+            F.broadcast(carries.withColumnsRenamed(carried)),
+            [*self.keys, SLICE],
+            "left",
         )
+        results = {name: join(F.col(carried[name]), F.col(name)) for name, join in joins.items()}
+        return joined.withColumns(results).drop(SLICE, *carried.values())
 
-    def _inside_slice(self) -> WindowSpec:
-        slices = [] if self.slice_id is None else [_SLICE]
-        return Window.partitionBy(*self.keys, *slices).orderBy(*self.order)
-
-    def _across_slices(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys).orderBy(_SLICE)
-
-    def _attach(self, sliced: DataFrame, carries: DataFrame) -> DataFrame:
-        """Join the carries: one row per slice, and so a few per task slot at any data size."""
-        on = [*self.keys, _SLICE]
-        return join_null_safe(sliced, F.broadcast(carries), on, "left").drop(_SLICE)
-
-
-def _carry(name: str) -> str:
-    return f"_carry_{name}"
-
-
-def _tuple(columns: Sequence[ColumnLike]) -> Column:
-    """A struct that compares as the columns do, one after the other."""
-    fields = [as_column(column).alias(f"c{index}") for index, column in enumerate(columns)]
-    return F.struct(*fields or [F.lit(0).alias("c0")])
-
-
-def _choose_slices(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnLike]
-) -> Column | None:
-    """Pick cut points the way a range partitioner does, from a fixed number of probe rows."""
-    spark = rows.sparkSession
-    min_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(_DEFAULT_MIN_SLICE_ROWS)))
-    total = rows.count()
-    slice_rows = max(total // (_SLICES_PER_TASK * task_slots(spark)), min_rows)
-    if total < 2 * slice_rows:
-        return None
-
-    place = F.struct(_tuple(keys).alias("key"), _tuple(order).alias("at"))
-    step = min(_PROBES_PER_SLICE, slice_rows)
-    probes = rows.select(place.alias("place")).sample(fraction=step / slice_rows, seed=0)
-    cut_count, cuts_json = (
-        probes.groupBy("place.key")
-        .agg(F.sort_array(F.collect_list("place")).alias("places"))
-        .filter(F.size("places") >= 2 * step)
-        .select(F.posexplode("places").alias("rank", "place"))
-        .filter(F.col("rank") % step == step - 1)
-        .agg(F.count("*"), F.to_json(F.collect_list("place")))
-        .first()
-    )
-    if cut_count == 0:
-        return None
-
-    cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(probes.schema["place"].dataType)))
-    strides = F.array(*(F.lit(1 << bit) for bit in reversed(range(cut_count.bit_length()))))
 
-    def bisect(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(cuts, passed + stride - 1) < place, passed + stride).otherwise(passed)
+def _over(function: Callable[[Column], Column], frame: tuple[int, int] | None = None) -> _Windowed:
+    return lambda value, window: function(value).over(window.rowsBetween(*frame) if frame else window)
 
-    def only_if_cut(passed: Column) -> Column:
-        below, above = (F.get(cuts, index)["key"] for index in (passed - 1, passed))
-        return F.when((below == place["key"]) | (above == place["key"]), passed)
 
-    return F.aggregate(strides, F.lit(0), bisect, only_if_cut)
+def _carry_if_missing(carry: Column, local: Column) -> Column:
+    return F.coalesce(local, carry)
