@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -14,6 +15,8 @@ def spark():
         "spark.master": "local[*]",
         "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "2",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
         # No result may depend on the session's zone, so the tests use an inconvenient one.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
@@ -47,6 +50,11 @@ def awkward_dir(awkward, tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("awkward"), awkward)
 
 
+@pytest.fixture(params=["medium_dir", "awkward_dir"])
+def any_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
@@ -69,3 +77,27 @@ def configure(spark):
 def tiny_slices(configure):
     """Make even a few rows count as a hot key, so that the sliced path runs."""
     configure({MIN_SLICE_ROWS_SETTING: "1"})
+
+
+@pytest.fixture(scope="session")
+def finished_cases():
+    return {}
+
+
+@pytest.fixture
+def side_by_side(request, finished_cases):
+    """Call a check with the parameters of this case, running all selected cases of the test at once.
+
+    On small data Spark mostly plans on one thread, so this makes a test over all jobs several times
+    faster. Each case still passes or fails by itself.
+    """
+
+    def run(check):
+        if request.node not in finished_cases:
+            with ThreadPoolExecutor(max_workers=6) as pool:
+                for case in request.session.items:
+                    if case.function is request.function:
+                        finished_cases[case] = pool.submit(check, **case.callspec.params)
+        finished_cases[request.node].result()
+
+    return run

@@ -47,4 +47,4 @@ class ApacheAvro:
             return None
         text = record.toString()
         # The library replaces invalid UTF-8 instead of refusing it.
-        return json.loads(text) if decoder.isEnd() and "�" not in text else None
+        return json.loads(text) if decoder.isEnd() and "\ufffd" not in text else None

@@ -40,9 +40,9 @@ REGIONS = ["north", "south", "Süd", "", None]
 TEXTS = [
     "hello, what time is it",
     "this",
-    " QUIT ",
+    " QUIT\u00a0",
     "exit",
-    "  ",
+    "\u2003 ",
     "",
     "éhi hi_ hi2",
     "How's it going?",
@@ -61,9 +61,11 @@ def write_dataset(folder: Path, tables: dict[str, pa.Table]) -> str:
 
 
 def deliver(folder: Path, table: pa.Table) -> str:
-    """Add one more file to a folder."""
+    """Add one more file to a folder, so that a running job sees all of it or nothing."""
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, folder / f".{name}")
+    (folder / f".{name}").rename(folder / name)
     return str(folder)
 
 
@@ -182,7 +184,7 @@ class _Maker(Random):
             event_id=lambda: self.choice([None, *[f"e{self.randrange(900)}"] * 9]),
             user_id=self.rare_user,
             session_id=[*["s0"] * 6, *(f"s{n}" for n in range(1, 12)), "", None],
-            page_url=["/a", "/b", "/é", "/￮", "/😀", None],
+            page_url=["/a", "/b", "/é", "/\uffee", "/😀", None],
             page_type=["HOME", "PRODUCT", "PRODUCT", "CHECKOUT", "product", None],
             event_type=kinds,
             product_id=PRODUCTS,
@@ -283,8 +285,8 @@ class _Maker(Random):
 
     def documents(self) -> list[tuple]:
         lengths = (1, 199, 200, 201, 360, 361)
-        long_texts = [" \n".join(f"w{n}" for n in range(length)) for length in lengths]
-        return list(enumerate([*TEXTS, *long_texts, "éte‍_x ÉTÉ", "this"]))
+        long_texts = ["\u00a0\n".join(f"w{n}" for n in range(length)) for length in lengths]
+        return list(enumerate([*TEXTS, *long_texts, "e\u0301te\u200d_x ÉTÉ", "this"]))
 
     def embeddings(self) -> list[tuple]:
         vectors = [[self.gauss(0, 1) for _ in range(64)] for _ in range(25)]

@@ -10,7 +10,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -86,3 +86,9 @@ def read_rows(data_dir: str, table: str) -> list[dict]:
 def area_under_roc(scores: list[float], labels: list[bool]) -> float:
     ranks, positive = pd.Series(scores).rank().to_numpy(), np.array(labels)
     return (ranks[positive].mean() - (positive.sum() + 1) / 2) / (~positive).sum()
+
+
+def evaluate(spark: SparkSession, expression: Column, data_type: str, values: list) -> list:
+    """The expression's result for each of `values`, which it sees as column `x`."""
+    rows = frame(spark, f"n int, x {data_type}", enumerate(values))
+    return rows.select("n", expression.alias("y")).toArrow().sort_by("n")["y"].to_pylist()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewheel import schemas
 from tidewheel.functions.columns import first_match
 from tidewheel.functions.numbers import finite_or_null, ratio
-from tidewheel.functions.time import floor_time, run_time, shift
+from tidewheel.functions.time import floor_time, run_time
 from tidewheel.jobs.sensors.readings import (
     LATENESS,
     SENSOR,

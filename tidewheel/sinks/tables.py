@@ -137,9 +137,6 @@ class Table:
     def _store(self, rows: DataFrame, root: str, batch_id: int) -> None:
         if self.layout.holds_records:
             rows = encode_records(rows, self.keys, self.layout is Layout.RAW_KEY_RECORDS)
-        if self.partition_by:
-            # Gathers each partition's rows into few files, and splits partitions that are large.
-            rows = rows.hint("rebalance", *self.partition_by)
         folder = f"{root}/{_BATCH}={batch_id}"
         self._files.create_folder(folder)
         rows.write.save(

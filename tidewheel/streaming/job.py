@@ -1,5 +1,7 @@
 """What every streaming job is told, and the loop that runs it."""
 
+import threading
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel.functions.time import interval
 from tidewheel.sinks import Sink
+from tidewheel.sinks.filesystem import FileSystem
 from tidewheel.sinks.tables import KeyedTable, Layout
 
 # Keyed state lives on local disk rather than on the heap, and only its changes are uploaded.
@@ -20,6 +23,8 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 @dataclass(frozen=True)
 class JobConfig:
@@ -76,7 +81,8 @@ def run_stream(
     """Call `process` with each micro-batch until the backlog is done or the query is stopped."""
     pace = {"processingTime": interval(job.trigger)} if job.trigger else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**pace).foreachBatch(process)
-    with _defaults(stream.sparkSession, STATE_DEFAULTS):
+    _pair_folders(stream.sparkSession, job)
+    with _STARTING, _defaults(stream.sparkSession, STATE_DEFAULTS):
         query = writer.start(checkpointLocation=progress_folder(job))
     try:
         query.awaitTermination()
@@ -99,6 +105,23 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _pair_folders(spark: SparkSession, job: JobConfig) -> None:
+    """Mark the output and the checkpoint as belonging together, and refuse to run if they do not.
+
+    A new checkpoint numbers its batches from zero again, and an old output would skip them as
+    replays. An old checkpoint would leave a new output without all earlier input.
+    """
+    restart, output = FileSystem(spark, job.checkpoint), FileSystem(spark, job.output)
+    restart_mark, output_mark = f"{job.checkpoint}/_job_id", f"{job.output}/_job_id"
+    if not restart.exists(restart_mark):
+        restart.create_text(restart_mark, uuid.uuid4().hex)
+    job_id = restart.read_text(restart_mark)
+    if not output.exists(output_mark) and not restart.exists(progress_folder(job)):
+        output.create_text(output_mark, job_id)
+    if not output.exists(output_mark) or output.read_text(output_mark) != job_id:
+        raise ValueError(f"output {job.output} was not written with checkpoint {job.checkpoint}")
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session leaves open, just while a query takes its copy."""
