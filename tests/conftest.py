@@ -86,7 +86,7 @@ def finished_cases():
 
 @pytest.fixture
 def side_by_side(request, finished_cases):
-    """Call a check with the parameters of this case, running all selected cases of the test at once.
+    """Call a check with this case's parameters, running all selected cases of the test at once.
 
     On small data Spark mostly plans on one thread, so this makes a test over all jobs several times
     faster. Each case still passes or fails by itself.

@@ -64,7 +64,8 @@ def test_damaged_frames_are_null(spark):
     damaged = [
         *(whole[:length] for length in range(len(whole))),
         *(None, whole + b"\0", b"\1" + whole[1:], b"\0\0\0\0\x08\0"),
-        *(header + body for body in (b"\x04", b"\x02\x01", b"\x02\x02\xff", b"\x02" + b"\xff" * 12)),
+        *(header + body for body in (b"\x04", b"\x02\x01", b"\x02\x02\xff")),
+        header + b"\x02" + b"\xff" * 12,
     ]
     assert all(evaluate(spark, F.isnull(from_frame("x", SCHEMAS)), "binary", damaged))
 

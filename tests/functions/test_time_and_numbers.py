@@ -82,7 +82,8 @@ def test_only_finite_values_stay(spark):
 
 def test_numbers_print_shortest(spark):
     texts = ["80.0", "-999.0", "0.001", "9.0E-4", "9999999.0", "1.0E7", "2.0E23", "1.25E100"]
-    assert evaluate(spark, shortest_text("x"), "double", [*map(float, texts), None]) == [*texts, None]
+    values = [*map(float, texts), None]
+    assert evaluate(spark, shortest_text("x"), "double", values) == [*texts, None]
 
 
 def test_distance_across_the_date_line_and_to_the_antipode(spark):
@@ -98,4 +99,5 @@ def test_the_first_rule_that_holds_wins(spark):
     label = first_match({"large": F.col("x") > 9, "positive": F.col("x") > 0})
     values = [10, 1, 0, None]
     assert evaluate(spark, label, "int", values) == ["large", "positive", None, None]
-    assert evaluate(spark, by_label(label, {"large": -F.col("x")}), "int", values[:2]) == [-10, None]
+    negated_if_large = by_label(label, {"large": -F.col("x")})
+    assert evaluate(spark, negated_if_large, "int", values[:2]) == [-10, None]

@@ -30,7 +30,8 @@ FAILURE_CASES = """
 WITH cases AS (
     SELECT
         device_id, sensor_type, time_bucket(INTERVAL 5 MINUTE, reading_timestamp) AS opened,
-        count(*) AS n, count(*) FILTER (sensor_value NOT BETWEEN critical_min AND critical_max) AS bad
+        count(*) AS n,
+        count(*) FILTER (sensor_value NOT BETWEEN critical_min AND critical_max) AS bad
     FROM sensor_readings JOIN devices USING (device_id)
     JOIN sensor_thresholds USING (sensor_type, asset_type)
     WHERE isfinite(sensor_value)
@@ -60,9 +61,12 @@ def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, any_dir)
         if row["response_time_ms"] is not None:
             pane = int(row["metric_timestamp"].timestamp() // 300)
             for start in range(pane - 5, pane + 1):
-                latencies[row["service_name"], row["endpoint"], 300 * start].append(row["response_time_ms"])
+                window = row["service_name"], row["endpoint"], 300 * start
+                latencies[window].append(row["response_time_ms"])
 
-    for service, endpoint, start, _, count, *estimates in tuples(service_percentiles_approx(spark, any_dir)):
+    for service, endpoint, start, _, count, *estimates in tuples(
+        service_percentiles_approx(spark, any_dir)
+    ):
         values = sorted(latencies.pop((service, endpoint, start.timestamp())))
         assert count == len(values)
         for share, estimate in zip((0.95, 0.99), estimates):
@@ -75,7 +79,9 @@ def test_estimated_audiences_are_close_to_the_exact_ones(spark, any_dir):
     key = ("product_id", "window_start")
     exact = run_sql(any_dir, specifications()["popular_browsed_products"])
     truths = tuples(exact, *key, "view_count", "unique_viewers")
-    estimates = tuples(product_viewers_approx(spark, any_dir), *key, "approx_sessions", "approx_viewers")
+    estimates = tuples(
+        product_viewers_approx(spark, any_dir), *key, "approx_sessions", "approx_viewers"
+    )
     for truth, estimate in zip(truths, estimates, strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.05, abs=0.5)
@@ -104,7 +110,9 @@ def test_the_fraud_model_ranks_later_fraud_high(spark, medium_dir):
     assert ranking_quality(medium_dir, [(offset, p) for offset, _, p, _ in scores]) > 0.85
 
 
-def test_fraud_scores_use_neither_scored_labels_nor_later_payments(spark, awkward, awkward_dir, tmp_path):
+def test_fraud_scores_use_neither_scored_labels_nor_later_payments(
+    spark, awkward, awkward_dir, tmp_path
+):
     table, cut = awkward["transactions"], scoring.REPLAY_SCORED_FROM + timedelta(minutes=105)
     earlier = table.filter(pc.field("transaction_time") <= cut)
     known = pc.less(earlier["transaction_time"], scoring.REPLAY_SCORED_FROM)
@@ -125,7 +133,9 @@ def test_without_both_classes_all_fraud_scores_are_equal(spark, awkward, tmp_pat
 
 
 def test_anomaly_scores_rank_fraud_high(spark, medium_dir):
-    scores = tuples(scoring.transaction_anomaly_scores(spark, medium_dir), "log_offset", "anomaly_score")
+    scores = tuples(
+        scoring.transaction_anomaly_scores(spark, medium_dir), "log_offset", "anomaly_score"
+    )
     assert ranking_quality(medium_dir, scores) > 0.8
 
 
@@ -153,7 +163,9 @@ def test_a_shape_recurs_at_any_level_and_scale(spark):
     stretches = [bump, [100 + 7 * x for x in bump], rise, [3] * 8, [4] * 8, bump[:7]]
     values = [float(value) for stretch in stretches for value in stretch]
     schema = "device_id string, sensor_type string, grid_time timestamp, sensor_value double"
-    shapes = spell_shapes(frame(spark, schema, [("d", "t", at(30 * n), x) for n, x in enumerate(values)]))
+    shapes = spell_shapes(
+        frame(spark, schema, [("d", "t", at(30 * n), x) for n, x in enumerate(values)])
+    )
     words = [word for _, word in tuples(shapes, "window_start", "pattern")]
     assert words == ["acca", "acca", "aacc", "constant", "constant"]
     assert tuples(recurring_shapes(shapes), "pattern", "occurrences", "share", "last_seen") == [

@@ -20,30 +20,40 @@ RECORDS = [
 
 
 @pytest.mark.parametrize("file_format", ["json", "csv", "parquet"])
-def test_the_lake_gets_every_value_unchanged_and_no_file_twice(spark, awkward_dir, tmp_path, file_format):
+def test_the_lake_gets_every_value_unchanged_and_no_file_twice(
+    spark, awkward_dir, tmp_path, file_format
+):
     clicks, landing = load(spark, awkward_dir, "clickstream"), str(tmp_path / "landing")
     job = JobConfig(str(tmp_path / "lake"), str(tmp_path / "restart"))
     for half in ("log_offset % 2 = 0", "log_offset % 2 = 1"):
-        clicks.filter(half).write.save(landing, file_format, "append", **WRITE_OPTIONS.get(file_format, {}))
+        clicks.filter(half).write.save(
+            landing, file_format, "append", **WRITE_OPTIONS.get(file_format, {})
+        )
         lake = run_lake_ingest(spark, {file_format: landing}, job)
     assert_same_rows(lake.read().select(*clicks.columns), clicks)
     assert list(tmp_path.glob("lake/*/*/event_date=2025-04-30"))
 
 
 def test_the_archive_holds_the_chosen_topics_from_the_start_position(spark, tmp_path):
-    archive = Feed(spark, run_topic_archive, tmp_path).send(RECORDS, topics=["counts"], start_offset=2)
+    archive = Feed(spark, run_topic_archive, tmp_path).send(
+        RECORDS, topics=["counts"], start_offset=2
+    )
     assert tuples(archive.read().drop("record_date")) == [RECORDS[1]]
     assert list(tmp_path.glob("output/*/*/topic=counts/record_date=2025-04-30"))
 
 
 def test_unreadable_records_are_quarantined_with_their_bytes(spark, tmp_path):
-    tables = Feed(spark, run_json_topic_ingest, tmp_path).send(RECORDS, topic="counts", schema="n int")
+    tables = Feed(spark, run_json_topic_ingest, tmp_path).send(
+        RECORDS, topic="counts", schema="n int"
+    )
     assert tuples(tables.decoded.read()) == [(1, at(0), 1)]
     assert tuples(tables.quarantine.read()) == [RECORDS[1]]
 
 
 def test_strict_mode_fails_on_an_unreadable_record_and_writes_nothing(spark, tmp_path):
     feed = Feed(spark, run_json_topic_ingest, tmp_path)
-    with pytest.raises(StreamingQueryException, match="unreadable record at offset 2 of topic counts"):
+    with pytest.raises(
+        StreamingQueryException, match="unreadable record at offset 2 of topic counts"
+    ):
         feed.send(RECORDS, topic="counts", schema="n int", strict=True)
     assert Table(spark, f"{feed.job.output}/decoded").batch_ids() == []

@@ -63,21 +63,27 @@ def test_the_first_issue_counts_and_a_missing_quantity_is_none(spark):
 
 
 def test_a_customer_with_only_an_open_ticket(spark):
-    ticket = b'{"customer_id": "c", "status": "OPEN", "created_timestamp": "2025-01-01 00:00:00.000"}'
+    ticket = b'{"customer_id":"c","status":"OPEN","created_timestamp":"2025-01-01 00:00:00.000"}'
     channels = activity.touchpoints(
         frame(spark, schemas.CLICKSTREAM, []),
         frame(spark, schemas.TRANSACTIONS, []),
         frame(spark, schemas.TOPIC_RECORDS, [(1, "support-tickets", None, ticket, at(0))]),
     )
     days = activity.daily_activity(activity.merge_touchpoints(stack(*channels)))
-    figures = ["customer_health_score", "engagement_score", "days_since_last_purchase", "churn_risk_flag"]
+    figures = [
+        "customer_health_score", "engagement_score", "days_since_last_purchase", "churn_risk_flag"
+    ]
     assert tuples(activity.customer_records(days, CAPTURED_AT), *figures) == [(27, 0, 9999, False)]
 
 
 def test_steady_traffic_is_a_drop_only_against_overlapping_baselines(spark):
     steady = [(None, "s", "/", 80, 200, None, at(60 * minute)) for minute in range(60)]
-    minutes = anomalies.minute_totals(anomalies.request_totals(frame(spark, schemas.APP_METRICS, steady)))
-    for compare, is_drop in ((anomalies.compare_with_overlapping, True), (anomalies.compare_with_trailing, False)):
+    minutes = anomalies.minute_totals(
+        anomalies.request_totals(frame(spark, schemas.APP_METRICS, steady))
+    )
+    for compare, is_drop in (
+        (anomalies.compare_with_overlapping, True), (anomalies.compare_with_trailing, False)
+    ):
         judged = compare(minutes).filter("baseline_requests = 30")
         assert set(tuples(judged, "z_score", "is_traffic_drop_anomaly")) == {(None, is_drop)}
 
@@ -87,17 +93,23 @@ def test_stock_status(spark):
     moves = [(n, None, f"WH-{n}", "p", "RESTOCK", stock, at(0)) for n, stock in enumerate(expected)]
     hours = hourly_totals(movement_totals(frame(spark, schemas.INVENTORY_TRANSACTIONS, moves)))
     products = frame(spark, schemas.PRODUCTS, [{"product_id": "p", "min_stock_level": 10}])
-    assert dict(tuples(stock_dashboard(hours, products), "current_stock", "stock_status")) == expected
+    dashboard = stock_dashboard(hours, products)
+    assert dict(tuples(dashboard, "current_stock", "stock_status")) == expected
 
 
 def test_carts_alert_from_eleven_to_sixty_idle_minutes_unless_bought(spark):
     events = [(f"s{idle}", "ADD_TO_CART", idle) for idle in (10.99, 11, 30, 60.99, 61)]
     clicks = [
-        {"session_id": session, "event_type": kind, "event_timestamp": CAPTURED_AT - timedelta(minutes=idle)}
+        {
+            "session_id": session,
+            "event_type": kind,
+            "event_timestamp": CAPTURED_AT - timedelta(minutes=idle),
+        }
         for session, kind, idle in [*events, ("s30", "PURCHASE", 500)]
     ]
     carts = cart_events(frame(spark, schemas.CLICKSTREAM, clicks))
-    assert tuples(abandoned_carts_view(as_of=CAPTURED_AT).over(carts), "minutes_abandoned") == [(11,), (60,)]
+    alerts = abandoned_carts_view(as_of=CAPTURED_AT).over(carts)
+    assert tuples(alerts, "minutes_abandoned") == [(11,), (60,)]
 
 
 def test_a_value_on_a_bound_has_not_crossed_it(spark):
@@ -112,4 +124,5 @@ def test_a_value_on_a_bound_has_not_crossed_it(spark):
 def test_a_long_outage_is_filled_completely(spark):
     ends = [("d", "T", float(tick), None, None, None, at(30 * tick)) for tick in (0, 25_000)]
     grid = resample(frame(spark, schemas.SENSOR_READINGS, ends))
-    assert [value for _, value in tuples(grid, "grid_time", "sensor_value")] == pytest.approx(range(25_001))
+    values = [value for _, value in tuples(grid, "grid_time", "sensor_value")]
+    assert values == pytest.approx(range(25_001))

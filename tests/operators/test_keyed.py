@@ -55,12 +55,15 @@ def test_a_fold_is_the_same_however_often_partial_states_are_handed_on(numbers,
     [
         "SELECT key, squares(id) FROM {numbers} GROUP BY key",
         """SELECT key, squares_merge(part)
-           FROM (SELECT key, squares(id) AS part FROM {numbers} GROUP BY key, id % 5) GROUP BY key""",
+           FROM (SELECT key, squares(id) AS part FROM {numbers} GROUP BY key, id % 5)
+           GROUP BY key""",
     ],
 )
 def test_a_fold_is_callable_from_sql(spark, numbers, query):
     register_fold(spark, SQUARES)
-    assert_same_rows(spark.sql(query, numbers=numbers), fold_by_key(numbers, ["key"], ["id"], SQUARES))
+    assert_same_rows(
+        spark.sql(query, numbers=numbers), fold_by_key(numbers, ["key"], ["id"], SQUARES)
+    )
 
 
 @pytest.mark.parametrize("small_basket", [0, 6, 1000])

@@ -35,7 +35,8 @@ def rows(spark):
     keys = ["hot", "hot", "hot", None, None, "", "a", "b"]
     values = [*[None] * 30, Decimal("1.50"), Decimal("-7.00")]
     made = [
-        (random.choice(keys), at(random.randrange(50)), n, random.choice(values)) for n in range(900)
+        (random.choice(keys), at(random.randrange(50)), n, random.choice(values))
+        for n in range(900)
     ]
     return frame(spark, SCHEMA, [*made, ("alone", at(0), 900, None)])
 
@@ -78,7 +79,9 @@ def test_preceding_rows_reach_across_slices(order, scanned, in_order):
 
 def test_a_key_with_a_third_of_the_rows_is_spread_even_if_its_times_are_equal(spark, configure):
     configure({"spark.sql.shuffle.partitions": "8"})
-    skewed = spark.range(300_000).selectExpr("IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id")
+    skewed = spark.range(300_000).selectExpr(
+        "IF(id % 3 = 0, -1, id % 5000) AS key", "0 AS time", "id"
+    )
     labelled = Slices.choose(skewed, ["key"], ["time", "id"]).label(skewed)
     largest = labelled.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
     assert largest < 300_000 / 12

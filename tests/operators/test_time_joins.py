@@ -38,7 +38,9 @@ def test_asof_join(spark, tiny_slices, forward):
     sides = frame(spark, SCHEMA, LEFT), frame(spark, SCHEMA, RIGHT)
     joined = asof_join(*sides, ["key"], "time", "time", "n", "match", forward, row_id="n")
     assert_same_rows(
-        joined.selectExpr("n", "match.n AS found"), [(n, nearest(key, time)) for key, time, n in LEFT]
+        joined.selectExpr("n", "match.n AS found"), [
+            (n, nearest(key, time)) for key, time, n in LEFT
+        ]
     )
 
 
@@ -65,7 +67,9 @@ def test_range_sums(spark, tiny_slices):
 @pytest.mark.parametrize(("before", "after"), [(2 * SECOND, 5 * SECOND), (ZERO, ZERO)])
 def test_interval_join(spark, before, after):
     right = frame(spark, "key string, other timestamp, m bigint", RIGHT)
-    joined = interval_join(frame(spark, SCHEMA, LEFT), right, ["key"], "time", "other", before, after)
+    joined = interval_join(
+        frame(spark, SCHEMA, LEFT), right, ["key"], "time", "other", before, after
+    )
     expected = [
         (n, m)
         for key, time, n in LEFT
@@ -94,7 +98,9 @@ def test_a_join_back_to_an_aggregate_is_split_at_its_hot_key(spark, configure):
     ("second", "end_included", "starts"),
     [(0, False, [-60, 0]), (0, True, [-120, -60, 0]), (0.001, True, [-60, 0])],
 )
-def test_a_boundary_row_can_also_belong_to_the_window_just_ended(spark, second, end_included, starts):
+def test_a_boundary_row_can_also_belong_to_the_window_just_ended(
+    spark, second, end_included, starts
+):
     row = frame(spark, "time timestamp", [(at(second),)])
     placed = assign_windows(row, "time", 2 * MINUTE, MINUTE, end_included)
     assert tuples(placed, "window_start") == [(at(start),) for start in starts]
@@ -106,4 +112,6 @@ def test_sessions_from_panes_equal_sparks_own(spark):
     plain = rows.groupBy("key", F.session_window("time", "2 seconds")).agg(
         F.min("time"), F.max("time"), F.sum("n")
     )
-    assert_same_rows(aggregate_sessions(panes, ["key"], gap, n=F.sum("n")), plain.drop("session_window"))
+    assert_same_rows(
+        aggregate_sessions(panes, ["key"], gap, n=F.sum("n")), plain.drop("session_window")
+    )

@@ -18,7 +18,9 @@ from tidewheel.sources.jdbc import Database, JdbcTable
 from tidewheel.sources.kafka import KafkaTopic
 
 ENTRY = "shop string, n bigint, note string, amount decimal(10,2)"
-KAFKA_MESSAGE = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
+KAFKA_MESSAGE = """
+    key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp
+"""
 
 
 @pytest.fixture
@@ -38,7 +40,9 @@ def test_appends_keep_equal_rows_but_not_replays_or_retried_tasks(spark, databas
 
 
 def test_upserts_replace_and_delete_by_a_composite_key(spark, database):
-    first = [("a", 1, "old", None, False), ("a", 2, "old", None, False), ("b", 1, "old", None, False)]
+    first = [
+        ("a", 1, "old", None, False), ("a", 2, "old", None, False), ("b", 1, "old", None, False)
+    ]
     second = [("a", 1, None, None, False), ("a", 2, None, None, True), ("c", 1, "new", None, False)]
     sink = JdbcSink(database, "entries", ["shop", "n"])
     for batch_id, rows in ((0, first), (1, second), (0, first)):
@@ -83,7 +87,9 @@ def test_order_totals_equal_their_ledger_across_a_crash(spark, database, tmp_pat
 
 def test_kafka_messages_become_raw_records_or_typed_rows(spark):
     messages = frame(
-        spark, KAFKA_MESSAGE, [(b"k", b'{"n": 1}', "t", 1, 0, at(0)), (None, b"?", "t", 0, 1, at(1))]
+        spark, KAFKA_MESSAGE, [
+            (b"k", b'{"n": 1}', "t", 1, 0, at(0)), (None, b"?", "t", 0, 1, at(1))
+        ]
     )
     assert tuples(KafkaTopic("broker", "t").decode(messages, schemas.TOPIC_RECORDS)) == [
         (1, "t", b"k", b'{"n": 1}', at(0)),

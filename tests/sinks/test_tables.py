@@ -22,7 +22,9 @@ def test_every_layout_keeps_values_and_follows_changes(spark, path, layout):
     first = [(*exact, False), ("", None, None, None, False), ("gone", at(1), None, 1.0, False)]
     table = KeyedTable(spark, path, ["key"], layout)
     table.write(frame(spark, schema, [*first, (None, None, None, 1.0, False)]), 0)
-    table.write(frame(spark, schema, [("gone", *[None] * 3, True), (None, None, None, 2.0, False)]), 1)
+    table.write(
+        frame(spark, schema, [("gone", *[None] * 3, True), (None, None, None, 2.0, False)]), 1
+    )
 
     expected = [exact, ("", None, None, None), (None, None, None, 2.0)]
     assert_same_rows(open_table(spark, path).read(), expected)
@@ -79,7 +81,9 @@ def test_a_merge_writes_only_the_keys_that_change(spark, path):
         return rows.groupBy("key").agg(F.max("n").alias("n"))
 
     table = KeyedTable(spark, path, ["key"])
-    for batch_id, rows in enumerate([[("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 6), ("d", 1)]]):
+    for batch_id, rows in enumerate(
+        [[("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 6), ("d", 1)]]
+    ):
         table.merge(frame(spark, "key string, n int", rows), batch_id, greatest)
     assert tuples(table.batch(1), "key") == [("b",), ("d",)]
     assert tuples(table.read()) == [("a", 5), ("b", 6), ("c", 5), ("d", 1)]

@@ -128,7 +128,9 @@ def test_an_unchanged_alert_is_not_published_again_under_the_wall_clock(spark, a
 
 def test_both_kinds_of_sensor_alert_share_an_output(spark, awkward, tmp_path):
     shared = str(tmp_path / "alerts")
-    for job in (sensor_alerts.run_sensor_threshold_alerts, sensor_alerts.run_sensor_sustained_alerts):
+    for job in (
+        sensor_alerts.run_sensor_threshold_alerts, sensor_alerts.run_sensor_sustained_alerts
+    ):
         feed = Feed(spark, job, tmp_path / job.__name__, awkward)
         feed.job = replace(feed.job, output=shared)
         seconds = (0, 1, 2, 3, 4, 5, 700)
@@ -155,7 +157,9 @@ def test_with_a_trigger_a_job_follows_its_input_until_stopped(spark, tmp_path):
             arrived.release()
 
     seen = Signal()
-    feed = Feed(spark, run_customers_per_region, tmp_path, trigger=timedelta(seconds=0.1), mirrors=[seen])
+    feed = Feed(
+        spark, run_customers_per_region, tmp_path, trigger=timedelta(seconds=0.1), mirrors=[seen]
+    )
     feed.deliver("profile_changes", [profile(1, "a", "north")])
     running = threading.Thread(target=feed.run)
     running.start()

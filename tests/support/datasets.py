@@ -72,7 +72,8 @@ def deliver(folder: Path, table: pa.Table) -> str:
 def awkward_tables(seed: int = 7) -> dict[str, pa.Table]:
     maker = _Maker(seed)
     return {
-        name: arrow_table(schema, getattr(maker, name)()) for name, schema in schemas.BY_TABLE.items()
+        name: arrow_table(schema, getattr(maker, name)())
+        for name, schema in schemas.BY_TABLE.items()
     }
 
 
@@ -87,7 +88,11 @@ class _Maker(Random):
         """Mostly in the last half hour, and mostly on or right beside a minute's boundary."""
         minutes = self.randrange(1, 30)
         if self.random() < spread:
-            far = [30 * self.randrange(1, 12), 60 * self.randrange(60), 1440 * self.choice([30, 60, 95])]
+            far = [
+                30 * self.randrange(1, 12),
+                60 * self.randrange(60),
+                1440 * self.choice([30, 60, 95]),
+            ]
             minutes = self.choice(far)
         nudge = self.choice([0, 0, 0, 1, -1, 30_000, self.randrange(60_000)])
         return CAPTURED_AT - timedelta(minutes=minutes, milliseconds=nudge)
@@ -113,7 +118,9 @@ class _Maker(Random):
             amount=_money(*amounts.split()),
             card_number=["0000 0000 0000 0018", "0000-0000-0000-0019", "18", "٠" * 16, "", None],
             device_id=["d1", "d1", "d2", "D1", "d3", None],
-            location=["0.5,179.9", "0,-179.9", "-90,180", "91,0", "1, 2", "1.,2", "3,4\n", "?", None],
+            location=[
+                "0.5,179.9", "0,-179.9", "-90,180", "91,0", "1, 2", "1.,2", "3,4\n", "?", None
+            ],
             region=REGIONS,
             product_category=["books", "toys", None],
             quantity=[1, 2, 2**31 - 1, None],
@@ -188,7 +195,9 @@ class _Maker(Random):
             page_type=["HOME", "PRODUCT", "PRODUCT", "CHECKOUT", "product", None],
             event_type=kinds,
             product_id=PRODUCTS,
-            referrer_url=[' "a", b ', "x\ny", "x\r\ny", "x\r", "\\N", "\\", '"', "#", "海", "", None],
+            referrer_url=[
+                ' "a", b ', "x\ny", "x\r\ny", "x\r", "\\N", "\\", '"', "#", "海", "", None
+            ],
             industry=["tech", "food", None],
             flags=["ARTICLE", "VIDEO|ARTICLE", "article", "", None],
             event_timestamp=lambda: self.moment(0.4),
@@ -247,7 +256,10 @@ class _Maker(Random):
             made.append(("chat-messages", key, {**message, "send_status": status}, sent))
             for wait in self.sample([-0.001, 0, 0, 4, 5, 5.001, 299.999, 300], self.randrange(3)):
                 when = sent + timedelta(seconds=wait)
-                reply = {name: self.choice(["", f"{name} {wait}", 1, None]) for name in ("response", "result")}
+                reply = {
+                    name: self.choice(["", f"{name} {wait}", 1, None])
+                    for name in ("response", "result")
+                }
                 named = {"query_id": self.choice([query_id, query_id, "", None])}
                 made.append(("chat-replies-json", query_id, {**reply, **named}, when))
                 newer = values.write(2, score_1=0.5, response=self.choice([f"é {wait}" * 30, None]))
@@ -281,7 +293,9 @@ class _Maker(Random):
         if isinstance(content, dict):
             content = json.dumps(content, ensure_ascii=self.random() < 0.5)
         raw = content.encode() if isinstance(content, str) else content
-        return self.choice([*[raw] * 50, raw[:-1], raw + b"{}", b"[" + raw + b"]", b"\xff", b"", None])
+        return self.choice(
+            [*[raw] * 50, raw[:-1], raw + b"{}", b"[" + raw + b"]", b"\xff", b"", None]
+        )
 
     def documents(self) -> list[tuple]:
         lengths = (1, 199, 200, 201, 360, 361)

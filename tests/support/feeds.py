@@ -92,4 +92,6 @@ def _lookup(tables: dict[str, pa.Table], name: str) -> pa.Table:
     if name != "warehouses":
         return tables[name]
     nations = tables["nation"].to_pylist()
-    return arrow_table(schemas.WAREHOUSES, [(f"WH-{n['n_nationkey']}", n["n_name"]) for n in nations])
+    return arrow_table(
+        schemas.WAREHOUSES, [(f"WH-{n['n_nationkey']}", n["n_name"]) for n in nations]
+    )

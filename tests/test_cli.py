@@ -34,11 +34,14 @@ def test_a_job_runs_with_its_rules_and_its_output_can_be_exported(spark, small_d
         f"""run fraud_alerts --transactions json:{tmp_path}/landing
             --customers {table_path(small_dir, "customers")}
             --output {tmp_path}/alerts --checkpoint {tmp_path}/restart
-            --lateness off --as-of 2025-04-30T12:00 --high-amount 100 --high-velocity 9999""".split()
+            --lateness off --as-of 2025-04-30T12:00
+            --high-amount 100 --high-velocity 9999""".split()
     )
     cli.main(["show", f"{tmp_path}/alerts", "--export", f"{tmp_path}/export"])
     alerts = spark.read.parquet(f"{tmp_path}/export").filter("fraud_reason = 'HIGH_AMOUNT'")
-    large = {(offset, at(0)) for (offset,) in tuples(transactions.filter("amount > 100"), "log_offset")}
+    large = {
+        (offset, at(0)) for (offset,) in tuples(transactions.filter("amount > 100"), "log_offset")
+    }
     assert set(tuples(alerts, "log_offset", "detected_at")) == large
 
 

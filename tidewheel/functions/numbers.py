@@ -69,7 +69,9 @@ def shortest_text(value: ColumnLike) -> Column:
     for decimals in (14, 15):
         rounded = F.format_string(f"%.{decimals}E", value)
         tidied = F.regexp_replace(rounded, r"(\.\d+?)0*E\+?(-?)0*", "$1E$2")
-        candidates.append(F.when(text.contains("E") & (rounded.try_cast("double") == value), tidied))
+        candidates.append(
+            F.when(text.contains("E") & (rounded.try_cast("double") == value), tidied)
+        )
     return F.coalesce(*candidates, text)
 
 

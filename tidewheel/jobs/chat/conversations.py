@@ -11,10 +11,13 @@ from tidewheel.functions.time import run_time
 from tidewheel.jobs.chat.requests import BOT_NAME
 from tidewheel.operators.latest import first_by_key
 from tidewheel.operators.ordered import KeyOrder, next_value
+from tidewheel.plans.view import View
 from tidewheel.replay import CAPTURED_AT, load, table_path
 from tidewheel.session import scratch_path
 from tidewheel.sinks.tables import KeyedTable, Layout
-from tidewheel.sources import TableSource, read_table
+from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
+from tidewheel.streaming.job import JobConfig
+from tidewheel.streaming.maintain import maintain
 from tidewheel.streaming.refresh import publish_snapshot
 
 CONTEXT_TURNS = 4
@@ -66,6 +69,14 @@ def run_conversation_log(
     return log
 
 
+def run_conversation_context_windows(
+    spark: SparkSession, conversations: StreamSource, job: JobConfig, count: int = CONTEXT_TURNS
+) -> KeyedTable:
+    """Keep every turn's context current, also when turns arrive out of order."""
+    view = View(lambda turns: with_context(turns, count), scope=["conv_id"], identity=["turn"])
+    return maintain(read_stream(spark, conversations, schemas.CONVERSATIONS), job, view)
+
+
 def conversation_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged exchanges of a dataset."""
     conversations = table_path(data_dir, "conversations")

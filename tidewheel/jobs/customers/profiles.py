@@ -117,7 +117,11 @@ def run_customer_cdc_apply(
         table.merge(batch, batch_id + 1, apply_changes)
 
     stream = read_stream(spark, changes, schemas.PROFILE_CHANGES).selectExpr(
-        *KEY, *CONTACT, "'INSERTED' AS origin", "log_offset AS last_offset", f"is_deleted AS {DELETED}"
+        *KEY,
+        *CONTACT,
+        "'INSERTED' AS origin",
+        "log_offset AS last_offset",
+        f"is_deleted AS {DELETED}",
     )
     run_stream(stream, job, merge)
     return table
@@ -147,7 +151,7 @@ def run_customers_per_region(
     stream = read_stream(spark, changes, schemas.PROFILE_CHANGES).select(
         *KEY, *group, "is_deleted", "log_offset", "changed_at"
     )
-    return maintain(stream, job, memberships, counts, time="changed_at")
+    return maintain(stream, job, memberships, counts)
 
 
 def profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -219,7 +219,9 @@ def fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_velocity_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five-minute windows of a dataset in which a user made more than ten transactions."""
     with Replay(spark, data_dir) as replay:
-        bursts = run_fraud_velocity_windows(spark, replay["transactions"], replay.job, lateness=None)
+        bursts = run_fraud_velocity_windows(
+            spark, replay["transactions"], replay.job, lateness=None
+        )
     return bursts.read()
 
 

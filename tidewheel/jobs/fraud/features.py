@@ -13,10 +13,10 @@ from tidewheel.jobs.fraud.alerts import LATENESS, TIME
 from tidewheel.operators.sessions import SESSION_START
 from tidewheel.operators.temporal import RangeSum, look_up, range_sums
 from tidewheel.plans.sessions import expiring_totals_view
-from tidewheel.replay import Replay, table_path
-from tidewheel.session import scratch_path
-from tidewheel.sinks.tables import KeyedTable, store
-from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
+from tidewheel.plans.view import Horizon, View
+from tidewheel.replay import Replay
+from tidewheel.sinks.tables import KeyedTable
+from tidewheel.sources import StreamSource, read_stream
 from tidewheel.streaming.job import JobConfig
 from tidewheel.streaming.maintain import maintain
 
@@ -41,14 +41,26 @@ def rolling_features(
     history = range_sums(payments, ["user_id"], TIME, "log_offset", **sums)
     moments = payments.select("log_offset", "user_id", TIME)
     found = look_up(moments, ["user_id"], TIME, history, row_id="log_offset")
-    return found.select("log_offset", "user_id", *features)
+    return found.select("log_offset", "user_id", *features, TIME)
 
 
 def run_transaction_rolling_features(
-    spark: SparkSession, transactions: TableSource, output: str
-) -> DataFrame:
-    """Write the rolling features of every transaction to a new feature table."""
-    return store(rolling_features(read_table(spark, transactions, schemas.TRANSACTIONS)), output)
+    spark: SparkSession,
+    transactions: StreamSource,
+    job: JobConfig,
+    horizons: Mapping[str, timedelta] = HORIZONS,
+    lateness: timedelta | None = LATENESS,
+) -> KeyedTable:
+    """Keep a feature table with the rolling features of every transaction."""
+    view = View(
+        lambda rows: rolling_features(rows, horizons),
+        scope=["user_id"],
+        identity=["log_offset", TIME],
+        horizon=Horizon(TIME, TIME, before=max(horizons.values())),
+    )
+    stream = read_stream(spark, transactions, schemas.TRANSACTIONS)
+    payments = stream.select("log_offset", "user_id", "amount", TIME)
+    return maintain(payments, job, view, time=TIME, lateness=lateness)
 
 
 def run_user_spend_expiring_state(
@@ -86,8 +98,11 @@ def run_user_spend_expiring_state(
 
 def transaction_rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one-hour, one-day and thirty-day features of every transaction in a dataset."""
-    transactions = table_path(data_dir, "transactions")
-    return run_transaction_rolling_features(spark, transactions, scratch_path(spark))
+    with Replay(spark, data_dir) as replay:
+        features = run_transaction_rolling_features(
+            spark, replay["transactions"], replay.job, lateness=None
+        )
+    return features.read().drop(TIME)
 
 
 def user_spend_expiring_state(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,7 +130,7 @@ def run_new_device_transactions(
     """Report first uses of a device. A user's history never expires."""
     view = View(find_new_devices, scope=["user_id"], identity=["device_id"])
     stream = _of_known_users(read_stream(spark, transactions, schemas.TRANSACTIONS), "device_id")
-    return maintain(stream, job, view, time=TIME)
+    return maintain(stream, job, view)
 
 
 def run_geofence_violations(

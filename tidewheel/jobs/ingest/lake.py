@@ -23,7 +23,9 @@ def run_lake_ingest(
 ) -> Table:
     """Load each new file once from the `landing` folder of each format, tagging rows with it."""
     streams = [
-        Files(folder, file_format).stream(spark, schema).withColumn("source_format", F.lit(file_format))
+        Files(folder, file_format).stream(spark, schema).withColumn(
+            "source_format", F.lit(file_format)
+        )
         for file_format, folder in landing.items()
     ]
     dated = stack(*streams).withColumn("event_date", utc_date(time))

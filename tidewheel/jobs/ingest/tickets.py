@@ -46,7 +46,9 @@ def ticket_topic_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark, data_dir) as replay:
         tables = run_json_topic_ingest(spark, replay["topic_records"], replay.job, TOPIC, TICKET)
     fields = StructType.fromDDL(TICKET).names
-    return tables.outcomes("outcome", "DECODED").select("log_offset", "record_time", "outcome", *fields)
+    return tables.outcomes("outcome", "DECODED").select(
+        "log_offset", "record_time", "outcome", *fields
+    )
 
 
 def ticket_schema_evolution(spark: SparkSession, data_dir: str) -> DataFrame:

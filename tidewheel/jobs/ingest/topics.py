@@ -10,10 +10,11 @@ from tidewheel import schemas
 from tidewheel.functions.text import render
 from tidewheel.functions.time import utc_date
 from tidewheel.operators.joins import stack
+from tidewheel.session import cached
 from tidewheel.sinks.tables import Table
 from tidewheel.sources import StreamSource, read_stream
 from tidewheel.sources.records import READABLE, decode_json, of_topic
-from tidewheel.streaming.job import JobConfig, cached, run_stream
+from tidewheel.streaming.job import JobConfig, run_stream
 from tidewheel.streaming.publish import append_stream
 
 _RAW = ["topic", "record_key", "record_value"]

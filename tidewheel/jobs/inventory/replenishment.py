@@ -74,15 +74,17 @@ def recommend_reorders(
     as_of: datetime | None = None,
 ) -> DataFrame:
     """Prioritised alerts for known items whose stock is under their minimum."""
-    levels = stock_with_latest_demand(hours, as_of) if rules.latest_demand_only else stock_levels(hours)
-    short = (
-        levels.join(products, "product_id")
-        .filter(F.col("current_stock") < F.col("min_stock_level"))
-        .join(warehouses, "warehouse_id")
-    )
-    if not rules.latest_demand_only:
-        demand = demand_windows(hours.join(short, ITEM, "left_semi"))
-        short = short.join(demand, ITEM, "left").fillna({"units_sold": 0})
+
+    def under_minimum(levels: DataFrame) -> DataFrame:
+        known = levels.join(products, "product_id").join(warehouses, "warehouse_id")
+        return known.filter(F.col("current_stock") < F.col("min_stock_level"))
+
+    if rules.latest_demand_only:
+        short = under_minimum(stock_with_latest_demand(hours, as_of))
+    else:
+        items = under_minimum(stock_levels(hours))
+        demand = demand_windows(hours.join(items, ITEM, "left_semi"))
+        short = items.join(demand, ITEM, "left").fillna({"units_sold": 0})
 
     def lasts_under(days: float) -> Column:
         units = F.col("units_sold")

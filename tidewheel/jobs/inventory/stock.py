@@ -8,9 +8,10 @@ from tidewheel.functions.time import DAY, HOUR, floor_time
 from tidewheel.operators.ordered import KeyOrder, running_max, running_sum
 from tidewheel.operators.windows import assign_windows
 from tidewheel.replay import Replay, load
+from tidewheel.session import cached
 from tidewheel.sinks.tables import Layout, Table
 from tidewheel.sources import StreamSource, read_stream
-from tidewheel.streaming.job import JobConfig, cached, run_stream
+from tidewheel.streaming.job import JobConfig, run_stream
 
 ITEM = ["warehouse_id", "product_id"]
 INBOUND = ("RESTOCK", "RETURN")
@@ -55,7 +56,9 @@ def demand_windows(hours: DataFrame) -> DataFrame:
     return (
         assign_windows(sales, "sale_hour", DEMAND_WINDOW, HOUR)
         .groupBy(*ITEM, "window_start")
-        .agg(F.sum("units_sold").alias("units_sold"), F.sum("transaction_count").alias("sale_count"))
+        .agg(
+            F.sum("units_sold").alias("units_sold"), F.sum("transaction_count").alias("sale_count")
+        )
     )
 
 
@@ -120,4 +123,6 @@ def current_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def demand_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sliding demand of every item in a dataset."""
     hours = hourly_totals(movement_totals(load(spark, data_dir, "inventory_transactions")))
-    return demand_windows(hours).withColumn("avg_daily_demand", F.col("units_sold") / DEMAND_DIVISOR)
+    return demand_windows(hours).withColumn(
+        "avg_daily_demand", F.col("units_sold") / DEMAND_DIVISOR
+    )

@@ -50,7 +50,6 @@ def point_in_time_features(
         clicks.withColumnRenamed("user_id", "customer_id"),
         _CUSTOMER,
         "event_timestamp",
-        "log_offset",
         web_events_1h=RangeSum(F.lit(1), HOUR),
         cart_adds_1h=RangeSum(is_cart_add.cast("int"), HOUR),
     )
@@ -123,7 +122,9 @@ def global_order_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orders_customer_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dataset's order events with the customer as they were at the time."""
-    return enrich_as_of(load(spark, data_dir, "raw_orders"), load(spark, data_dir, "profile_changes"))
+    return enrich_as_of(
+        load(spark, data_dir, "raw_orders"), load(spark, data_dir, "profile_changes")
+    )
 
 
 def order_point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,72 +3,53 @@
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewheel import schemas
 from tidewheel.functions.time import HOUR, MINUTE
 from tidewheel.jobs.orders.events import LATENESS, TIME, order_value
 from tidewheel.operators.joins import interval_join
+from tidewheel.plans.view import Horizon, View
 from tidewheel.replay import Replay
-from tidewheel.sinks.tables import Table
+from tidewheel.sinks.tables import KeyedTable
 from tidewheel.sources import StreamSource, read_stream
 from tidewheel.sources.records import readable_json
-from tidewheel.streaming.job import JobConfig, limit_lateness
-from tidewheel.streaming.publish import append_stream
+from tidewheel.streaming.job import JobConfig
+from tidewheel.streaming.maintain import maintain
 
-PAYMENT_WITHIN = 5 * MINUTE
-SHIPMENT_WITHIN = HOUR
 SHIPMENTS_TOPIC = "shipments"
 SHIPMENT = "order_id string, carrier string"
 
+_KEY = ["order_id"]
 
-def match_payments(
-    orders: DataFrame,
-    transactions: DataFrame,
-    within: timedelta = PAYMENT_WITHIN,
-    lateness: timedelta | None = None,
-) -> DataFrame:
-    """Each pair of an order event and a payment for that order at most `within` apart."""
-    payments = transactions.selectExpr(
-        "log_offset AS payment_offset",
-        "order_id",
-        "transaction_id AS payment_id",
-        "transaction_time AS payment_time",
-    )
-    return _pair(orders, payments, "payment_time", within, lateness).select(
-        "order_offset",
-        "payment_offset",
-        "order_id",
-        order_value().alias("order_amount"),
-        "payment_id",
-        TIME,
-        "payment_time",
-    )
 
-
-def match_shipments(
+def _append_pairs(
     orders: DataFrame,
-    records: DataFrame,
-    within: timedelta = SHIPMENT_WITHIN,
-    lateness: timedelta | None = None,
-) -> DataFrame:
-    """Each pair of an order event and a shipment of that order at most `within` apart.
+    partners: DataFrame,
+    partner_offset: str,
+    partner_time: str,
+    job: JobConfig,
+    within: timedelta,
+    lateness: timedelta | None,
+) -> KeyedTable:
+    """Append each pair as soon as its second half arrives.
 
-    A shipment's message has no time of its own, so the time of its record is used.
+    Spark's stream-stream join would pin all copies of a much-resent order to one state partition.
+    Joining the stored rows per batch lets adaptive execution split them.
     """
-    shipments = readable_json(records, SHIPMENTS_TOPIC, SHIPMENT).selectExpr(
-        "log_offset AS shipment_offset", "order_id", "carrier", "record_time AS shipped_at"
-    )
-    return _pair(orders, shipments, "shipped_at", within, lateness).select(
-        "order_offset", "shipment_offset", "order_id", "order_status", TIME, "carrier", "shipped_at"
-    )
 
+    def pairs(rows: DataFrame) -> DataFrame:
+        left = rows.dropna(subset=["order_offset"]).select(*orders.columns)
+        right = rows.dropna(subset=[partner_offset]).select(*partners.columns)
+        return interval_join(left, right, _KEY, TIME, partner_time, before=within, after=within)
 
-def _pair(
-    orders: DataFrame, others: DataFrame, time: str, within: timedelta, lateness: timedelta | None
-) -> DataFrame:
-    orders = limit_lateness(orders.withColumnRenamed("log_offset", "order_offset"), TIME, lateness)
-    others = limit_lateness(others, time, lateness)
-    return interval_join(orders, others, ["order_id"], TIME, time, before=within, after=within)
+    streams = [
+        rows.dropna(subset=_KEY).withColumn("event_time", F.col(time))
+        for rows, time in ((orders, TIME), (partners, partner_time))
+    ]
+    horizon = Horizon("event_time", TIME, before=within, after=within)
+    view = View(pairs, _KEY, ["order_offset", partner_offset, TIME], horizon)
+    return maintain(streams, job, view, time="event_time", lateness=lateness)
 
 
 def run_order_payment_match(
@@ -76,13 +57,20 @@ def run_order_payment_match(
     orders: StreamSource,
     transactions: StreamSource,
     job: JobConfig,
-    within: timedelta = PAYMENT_WITHIN,
+    within: timedelta = 5 * MINUTE,
     lateness: timedelta | None = LATENESS,
-) -> Table:
-    """Append each order and payment pair as soon as its second half arrives."""
-    order_events = read_stream(spark, orders, schemas.RAW_ORDERS)
-    payments = read_stream(spark, transactions, schemas.TRANSACTIONS)
-    return append_stream(match_payments(order_events, payments, within, lateness), job)
+) -> KeyedTable:
+    """Pair each order event with the payments for that order at most `within` before or after."""
+    events = read_stream(spark, orders, schemas.RAW_ORDERS).select(
+        F.col("log_offset").alias("order_offset"), *_KEY, order_value().alias("order_amount"), TIME
+    )
+    payments = read_stream(spark, transactions, schemas.TRANSACTIONS).selectExpr(
+        "log_offset AS payment_offset",
+        *_KEY,
+        "transaction_id AS payment_id",
+        "transaction_time AS payment_time",
+    )
+    return _append_pairs(events, payments, "payment_offset", "payment_time", job, within, lateness)
 
 
 def run_order_shipment_match(
@@ -90,24 +78,38 @@ def run_order_shipment_match(
     orders: StreamSource,
     records: StreamSource,
     job: JobConfig,
-    within: timedelta = SHIPMENT_WITHIN,
+    within: timedelta = HOUR,
     lateness: timedelta | None = LATENESS,
-) -> Table:
-    """Append each order and shipment pair as soon as its second half arrives."""
-    order_events = read_stream(spark, orders, schemas.RAW_ORDERS)
-    raw_records = read_stream(spark, records, schemas.TOPIC_RECORDS)
-    return append_stream(match_shipments(order_events, raw_records, within, lateness), job)
+) -> KeyedTable:
+    """Pair each order event with the shipments of that order at most `within` before or after.
+
+    A shipment's message has no time of its own, so the time of its record is used.
+    """
+    events = read_stream(spark, orders, schemas.RAW_ORDERS).selectExpr(
+        "log_offset AS order_offset", *_KEY, "order_status", TIME
+    )
+    raw = read_stream(spark, records, schemas.TOPIC_RECORDS)
+    shipments = readable_json(raw, SHIPMENTS_TOPIC, SHIPMENT).selectExpr(
+        "log_offset AS shipment_offset", *_KEY, "carrier", "record_time AS shipped_at"
+    )
+    return _append_pairs(events, shipments, "shipment_offset", "shipped_at", job, within, lateness)
 
 
 def order_payment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order and payment pairs of a dataset."""
     with Replay(spark, data_dir) as replay:
         sources = replay["raw_orders"], replay["transactions"]
-        return run_order_payment_match(spark, *sources, replay.job, lateness=None).read()
+        pairs = run_order_payment_match(spark, *sources, replay.job, lateness=None)
+    return pairs.read().select(
+        "order_offset", "payment_offset", *_KEY, "order_amount", "payment_id", TIME, "payment_time"
+    )
 
 
 def order_shipment_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """All order and shipment pairs of a dataset."""
     with Replay(spark, data_dir) as replay:
         sources = replay["raw_orders"], replay["topic_records"]
-        return run_order_shipment_match(spark, *sources, replay.job, lateness=None).read()
+        pairs = run_order_shipment_match(spark, *sources, replay.job, lateness=None)
+    return pairs.read().select(
+        "order_offset", "shipment_offset", *_KEY, "order_status", TIME, "carrier", "shipped_at"
+    )

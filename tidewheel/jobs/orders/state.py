@@ -38,7 +38,9 @@ def run_orders_dedup_latest(
 ) -> KeyedTable:
     """Keep each order's newest version; an older one that arrives late does not replace it."""
     stream = read_stream(spark, orders, schemas.RAW_ORDERS).select(*KEY, *CONTENT, "log_offset")
-    return merge_stream(stream, job, KEY, lambda rows: latest_by_key(rows, KEY, [TIME, "log_offset"]))
+    return merge_stream(
+        stream, job, KEY, lambda rows: latest_by_key(rows, KEY, [TIME, "log_offset"])
+    )
 
 
 def run_orders_materialized(

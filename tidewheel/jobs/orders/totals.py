@@ -1,6 +1,7 @@
 """Totals over the order log: a running sum and a caller-defined aggregate."""
 
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from tidewheel import schemas
 from tidewheel.functions.numbers import ratio
 from tidewheel.jobs.orders.events import TIME, new_orders
-from tidewheel.operators.folds import Fold, fold_by_key, register_fold
+from tidewheel.operators.folds import Fold, fold_by_key, merge_by_key, register_fold
 from tidewheel.replay import Replay, load
 from tidewheel.sinks.tables import KeyedTable
 from tidewheel.sources import StreamSource, read_stream
-from tidewheel.streaming.job import JobConfig
+from tidewheel.streaming.job import JobConfig, run_stream
 from tidewheel.streaming.publish import upsert_stream
 
+_PRODUCT = ["product_id"]
+
 
 def _merge_values(left: tuple, right: tuple) -> tuple:
     """Add the three totals, and keep the time, offset and id of the later order."""
@@ -41,13 +44,18 @@ ORDER_VALUE = Fold(
 )
 
 
-def product_values(orders: DataFrame) -> DataFrame:
-    """Total value, quantity-weighted price and last order of each product's valid new orders."""
+def value_states(orders: DataFrame) -> DataFrame:
+    """The `ORDER_VALUE` state of each product's valid new orders."""
     valid = new_orders(orders).filter("product_id IS NOT NULL AND quantity > 0 AND unit_price > 0")
     timed = valid.withColumn("micros", F.unix_micros(TIME))
     inputs = ["quantity", "unit_price", "micros", "log_offset", "order_id"]
-    return fold_by_key(timed, ["product_id"], inputs, ORDER_VALUE).select(
-        "product_id",
+    return fold_by_key(timed, _PRODUCT, inputs, ORDER_VALUE)
+
+
+def product_values(states: DataFrame) -> DataFrame:
+    """Total value, quantity-weighted price and last order, from each product's state."""
+    return states.select(
+        *_PRODUCT,
         "state.order_count",
         "state.units",
         "state.total_value",
@@ -56,6 +64,18 @@ def product_values(orders: DataFrame) -> DataFrame:
     )
 
 
+def run_order_value_states(spark: SparkSession, orders: StreamSource, job: JobConfig) -> KeyedTable:
+    """Keep each product's state current by merging in that of every batch."""
+    table = job.keyed_output(spark, _PRODUCT)
+    combine = partial(merge_by_key, keys=_PRODUCT, fold=ORDER_VALUE)
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        table.merge(value_states(batch), batch_id, combine)
+
+    run_stream(read_stream(spark, orders, schemas.RAW_ORDERS), job, merge)
+    return table
+
+
 def run_sum_odd_numbers(spark: SparkSession, orders: StreamSource, job: JobConfig) -> KeyedTable:
     """Keep the sum of all odd quantities, negative ones included, under a single key."""
     odd = read_stream(spark, orders, schemas.RAW_ORDERS).filter(F.col("quantity") % 2 != 0)
@@ -72,4 +92,4 @@ def sum_odd_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_value_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order value of every product in a dataset. Also makes `order_value` available in SQL."""
     register_fold(spark, ORDER_VALUE)
-    return product_values(load(spark, data_dir, "raw_orders"))
+    return product_values(value_states(load(spark, data_dir, "raw_orders")))

@@ -12,9 +12,10 @@ from tidewheel.functions.time import run_time
 from tidewheel.jobs.orders.events import TIME, order_value
 from tidewheel.operators.latest import latest_by_key
 from tidewheel.replay import Replay, load
+from tidewheel.session import cached
 from tidewheel.sinks.tables import KeyedTable, Layout, Table
 from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
-from tidewheel.streaming.job import JobConfig, cached, run_stream
+from tidewheel.streaming.job import JobConfig, run_stream
 from tidewheel.streaming.publish import append_stream
 
 # How each kind of issue reports the offending value.
@@ -45,7 +46,9 @@ def enrich_orders(orders: DataFrame, customers: DataFrame, products: DataFrame)
     )
     profit = F.col("quantity") * (F.col("unit_price") - F.col("cost"))
     return (
-        orders.join(customers.selectExpr(*_CUSTOMER, "true AS known_customer"), "customer_id", "left")
+        orders.join(
+            customers.selectExpr(*_CUSTOMER, "true AS known_customer"), "customer_id", "left"
+        )
         .join(products.selectExpr(*_PRODUCT, "cost", "true AS known_product"), "product_id", "left")
         .select(
             "log_offset",

@@ -10,13 +10,12 @@ from tidewheel.jobs.sensors.readings import SENSOR, TIME, VALUE, usable
 from tidewheel.operators.joins import join_lookup
 from tidewheel.operators.ordered import KeyOrder, next_value
 from tidewheel.operators.percentiles import count_and_rank, interpolated_percentile
+from tidewheel.operators.ranges import explode_range
 from tidewheel.replay import load
 
 GRID_STEP = 30 * SECOND
 # A value must pass a fence by more than this, so that float noise cannot make an outlier.
 _TOLERANCE = 1e-9
-# A long outage is filled in runs of this many points, so that no single row has to hold it.
-_RUN_LENGTH = 10_000
 
 
 def remove_outliers(readings: DataFrame, reach: float = 1.5) -> DataFrame:
@@ -46,20 +45,14 @@ def resample(readings: DataFrame, step: timedelta = GRID_STEP) -> DataFrame:
 
     # A point covers the grid from its own time up to, but not including, the next point's.
     at, value, following, tick = map(F.col, ("at", "value", "following", "tick"))
-    stride, run = micros(step), micros(step) * _RUN_LENGTH
+    stride = micros(step)
     first, last = at + F.pmod(-at, F.lit(stride)), F.coalesce(following["at"] - 1, at)
-    run_end = F.least(F.col("run") + (run - 1), last)
     rise = (following["value"] - value) * ((tick - at) / (following["at"] - at))
-    return (
-        segments.filter(first <= last)
-        .withColumn("run", F.explode(F.sequence(first, last, F.lit(run))))
-        .withColumn("tick", F.explode(F.sequence("run", run_end, F.lit(stride))))
-        .select(
-            *SENSOR,
-            F.timestamp_micros(tick).alias("grid_time"),
-            F.when(tick > at, value + rise).otherwise(value).alias(VALUE),
-            (tick > at).alias("is_interpolated"),
-        )
+    return explode_range(segments, "tick", first, last, stride).select(
+        *SENSOR,
+        F.timestamp_micros(tick).alias("grid_time"),
+        F.when(tick > at, value + rise).otherwise(value).alias(VALUE),
+        (tick > at).alias("is_interpolated"),
     )
 
 

@@ -46,7 +46,7 @@ def judge_readings(readings: DataFrame, devices: DataFrame, thresholds: DataFram
     """Each reading of a known device as totals that can be added up."""
     finite = readings.withColumn(VALUE, finite_or_null(VALUE))
     assets = {"asset_id": "reported_asset_id", "registered_asset_id": "asset_id"}
-    limited = with_limits(finite, devices, thresholds, "left").withColumnsRenamed(assets)
+    limited = with_limits(finite, devices, thresholds, required=False).withColumnsRenamed(assets)
     return limited.select(
         *_EQUIPMENT,
         *_PLACED_SENSOR,
@@ -70,7 +70,7 @@ def health_history(judged: DataFrame) -> DataFrame:
 
 
 def dashboard_view(as_of: datetime | None = None) -> View:
-    """Each asset's worst row in its latest window, from readings whose `window_start` is their minute.
+    """Each asset's worst row in its latest window. A reading's `window_start` is its minute.
 
     An asset's latest window starts in the minute of its last reading, and so holds that minute
     alone. No other window needs to be computed, and no other minute kept.
@@ -85,12 +85,18 @@ def dashboard_view(as_of: datetime | None = None) -> View:
         worst_first = ("health_score", "device_name", "location", "asset_type")
         floors = {status: F.col("health_score") >= floor for status, floor in STATUS_FLOORS.items()}
         return (
-            first_by_key(_score(current, current), ["asset_id"], [*map(F.asc_nulls_last, worst_first)])
-            .withColumns({"status": first_match(floors, "CRITICAL"), "last_updated": run_time(as_of)})
+            first_by_key(
+                _score(current, current), ["asset_id"], [*map(F.asc_nulls_last, worst_first)]
+            )
+            .withColumns(
+                {"status": first_match(floors, "CRITICAL"), "last_updated": run_time(as_of)}
+            )
             .drop("window_start")
         )
 
-    return View(dashboard, ["asset_id"], combine=_add_up, retain=lambda rows, _: latest_minute(rows))
+    return View(
+        dashboard, ["asset_id"], combine=_add_up, retain=lambda rows, _: latest_minute(rows)
+    )
 
 
 def _add_up(rows: DataFrame) -> DataFrame:
@@ -104,7 +110,10 @@ def _score(statistics: DataFrame, judged: DataFrame) -> DataFrame:
     troubled = (
         judged.filter(F.col("violations") > 0)
         .groupBy("device_id", "window_start")
-        .agg(F.sum("violations").alias("weight"), F.bool_or(F.col("critical") > 0).alias("is_critical"))
+        .agg(
+            F.sum("violations").alias("weight"),
+            F.bool_or(F.col("critical") > 0).alias("is_critical"),
+        )
     )
     weight = F.when(F.col("value_count") > 0, F.coalesce("weight", F.lit(1)))
     kinds = {"temperature": "TEMPERATURE", "vibration": "VIBRATION"}
@@ -146,7 +155,9 @@ def run_equipment_health_dashboard(
 
     def judge(batch: DataFrame) -> DataFrame:
         judged = judge_readings(batch, *read_equipment(spark, devices, thresholds))
-        return judged.dropna(subset=["asset_id"]).withColumn("window_start", floor_time(TIME, SLIDE))
+        return judged.dropna(subset=["asset_id"]).withColumn(
+            "window_start", floor_time(TIME, SLIDE)
+        )
 
     stream = read_stream(spark, readings, schemas.SENSOR_READINGS).drop("unit")
     view = dashboard_view(job.as_of)

@@ -47,14 +47,19 @@ def spell_shapes(
     word = F.when(swing > _NOISE, F.concat(*map(letter, range(letters)))).otherwise(CONSTANT)
     return (
         grid.groupBy(*SENSOR, start.alias("window_start"))
-        .agg(word.alias("pattern"), level.alias("level"), swing.alias("swing"), F.count("*").alias("n"))
+        .agg(
+            word.alias("pattern"),
+            level.alias("level"),
+            swing.alias("swing"),
+            F.count("*").alias("n"),
+        )
         .filter(F.col("n") == points_per_letter * letters)
         .drop("n")
     )
 
 
 def recurring_shapes(shapes: DataFrame, min_occurrences: int = 2) -> DataFrame:
-    """Per sensor, each pattern that recurs: how often, its share of all stretches, size and span."""
+    """Per sensor, each recurring pattern with its count, share of all stretches, size and span."""
     # A sensor has at most one row per possible word here.
     stretches = F.sum("occurrences").over(Window.partitionBy(*SENSOR))
     return (

@@ -142,7 +142,11 @@ def raise_alerts(
         nothing = F.lit(0).cast(_REPORTED)
         return by_label(
             "anomaly_type",
-            {"LATENCY_SPIKE": mean_latency, "ERROR_RATE_SPIKE": error_percent, "TRAFFIC_DROP": nothing},
+            {
+                "LATENCY_SPIKE": mean_latency,
+                "ERROR_RATE_SPIKE": error_percent,
+                "TRAFFIC_DROP": nothing,
+            },
         )
 
     alert_id = render("{service_name}-{endpoint}-{epoch}", epoch=F.unix_seconds("window_start"))
@@ -202,6 +206,25 @@ def run_service_anomaly_alerts(
     )
 
 
+def run_service_anomalies_trailing(
+    spark: SparkSession,
+    metrics: StreamSource,
+    job: JobConfig,
+    rules: AnomalyRules = AnomalyRules(),
+    lateness: timedelta | None = LATENESS,
+) -> KeyedTable:
+    """Append the verdict on each minute as soon as that minute is over."""
+    view = View(
+        lambda minutes: _findings(compare_with_trailing(minutes, rules)),
+        scope=ENDPOINT,
+        identity=["window_start"],
+        horizon=Horizon(TIME, "window_start", before=BASELINE_SIZE + BASELINE_SLIDE, after=MINUTE),
+        combine=minute_totals,
+    )
+    totals = request_totals(read_stream(spark, metrics, schemas.APP_METRICS))
+    return maintain(totals, job, view, time=TIME, lateness=lateness, closed_only=True)
+
+
 def service_anomaly_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All service alerts of a dataset."""
     with Replay(spark, data_dir) as replay:

@@ -46,7 +46,9 @@ def listening_sessions_view(gap: timedelta) -> View:
             render("{user_id}@{start}->{last}", **span).alias("session_key"),
         )
 
-    return session_view(["user_id"], gap, {"play_count": F.sum("play_count")}, describe, "last_play")
+    return session_view(
+        ["user_id"], gap, {"play_count": F.sum("play_count")}, describe, "last_play"
+    )
 
 
 def top_articles_view(length: int) -> View:

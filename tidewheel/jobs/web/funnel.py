@@ -124,7 +124,9 @@ def conversion_rates_view(gap: timedelta = VISIT_GAP) -> View:
         hours = hourly_funnel(visits, gap).filter(F.col("settled_at") >= watermark)
         return join_lookup(visits, hours.select("window_start"), ["window_start"], "left_semi")
 
-    return View(rates, ["window_start"], ["metric_name"], retain=of_open_hours, closes_at="settled_at")
+    return View(
+        rates, ["window_start"], ["metric_name"], retain=of_open_hours, closes_at="settled_at"
+    )
 
 
 def _steps_reached() -> dict[str, Column]:

@@ -47,7 +47,9 @@ def run_page_counts(
     """Append the events per page type and minute once the minute closes, and free its state."""
     events = limit_lateness(read_clicks(spark, clicks), TIME, allowance)
     counts = aggregate_windows(events, ["page_type"], TIME, MINUTE, event_count=F.count("*"))
-    return append_stream(counts.select("page_type", "window_start", "window_end", "event_count"), job)
+    return append_stream(
+        counts.select("page_type", "window_start", "window_end", "event_count"), job
+    )
 
 
 def open_page_counts(spark: SparkSession, job: JobConfig) -> DataFrame:

@@ -29,7 +29,11 @@ _PRODUCT = ["product_id"]
 def product_events(clicks: DataFrame) -> DataFrame:
     """The events on product pages, each as a count of one."""
     return clicks.filter("page_type = 'PRODUCT' AND product_id IS NOT NULL").selectExpr(
-        *_PRODUCT, *VISITOR, TIME, "1L AS events", "bigint(event_type <=> 'ADD_TO_CART') AS cart_adds"
+        *_PRODUCT,
+        *VISITOR,
+        TIME,
+        "1L AS events",
+        "bigint(event_type <=> 'ADD_TO_CART') AS cart_adds",
     )
 
 

@@ -40,16 +40,20 @@ def located_views_view() -> View:
             order.scan(rows, version=running_last(F.when(~is_view, F.struct("region"))))
             .filter(is_view & F.col("version.region").isNotNull())
             .groupBy(*_USER, "version.region", floor_time(TIME, MINUTE).alias("minute"))
-            .agg(F.count("*").alias("views"))
+            .agg(F.sum("views").alias("views"))
         )
 
+    def merge_copies(rows: DataFrame) -> DataFrame:
+        identical = [name for name in rows.columns if name != "views"]
+        return rows.groupBy(*identical).agg(F.sum("views").alias("views"))
+
     def recent(rows: DataFrame, watermark: Column) -> DataFrame:
         past = F.col(TIME) < floor_time(shift(watermark, -MINUTE), MINUTE)
         in_force = latest_by_key(rows.filter(past & ~is_view), _USER, [TIME, "log_offset"])
         return rows.filter(~past).unionByName(in_force)
 
     horizon = Horizon(TIME, "minute", before=None, after=MINUTE)
-    return View(locate, _USER, ["region", "minute"], horizon, retain=recent)
+    return View(locate, _USER, ["region", "minute"], horizon, combine=merge_copies, retain=recent)
 
 
 def region_windows_view() -> View:
@@ -60,7 +64,9 @@ def region_windows_view() -> View:
             minutes, ["region"], "minute", WINDOW, MINUTE, view_count=F.sum("views")
         ).select("region", "window_start", "window_end", "view_count")
 
-    return View(count, ["region"], ["window_start"], Horizon("minute", "window_start", after=WINDOW))
+    return View(
+        count, ["region"], ["window_start"], Horizon("minute", "window_start", after=WINDOW)
+    )
 
 
 def with_current_region(views: DataFrame, changes: DataFrame) -> DataFrame:
@@ -82,7 +88,7 @@ def run_views_by_region(
     views = (
         of_type(read_clicks(spark, clicks), "PAGE_VIEW")
         .dropna(subset=_USER)
-        .selectExpr(*_USER, TIME, "log_offset", "true AS is_view")
+        .selectExpr(*_USER, TIME, "true AS is_view", "1L AS views")
     )
     versions = read_stream(spark, changes, schemas.PROFILE_CHANGES).selectExpr(
         "customer_id AS user_id",

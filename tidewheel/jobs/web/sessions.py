@@ -115,9 +115,11 @@ def run_exit_page_analysis(spark: SparkSession, clicks: StreamSource, job: JobCo
     events = (
         read_clicks(spark, clicks)
         .dropna(subset=["session_id"])
-        .select("session_id", TIME, F.struct(TIME, "log_offset", "page_url", "page_type").alias("exit"))
+        .select(
+            "session_id", TIME, F.struct(TIME, "log_offset", "page_url", "page_type").alias("exit")
+        )
     )
-    return maintain(events, job, *exit_views(), time=TIME)
+    return maintain(events, job, *exit_views())
 
 
 def cart_abandonment_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

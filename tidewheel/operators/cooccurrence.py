@@ -22,9 +22,9 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
     `members` has one row per `basket` and `item`, and is read several times.
     """
     large = cut_lineage(members.groupBy("basket").count().filter(F.col("count") > small_basket))
-    pairs = _pairs_in_small_baskets(members.join(large, "basket", "left_anti"))
+    pairs = _pairs_in_small_baskets(join_lookup(members, large, ["basket"], "left_anti"))
     if not large.isEmpty():
-        in_large = members.join(large, "basket", "left_semi")
+        in_large = join_lookup(members, large, ["basket"], "left_semi")
         pairs = _add_large_baskets(pairs, in_large, count)
     return top_n(pairs, ["item"], _best_first(), count, "_rank").drop("_rank")
 

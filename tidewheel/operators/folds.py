@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 from itertools import chain
 
 import pyarrow as pa
@@ -58,6 +58,22 @@ def fold_by_key(
 
     Rows are folded where they are read, and only one state per key and task is shuffled.
     """
+    return merge_by_key(_fold_in_tasks(rows, keys, inputs, fold, fold.add), keys, fold)
+
+
+def merge_by_key(states: DataFrame, keys: Sequence[str], fold: Fold) -> DataFrame:
+    """One `state` per key from several, such as those of a new batch and of a stored table."""
+    gathered = states.repartition(*keys).sortWithinPartitions(*keys)
+    return _fold_in_tasks(gathered, keys, ["state"], fold, fold.merge)
+
+
+def _fold_in_tasks(
+    rows: DataFrame,
+    keys: Sequence[str],
+    inputs: Sequence[str],
+    fold: Fold,
+    step: Callable[..., object],
+) -> DataFrame:
     schema = StructType([rows.schema[key] for key in keys])
     schema = schema.add("state", DataType.fromDDL(fold.state_type))
     arrow_schema = to_arrow_schema(schema)
@@ -66,9 +82,7 @@ def fold_by_key(
     def as_batch(states: dict) -> pa.RecordBatch:
         return pa.record_batch([*map(list, zip(*states)), list(states.values())], arrow_schema)
 
-    def fold_partition(
-        step: Callable[..., object], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
+    def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         states = {}
         for row in chain.from_iterable(_rows(batch.columns) for batch in batches):
             key = row[:key_count]
@@ -80,13 +94,7 @@ def fold_by_key(
         if states:
             yield as_batch(states)
 
-    return (
-        rows.select(*keys, *inputs)
-        .mapInArrow(partial(fold_partition, fold.add), schema)
-        .repartition(*keys)
-        .sortWithinPartitions(*keys)
-        .mapInArrow(partial(fold_partition, fold.merge), schema)
-    )
+    return rows.select(*keys, *inputs).mapInArrow(fold_partition, schema)
 
 
 def _rows(columns: Sequence[pa.Array]) -> Iterator[tuple]:

@@ -27,11 +27,11 @@ def join_null_safe(
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join rows that may have hot keys to a lookup that was itself grouped by those keys.
+    """An equi-join that adaptive execution can always split at the hot keys of `rows`.
 
-    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, and a
-    plain join would reuse the lookup's partitioning instead. Null-safe keys hash differently, which
-    gives the lookup a shuffle of its own. Null keys match nothing.
+    It leaves a skewed join alone if a grouping before or after it shares the join's partitioning.
+    Null-safe keys hash differently from grouping keys, which rules that out. As in a plain join,
+    null keys match nothing.
     """
     return join_null_safe(rows, lookup.dropna(subset=list(keys)), keys, how)
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewheel.functions.columns import ColumnLike, as_column
+from tidewheel.operators.ranges import explode_range
 
 
 def top_n(
@@ -34,6 +35,12 @@ def latest_by_key(
     return first_by_key(rows, keys, [as_column(column).desc() for column in version])
 
 
+def number_copies(rows: DataFrame, name: str) -> DataFrame:
+    """Number identical rows from 1 in column `name`, which makes every row distinct."""
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias(name))
+    return explode_range(counted, name, F.lit(1), F.col(name))
+
+
 def changelog_snapshot(
     log: DataFrame, keys: Sequence[str], version: Sequence[ColumnLike], deleted: str
 ) -> DataFrame:

@@ -120,7 +120,9 @@ class KeyOrder:
         summaries = (
             self._hot(rows)
             .groupBy(*self.keys, SLICE)
-            .agg(*(scan.summarise(scan.value, position).alias(name) for name, scan in scans.items()))
+            .agg(
+                *(scan.summarise(scan.value, position).alias(name) for name, scan in scans.items())
+            )
         )
         carries = {name: scan.across(F.col(name), self._across()) for name, scan in scans.items()}
         joins = {name: scan.join for name, scan in scans.items()}
@@ -152,7 +154,8 @@ class KeyOrder:
         return self.slices.label(rows.filter(self.slices.is_hot))
 
     def _inside(self) -> WindowSpec:
-        return Window.partitionBy(*self.keys, *([SLICE] if self.slices else [])).orderBy(*self.order)
+        partition = [*self.keys, SLICE] if self.slices else self.keys
+        return Window.partitionBy(*partition).orderBy(*self.order)
 
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(SLICE)
@@ -177,7 +180,9 @@ class KeyOrder:
 
 
 def _over(function: Callable[[Column], Column], frame: tuple[int, int] | None = None) -> _Windowed:
-    return lambda value, window: function(value).over(window.rowsBetween(*frame) if frame else window)
+    return lambda value, window: function(value).over(
+        window.rowsBetween(*frame) if frame else window
+    )
 
 
 def _carry_if_missing(carry: Column, local: Column) -> Column:

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 
 from tidewheel.operators.joins import join_null_safe, stack
 from tidewheel.operators.latest import latest_by_key
+from tidewheel.session import cached
 from tidewheel.sinks import DELETED, Sink
 from tidewheel.sinks.filesystem import FileSystem
 from tidewheel.sinks.records import RECORD_SCHEMA, decode_records, encode_records
@@ -70,6 +71,7 @@ class Table:
         self.mirrors = mirrors
         self._compacted = f"{self.path}/_compacted"
         self._files = FileSystem(spark, path)
+        self._written: dict[str, int] = {}
 
     @cached_property
     def schema(self) -> StructType:
@@ -102,17 +104,24 @@ class Table:
 
     def compact(self, batch_id: int, rewrite: Transform | None = None) -> None:
         """Let one folder, optionally passed through `rewrite`, stand for all up to `batch_id`."""
-        if not self._committed(self._compacted, batch_id):
+        if batch_id not in self._compactions:
             rows = self._compactable(batch_id)
             self._store(rewrite(rows) if rewrite else rows, self._compacted, batch_id)
+            self._compactions.update(self._committed(self._compacted, batch_id))
 
     def release(self, through: int) -> None:
         """Remove the folders written by this object that reads from `through` on do not need."""
-        base = max((n for n in self._committed(self._compacted) if n <= through), default=-1)
-        for root in (self.path, self._compacted):
-            for batch_id in self._committed(root):
-                if batch_id < base:
-                    self._files.remove_own_folder(f"{root}/{_BATCH}={batch_id}")
+        base = self._base(through)
+        for folder in [folder for folder, batch_id in self._written.items() if batch_id < base]:
+            self._files.remove_own_folder(folder)
+            del self._written[folder]
+
+    @cached_property
+    def _compactions(self) -> dict[int, str]:
+        return self._committed(self._compacted)
+
+    def _base(self, through: int | None) -> int:
+        return max((n for n in self._compactions if through is None or n <= through), default=-1)
 
     def _compactable(self, through: int) -> DataFrame:
         return self.read(through)
@@ -139,6 +148,7 @@ class Table:
             rows = encode_records(rows, self.keys, self.layout is Layout.RAW_KEY_RECORDS)
         folder = f"{root}/{_BATCH}={batch_id}"
         self._files.create_folder(folder)
+        self._written[folder] = batch_id
         rows.write.save(
             f"{folder}/write_id=w{uuid.uuid4().hex}",
             self.layout.file_format,
@@ -156,11 +166,15 @@ class Table:
 
     def _live(self, through: int | None) -> dict[str, list[str]]:
         """The folders to read under each root: the newest compaction and the batches after it."""
-        limit = float("inf") if through is None else through
-        compactions = self._committed(self._compacted)
-        base = max((n for n in compactions if n <= limit), default=-1)
-        recent = [path for n, path in self._committed(self.path).items() if base < n <= limit]
-        return {self.path: recent} | ({self._compacted: [compactions[base]]} if base >= 0 else {})
+        base = self._base(through)
+        # Naming the batches spares a long-running job from listing all that it has ever written.
+        wanted = "*" if through is None else f"{{{','.join(map(str, range(base, through + 1)))}}}"
+        folders = {
+            self.path: [f for n, f in self._committed(self.path, wanted).items() if n > base]
+        }
+        if base >= 0:
+            folders[self._compacted] = [self._compactions[base]]
+        return folders
 
     def _scan_all(self, folders: dict[str, list[str]]) -> DataFrame:
         return stack(*(self._scan(*part) for part in folders.items()))
@@ -227,12 +241,14 @@ class KeyedTable(Table):
         `combine` reduces rows to one per key and must accept its own output. It sees withdrawn
         keys only if `rows` has a `_deleted` column.
         """
-        merged = combine(rows)
-        if batch_id > 0:
+        if batch_id == 0:
+            self.write(combine(rows), batch_id)
+            return
+        with cached(combine(rows)) as fresh:
             lookup = self.latest if DELETED in rows.columns else self.read
-            stored = lookup(batch_id - 1, among=merged.select(*self.keys)).select(*merged.columns)
-            merged = combine(stored.unionByName(merged)).subtract(stored)
-        self.write(merged, batch_id)
+            stored = lookup(batch_id - 1, among=fresh.select(*self.keys)).select(*fresh.columns)
+            with cached(stored):
+                self.write(combine(stored.unionByName(fresh)).subtract(stored), batch_id)
 
     def _compactable(self, through: int) -> DataFrame:
         return self.latest(through)

@@ -14,8 +14,10 @@ from tidewheel.sinks import Sink
 from tidewheel.sinks.filesystem import FileSystem
 from tidewheel.sinks.tables import KeyedTable, Layout
 
-# Keyed state lives on local disk rather than on the heap, and only its changes are uploaded.
 STATE_DEFAULTS = {
+    # Spark's default encoding of times has no statistics by which a scan could skip old files.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Keyed state lives on local disk rather than on the heap, and only its changes are uploaded.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -95,16 +97,6 @@ def progress_folder(job: JobConfig) -> str:
     return f"{job.checkpoint}/stream"
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep a micro-batch at hand while it is written to several places."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def _pair_folders(spark: SparkSession, job: JobConfig) -> None:
     """Mark the output and the checkpoint as belonging together, and refuse to run if they do not.
 

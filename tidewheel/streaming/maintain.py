@@ -33,7 +33,7 @@ def maintain(
     streams: DataFrame | Sequence[DataFrame],
     job: JobConfig,
     *views: View,
-    time: str,
+    time: str | None = None,
     per_batch: Transform | None = None,
     lateness: timedelta | None = None,
     closed_only: bool = False,
@@ -41,16 +41,15 @@ def maintain(
 ) -> KeyedTable:
     """Run `views`, each reading the one before, and keep the last one's result in the output.
 
-    Several streams are combined by column name, with nulls for the columns that one lacks; `time`
-    is the event time in all of them. `per_batch` turns each micro-batch into the first view's
-    input, reading any lookup tables afresh.
+    Several streams are combined by column name, with nulls for the columns that one lacks. `time`
+    is the event time in all of them, to which `lateness` applies. `per_batch` turns each
+    micro-batch into the first view's input, reading any lookup tables afresh.
 
     Under a lateness limit, `closed_only` appends each result once, when it is final. Without a
     limit no result is ever final, so it is published at once and corrected if late rows change it.
     """
     streams = [streams] if isinstance(streams, DataFrame) else streams
     spark = streams[0].sparkSession
-    output = job.keyed_output(spark, views[-1].keys, layout)
     watermark = None if lateness is None else Watermark(spark, job, lateness, len(streams))
     holds_back = closed_only and watermark is not None
 
@@ -58,8 +57,11 @@ def maintain(
     results = [
         KeyedTable(spark, f"{job.checkpoint}/view-{n}", view.keys) for n, view in enumerate(views)
     ]
-    if not holds_back:
-        results[-1] = output
+    if holds_back:
+        # No row of this output is ever replaced, so it has no use for compaction.
+        output = KeyedTable(spark, job.output, views[-1].keys, layout, job.mirrors)
+    else:
+        output = results[-1] = job.keyed_output(spark, views[-1].keys, layout)
     stages = list(zip(views, [history, *results], results))
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -73,7 +75,9 @@ def maintain(
         for view, source, target in stages:
             refresh(view, source, target, batch_id)
         if holds_back:
-            output.write(_closed(views[-1], results[-1].read(batch_id), previous, current), batch_id)
+            output.write(
+                _closed(views[-1], results[-1].read(batch_id), previous, current), batch_id
+            )
         if job.compacts_after(batch_id):
             compact(batch_id, current)
 

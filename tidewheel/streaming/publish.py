@@ -5,8 +5,9 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 
 from tidewheel.functions.columns import first_match
+from tidewheel.session import cached
 from tidewheel.sinks.tables import Branches, KeyedTable, Layout, Table, Transform
-from tidewheel.streaming.job import JobConfig, cached, run_stream
+from tidewheel.streaming.job import JobConfig, run_stream
 
 
 def append_stream(

@@ -9,9 +9,9 @@ from tidewheel.functions.time import shift
 from tidewheel.operators.compare import reconcile
 from tidewheel.operators.joins import join_null_safe
 from tidewheel.plans.view import View
+from tidewheel.session import cached
 from tidewheel.sinks import DELETED
 from tidewheel.sinks.tables import KeyedTable, Table
-from tidewheel.streaming.job import cached
 
 
 def refresh(view: View, source: Table, target: KeyedTable, batch_id: int) -> None:
@@ -82,10 +82,12 @@ class _Touched:
         horizon = self._view.horizon
         if horizon is None:
             return results
-        near = F.col(horizon.anchor) >= shift("_from", -horizon.after)
+        anchor = F.col(horizon.anchor)
+        recent = results.filter(anchor >= shift(self._from, -horizon.after))
+        near = anchor >= shift("_from", -horizon.after)
         if horizon.before is not None:
-            near &= F.col(horizon.anchor) <= shift("_to", horizon.before)
-        return self._with_span(results).filter(near).drop("_from", "_to")
+            near &= anchor <= shift("_to", horizon.before)
+        return self._with_span(recent).filter(near).drop("_from", "_to")
 
     def _with_span(self, rows: DataFrame) -> DataFrame:
         if not self._view.scope:

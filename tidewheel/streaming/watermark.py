@@ -16,7 +16,9 @@ class Watermark:
     It is stored with each batch, so a replayed batch drops the same rows as its first attempt.
     """
 
-    def __init__(self, spark: SparkSession, job: JobConfig, lateness: timedelta, inputs: int) -> None:
+    def __init__(
+        self, spark: SparkSession, job: JobConfig, lateness: timedelta, inputs: int
+    ) -> None:
         self._newest = Table(spark, f"{job.checkpoint}/watermark")
         self._job = job
         self._lateness = lateness
