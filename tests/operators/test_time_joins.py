@@ -5,12 +5,14 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support.rows import assert_same_rows, at, frame, tuples
+from tests.support.datasets import deliver
+from tests.support.rows import arrow_table, assert_same_rows, at, frame, tuples
 from tidewheel.functions.time import MINUTE, SECOND, ZERO
 from tidewheel.operators.joins import interval_join, join_lookup
 from tidewheel.operators.sessions import aggregate_sessions, event_span, merge_panes
 from tidewheel.operators.temporal import RangeSum, asof_join, look_up, range_sums
 from tidewheel.operators.windows import assign_windows
+from tidewheel.sources import read_stream
 
 SCHEMA = "key string, time timestamp, n bigint"
 
@@ -79,6 +81,25 @@ def test_interval_join(spark, before, after):
     assert_same_rows(joined.select("n", "m"), expected)
 
 
+def test_interval_join_on_watermarked_streams_evicts_old_rows(spark, tmp_path):
+    sides = []
+    for schema, rows in ((SCHEMA, LEFT), ("key string, other timestamp, m bigint", RIGHT)):
+        stream = read_stream(
+            spark, deliver(tmp_path / str(len(rows)), arrow_table(schema, rows)), schema
+        )
+        sides.append(
+            (stream.withWatermark(stream.columns[1], "1 second"), frame(spark, schema, rows))
+        )
+    live, stored = (
+        interval_join(*pair, ["key"], "time", "other", SECOND, SECOND) for pair in zip(*sides)
+    )
+    writer = live.writeStream.trigger(availableNow=True)
+    query = writer.start(f"{tmp_path}/pairs", checkpointLocation=f"{tmp_path}/restart")
+    query.awaitTermination()
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/pairs"), stored)
+    assert query.lastProgress.stateOperators[0].numRowsTotal < len(LEFT) / 5
+
+
 def test_a_join_back_to_an_aggregate_is_split_at_its_hot_key(spark, configure):
     configure(
         {

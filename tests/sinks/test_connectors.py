@@ -8,9 +8,11 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
+from tests.support.avro import ApacheAvro
 from tests.support.feeds import Feed
 from tests.support.rows import at, frame, tuples
 from tidewheel import schemas
+from tidewheel.functions.avro import AvroField
 from tidewheel.jobs.orders.database import audit_order_totals, run_order_totals_database_sync
 from tidewheel.sinks.jdbc import JdbcSink
 from tidewheel.sinks.kafka import KafkaSink
@@ -99,6 +101,24 @@ def test_kafka_messages_become_raw_records_or_typed_rows(spark):
     assert tuples(timed.decode(messages, "n int, seen timestamp")) == [(1, at(0))]
 
 
+def test_a_changelog_topic_reads_back_what_the_sink_published(spark):
+    schema = "id string, seen timestamp, _deleted boolean"
+    rows = [("a", at(0.000001), False), ("b", None, True)]
+    published = KafkaSink("broker", "t", ["id"], raw_key=True).encode(frame(spark, schema, rows))
+    in_sql_form = (b"c", b'{"seen": "2025-04-30 12:00:01"}')
+    messages = frame(spark, KAFKA_MESSAGE, [*tuples(published), in_sql_form])
+    topic = KafkaTopic("broker", "t", key_column="id", deleted_column="_deleted")
+    assert tuples(topic.decode(messages, schema)) == [*rows, ("c", at(1), False)]
+
+
+def test_a_topic_of_framed_avro_becomes_typed_rows(spark):
+    avro_schemas = {9: [AvroField("page"), AvroField("extra")]}
+    values = [ApacheAvro(avro_schemas).write(9, page="/a", extra=""), b"{}"]
+    messages = frame(spark, KAFKA_MESSAGE, [(None, value) for value in values])
+    topic = KafkaTopic("broker", "t", avro_schemas=avro_schemas)
+    assert tuples(topic.decode(messages, "page string, user string")) == [("/a", None)]
+
+
 def test_kafka_settings_reach_the_source():
     topic = KafkaTopic("broker", "a,b", "latest", 10, client_options={"security.protocol": "SSL"})
     assert topic.options() == {

@@ -65,6 +65,12 @@ def test_partition_values_come_back_as_they_were(spark, path):
     assert tuples(open_table(spark, path).read()) == rows
 
 
+def test_an_empty_partitioned_batch_has_no_files_but_can_be_read(spark, path):
+    table = Table(spark, path, partition_by=["key"])
+    table.write(frame(spark, "key string, n int", []), 0)
+    assert table.batch(0).isEmpty() and table.read().columns == ["key", "n"]
+
+
 def test_a_batch_with_other_columns_is_refused(spark, path):
     Table(spark, path).write(spark.range(1), 0)
     with pytest.raises(ValueError, match="holds"):

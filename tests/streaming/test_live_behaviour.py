@@ -18,7 +18,7 @@ from tidewheel.jobs.orders.validation import run_order_validations_running
 from tidewheel.jobs.sensors import alerts as sensor_alerts
 from tidewheel.jobs.web.engagement import run_play_events_per_session
 from tidewheel.jobs.web.lateness import open_page_counts, run_page_counts
-from tidewheel.jobs.web.sessions import run_cart_abandonment_alerts
+from tidewheel.jobs.web.sessions import IdleRange, run_cart_abandonment_alerts
 from tidewheel.sinks import DELETED
 from tidewheel.sinks.tables import open_table
 
@@ -119,6 +119,23 @@ def test_a_cart_becomes_abandoned_and_stale_without_any_new_event(spark, tmp_pat
         assert tuples(feed.run().read(), "minutes_abandoned") == expected
 
 
+def test_long_silent_sessions_can_be_forgotten(spark, tmp_path):
+    feed = Feed(spark, run_cart_abandonment_alerts, tmp_path, as_of=at(9000), compact_every=1)
+    silent = [{**click, "session_id": "silent"} for click in clicks("CLICK", 0)]
+    feed.send([*silent, *clicks("CLICK", 0, 8000)], idle=IdleRange(forget_after=2 * HOUR))
+    state = open_table(spark, f"{feed.job.checkpoint}/input").read()
+    assert tuples(state, "session_id") == [("s",)]
+
+
+def test_a_restart_may_change_the_lateness_limit_but_not_lift_it(spark, tmp_path):
+    feed = Feed(spark, run_play_events_per_session, tmp_path)
+    assert feed.send(clicks("PLAY", 0, 2000)).read().count() == 1
+    sessions = feed.send(clicks("PLAY", 9000), lateness=HOUR)
+    assert tuples(sessions.batch(1), "session_start") == [(at(2000),)]
+    with pytest.raises(ValueError, match="on or off"):
+        feed.run(lateness=None)
+
+
 def test_an_unchanged_alert_is_not_published_again_under_the_wall_clock(spark, awkward, tmp_path):
     feed = Feed(spark, run_fraud_alerts, tmp_path, awkward, as_of=None)
     feed.send([payment(1, "u", 10, 20_000)], lateness=None)

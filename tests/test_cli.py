@@ -3,8 +3,8 @@ from datetime import timedelta
 import pytest
 
 from tests.support.datasets import deliver
-from tests.support.rows import at, tuples
-from tidewheel import cli
+from tests.support.rows import arrow_table, at, tuples
+from tidewheel import cli, schemas
 from tidewheel.replay import load, table_path
 from tidewheel.sinks.jdbc import JdbcSink
 from tidewheel.sinks.kafka import KafkaSink
@@ -55,6 +55,16 @@ def test_named_rules_choose_the_first_matching_branch(spark, awkward, tmp_path):
     assert tuples(routed, "log_offset") == tuples(expected, "log_offset")
 
 
+def test_two_order_tables_are_reconciled(spark, tmp_path):
+    old = deliver(tmp_path / "old", arrow_table(schemas.RAW_ORDERS, [(1, "a", "c", "p"), (2, "b")]))
+    new = deliver(tmp_path / "new", arrow_table(schemas.RAW_ORDERS, [(3, "a")]))
+    cli.main(f"run order_reconciliation --old {old} --new {new} --output {tmp_path}/out".split())
+    assert tuples(spark.read.parquet(f"{tmp_path}/out"), "difference", "changed_columns") == [
+        ("CHANGED", "customer_id,product_id"),
+        ("MISSING", None),
+    ]
+
+
 def test_a_replay_is_printed(spark, small_dir, capsys):
     cli.main(["replay", "sum_odd_numbers", small_dir])
     assert "odd_sum" in capsys.readouterr().out

@@ -73,3 +73,10 @@ def parse_utc(text: ColumnLike) -> Column:
     text = as_column(text)
     well_formed = text.rlike(r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\.\d{3}\z")
     return F.when(well_formed, F.concat(text, F.lit("Z")).try_cast("timestamp"))
+
+
+def parse_instant(text: ColumnLike) -> Column:
+    """Read any ISO 8601 or SQL timestamp, as UTC unless it names an offset."""
+    text = as_column(text)
+    as_utc = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.coalesce(as_utc, F.when(text.contains(":"), text.try_cast("timestamp")))

@@ -8,8 +8,8 @@ from tidewheel.jobs.orders.events import TIME
 from tidewheel.operators.compare import reconcile
 from tidewheel.operators.latest import latest_by_key
 from tidewheel.replay import Replay, load
-from tidewheel.sinks.tables import KeyedTable
-from tidewheel.sources import StreamSource, read_stream
+from tidewheel.sinks.tables import KeyedTable, store
+from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
 from tidewheel.streaming.job import JobConfig
 from tidewheel.streaming.publish import merge_stream
 
@@ -55,6 +55,14 @@ def run_orders_materialized(
     return merge_stream(stream, job, KEY, lambda rows: latest_by_key(rows, KEY, ["log_offset"]))
 
 
+def run_order_reconciliation(
+    spark: SparkSession, old: TableSource, new: TableSource, output: str
+) -> DataFrame:
+    """Write the differences between two tables of current orders to a new table."""
+    tables = (read_table(spark, source, schemas.RAW_ORDERS) for source in (old, new))
+    return store(compare_order_tables(*tables), output)
+
+
 def orders_dedup_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The newest version of every order in a dataset."""
     with Replay(spark, data_dir) as replay:

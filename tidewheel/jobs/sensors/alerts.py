@@ -35,6 +35,10 @@ from tidewheel.streaming.job import JobConfig
 from tidewheel.streaming.maintain import maintain
 from tidewheel.streaming.publish import append_stream
 
+# A sensor may leave its range this often within one window without a sustained alert.
+TOLERATED = 5
+SUSTAINED_WINDOW = 10 * MINUTE
+
 # The texts of the two kinds of alert.
 THRESHOLD_TEXTS = {
     "alert_id": "{device_id}-{sensor_type}-{epoch}",
@@ -63,6 +67,8 @@ ALERT_COLUMNS = [
     "created_at",
 ]
 
+_SENSOR_ON_ASSET = [*SENSOR, "asset_id"]
+
 
 def find_violations(readings: DataFrame, devices: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Readings outside their normal range, with their limits and a `severity`."""
@@ -85,31 +91,55 @@ def threshold_alerts(violations: DataFrame, as_of: datetime | None = None) -> Da
     )
 
 
-def sustained_alerts_view(
-    tolerated: int, window: timedelta, as_of: datetime | None = None
-) -> View:
-    """An alert for each sensor, asset and window with more than `tolerated` violations."""
-    scope = [*SENSOR, "asset_id"]
+def violation_totals(violations: DataFrame) -> DataFrame:
+    """Each violation as a total of one: the input of `merge_violations`."""
+    return violations.selectExpr(
+        *_SENSOR_ON_ASSET, TIME, f"{TIME} AS last_time", "1L AS violations", f"{VALUE} AS total"
+    )
 
-    def alerts(windows: DataFrame) -> DataFrame:
-        sustained = windows.filter(F.col("violations") > tolerated).withColumns(
-            {
-                "window_start": floor_time(TIME, window),
-                "device_name": F.lit(None).cast("string"),
-                "current_value": F.col("total") / F.col("violations"),
-            }
+
+def merge_violations(totals: DataFrame, window: timedelta = SUSTAINED_WINDOW) -> DataFrame:
+    """One total per sensor, asset and window."""
+    sums = {"violations": F.sum("violations"), "total": F.sum("total")}
+    return merge_by_pane(
+        totals, _SENSOR_ON_ASSET, TIME, window, last_time=F.max("last_time"), **sums
+    )
+
+
+def sustained_windows(
+    merged: DataFrame, tolerated: int = TOLERATED, window: timedelta = SUSTAINED_WINDOW
+) -> DataFrame:
+    """The windows with more than `tolerated` violations, high or low."""
+    return merged.filter(F.col("violations") > tolerated).select(
+        *_SENSOR_ON_ASSET,
+        floor_time(TIME, window).alias("window_start"),
+        "violations",
+        (F.col("total") / F.col("violations")).alias("avg_value"),
+        F.col(TIME).alias("first_violation"),
+        F.col("last_time").alias("last_violation"),
+    )
+
+
+def sustained_alerts_view(tolerated: int, window: timedelta, as_of: datetime | None = None) -> View:
+    """An alert for each of the `sustained_windows`."""
+
+    def alerts(merged: DataFrame) -> DataFrame:
+        sustained = sustained_windows(merged, tolerated, window).selectExpr(
+            "*", "string(NULL) AS device_name", "avg_value AS current_value"
         )
         values = {"epoch": F.unix_seconds("window_start"), "minutes": F.lit(f"{window / MINUTE:g}")}
         return _as_alerts(sustained, "SUSTAINED_HIGH", SUSTAINED_TEXTS, values, as_of).select(
             *ALERT_COLUMNS, "asset_id", "window_start"
         )
 
-    def merge(rows: DataFrame) -> DataFrame:
-        sums = {"violations": F.sum("violations"), "total": F.sum("total")}
-        return merge_by_pane(rows, scope, TIME, window, **sums)
-
-    horizon = Horizon(TIME, "window_start", after=window)
-    return View(alerts, scope, ["window_start"], horizon, combine=merge, stamps=["created_at"])
+    return View(
+        alerts,
+        scope=_SENSOR_ON_ASSET,
+        identity=["window_start"],
+        horizon=Horizon(TIME, "window_start", after=window),
+        combine=lambda totals: merge_violations(totals, window),
+        stamps=["created_at"],
+    )
 
 
 def _as_alerts(
@@ -153,16 +183,15 @@ def run_sensor_sustained_alerts(
     devices: TableSource,
     thresholds: TableSource,
     job: JobConfig,
-    tolerated: int = 5,
-    window: timedelta = 10 * MINUTE,
+    tolerated: int = TOLERATED,
+    window: timedelta = SUSTAINED_WINDOW,
     lateness: timedelta | None = LATENESS,
 ) -> KeyedTable:
     """Append a JSON alert to `<output>/sustained` for each window with too many violations."""
 
     def violations(batch: DataFrame) -> DataFrame:
-        return find_violations(batch, *read_equipment(spark, devices, thresholds)).selectExpr(
-            *SENSOR, "asset_id", TIME, "1L AS violations", f"{VALUE} AS total"
-        )
+        equipment = read_equipment(spark, devices, thresholds)
+        return violation_totals(find_violations(batch, *equipment))
 
     return maintain(
         read_stream(spark, readings, schemas.SENSOR_READINGS).drop("location", "unit"),
@@ -202,3 +231,8 @@ def sensor_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_violations(*(load(spark, data_dir, table) for table in tables)).select(
         *SENSOR, "device_name", "asset_id", "asset_type", VALUE, "unit", TIME, "severity"
     )
+
+
+def sustained_high_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windows behind a dataset's sustained alerts, with the asset and the span of each."""
+    return sustained_windows(merge_violations(violation_totals(sensor_violations(spark, data_dir))))

@@ -1,13 +1,13 @@
 """How shop sessions end: abandoned carts and exit pages."""
 
 from dataclasses import dataclass
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.text import render
-from tidewheel.functions.time import MINUTE, SECOND, elapsed, floor_time, run_time
+from tidewheel.functions.time import MINUTE, SECOND, elapsed, floor_time, run_time, shift
 from tidewheel.jobs.web.events import TIME, read_clicks
 from tidewheel.jobs.web.funnel import VISITOR
 from tidewheel.operators.joins import join_null_safe
@@ -23,10 +23,14 @@ EXIT_WINDOW = 30 * MINUTE
 
 @dataclass(frozen=True)
 class IdleRange:
-    """The whole minutes of silence, both inclusive, during which a cart is worth a reminder."""
+    """The whole minutes of silence, both inclusive, during which a cart is worth a reminder.
+
+    A session silent for longer than `forget_after` leaves the state; with None it never does.
+    """
 
     min_idle_minutes: int = 11
     max_idle_minutes: int = 60
+    forget_after: timedelta | None = None
 
 
 def cart_events(clicks: DataFrame) -> DataFrame:
@@ -47,11 +51,17 @@ def abandoned_carts_view(idle: IdleRange = IdleRange(), as_of: datetime | None =
         facts = ("has_cart", "has_purchase", "last_event")
         return rows.groupBy(*keys).agg(*(F.max(fact).alias(fact) for fact in facts), *more)
 
+    def active_since(carts: DataFrame, time: Column) -> DataFrame:
+        active = carts.filter(F.col("last_event") > time).select(*VISITOR).distinct()
+        return join_null_safe(carts, active, VISITOR, "left_semi")
+
+    def remembered(carts: DataFrame, now: Column) -> DataFrame:
+        return active_since(carts, shift(now, -idle.forget_after))
+
     def alerts(carts: DataFrame) -> DataFrame:
         now = run_time(as_of)
         minutes = elapsed("last_event", now, MINUTE)
-        recently_active = carts.filter(minutes <= idle.max_idle_minutes).select(*VISITOR)
-        candidates = join_null_safe(carts, recently_active, VISITOR, "left_semi")
+        candidates = active_since(carts, shift(now, -(idle.max_idle_minutes + 1) * MINUTE))
         return (
             merge(candidates, VISITOR, F.count_distinct("cart_product").alias("products"))
             .filter("has_cart AND NOT has_purchase")
@@ -70,6 +80,7 @@ def abandoned_carts_view(idle: IdleRange = IdleRange(), as_of: datetime | None =
         alerts,
         scope=VISITOR,
         combine=lambda rows: merge(rows, [*VISITOR, "cart_product"]),
+        retain=remembered if idle.forget_after else None,
         stamps=["alert_id", "alert_timestamp", *([] if as_of else ["minutes_abandoned"])],
     )
 

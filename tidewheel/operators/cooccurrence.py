@@ -14,6 +14,8 @@ from tidewheel.operators.latest import top_n
 from tidewheel.session import cut_lineage, task_slots
 
 SMALL_BASKET = 200
+# Bounds the length of a signature. Any further baskets are counted pair by pair, just as exactly.
+MAX_LARGE_BASKETS = 1000
 
 
 def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -21,7 +23,8 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
 
     `members` has one row per `basket` and `item`, and is read several times.
     """
-    large = cut_lineage(members.groupBy("basket").count().filter(F.col("count") > small_basket))
+    sizes = members.groupBy("basket").count().filter(F.col("count") > small_basket)
+    large = cut_lineage(sizes.orderBy(F.desc("count"), "basket").limit(MAX_LARGE_BASKETS))
     pairs = _pairs_in_small_baskets(join_lookup(members, large, ["basket"], "left_anti"))
     if not large.isEmpty():
         in_large = join_lookup(members, large, ["basket"], "left_semi")

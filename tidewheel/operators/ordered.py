@@ -110,6 +110,10 @@ class KeyOrder:
         """
         return cls(keys, order, Slices.choose(rows, keys, order))
 
+    def keep_slices(self, rows: DataFrame) -> DataFrame:
+        """Fix each row's slice in a column, so that several scans in a row share one shuffle."""
+        return self.slices.label(rows) if self.slices and SLICE not in rows.columns else rows
+
     def scan(self, rows: DataFrame, **scans: Scan) -> DataFrame:
         """Add or replace one column per scan."""
         local = {name: scan.inside(scan.value, self._inside()) for name, scan in scans.items()}
@@ -151,7 +155,7 @@ class KeyOrder:
         return self._stitch(rows, local, carries, {name: join})
 
     def _hot(self, rows: DataFrame) -> DataFrame:
-        return self.slices.label(rows.filter(self.slices.is_hot))
+        return self.keep_slices(rows.filter(self.slices.is_hot))
 
     def _inside(self) -> WindowSpec:
         partition = [*self.keys, SLICE] if self.slices else self.keys
@@ -170,13 +174,13 @@ class KeyOrder:
         """Join local results with carries, which are safe to broadcast: one row per slice."""
         carried = {name: f"_carry_{name}" for name in local}
         joined = join_null_safe(
-            self.slices.label(rows).withColumns(local),
+            self.keep_slices(rows).withColumns(local),
             F.broadcast(carries.withColumnsRenamed(carried)),
             [*self.keys, SLICE],
             "left",
         )
         results = {name: join(F.col(carried[name]), F.col(name)) for name, join in joins.items()}
-        return joined.withColumns(results).drop(SLICE, *carried.values())
+        return joined.withColumns(results).select(*dict.fromkeys([*rows.columns, *local]))
 
 
 def _over(function: Callable[[Column], Column], frame: tuple[int, int] | None = None) -> _Windowed:

@@ -84,7 +84,7 @@ def running_session_totals(
     """
     order = KeyOrder.fit(rows, keys, [time, sequence])
     summed = order.scan(
-        rows,
+        order.keep_slices(rows),
         _previous=previous_value(time),
         **{f"_all_{name}": running_sum(name) for name in totals},
     )

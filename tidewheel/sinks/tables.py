@@ -78,6 +78,10 @@ class Table:
         """The table's columns, fixed by its first batch."""
         return StructType.fromDDL(_read_description(self._files, self.path)["schema"])
 
+    def exists(self) -> bool:
+        """Whether writing to this table has ever begun."""
+        return self._files.exists(f"{self.path}/{_DESCRIPTION}")
+
     def batch_ids(self) -> list[int]:
         """The numbers of the stored batches, in order."""
         return sorted(self._committed(self.path))
@@ -91,6 +95,10 @@ class Table:
         if not self.has_batch(batch_id):
             self._describe(rows.drop(DELETED).schema)
             self._store(rows, self.path, batch_id)
+        self.send_to_mirrors(batch_id)
+
+    def send_to_mirrors(self, batch_id: int) -> None:
+        """Hand a stored batch to each mirror."""
         for mirror in self.mirrors:
             mirror.write(self.batch(batch_id), batch_id)
 
@@ -131,7 +139,7 @@ class Table:
 
     def _describe(self, schema: StructType) -> None:
         columns = schema.toNullable().toDDL()
-        if not self._files.exists(f"{self.path}/{_DESCRIPTION}"):
+        if not self.exists():
             description = {
                 "keyed": isinstance(self, KeyedTable),
                 "keys": self.keys,
@@ -169,9 +177,8 @@ class Table:
         base = self._base(through)
         # Naming the batches spares a long-running job from listing all that it has ever written.
         wanted = "*" if through is None else f"{{{','.join(map(str, range(base, through + 1)))}}}"
-        folders = {
-            self.path: [f for n, f in self._committed(self.path, wanted).items() if n > base]
-        }
+        batches = self._committed(self.path, wanted)
+        folders = {self.path: [folder for n, folder in batches.items() if n > base]}
         if base >= 0:
             folders[self._compacted] = [self._compactions[base]]
         return folders
@@ -183,10 +190,11 @@ class Table:
         schema = self._stored_schema()
         if not folders:
             return self.spark.createDataFrame([], schema).withColumn(_BATCH, F.lit(-1))
+        in_files = RECORD_SCHEMA if self.layout.holds_records else schema.toDDL()
         rows = self.spark.read.load(
             folders,
             self.layout.file_format,
-            RECORD_SCHEMA if self.layout.holds_records else schema,
+            f"{in_files}, {_BATCH} bigint",
             basePath=root,
             **READ_OPTIONS.get(self.layout.file_format, {}),
         )

@@ -1,4 +1,4 @@
-"""Kafka topics as streams. The session needs Spark's `spark-sql-kafka` package."""
+"""Kafka topics as streams or tables. The session needs Spark's `spark-sql-kafka` package."""
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -7,7 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tidewheel.sources.records import READABLE, decode_json
+from tidewheel.functions.avro import AvroSchemas
+from tidewheel.functions.strict_json import utf8_text
+from tidewheel.functions.time import parse_instant
+from tidewheel.sources.records import READABLE, decode_avro, decode_json
 
 # The partition number fills the low bits of `log_offset`. That makes it unique within a topic and
 # keeps the order of each key, whose records share a partition.
@@ -18,8 +21,12 @@ _PARTITION_BITS = 16
 class KafkaTopic:
     """One topic, or several separated by commas.
 
-    `client_options` are Kafka's own consumer settings, such as `security.protocol`. `time_column`
-    names a declared column that is filled from the record's timestamp instead of its value.
+    Attributes:
+        time_column: A declared column to fill from the record's timestamp.
+        key_column: A declared string column to fill from the record's raw key.
+        deleted_column: A declared column that is true for a null value, as in a changelog topic.
+        avro_schemas: The schemas of registry-framed Avro values. Without them, values are JSON.
+        client_options: Kafka's own consumer settings, such as `security.protocol`.
     """
 
     servers: str
@@ -27,6 +34,9 @@ class KafkaTopic:
     start: str = "earliest"
     records_per_batch: int | None = None
     time_column: str | None = None
+    key_column: str | None = None
+    deleted_column: str | None = None
+    avro_schemas: AvroSchemas | None = None
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def options(self) -> dict[str, str]:
@@ -39,15 +49,19 @@ class KafkaTopic:
             options["maxOffsetsPerTrigger"] = str(self.records_per_batch)
         return options
 
+    def read(self, spark: SparkSession, schema: str) -> DataFrame:
+        """The records that are there now, as rows of `schema`."""
+        return self.decode(spark.read.format("kafka").options(**self.options()).load(), schema)
+
     def stream(self, spark: SparkSession, schema: str, fill_cores: bool = False) -> DataFrame:
-        """The topics' records as rows of `schema`."""
+        """The records as they arrive, as rows of `schema`."""
         reader = spark.readStream.format("kafka").options(**self.options())
         if fill_cores:
             reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
         return self.decode(reader.load(), schema)
 
     def decode(self, messages: DataFrame, schema: str) -> DataFrame:
-        """Fill `schema` from record metadata where it can, and from the JSON value otherwise.
+        """Fill `schema` from the record's metadata where it can, and from its value otherwise.
 
         If the value is needed, records in which it is unreadable are skipped.
         """
@@ -58,8 +72,17 @@ class KafkaTopic:
             F.col("value").alias("record_value"),
             F.col("timestamp").alias(self.time_column or "record_time"),
         )
+        is_deletion = F.isnull("record_value") if self.deleted_column else F.lit(False)
+        extras = {self.key_column: utf8_text("record_key"), self.deleted_column: is_deletion}
+        records = records.withColumns({name: value for name, value in extras.items() if name})
+
         declared = StructType.fromDDL(schema)
         in_value = StructType([column for column in declared if column.name not in records.columns])
         if in_value.names:
-            records = decode_json(records, in_value.toDDL()).filter(READABLE)
-        return records.select(*declared.names)
+            records = self._decode_value(records, in_value).filter(F.col(READABLE) | is_deletion)
+        return records.to(declared)
+
+    def _decode_value(self, records: DataFrame, fields: StructType) -> DataFrame:
+        if self.avro_schemas:
+            return decode_avro(records, None, self.avro_schemas)
+        return decode_json(records, fields.toDDL(), parse_time=parse_instant)

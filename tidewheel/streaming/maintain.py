@@ -15,9 +15,10 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewheel.functions.time import run_time, shift
 from tidewheel.operators.joins import stack
 from tidewheel.plans.view import View
 from tidewheel.sinks import DELETED
@@ -50,53 +51,33 @@ def maintain(
     """
     streams = [streams] if isinstance(streams, DataFrame) else streams
     spark = streams[0].sparkSession
-    watermark = None if lateness is None else Watermark(spark, job, lateness, len(streams))
-    holds_back = closed_only and watermark is not None
-
-    history = Table(spark, f"{job.checkpoint}/input")
-    results = [
-        KeyedTable(spark, f"{job.checkpoint}/view-{n}", view.keys) for n, view in enumerate(views)
-    ]
-    if holds_back:
-        # No row of this output is ever replaced, so it has no use for compaction.
-        output = KeyedTable(spark, job.output, views[-1].keys, layout, job.mirrors)
-    else:
-        output = results[-1] = job.keyed_output(spark, views[-1].keys, layout)
-    stages = list(zip(views, [history, *results], results))
+    chain = _Chain(spark, job, views, layout, holds_back=closed_only and lateness is not None)
+    watermark = Watermark(spark, job, inputs=len(streams))
+    if chain.history.exists() and watermark.exists() != (lateness is not None):
+        raise ValueError("turning the lateness limit on or off needs a new output and checkpoint")
 
     def process(batch: DataFrame, batch_id: int) -> None:
         previous = current = None
-        if watermark:
-            previous, current = watermark.advance(batch, batch_id, _INPUT, time)
+        if lateness is not None:
+            previous, current = watermark.advance(batch, batch_id, _INPUT, shift(time, -lateness))
         if previous is not None:
             batch = batch.filter(F.col(time) >= previous)
         rows = batch.drop(_INPUT)
-        history.write(views[0].summarise(per_batch(rows) if per_batch else rows), batch_id)
-        for view, source, target in stages:
-            refresh(view, source, target, batch_id)
-        if holds_back:
-            output.write(
-                _closed(views[-1], results[-1].read(batch_id), previous, current), batch_id
-            )
+        chain.add(per_batch(rows) if per_batch else rows, batch_id, previous, current)
         if job.compacts_after(batch_id):
-            compact(batch_id, current)
-
-    def compact(batch_id: int, mark: Column | None) -> None:
-        for view, source, _ in stages:
-            _compact_state(source, batch_id, partial(_shrink_input, view, mark))
-        if holds_back:
-            _compact_state(results[-1], batch_id, partial(_open_results, views[-1], mark))
+            chain.compact(batch_id, current)
 
     tagged = [stream.withColumn(_INPUT, F.lit(n)) for n, stream in enumerate(streams)]
     run_stream(stack(*tagged), job, process)
-    return output
+    return chain.output
 
 
 def maintain_by_clock(stream: DataFrame, job: JobConfig, view: View, layout: Layout) -> KeyedTable:
     """Keep a view current whose results change as time passes, even for scopes without new input.
 
     The view is evaluated after every batch, and once in a run that finds no input. It is given the
-    stored batches as they are, so that it can narrow them down before it combines them.
+    stored batches as they are, so that it can narrow them down before it combines them. The clock
+    takes the place of the watermark in deciding what to retain.
     """
     spark = stream.sparkSession
     output = job.keyed_output(spark, view.keys, layout)
@@ -109,25 +90,63 @@ def maintain_by_clock(stream: DataFrame, job: JobConfig, view: View, layout: Lay
         history.write(view.summarise(batch), batch_id)
         evaluate()
         if job.compacts_after(batch_id):
-            _compact_state(history, batch_id, view.summarise)
+            _compact_state(history, batch_id, partial(_shrink_input, view, run_time(job.as_of)))
 
     published = output.batch_ids()
     if published:
         # The last run may have stopped between storing a batch and handing it to the mirrors.
-        output.write(output.batch(published[-1]), published[-1])
+        output.send_to_mirrors(published[-1])
     run_stream(stream, job, process)
     if published and output.batch_ids() == published:
         evaluate()
     return output
 
 
-def _closed(
-    view: View, results: DataFrame, previous: Column | None, current: Column | None
-) -> DataFrame:
-    """The results that became final as the watermark moved from `previous` to `current`."""
-    if current is None:
-        return results.filter(F.lit(False))
-    return _open_results(view, previous, results).filter(view.closing_time() < current)
+class _Chain:
+    """The stored input and one table of results per view, the last of which feeds the output."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        job: JobConfig,
+        views: Sequence[View],
+        layout: Layout,
+        holds_back: bool,
+    ) -> None:
+        self.history = Table(spark, f"{job.checkpoint}/input")
+        results = [
+            KeyedTable(spark, f"{job.checkpoint}/view-{n}", view.keys)
+            for n, view in enumerate(views)
+        ]
+        self._last_view = views[-1]
+        self._pending = results[-1] if holds_back else None
+        if holds_back:
+            # No row of this output is ever replaced, so it has no use for compaction.
+            self.output = KeyedTable(spark, job.output, views[-1].keys, layout, job.mirrors)
+        else:
+            self.output = results[-1] = job.keyed_output(spark, views[-1].keys, layout)
+        self._stages = list(zip(views, [self.history, *results], results))
+
+    def add(
+        self, rows: DataFrame, batch_id: int, previous: Column | None, current: Column | None
+    ) -> None:
+        """Take in a batch with which the watermark moves from `previous` to `current`."""
+        first_view, _, _ = self._stages[0]
+        self.history.write(first_view.summarise(rows), batch_id)
+        for view, source, target in self._stages:
+            refresh(view, source, target, batch_id)
+        if self._pending:
+            still_open = _open_results(self._last_view, previous, self._pending.read(batch_id))
+            closes = F.lit(False) if current is None else self._last_view.closing_time() < current
+            self.output.write(still_open.filter(closes), batch_id)
+
+    def compact(self, batch_id: int, watermark: Column | None) -> None:
+        """Merge the stored batches, leaving out what the watermark has made unnecessary."""
+        for view, source, _ in self._stages:
+            _compact_state(source, batch_id, partial(_shrink_input, view, watermark))
+        if self._pending:
+            still_open = partial(_open_results, self._last_view, watermark)
+            _compact_state(self._pending, batch_id, still_open)
 
 
 def _open_results(view: View, watermark: Column | None, results: DataFrame) -> DataFrame:

@@ -16,6 +16,10 @@ from tidewheel.sinks.tables import KeyedTable, Table
 
 def refresh(view: View, source: Table, target: KeyedTable, batch_id: int) -> None:
     """Write to `target` the changes that batch `batch_id` of `source` causes."""
+    if target.has_batch(batch_id):
+        target.send_to_mirrors(batch_id)
+        return
+
     rows = source.read(batch_id)
     if batch_id == 0:
         target.write(view.compute(rows), batch_id)

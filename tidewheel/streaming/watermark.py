@@ -1,51 +1,49 @@
 """A watermark for `foreachBatch`, where Spark's own is not visible."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewheel.functions.time import micros
 from tidewheel.sinks.tables import Table
 from tidewheel.streaming.job import JobConfig
 
 
 class Watermark:
-    """The newest event time of the slowest of `inputs` streams, less the lateness limit.
+    """The time before which no more events are expected from any of `inputs` streams.
 
-    It is stored with each batch, so a replayed batch drops the same rows as its first attempt.
+    It is stored with each batch, so a replayed batch drops the same rows as its first attempt, and
+    it never moves back, even if a restart allows more lateness.
     """
 
-    def __init__(
-        self, spark: SparkSession, job: JobConfig, lateness: timedelta, inputs: int
-    ) -> None:
-        self._newest = Table(spark, f"{job.checkpoint}/watermark")
+    def __init__(self, spark: SparkSession, job: JobConfig, inputs: int) -> None:
+        self._marks = Table(spark, f"{job.checkpoint}/watermark")
         self._job = job
-        self._lateness = lateness
         self._inputs = inputs
 
+    def exists(self) -> bool:
+        """Whether the job has run with a watermark before."""
+        return self._marks.exists()
+
     def advance(
-        self, batch: DataFrame, batch_id: int, source: str, time: str
+        self, batch: DataFrame, batch_id: int, source: str, settled: Column
     ) -> tuple[Column | None, Column | None]:
         """The watermark before and after a batch; None until every input has been seen.
 
-        Column `source` of the batch tells the inputs apart.
+        Column `source` tells the inputs apart, and `settled` is the time up to which a row shows
+        its input to be complete.
         """
-        times = batch.select(F.col(source).alias("source"), F.unix_micros(time).alias("newest"))
-        self._newest.write(_newest_per_source(times), batch_id)
-        marks = self._after(batch_id - 1) if batch_id > 0 else None, self._after(batch_id)
+        marks = batch.select(F.col(source).alias("source"), F.unix_micros(settled).alias("mark"))
+        self._marks.write(_latest_per_source(marks), batch_id)
+        span = self._after(batch_id - 1) if batch_id > 0 else None, self._after(batch_id)
         if self._job.compacts_after(batch_id):
-            self._newest.compact(batch_id, _newest_per_source)
-            self._newest.release(batch_id - 1)
-        return marks
+            self._marks.compact(batch_id, _latest_per_source)
+            self._marks.release(batch_id - 1)
+        return span
 
     def _after(self, batch_id: int) -> Column | None:
-        newest = _newest_per_source(self._newest.read(batch_id))
-        seen, slowest = newest.agg(F.count("newest"), F.min("newest")).first()
-        if seen < self._inputs:
-            return None
-        return F.timestamp_micros(F.lit(slowest - micros(self._lateness)))
+        latest = _latest_per_source(self._marks.read(batch_id))
+        seen, slowest = latest.agg(F.count("mark"), F.min("mark")).first()
+        return F.timestamp_micros(F.lit(slowest)) if seen == self._inputs else None
 
 
-def _newest_per_source(times: DataFrame) -> DataFrame:
-    return times.groupBy("source").agg(F.max("newest").alias("newest"))
+def _latest_per_source(marks: DataFrame) -> DataFrame:
+    return marks.groupBy("source").agg(F.max("mark").alias("mark"))
