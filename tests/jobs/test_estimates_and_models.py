@@ -64,9 +64,8 @@ def test_estimated_percentiles_are_within_half_a_percent_in_rank(spark, any_dir)
                 window = row["service_name"], row["endpoint"], 300 * start
                 latencies[window].append(row["response_time_ms"])
 
-    for service, endpoint, start, _, count, *estimates in tuples(
-        service_percentiles_approx(spark, any_dir)
-    ):
+    windows = tuples(service_percentiles_approx(spark, any_dir))
+    for service, endpoint, start, _, count, *estimates in windows:
         values = sorted(latencies.pop((service, endpoint, start.timestamp())))
         assert count == len(values)
         for share, estimate in zip((0.95, 0.99), estimates):

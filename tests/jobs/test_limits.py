@@ -81,9 +81,8 @@ def test_steady_traffic_is_a_drop_only_against_overlapping_baselines(spark):
     minutes = anomalies.minute_totals(
         anomalies.request_totals(frame(spark, schemas.APP_METRICS, steady))
     )
-    for compare, is_drop in (
-        (anomalies.compare_with_overlapping, True), (anomalies.compare_with_trailing, False)
-    ):
+    drops = {anomalies.compare_with_overlapping: True, anomalies.compare_with_trailing: False}
+    for compare, is_drop in drops.items():
         judged = compare(minutes).filter("baseline_requests = 30")
         assert set(tuples(judged, "z_score", "is_traffic_drop_anomaly")) == {(None, is_drop)}
 

@@ -10,6 +10,7 @@ from tests.support.rows import arrow_table, assert_same_rows, at, frame, tuples
 from tidewheel.functions.time import MINUTE, SECOND, ZERO
 from tidewheel.operators.joins import interval_join, join_lookup
 from tidewheel.operators.sessions import aggregate_sessions, event_span, merge_panes
+from tidewheel.operators.slices import SLICE, Slices
 from tidewheel.operators.temporal import RangeSum, asof_join, look_up, range_sums
 from tidewheel.operators.windows import assign_windows
 from tidewheel.sources import read_stream
@@ -66,6 +67,13 @@ def test_range_sums(spark, tiny_slices):
     assert_same_rows(found.select("n", "earlier", "around"), expected)
 
 
+def test_a_burst_is_sliced_also_where_it_leaves_a_range(spark):
+    burst = spark.range(100_000).selectExpr("'hot' AS key", "timestamp_millis(id) AS time", "id")
+    sums = range_sums(burst, ["key"], "time", "id", count=RangeSum(F.lit(1), 100 * MINUTE))
+    sliced = Slices.choose(sums.outline, ["key"], ["_at"]).label(sums.changes)
+    assert max(tuples(sliced.groupBy(SLICE).count(), "count")) < (50_000,)
+
+
 @pytest.mark.parametrize(("before", "after"), [(2 * SECOND, 5 * SECOND), (ZERO, ZERO)])
 def test_interval_join(spark, before, after):
     right = frame(spark, "key string, other timestamp, m bigint", RIGHT)

@@ -87,9 +87,8 @@ def test_a_merge_writes_only_the_keys_that_change(spark, path):
         return rows.groupBy("key").agg(F.max("n").alias("n"))
 
     table = KeyedTable(spark, path, ["key"])
-    for batch_id, rows in enumerate(
-        [[("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 6), ("d", 1)]]
-    ):
+    batches = [("a", 5), ("b", 5), ("c", 5)], [("a", 4), ("b", 6), ("d", 1)]
+    for batch_id, rows in enumerate(batches):
         table.merge(frame(spark, "key string, n int", rows), batch_id, greatest)
     assert tuples(table.batch(1), "key") == [("b",), ("d",)]
     assert tuples(table.read()) == [("a", 5), ("b", 6), ("c", 5), ("d", 1)]

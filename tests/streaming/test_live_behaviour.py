@@ -145,9 +145,8 @@ def test_an_unchanged_alert_is_not_published_again_under_the_wall_clock(spark, a
 
 def test_both_kinds_of_sensor_alert_share_an_output(spark, awkward, tmp_path):
     shared = str(tmp_path / "alerts")
-    for job in (
-        sensor_alerts.run_sensor_threshold_alerts, sensor_alerts.run_sensor_sustained_alerts
-    ):
+    jobs = sensor_alerts.run_sensor_threshold_alerts, sensor_alerts.run_sensor_sustained_alerts
+    for job in jobs:
         feed = Feed(spark, job, tmp_path / job.__name__, awkward)
         feed.job = replace(feed.job, output=shared)
         seconds = (0, 1, 2, 3, 4, 5, 700)

@@ -196,7 +196,7 @@ class _Maker(Random):
             event_type=kinds,
             product_id=PRODUCTS,
             referrer_url=[
-                ' "a", b ', "x\ny", "x\r\ny", "x\r", "\\N", "\\", '"', "#", "海", "", None
+                ' "a", b ', "x\ny", "x\r\ny", "x\r", "\\N", "\\", '"', "#", '\0"海', "", None
             ],
             industry=["tech", "food", None],
             flags=["ARTICLE", "VIDEO|ARTICLE", "article", "", None],

@@ -105,6 +105,7 @@ def customer_records(days: DataFrame, as_of: datetime | None = None) -> DataFram
     """Engagement, health and churn indicators from each customer's latest active day."""
     now = run_time(as_of)
     views, spend = F.col("page_views"), F.zeroifnull("total_spend")
+    average = rounded_ratio(spend, F.greatest("priced_count", F.lit(1)), "decimal(10,2)")
     active_days = (views > 0).cast("int")
     engagement = F.least(F.lit(100), views * exact(0.1) + F.col("sessions") * 2)
     health = spend * exact(0.004) + active_days * exact(0.6) + 30 - F.col("open_tickets") * 3
@@ -120,9 +121,7 @@ def customer_records(days: DataFrame, as_of: datetime | None = None) -> DataFram
         active_days.alias("active_days"),
         "transaction_count",
         spend.try_cast("decimal(18,2)").alias("total_lifetime_value"),
-        rounded_ratio(spend, F.greatest("priced_count", F.lit(1)), "decimal(10,2)").alias(
-            "avg_order_value"
-        ),
+        average.alias("avg_order_value"),
         F.col("categories_purchased").cast("int"),
         days_since("last_transaction_time").alias("days_since_last_purchase"),
         F.col("total_tickets").alias("total_support_tickets"),

@@ -10,6 +10,7 @@ from tidewheel import schemas
 from tidewheel.functions.numbers import great_circle_km, is_finite
 from tidewheel.functions.time import MINUTE
 from tidewheel.jobs.fraud.alerts import LATENESS, TIME
+from tidewheel.operators.joins import stack
 from tidewheel.operators.latest import first_by_key
 from tidewheel.operators.ordered import KeyOrder, running_sum
 from tidewheel.operators.sequences import Step, match_sequence
@@ -54,27 +55,42 @@ def find_charge_sequences(
     )
 
 
-def find_new_devices(transactions: DataFrame) -> DataFrame:
-    """The first use of each device by a user who has paid before, with the size of that history."""
-    payments = _of_known_users(transactions, "device_id")
-    order = KeyOrder.fit(payments, ["user_id"], [TIME, "log_offset"])
-    numbered = order.scan(payments, payment_number=running_sum(F.lit(1)))
-    first_uses = first_by_key(
-        numbered.dropna(subset=["device_id"]), ["user_id", "device_id"], ["payment_number"]
-    )
-    return (
-        order.scan(first_uses, device_number=running_sum(F.lit(1)))
-        .filter(F.col("payment_number") > 1)
-        .select(
-            "user_id",
-            "device_id",
-            "log_offset",
-            "transaction_id",
-            TIME,
-            (F.col("payment_number") - 1).alias("prior_transactions"),
-            (F.col("device_number") - 1).alias("prior_devices"),
+def device_uses(transactions: DataFrame) -> DataFrame:
+    """Each payment of a known user as one use of a device: the input of `new_devices_view`."""
+    return _of_known_users(transactions, "device_id").withColumn("uses", F.lit(1).cast("bigint"))
+
+
+def new_devices_view() -> View:
+    """The first use of each device by a user who has paid before, with the size of that history.
+
+    History never expires, but behind the watermark it shrinks to one row per user and device.
+    """
+    device = ["user_id", "device_id"]
+
+    def first_uses(uses: DataFrame) -> DataFrame:
+        order = KeyOrder.fit(uses, ["user_id"], [TIME, "log_offset"])
+        numbered = order.scan(uses, payment_number=running_sum("uses"))
+        firsts = first_by_key(numbered.dropna(subset=device), device, ["payment_number"])
+        return (
+            order.scan(firsts, device_number=running_sum(F.lit(1)))
+            .filter(F.col("payment_number") > 1)
+            .select(
+                *device,
+                "log_offset",
+                "transaction_id",
+                TIME,
+                (F.col("payment_number") - 1).alias("prior_transactions"),
+                (F.col("device_number") - 1).alias("prior_devices"),
+            )
         )
-    )
+
+    def condensed(uses: DataFrame, watermark: Column) -> DataFrame:
+        settled = F.col(TIME) < watermark
+        totals = F.min(TIME).alias(TIME), F.sum("uses").alias("uses")
+        return stack(uses.filter(~settled), uses.filter(settled).groupBy(*device).agg(*totals))
+
+    horizon = Horizon(TIME, TIME, before=None)
+    return View(first_uses, ["user_id"], ["device_id"], horizon, retain=condensed)
 
 
 def distance_from_home() -> Column:
@@ -125,12 +141,14 @@ def run_card_testing_sequences(
 
 
 def run_new_device_transactions(
-    spark: SparkSession, transactions: StreamSource, job: JobConfig
+    spark: SparkSession,
+    transactions: StreamSource,
+    job: JobConfig,
+    lateness: timedelta | None = LATENESS,
 ) -> KeyedTable:
-    """Report first uses of a device. A user's history never expires."""
-    view = View(find_new_devices, scope=["user_id"], identity=["device_id"])
-    stream = _of_known_users(read_stream(spark, transactions, schemas.TRANSACTIONS), "device_id")
-    return maintain(stream, job, view)
+    """Report the first use of each device by a user with earlier payments."""
+    uses = device_uses(read_stream(spark, transactions, schemas.TRANSACTIONS))
+    return maintain(uses, job, new_devices_view(), time=TIME, lateness=lateness)
 
 
 def run_geofence_violations(
@@ -155,7 +173,7 @@ def card_testing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_device_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every first use of a device in a dataset by a user with earlier payments."""
     with Replay(spark, data_dir) as replay:
-        return run_new_device_transactions(spark, replay["transactions"], replay.job).read()
+        return run_new_device_transactions(spark, replay["transactions"], replay.job, None).read()
 
 
 def geofence_violations(spark: SparkSession, data_dir: str) -> DataFrame:

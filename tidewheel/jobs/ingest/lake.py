@@ -22,13 +22,12 @@ def run_lake_ingest(
     time: str = "event_timestamp",
 ) -> Table:
     """Load each new file once from the `landing` folder of each format, tagging rows with it."""
-    streams = [
-        Files(folder, file_format).stream(spark, schema).withColumn(
-            "source_format", F.lit(file_format)
-        )
-        for file_format, folder in landing.items()
-    ]
-    dated = stack(*streams).withColumn("event_date", utc_date(time))
+
+    def tagged(file_format: str) -> DataFrame:
+        rows = Files(landing[file_format], file_format).stream(spark, schema)
+        return rows.withColumn("source_format", F.lit(file_format))
+
+    dated = stack(*map(tagged, landing)).withColumn("event_date", utc_date(time))
     return append_stream(dated, job, partition_by=["event_date"])
 
 

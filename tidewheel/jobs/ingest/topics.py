@@ -90,7 +90,9 @@ def run_topic_archive(
 
 def audit_archive(archive: DataFrame) -> DataFrame:
     """Figures per topic and date that reveal lost, doubled or truncated records."""
-    return archive.groupBy("topic", "record_date").agg(
+    # Every record has a topic, but an empty name comes back from its partition folder as null.
+    named = archive.fillna({"topic": ""})
+    return named.groupBy("topic", "record_date").agg(
         F.count("*").alias("record_count"),
         F.count_distinct("log_offset").alias("distinct_offsets"),
         F.min("log_offset").alias("first_offset"),

@@ -82,15 +82,13 @@ def dashboard_view(as_of: datetime | None = None) -> View:
 
     def dashboard(minutes: DataFrame) -> DataFrame:
         current = latest_minute(minutes)
-        worst_first = ("health_score", "device_name", "location", "asset_type")
+        order = ("health_score", "device_name", "location", "asset_type")
+        worst_first = [F.asc_nulls_last(column) for column in order]
         floors = {status: F.col("health_score") >= floor for status, floor in STATUS_FLOORS.items()}
         return (
-            first_by_key(
-                _score(current, current), ["asset_id"], [*map(F.asc_nulls_last, worst_first)]
-            )
-            .withColumns(
-                {"status": first_match(floors, "CRITICAL"), "last_updated": run_time(as_of)}
-            )
+            first_by_key(_score(current, current), ["asset_id"], worst_first)
+            .withColumn("status", first_match(floors, default="CRITICAL"))
+            .withColumn("last_updated", run_time(as_of))
             .drop("window_start")
         )
 
@@ -155,9 +153,8 @@ def run_equipment_health_dashboard(
 
     def judge(batch: DataFrame) -> DataFrame:
         judged = judge_readings(batch, *read_equipment(spark, devices, thresholds))
-        return judged.dropna(subset=["asset_id"]).withColumn(
-            "window_start", floor_time(TIME, SLIDE)
-        )
+        on_assets = judged.dropna(subset=["asset_id"])
+        return on_assets.withColumn("window_start", floor_time(TIME, SLIDE))
 
     stream = read_stream(spark, readings, schemas.SENSOR_READINGS).drop("unit")
     view = dashboard_view(job.as_of)

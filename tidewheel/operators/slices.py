@@ -62,8 +62,9 @@ class Slices:
         )
         if cut_count == 0:
             return None
-        cuts = F.from_json(F.lit(cuts_json), ArrayType(probes.schema["place"].dataType))
-        return cls(key.isin(hot_keys), place, F.sort_array(cuts), cut_count)
+        place_type = probes.schema["place"].dataType.toNullable()
+        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(place_type)))
+        return cls(key.isin(hot_keys), place.cast(place_type), cuts, cut_count)
 
     def label(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`: the number of cuts before the row if its key is hot, and null otherwise.

@@ -11,6 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,11 +105,11 @@ class Table:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan(self.path, [self._committed(self.path, batch_id)[batch_id]]).drop(_BATCH)
+        return self._scan([self._committed(self.path, batch_id)[batch_id]]).drop(_BATCH)
 
     def read(self, through: int | None = None) -> DataFrame:
         """The table as it is now, or as it was after batch `through`."""
-        return self._scan_all(self._live(through)).drop(_BATCH)
+        return self._scan(self._live(through)).drop(_BATCH)
 
     def compact(self, batch_id: int, rewrite: Transform | None = None) -> None:
         """Let one folder, optionally passed through `rewrite`, stand for all up to `batch_id`."""
@@ -172,24 +173,24 @@ class Table:
             folders[int(batch.partition("=")[2])] = f"{root}/{batch}/{write}"
         return folders
 
-    def _live(self, through: int | None) -> dict[str, list[str]]:
-        """The folders to read under each root: the newest compaction and the batches after it."""
+    def _live(self, through: int | None) -> list[str]:
+        """The folders to read, oldest first: the newest compaction and the batches after it."""
         base = self._base(through)
         # Naming the batches spares a long-running job from listing all that it has ever written.
         wanted = "*" if through is None else f"{{{','.join(map(str, range(base, through + 1)))}}}"
         batches = self._committed(self.path, wanted)
-        folders = {self.path: [folder for n, folder in batches.items() if n > base]}
-        if base >= 0:
-            folders[self._compacted] = [self._compactions[base]]
-        return folders
+        recent = [batches[batch_id] for batch_id in sorted(batches) if batch_id > base]
+        return [self._compactions[base], *recent] if base >= 0 else recent
 
-    def _scan_all(self, folders: dict[str, list[str]]) -> DataFrame:
-        return stack(*(self._scan(*part) for part in folders.items()))
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            nothing = self.spark.createDataFrame([], self._stored_schema())
+            return nothing.withColumn(_BATCH, F.lit(-1))
+        by_root = groupby(folders, key=lambda folder: folder.rsplit("/", 2)[0])
+        return stack(*(self._scan_under(root, list(group)) for root, group in by_root))
 
-    def _scan(self, root: str, folders: list[str]) -> DataFrame:
+    def _scan_under(self, root: str, folders: list[str]) -> DataFrame:
         schema = self._stored_schema()
-        if not folders:
-            return self.spark.createDataFrame([], schema).withColumn(_BATCH, F.lit(-1))
         in_files = RECORD_SCHEMA if self.layout.holds_records else schema.toDDL()
         rows = self.spark.read.load(
             folders,
@@ -235,13 +236,19 @@ class KeyedTable(Table):
 
     def latest(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
         """Like `read`, but withdrawn keys stay, with their `_deleted` mark."""
+
+        def changes(folders: list[str]) -> DataFrame:
+            rows = self._scan(folders)
+            return rows if among is None else join_null_safe(rows, among, among.columns, "semi")
+
         folders = self._live(through)
-        changes = self._scan_all(folders)
-        if among is not None:
-            changes = join_null_safe(changes, among, among.columns, "left_semi")
-        if sum(map(len, folders.values())) > 1:
-            changes = latest_by_key(changes, self.keys, [_BATCH])
-        return changes.drop(_BATCH)
+        oldest = changes(folders[:1])
+        if len(folders) <= 1:
+            return oldest.drop(_BATCH)
+        # The oldest folder is usually by far the largest. An anti join saves it from a shuffle.
+        newer = changes(folders[1:])
+        unchanged = join_null_safe(oldest, newer.select(*self.keys), self.keys, "left_anti")
+        return unchanged.unionByName(latest_by_key(newer, self.keys, [_BATCH])).drop(_BATCH)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Transform) -> None:
         """Combine a batch with the stored rows of its keys, and write the keys that changed.
