@@ -6,14 +6,16 @@ from decimal import Decimal
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
 from tests.support.avro import ApacheAvro
 from tests.support.feeds import Feed
-from tests.support.rows import at, frame, tuples
+from tests.support.rows import assert_same_rows, at, frame, tuples
 from tidewheel import schemas
 from tidewheel.functions.avro import AvroField
 from tidewheel.jobs.orders.database import audit_order_totals, run_order_totals_database_sync
+from tidewheel.jobs.sales.dashboard import run_sales_dashboard_metrics
 from tidewheel.sinks.jdbc import JdbcSink
 from tidewheel.sinks.kafka import KafkaSink
 from tidewheel.sources.jdbc import Database, JdbcTable
@@ -87,6 +89,21 @@ def test_order_totals_equal_their_ledger_across_a_crash(spark, database, tmp_pat
     ]
 
 
+def test_a_job_mirrors_its_closed_windows_into_a_table_without_a_key(spark, database, tmp_path):
+    feed = Feed(spark, run_sales_dashboard_metrics, tmp_path, mirrors=[JdbcSink(database, "live")])
+    for seconds in ([0, 90], [100, 900]):
+        metrics = feed.send([{"transaction_time": at(second)} for second in seconds]).read()
+        feed.lose_last_commit()
+    assert metrics.count() == 2 + 6
+    assert_same_rows(JdbcTable(database, "live").read(spark, metrics.schema.toDDL()), metrics)
+
+
+def test_a_table_without_a_key_refuses_a_withdrawal(spark, database):
+    withdrawal = frame(spark, "n bigint, _deleted boolean", [(1, True)])
+    with pytest.raises(SparkRuntimeException, match="needs keys"):
+        JdbcSink(database, "entries").write(withdrawal, 0)
+
+
 def test_kafka_messages_become_raw_records_or_typed_rows(spark):
     messages = frame(
         spark, KAFKA_MESSAGE, [

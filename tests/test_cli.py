@@ -1,10 +1,12 @@
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 
 from tests.support.datasets import deliver
 from tests.support.rows import arrow_table, at, tuples
 from tidewheel import cli, schemas
+from tidewheel.jobs import entry_points, replays
 from tidewheel.replay import load, table_path
 from tidewheel.sinks.jdbc import JdbcSink
 from tidewheel.sinks.kafka import KafkaSink
@@ -74,3 +76,8 @@ def test_a_missing_location_is_reported(capsys):
     with pytest.raises(SystemExit):
         cli.main(["run", "word_counts", "--documents", "texts"])
     assert "--output, --checkpoint" in capsys.readouterr().err
+
+
+def test_the_catalogue_names_every_job():
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert not [name for name in entry_points() | replays() if f"`{name}`" not in catalogue]

@@ -1,4 +1,4 @@
-"""The few file operations that tables need, on whichever file system a path belongs to."""
+"""The few file operations that Spark has no API for, on any Hadoop file system."""
 
 import uuid
 
@@ -22,6 +22,10 @@ class FileSystem:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))
 
+    def is_file(self, path: str) -> bool:
+        """Whether a file, as opposed to a folder, is there."""
+        return self.exists(path) and self._fs.getFileStatus(self._path(path)).isFile()
+
     def read_text(self, path: str) -> str:
         """The content of a small file."""
         stream = self._fs.open(self._path(path))

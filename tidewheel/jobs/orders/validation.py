@@ -78,7 +78,7 @@ def run_order_validations_running(
     """Judge every order by the session total so far, into `<output>/above` or `<output>/below`.
 
     The branch is part of a verdict's key, so if a late order tips a later one over the limit, that
-    one is withdrawn from the one output and added to the other.
+    one is withdrawn from the one output and added to the other. `<output>/verdicts` holds both.
     """
 
     def verdicts(rows: DataFrame) -> DataFrame:
@@ -104,7 +104,7 @@ def run_order_validations_running(
     branches = Branches(
         {name: KeyedTable(spark, f"{job.output}/{name}", view.keys) for name in ("above", "below")}
     )
-    routing = replace(job, output=f"{job.checkpoint}/verdicts", mirrors=[branches, *job.mirrors])
+    routing = replace(job, output=f"{job.output}/verdicts", mirrors=[branches, *job.mirrors])
     maintain(events, routing, view, time=TIME, lateness=lateness, closed_only=True)
     return branches
 

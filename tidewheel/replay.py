@@ -6,8 +6,8 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel import schemas
+from tidewheel.filesystem import FileSystem
 from tidewheel.session import scratch_path
-from tidewheel.sinks.filesystem import FileSystem
 from tidewheel.sources import read_table
 from tidewheel.streaming.job import JobConfig
 

@@ -60,9 +60,11 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def task_slots(spark: SparkSession) -> int:
-    """How many tasks a stage needs to use the cluster as it has been sized."""
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(shuffle_partitions, spark.sparkContext.defaultParallelism)
+    """How many tasks a stage needs. On one machine, Spark's default of 200 does not count."""
+    context = spark.sparkContext
+    fallback = "1" if context.master.startswith("local") else "200"
+    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions", fallback))
+    return max(shuffle_partitions, context.defaultParallelism)
 
 
 def spread(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:

@@ -17,11 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tidewheel.filesystem import FileSystem
 from tidewheel.operators.joins import join_null_safe, stack
 from tidewheel.operators.latest import latest_by_key
 from tidewheel.session import cached
 from tidewheel.sinks import DELETED, Sink
-from tidewheel.sinks.filesystem import FileSystem
 from tidewheel.sinks.records import RECORD_SCHEMA, decode_records, encode_records
 from tidewheel.sources.files import READ_OPTIONS, WRITE_OPTIONS
 

@@ -1,10 +1,10 @@
 """Files as a table or as a stream."""
 
-import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewheel.filesystem import FileSystem
 from tidewheel.session import spread
 
 _TIMESTAMPS = {"timeZone": "UTC", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
@@ -56,9 +56,11 @@ class Files:
         options = dict(READ_OPTIONS.get(self.format, {}))
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = str(self.files_per_batch)
-        rows = spark.readStream.load(self._pattern(), self.format, schema, **options)
+        rows = spark.readStream.load(self._pattern(spark), self.format, schema, **options)
         return spread(rows, like=self.read(spark, schema)) if fill_cores else rows
 
-    def _pattern(self) -> str:
+    def _pattern(self, spark: SparkSession) -> str:
         """The file source takes a folder or a glob, so a single file is written as a glob."""
-        return re.sub(rf"\.({re.escape(self.format)})$", r".{\1}", self.path)
+        folder, slash, name = self.path.rpartition("/")
+        is_file = FileSystem(spark, self.path).is_file(self.path)
+        return f"{folder}{slash}{{{name}}}" if is_file else self.path

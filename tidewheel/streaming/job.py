@@ -9,9 +9,10 @@ from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewheel.filesystem import FileSystem
 from tidewheel.functions.time import interval
+from tidewheel.session import task_slots
 from tidewheel.sinks import Sink
-from tidewheel.sinks.filesystem import FileSystem
 from tidewheel.sinks.tables import KeyedTable, Layout
 
 STATE_DEFAULTS = {
@@ -83,8 +84,10 @@ def run_stream(
     """Call `process` with each micro-batch until the backlog is done or the query is stopped."""
     pace = {"processingTime": interval(job.trigger)} if job.trigger else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).trigger(**pace).foreachBatch(process)
-    _pair_folders(stream.sparkSession, job)
-    with _STARTING, _defaults(stream.sparkSession, STATE_DEFAULTS):
+    spark = stream.sparkSession
+    _pair_folders(spark, job)
+    partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
+    with _STARTING, _defaults(spark, STATE_DEFAULTS | partitions):
         query = writer.start(checkpointLocation=progress_folder(job))
     try:
         query.awaitTermination()
