@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.time import SECOND, micros
 from tidewheel.jobs.sensors.readings import SENSOR, TIME, VALUE, usable
-from tidewheel.operators.joins import join_lookup
+from tidewheel.operators.joins import join_null_safe
 from tidewheel.operators.ordered import KeyOrder, next_value
 from tidewheel.operators.percentiles import count_and_rank, interpolated_percentile
 from tidewheel.operators.ranges import explode_range
@@ -29,7 +29,7 @@ def remove_outliers(readings: DataFrame, reach: float = 1.5) -> DataFrame:
         .agg((lower - margin).alias("low_fence"), (upper + margin).alias("high_fence"))
     )
     inside = F.col(VALUE).between(F.col("low_fence"), F.col("high_fence"))
-    return join_lookup(readings, fences, SENSOR).filter(inside).select(*readings.columns)
+    return join_null_safe(readings, fences, SENSOR, "left_semi", inside)
 
 
 def resample(readings: DataFrame, step: timedelta = GRID_STEP) -> DataFrame:

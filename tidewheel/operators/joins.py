@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.functions.time import MICROSECOND, micros
@@ -16,12 +16,13 @@ def stack(*frames: DataFrame) -> DataFrame:
 
 
 def join_null_safe(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
+    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner", *conditions: Column
 ) -> DataFrame:
     """An inner, left, semi or anti join in which null equals null, as it does in `groupBy`."""
     renamed = {key: f"_right_{key}" for key in keys}
     matches = [F.expr(f"`{key}` <=> `{other}`") for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), [*matches, *conditions], how)
+    return joined.drop(*renamed.values())
 
 
 def join_lookup(

@@ -52,7 +52,7 @@ def label_details(details: DataFrame, keys: Sequence[str], gap: timedelta) -> Da
         F.max(LAST_EVENT).over(Window.partitionBy(*keys, SESSION_START)).alias("session_last"),
     )
     details = details.withColumn("_pane", floor_time(FIRST_EVENT, gap))
-    return join_null_safe(details, sessions, [*keys, "_pane"]).drop("_pane")
+    return join_null_safe(details, sessions, [*keys, "_pane"], "left").drop("_pane")
 
 
 def aggregate_sessions(
