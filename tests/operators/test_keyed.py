@@ -4,13 +4,15 @@ from operator import add
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, frame, tuples
 from tidewheel.operators import folds
 from tidewheel.operators.compare import reconcile
-from tidewheel.operators.cooccurrence import top_companions
+from tidewheel.operators.cooccurrence import paired_blocks, top_companions
 from tidewheel.operators.folds import Fold, fold_by_key, register_fold
 from tidewheel.operators.latest import changelog_snapshot, latest_by_key
+from tidewheel.operators.ranges import explode_range
 
 SQUARES = Fold("squares", "bigint", start=0, add=lambda total, x: total + x * x, merge=add)
 
@@ -81,3 +83,41 @@ def test_companions_are_exact_whichever_baskets_count_as_large(spark, small_bask
     members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     found = top_companions(frame(spark, "basket int, item string", members), 5, small_basket)
     assert_same_rows(found, expected)
+
+
+def largest_share_of_a_task(rows):
+    counts = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    return max(counts) / sum(counts)
+
+
+def test_over_a_thousand_large_baskets_are_counted_exactly(spark):
+    random = Random(5)
+    baskets = [random.sample(range(12), 4) for _ in range(1200)]
+    together = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    members = [(number, item) for number, basket in enumerate(baskets) for item in basket]
+    found = top_companions(frame(spark, "basket int, item int", members), 11, small_basket=2)
+    assert_same_rows(found, [(*pair, count) for pair, count in together.items()])
+
+
+def test_the_pairs_of_one_large_basket_spread_over_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    blocks = paired_blocks(spark.range(3000).selectExpr("0 AS basket", "id AS item"), 100)
+    sizes = blocks.selectExpr("sum(size(items) * size(companions))", "max(size(items))").first()
+    assert sizes[0] == 3000**2 and sizes[1] < 200
+    assert largest_share_of_a_task(blocks) < 0.25
+
+
+def test_one_long_range_spreads_over_tasks(spark, configure):
+    configure({"spark.sql.shuffle.partitions": "8"})
+    numbers = explode_range(spark.range(1), "n", F.lit(3).cast("long"), F.lit(9_000_000), 3)
+    assert tuples(numbers.selectExpr("count(*)", "sum(n)")) == [(3_000_000, 13_500_004_500_000)]
+    assert largest_share_of_a_task(numbers) < 0.25
+
+
+def test_in_sql_a_hot_key_is_folded_in_every_task_that_reads_it(spark):
+    register_fold(spark, SQUARES, key_type="int")
+    rows = spark.range(0, 4000, 1, 4).selectExpr("IF(id = 9, NULL, 0) AS key", "id")
+    parts = spark.sql("SELECT * FROM squares_parts(TABLE({rows}))", rows=rows)
+    assert tuples(parts, "key") == [*[(0,)] * 4, (None,)]
+    merged = spark.sql("SELECT key, squares_merge(state) FROM {parts} GROUP BY key", parts=parts)
+    assert tuples(merged) == [(0, sum(n * n for n in range(4000)) - 81), (None, 81)]

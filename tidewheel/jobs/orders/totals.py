@@ -31,7 +31,6 @@ def _add_order(state: tuple, quantity: int, price: Decimal, *order: object) -> t
     return _merge_values(state, (1, quantity, quantity * price, *order))
 
 
-# In SQL: order_value(quantity, unit_price, unix_micros(order_timestamp), log_offset, order_id)
 ORDER_VALUE = Fold(
     name="order_value",
     state_type="""
@@ -44,12 +43,17 @@ ORDER_VALUE = Fold(
 )
 
 
+def value_inputs(orders: DataFrame) -> DataFrame:
+    """The product and the arguments of `ORDER_VALUE` for each valid new order."""
+    valid = new_orders(orders).filter("product_id IS NOT NULL AND quantity > 0 AND unit_price > 0")
+    micros = F.unix_micros(TIME).alias("micros")
+    return valid.select(*_PRODUCT, "quantity", "unit_price", micros, "log_offset", "order_id")
+
+
 def value_states(orders: DataFrame) -> DataFrame:
     """The `ORDER_VALUE` state of each product's valid new orders."""
-    valid = new_orders(orders).filter("product_id IS NOT NULL AND quantity > 0 AND unit_price > 0")
-    timed = valid.withColumn("micros", F.unix_micros(TIME))
-    inputs = ["quantity", "unit_price", "micros", "log_offset", "order_id"]
-    return fold_by_key(timed, _PRODUCT, inputs, ORDER_VALUE)
+    inputs = value_inputs(orders)
+    return fold_by_key(inputs, _PRODUCT, inputs.columns[1:], ORDER_VALUE)
 
 
 def product_values(states: DataFrame) -> DataFrame:
@@ -90,6 +94,11 @@ def sum_odd_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_value_custom_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order value of every product in a dataset. Also makes `order_value` available in SQL."""
+    """The order value of every product in a dataset, by calling `order_value` from SQL."""
     register_fold(spark, ORDER_VALUE)
-    return product_values(value_states(load(spark, data_dir, "raw_orders")))
+    states = spark.sql(
+        """SELECT key AS product_id, order_value_merge(state) AS state
+           FROM order_value_parts(TABLE({inputs})) GROUP BY key""",
+        inputs=value_inputs(load(spark, data_dir, "raw_orders")),
+    )
+    return product_values(states)

@@ -1,12 +1,12 @@
 """The items that share the most baskets with each item, exactly, even if some baskets are huge.
 
 Counting pairs costs the square of a basket's size, so one reseller who has bought the whole
-catalogue would outweigh all other customers. Pairs are therefore formed only in small baskets.
-Large baskets are handled through signatures: an item's signature is the set of large baskets that
-hold it, and two items share as many large baskets as their signatures have in common.
+catalogue would outweigh all other customers. Items are therefore paired only in small baskets.
+Items that are in exactly the same large baskets form a class, and there the classes are paired
+instead, in blocks of bounded size that spread over all tasks.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.operators.joins import join_lookup, stack
@@ -14,8 +14,6 @@ from tidewheel.operators.latest import top_n
 from tidewheel.session import cut_lineage, task_slots
 
 SMALL_BASKET = 200
-# Bounds the length of a signature. Any further baskets are counted pair by pair, just as exactly.
-MAX_LARGE_BASKETS = 1000
 
 
 def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BASKET) -> DataFrame:
@@ -23,80 +21,75 @@ def top_companions(members: DataFrame, count: int, small_basket: int = SMALL_BAS
 
     `members` has one row per `basket` and `item`, and is read several times.
     """
-    sizes = members.groupBy("basket").count().filter(F.col("count") > small_basket)
-    large = cut_lineage(sizes.orderBy(F.desc("count"), "basket").limit(MAX_LARGE_BASKETS))
-    pairs = _pairs_in_small_baskets(join_lookup(members, large, ["basket"], "left_anti"))
+    large = cut_lineage(members.groupBy("basket").count().filter(F.col("count") > small_basket))
+    small = join_lookup(members, large, ["basket"], "left_anti")
+    baskets = small.groupBy("basket").agg(F.collect_list("item").alias("items"))
+    pairs = _count_pairs(baskets.withColumn("companions", F.col("items")))
     if not large.isEmpty():
         in_large = join_lookup(members, large, ["basket"], "left_semi")
-        pairs = _add_large_baskets(pairs, in_large, count)
-    return top_n(pairs, ["item"], _best_first(), count, "_rank").drop("_rank")
+        pairs = _add_large_baskets(pairs, in_large, count, max(small_basket, 1))
+    others = pairs.filter(F.col("item") != F.col("companion"))
+    return top_n(others, ["item"], [F.desc("together"), "companion"], count, "_rank").drop("_rank")
 
 
-def _best_first() -> list[Column]:
-    return [F.desc("together"), F.asc("companion")]
+def paired_blocks(members: DataFrame, block_size: int) -> DataFrame:
+    """Lists of `items` and `companions` whose products make up all pairs within each basket.
+
+    A list has about `block_size` entries, and the rows of one basket go to many tasks.
+    """
+    sizes = members.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    blocks = (
+        join_lookup(members, sizes, ["basket"])
+        .groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("block"))
+        .agg(F.collect_list("item").alias("items"))
+        .selectExpr("basket", "block", "explode(sequence(0L, blocks - 1)) AS other", "items")
+    )
+    tile = ["basket", "block", "other"]
+    mirrored = blocks.toDF("basket", "other", "block", "companions")
+    return blocks.repartition(task_slots(members.sparkSession), *tile).join(mirrored, tile)
 
 
-def _pairs_in_small_baskets(members: DataFrame) -> DataFrame:
+def _count_pairs(lists: DataFrame) -> DataFrame:
     return (
-        members.groupBy("basket")
-        .agg(F.collect_list("item").alias("items"))
-        .select(F.explode("items").alias("item"), "items")
-        .select("item", F.explode("items").alias("companion"))
-        .filter(F.col("item") != F.col("companion"))
+        lists.select(F.explode("items").alias("item"), "companions")
+        .select("item", F.explode("companions").alias("companion"))
         .groupBy("item", "companion")
         .agg(F.count("*").alias("together"))
     )
 
 
-def _add_large_baskets(pairs: DataFrame, members: DataFrame, count: int) -> DataFrame:
+def _add_large_baskets(
+    pairs: DataFrame, members: DataFrame, count: int, block_size: int
+) -> DataFrame:
     """Add the shared large baskets to `pairs`, and the pairs that could rank on those alone."""
-    signatures = cut_lineage(
-        members.groupBy("item").agg(F.sort_array(F.collect_list("basket")).alias("signature"))
-    )
-    theirs = signatures.selectExpr("item AS companion", "signature AS their_signature")
-    shared = F.array_size(F.array_intersect("signature", "their_signature"))
-    return (
-        stack(pairs, _best_by_signature(signatures, count + 1))
-        .filter(F.col("item") != F.col("companion"))
+    # A class is named by a 128-bit digest of its baskets, so no item's baskets are ever gathered.
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(n), "basket")).alias(f"h{n}") for n in (0, 1)))
+    classes = cut_lineage(members.groupBy("item").agg(digest.alias("class")))
+    class_members = join_lookup(members, classes, ["item"]).selectExpr("basket", "class AS item")
+    overlaps = _count_pairs(paired_blocks(cut_lineage(class_members.distinct()), block_size))
+    overlaps = cut_lineage(overlaps.toDF("class", "their_class", "shared"))
+
+    candidates = (
+        stack(pairs, _best_by_class(classes, overlaps, count + 1))
         .groupBy("item", "companion")
         .agg(F.zeroifnull(F.max("together")).alias("together"))
-        .join(signatures, "item", "left")
-        .join(theirs, "companion", "left")
-        .select("item", "companion", (F.col("together") + F.zeroifnull(shared)).alias("together"))
+    )
+    ours = join_lookup(candidates, classes, ["item"], "left")
+    both = join_lookup(ours, classes.toDF("companion", "their_class"), ["companion"], "left")
+    together = F.col("together") + F.zeroifnull("shared")
+    return join_lookup(both, overlaps, ["class", "their_class"], "left").select(
+        "item", "companion", together.alias("together")
     )
 
 
-def _best_by_signature(signatures: DataFrame, count: int) -> DataFrame:
+def _best_by_class(classes: DataFrame, overlaps: DataFrame, count: int) -> DataFrame:
     """Each item's best `count` companions, itself included, going by large baskets alone.
 
     Small baskets can only improve these, so no other companion can rank without sharing a small
-    basket. Items of one signature are interchangeable here: the search runs over signatures, each
-    named by its least item, and needs only the `count` least items of each.
+    basket. The items of a class are interchangeable here, so only its `count` least are needed.
     """
-    leaders = top_n(signatures, ["signature"], ["item"], count, "_rank")
-    classes = cut_lineage(
-        leaders.groupBy("signature").agg(
-            F.min("item").alias("class"), F.collect_list("item").alias("leaders")
-        )
-    )
-    # Salting spreads the comparisons of a basket with many signatures over all tasks.
-    salts = task_slots(signatures.sparkSession)
-    by_basket = classes.select("class", F.explode("signature").alias("basket"))
-    ours = by_basket.withColumn("salt", F.pmod(F.hash("class"), F.lit(salts)))
-    theirs = by_basket.selectExpr(
-        "class AS companion", "basket", f"explode(sequence(0, {salts - 1})) AS salt"
-    )
-    overlaps = (
-        ours.join(theirs, ["basket", "salt"])
-        .groupBy("class", "companion")
-        .agg(F.count("*").alias("together"))
-    )
-    companions = (
-        top_n(overlaps, ["class"], _best_first(), count, "_rank")
-        .join(classes.selectExpr("class AS companion", "leaders"), "companion")
-        .select("class", "together", F.explode("leaders").alias("companion"))
-    )
-    best = top_n(companions, ["class"], _best_first(), count, "_rank")
-    return join_lookup(signatures.join(classes, "signature"), best, ["class"]).select(
-        "item", "companion"
-    )
+    leaders = top_n(classes, ["class"], ["item"], count, "_rank")
+    leaders = leaders.selectExpr("item AS companion", "class AS their_class")
+    offered = join_lookup(overlaps, leaders, ["their_class"])
+    best = top_n(offered, ["class"], [F.desc("shared"), "companion"], count, "_rank")
+    return join_lookup(classes, best, ["class"]).select("item", "companion")

@@ -30,12 +30,18 @@ class Fold:
     merge: Callable[[object, object], object]
 
 
-def register_fold(spark: SparkSession, fold: Fold) -> None:
-    """Make the fold callable from SQL as `<name>(values...)` and `<name>_merge(state)`.
+def register_fold(spark: SparkSession, fold: Fold, key_type: str = "string") -> None:
+    """Make the fold callable from SQL.
 
-    `<name>` receives a whole group in one task. For keys that may be hot, apply it per key and some
-    finer column, and then `<name>_merge` per key, or use `fold_by_key`.
+    The table function `<name>_parts` folds rows of a key and values where they are read, and the
+    aggregate `<name>_merge` merges the few states per key that it gives. That suits any key:
+
+        SELECT key, <name>_merge(state)
+        FROM <name>_parts(TABLE(SELECT key, values... FROM rows)) GROUP BY key
+
+    The aggregate `<name>(values...)` is shorter, but Spark hands it a whole group in one task.
     """
+    key_field = pa.field("key", to_arrow_type(DataType.fromDDL(key_type)))
     arrow_type = to_arrow_type(DataType.fromDDL(fold.state_type))
 
     def add_rows(*columns: pa.Array) -> pa.Scalar:
@@ -47,6 +53,16 @@ def register_fold(spark: SparkSession, fold: Fold) -> None:
     def merge_states(states: pa.Array) -> pa.Scalar:
         return pa.scalar(reduce(fold.merge, _values(states), fold.start), arrow_type)
 
+    class FoldParts:
+        def eval(self, rows: pa.RecordBatch) -> Iterator[pa.Table]:
+            states = {}
+            for key, *values in _rows(rows.columns):
+                states[key] = fold.add(states.get(key, fold.start), *values)
+            columns = pa.schema([key_field, pa.field("state", arrow_type)])
+            yield pa.table([list(states), list(states.values())], schema=columns)
+
+    parts = StructType.fromDDL(f"key {key_type}").add("state", DataType.fromDDL(fold.state_type))
+    spark.udtf.register(f"{fold.name}_parts", F.arrow_udtf(FoldParts, returnType=parts))
     for name, function in ((fold.name, add_rows), (f"{fold.name}_merge", merge_states)):
         spark.udf.register(name, F.arrow_udf(function, fold.state_type))
 
