@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.support.avro import ApacheAvro
 from tests.support.rows import at, evaluate, frame, tuples
-from tidewheel.functions.avro import AvroField, from_frame, to_frame
+from tidewheel.functions.avro import AvroField, from_frame, parse_schema, to_frame
 from tidewheel.functions.strict_json import json_object
 from tidewheel.sources.records import READABLE, decode_json
 
@@ -70,6 +70,40 @@ def test_damaged_frames_are_null(spark):
     assert all(evaluate(spark, F.isnull(from_frame("x", SCHEMAS)), "binary", damaged))
 
 
-def test_only_strings_can_be_written(spark):
-    with pytest.raises(ValueError, match="count"):
-        to_frame(300, SCHEMAS[300])
+@pytest.mark.parametrize(
+    ("kind", "column", "values"),
+    [
+        ("int", "int", [0, -1, 63, 64, -65, 2**31 - 1, -(2**31)]),
+        ("long", "bigint", [0, 1, 2**35, 2**63 - 1, -(2**63)]),
+        ("double", "double", [0.0, -0.1, 1e308, 5e-324]),
+        ("float", "float", [0.5, -3.25, 1.000030517578125 - 2**-23]),
+        ("boolean", "boolean", [True, False]),
+        ("bytes", "binary", [b"", b"\xff\0"]),
+    ],
+)
+def test_every_primitive_is_written_as_the_library_does_and_read_back(spark, kind, column, values):
+    schemas, values = {1: [AvroField("x", kind, nullable=True)]}, [*values, None]
+    written = evaluate(spark, to_frame(1, schemas[1]), column, values)
+    assert written == [ApacheAvro(schemas).write(1, x=value) for value in values]
+    assert evaluate(spark, from_frame("x", schemas)["x"], "binary", written) == values
+
+
+def test_a_key_of_one_string_is_read_without_python(spark, capsys):
+    schemas = {1: [AvroField("key")]}
+    texts = ["", "x" * 63, "é" * 32, "海" * 3000]
+    whole = [ApacheAvro(schemas).write(1, key=text) for text in texts]
+    header = whole[0][:5]
+    damaged = [None, b"", header, whole[2][:-1], whole[1] + b"\0", b"\0\0\0\0\2\0"]
+    damaged += [header + body for body in (b"\x01", b"\x02\xff", b"\x80", b"\x03ab")]
+    key = from_frame("x", schemas)["key"]
+    assert evaluate(spark, key, "binary", whole + damaged) == texts + [None] * len(damaged)
+    spark.range(1).selectExpr("binary(string(id)) AS x").select(key).explain()
+    assert "Python" not in capsys.readouterr().out
+
+
+def test_a_schema_is_read_from_its_json_form():
+    fields = '{"name": "a", "type": "int"}, {"name": "b", "type": ["null", "string"]}'
+    expected = [AvroField("a", "int"), AvroField("b", nullable=True)]
+    assert parse_schema(f'{{"fields": [{fields}]}}') == expected
+    with pytest.raises(ValueError, match="tags"):
+        parse_schema('{"fields": [{"name": "tags", "type": {"type": "array"}}]}')

@@ -6,7 +6,7 @@ import struct
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
-from tidewheel.functions.avro import AvroSchemas
+from tidewheel.functions.avro import AvroField, AvroSchemas
 
 
 class ApacheAvro:
@@ -15,7 +15,7 @@ class ApacheAvro:
     def __init__(self, schemas: AvroSchemas) -> None:
         self._java = SparkSession.active()._jvm.java
         self._avro = SparkSession.active()._jvm.org.apache.avro
-        self._schemas = {}
+        self._fields, self._schemas = schemas, {}
         for schema_id, fields in schemas.items():
             declared = [
                 {"name": f.name, "type": ["null", f.type] if f.nullable else f.type} for f in fields
@@ -29,9 +29,15 @@ class ApacheAvro:
         }
 
     def write(self, schema_id: int, **values: object) -> bytes:
-        record = self._avro.generic.GenericData.Record(self._schemas[schema_id])
-        for name, value in values.items():
-            record.put(name, value)
+        def tagged(field: AvroField) -> object:
+            value = values.get(field.name)
+            value = value.decode("latin-1") if isinstance(value, bytes) else value
+            return {field.type: value} if field.nullable and value is not None else value
+
+        # Going through Avro's JSON form gives each number the Java type that its field needs.
+        text = json.dumps({field.name: tagged(field) for field in self._fields[schema_id]})
+        decoder = self._decoders.jsonDecoder(self._schemas[schema_id], text)
+        record = self._readers[schema_id].read(None, decoder)
         sink = self._java.io.ByteArrayOutputStream()
         encoder = self._avro.io.EncoderFactory.get().directBinaryEncoder(sink, None)
         self._avro.generic.GenericDatumWriter(self._schemas[schema_id]).write(record, encoder)

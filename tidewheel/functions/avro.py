@@ -1,47 +1,71 @@
 """Registry-framed Avro for flat records: a zero byte, a big-endian schema id and one record.
 
 Spark's Avro functions need an extra package and accept trailing bytes and invalid UTF-8, which a
-quarantine has to catch. Writing is plain column expressions; reading is a small helper over Arrow
-batches.
+quarantine has to catch. Here writing, headers, and records of one string, such as keys, are column
+expressions. Other records are read one field at a time across a whole Arrow batch.
 """
 
+import json
 import struct
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tidewheel.functions.columns import ColumnLike
+from tidewheel.functions.columns import ColumnLike, as_column
 
-_HEADER = ">bi"
-_ARROW_TYPES = {"string": pa.string(), "long": pa.int64(), "double": pa.float64()}
+_HEADER_BYTES = 5
+# Avro's primitive types, and Spark's for each.
+_SPARK_TYPES = {
+    "boolean": "boolean",
+    "int": "int",
+    "long": "bigint",
+    "float": "float",
+    "double": "double",
+    "bytes": "binary",
+    "string": "string",
+}
 
 
 @dataclass(frozen=True)
 class AvroField:
-    """A `string`, `long` or `double` field. A nullable one is the union `[null, type]`."""
+    """A field of a primitive type. A nullable one is the union `[null, type]`."""
 
     name: str
     type: str = "string"
     nullable: bool = False
 
+    def __post_init__(self) -> None:
+        if not isinstance(self.type, str) or self.type not in _SPARK_TYPES:
+            raise ValueError(f"{self.name} is not of a primitive Avro type, or null and then one")
+
 
 AvroSchemas = Mapping[int, Sequence[AvroField]]
 
 
+def parse_schema(text: str) -> list[AvroField]:
+    """The fields of a record schema in Avro's JSON notation."""
+    fields = []
+    for field in json.loads(text)["fields"]:
+        match field["type"]:
+            case ["null", kind]:
+                fields.append(AvroField(field["name"], kind, nullable=True))
+            case kind:
+                fields.append(AvroField(field["name"], kind))
+    return fields
+
+
 def to_frame(schema_id: int, fields: Sequence[AvroField]) -> Column:
-    """The frame holding the string columns that `fields` name."""
-    parts = [F.lit(struct.pack(_HEADER, 0, schema_id))]
+    """The frame holding the columns that `fields` name; null if one that may not be null is."""
+    parts = [F.lit(_header(schema_id))]
     for field in fields:
-        if field.type != "string":
-            raise ValueError(f"cannot write {field.name}: only string fields are supported")
-        content = F.col(field.name).cast("binary")
-        encoded = F.concat(_length_prefix(F.length(content)), content)
-        if field.nullable:
-            encoded = F.coalesce(F.concat(F.lit(b"\x02"), encoded), F.lit(b"\x00"))
-        parts.append(encoded)
+        value = F.col(field.name).cast(_SPARK_TYPES[field.type])
+        branch = F.lit(b"\x02" if field.nullable else b"")
+        encoded = F.when(value.isNotNull(), F.concat(branch, _encode(value, field.type)))
+        parts.append(encoded.otherwise(F.lit(b"\x00")) if field.nullable else encoded)
     return F.concat(*parts)
 
 
@@ -50,65 +74,169 @@ def from_frame(raw: ColumnLike, schemas: AvroSchemas, keep: Sequence[str] | None
 
     Fields that the frame's own schema lacks are null.
     """
+    raw = as_column(raw)
+    header, body = F.substring(raw, 1, _HEADER_BYTES), F.substr(raw, F.lit(_HEADER_BYTES + 1))
+    schema_id = F.coalesce(*(F.when(header == _header(known), known) for known in schemas))
+    match list({tuple(fields) for fields in schemas.values()}):
+        case [(AvroField(name, "string", False),)]:
+            text = _only_string(body)
+            return F.when(schema_id.isNotNull() & text.isNotNull(), F.struct(text.alias(name)))
+
     types = {field.name: field.type for fields in schemas.values() for field in fields}
     types = {name: types[name] for name in keep or types}
-    arrow_type = pa.struct({name: _ARROW_TYPES[kind] for name, kind in types.items()})
 
-    @F.arrow_udf(", ".join(f"`{name}` {kind}" for name, kind in types.items()))
-    def read_frames(frames: pa.Array) -> pa.Array:
-        return pa.array([_read_frame(frame, schemas) for frame in frames.to_pylist()], arrow_type)
+    @F.arrow_udf(", ".join(f"`{name}` {_SPARK_TYPES[kind]}" for name, kind in types.items()))
+    def read_records(schema_ids: pa.Array, bodies: pa.Array) -> pa.Array:
+        return _read_records(schema_ids, bodies, schemas, types)
 
     # Keeps a later filter on the result from evaluating the function a second time.
-    return read_frames.asNondeterministic()(raw)
+    return read_records.asNondeterministic()(schema_id, F.when(schema_id.isNotNull(), body))
 
 
-def _length_prefix(length: Column) -> Column:
-    """A length as a zigzag varint: seven bits per byte, low bits first."""
-    zigzag = length.cast("bigint") * 2
+def _header(schema_id: int) -> bytes:
+    return struct.pack(">bi", 0, schema_id)
+
+
+def _encode(value: Column, kind: str) -> Column:
+    if kind in ("string", "bytes"):
+        content = value.cast("binary")
+        return F.concat(_varint(F.length(content), 32), content)
+    if kind in ("int", "long"):
+        return _varint(value, 32 if kind == "int" else 64)
+    if kind == "boolean":
+        return F.when(value, F.lit(b"\x01")).otherwise(F.lit(b"\x00"))
+    return _little_endian(value, kind)
+
+
+def _varint(number: Column, width: int) -> Column:
+    """A number of `width` bits in zigzag form: seven bits per byte, low bits first."""
+    number = number.cast("bigint")
+    zigzag = F.shiftleft(number, 1).bitwiseXOR(F.shiftright(number, 63))
     digits = []
-    for bits in range(0, 35, 7):
-        rest = F.shiftright(zigzag, bits)
-        digit = F.lpad(F.hex(F.when(rest > 127, rest % 128 + 128).otherwise(rest)), 2, "0")
-        digits.append(F.when(rest > 0, digit) if bits else digit)
+    for bits in range(0, width, 7):
+        rest = F.shiftrightunsigned(zigzag, bits)
+        goes_on = F.when(F.shiftrightunsigned(rest, 7) != 0, 128).otherwise(0)
+        digit = F.lpad(F.hex(rest.bitwiseAND(127) + goes_on), 2, "0")
+        digits.append(F.when(rest != 0, digit) if bits else digit)
     return F.unhex(F.concat_ws("", *digits))
 
 
-def _read_frame(frame: bytes | None, schemas: AvroSchemas) -> dict | None:
+def _little_endian(number: Column, kind: str) -> Column:
+    """The IEEE 754 bytes of a number. SQL has no function for its bits, but the JVM does."""
+    whole, digits, methods = {
+        "float": ("int", 8, ("Float.floatToIntBits", "Integer.reverseBytes")),
+        "double": ("bigint", 16, ("Double.doubleToLongBits", "Long.reverseBytes")),
+    }[kind]
+    for method in methods:
+        number = F.reflect(*map(F.lit, f"java.lang.{method}".rsplit(".", 1)), number).cast(whole)
+    return F.unhex(F.substring(F.lpad(F.hex(number), 16, "0"), -digits, digits))
+
+
+def _only_string(body: Column) -> Column:
+    """The text of a record that is exactly one string, or null."""
+    zigzag, is_prefix, texts = F.lit(0).cast("bigint"), F.lit(True), []
+    for size in range(1, 6):
+        byte = F.conv(F.hex(F.substring(body, size, 1)), 16, 10).try_cast("bigint")
+        zigzag += F.shiftleft(byte % 128, 7 * (size - 1))
+        fills_record = is_prefix & (byte < 128) & (zigzag == 2 * (F.length(body) - size))
+        texts.append(F.when(fills_record, F.substr(body, F.lit(size + 1))))
+        is_prefix &= byte >= 128
+    return F.try_validate_utf8(F.coalesce(*texts).cast("string"))
+
+
+def _read_records(
+    schema_ids: pa.Array, bodies: pa.Array, schemas: AvroSchemas, types: Mapping[str, str]
+) -> pa.Array:
+    schema_ids = schema_ids.to_numpy(zero_copy_only=False)
+    parts, places = [], np.full(len(bodies), -1)
+    for schema_id, fields in schemas.items():
+        rows = np.flatnonzero(schema_ids == schema_id)
+        cursors = _Cursors(bodies.take(rows))
+        read = {field.name: cursors.read(field) for field in fields}
+        columns = [
+            read[name] if name in read else cursors.nulls(kind) for name, kind in types.items()
+        ]
+        is_whole = cursors.is_sound & (cursors.at == cursors.end)
+        places[rows[is_whole]] = sum(map(len, parts)) + np.flatnonzero(is_whole)
+        parts.append(pa.StructArray.from_arrays(columns, list(types)))
+    return pa.concat_arrays(parts).take(pa.array(places, mask=places < 0))
+
+
+class _Cursors:
+    """One read position in each record of a batch. All of them advance together, field by field."""
+
+    def __init__(self, bodies: pa.Array) -> None:
+        _, offsets, data = bodies.cast(pa.large_binary()).buffers()
+        bounds = np.frombuffer(offsets, np.int64, len(bodies) + 1)
+        self._data = np.append(np.frombuffer(data or b"", np.uint8), np.zeros(8, np.uint8))
+        self.at, self.end = bounds[:-1], bounds[1:]
+        self.is_sound = np.ones(len(bodies), bool)
+
+    def read(self, field: AvroField) -> pa.Array:
+        """The next field of every record. A record that breaks off is no longer sound."""
+        present = self.is_sound.copy()
+        if field.nullable:
+            branch = self._number(present)
+            self.is_sound &= (branch == 0) | (branch == 1)
+            present = self.is_sound & (branch == 1)
+        return self._values(field.type, present)
+
+    def nulls(self, kind: str) -> pa.Array:
+        """A field that these records do not have."""
+        return self._values(kind, np.zeros_like(self.is_sound))
+
+    def _values(self, kind: str, present: np.ndarray) -> pa.Array:
+        if kind in ("string", "bytes"):
+            return self._contents(present, kind == "string")
+        if kind in ("int", "long"):
+            numbers = self._number(present)
+            values = numbers.astype(np.int32 if kind == "int" else np.int64)
+        else:
+            layout = np.dtype({"boolean": "u1", "float": "<f4", "double": "<f8"}[kind])
+            places = self._skip(present * layout.itemsize)[:, None] + np.arange(layout.itemsize)
+            numbers = self._data[places].view(layout).ravel()
+            values = numbers.astype(bool) if kind == "boolean" else numbers
+        if kind in ("int", "boolean"):
+            self.is_sound &= ~present | (values == numbers)
+        return pa.array(values, mask=~present)
+
+    def _skip(self, lengths: np.ndarray) -> np.ndarray:
+        """Move on by so many bytes where they are there, and give the positions from before."""
+        fits = (lengths >= 0) & (lengths <= self.end - self.at)
+        self.is_sound &= fits
+        starts, self.at = self.at, self.at + lengths * fits
+        return starts
+
+    def _number(self, present: np.ndarray) -> np.ndarray:
+        zigzag = np.zeros(len(present), np.uint64)
+        for bits in range(0, 64, 7):
+            byte = self._data[self._skip(present.astype(np.int64))] * present
+            zigzag |= (byte & 127).astype(np.uint64) << bits
+            self.is_sound &= (byte <= 1) | (bits < 63)
+            present = self.is_sound & (byte >= 128)
+            if not present.any():
+                break
+        return (zigzag >> 1).view(np.int64) ^ -(zigzag & 1).view(np.int64)
+
+    def _contents(self, present: np.ndarray, is_text: bool) -> pa.Array:
+        starts = self._skip(self._number(present))
+        # The contents are every other value of an array that shares the records' own bytes.
+        cuts = np.append(np.column_stack([starts, self.at]), len(self._data))
+        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(self._data)]
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+        wanted = 2 * np.arange(len(starts))
+        if is_text:
+            self.is_sound &= _is_utf8(pieces.take(wanted))
+        contents = pieces.take(pa.array(wanted, mask=~(present & self.is_sound)))
+        return contents.cast(pa.string() if is_text else pa.binary())
+
+
+def _is_utf8(contents: pa.Array) -> np.ndarray:
+    """Arrow checks a whole array at once, so the rare bad values are found by halving."""
     try:
-        magic, schema_id = struct.unpack_from(_HEADER, frame or b"")
-        position = struct.calcsize(_HEADER)
-        record = {}
-        for field in schemas[schema_id]:
-            record[field.name], position = _read_field(frame, position, field)
-    except (struct.error, LookupError, ValueError):
-        return None
-    return record if magic == 0 and position == len(frame) else None
-
-
-def _read_field(frame: bytes, position: int, field: AvroField) -> tuple[object, int]:
-    if field.nullable:
-        branch, position = _read_long(frame, position)
-        if branch == 0:
-            return None, position
-        if branch != 1:
-            raise ValueError("unknown union branch")
-    if field.type == "double":
-        return struct.unpack_from("<d", frame, position)[0], position + 8
-    number, position = _read_long(frame, position)
-    if field.type == "long":
-        return number, position
-    if not 0 <= number <= len(frame) - position:
-        raise ValueError("string runs past the end of the frame")
-    return frame[position : position + number].decode(), position + number
-
-
-def _read_long(frame: bytes, position: int) -> tuple[int, int]:
-    zigzag = bits = 0
-    while bits < 64:
-        byte = frame[position]
-        position += 1
-        zigzag |= (byte & 127) << bits
-        if byte < 128 and zigzag.bit_length() <= 64:
-            return (zigzag >> 1) ^ -(zigzag & 1), position
-        bits += 7
-    raise ValueError("number longer than 64 bits")
+        contents.cast(pa.large_string())
+    except pa.ArrowInvalid:
+        half = len(contents) // 2
+        halves = map(_is_utf8, (contents[:half], contents[half:])) if half else [[False]]
+        return np.concatenate(list(halves))
+    return np.ones(len(contents), bool)
