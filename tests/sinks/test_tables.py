@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.rows import assert_same_rows, at, frame, tuples
-from tidewheel.sinks.tables import KeyedTable, Layout, Table, open_table
+from tidewheel.sinks.tables import BUCKET_BYTES_SETTING, KeyedTable, Layout, Table, open_table
 
 CHANGE = "key string, n int, _deleted boolean"
 
@@ -103,3 +103,33 @@ def test_only_folders_from_the_same_run_are_released(spark, path):
     table.release(through=2)
     assert table.batch_ids() == [0, 2, 3]
     assert table.read().count() == 4
+
+
+@pytest.mark.parametrize("layout", [Layout.PARQUET, Layout.JSON_RECORDS])
+def test_a_small_batch_reads_and_rewrites_only_its_buckets(spark, path, configure, layout):
+    def buckets(rows):
+        return {file.rpartition("/")[0] for file in rows.inputFiles() if "_compacted" in file}
+
+    configure({BUCKET_BYTES_SETTING: "10000"})
+    table = KeyedTable(spark, path, ["id"], layout, compact_every=1)
+    table.write(spark.range(2000).selectExpr("id", "sha2(string(id), 256) AS text"), 0)
+    before, one = buckets(table.read()), spark.range(7, 8)
+    assert len(before) > 10 and len(buckets(table.read(among=one))) == 1
+
+    table.write(one.withColumn("text", F.lit("new")), 1)
+    assert len(buckets(table.read()) - before) == 1
+    reopened = open_table(spark, path)
+    assert tuples(reopened.read(among=one)) == [(7, "new")] and reopened.read().count() == 2000
+
+
+def test_superseded_compactions_expire_and_those_of_earlier_runs_are_listed(spark, path):
+    def compactions():
+        return sorted(folder.name for folder in Path(path, "_compacted").iterdir())
+
+    KeyedTable(spark, path, ["id"], compact_every=1).write(spark.range(1), 0)
+    table = KeyedTable(spark, path, ["id"], compact_every=1)
+    for batch_id in range(1, 5):
+        table.write(spark.range(batch_id + 1), batch_id)
+    assert compactions() == ["batch_id=0", "batch_id=3", "batch_id=4"]
+    assert table.batch_ids() == [0, 1, 2, 3, 4] and table.read().count() == 5
+    assert f"{path}/_compacted/batch_id=0" in table.superseded()

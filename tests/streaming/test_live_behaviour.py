@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 
+from tests.support.events import clicks, payment, profile
 from tests.support.feeds import Feed, Recorder
 from tests.support.rows import at, tuples
 from tidewheel.functions.time import HOUR, MINUTE
@@ -23,21 +24,6 @@ from tidewheel.sinks import DELETED
 from tidewheel.sinks.tables import open_table
 
 
-def clicks(event_type, *seconds):
-    fixed = {"user_id": "u", "session_id": "s", "event_type": event_type}
-    return [{**fixed, "log_offset": 0, "event_timestamp": at(second)} for second in seconds]
-
-
-def payment(offset, user, second, amount):
-    fields = {"user_id": user, "transaction_time": at(second), "amount": Decimal(amount)}
-    return {"log_offset": offset, **fields}
-
-
-def profile(offset, customer, region):
-    fields = {"customer_id": customer, "region": region, "is_deleted": region is None}
-    return {"log_offset": offset, "changed_at": at(0), **fields}
-
-
 def test_without_a_limit_a_late_play_merges_two_sessions(spark, tmp_path):
     feed = Feed(spark, run_play_events_per_session, tmp_path)
     feed.send(clicks("PLAY", 0, 3600, 5400.001), lateness=None)
@@ -46,11 +32,11 @@ def test_without_a_limit_a_late_play_merges_two_sessions(spark, tmp_path):
     assert tuples(sessions.batch(1), "session_start", DELETED) == [(at(0), False), (at(3600), True)]
 
 
-def test_under_a_limit_a_session_is_appended_when_over_and_late_plays_are_dropped(spark, tmp_path):
+def test_under_a_limit_a_session_is_appended_when_over_without_too_late_plays(spark, tmp_path):
     feed = Feed(spark, run_play_events_per_session, tmp_path)
     assert feed.send(clicks("PLAY", 0, 100)).read().isEmpty()
-    sessions = feed.send(clicks("PLAY", 94.999, 95, 9000))
-    assert tuples(sessions.read(), "session_end", "play_count") == [(at(1900), 3)]
+    sessions = feed.send(clicks("PLAY", -1705.001, 94.999, 95, 9000))
+    assert tuples(sessions.read(), "session_end", "play_count") == [(at(1900), 4)]
 
 
 def test_closed_minutes_are_appended_once_and_leave_the_state(spark, tmp_path):

@@ -12,7 +12,7 @@ from tests.support.datasets import deliver
 from tests.support.rows import arrow_table, records
 from tidewheel import schemas
 from tidewheel.replay import CAPTURED_AT
-from tidewheel.sources import StreamSource, TableSource
+from tidewheel.sources import LookupLog, StreamSource, TableSource
 from tidewheel.streaming.job import JobConfig, progress_folder
 
 # The table behind each source parameter that is not named after it.
@@ -63,7 +63,7 @@ class Feed:
             if parameter.annotation == StreamSource:
                 self.streams.append(table)
                 self._sources[name] = str(folder / table)
-            elif parameter.annotation == TableSource:
+            elif parameter.annotation in (TableSource, LookupLog):
                 self._sources[name] = deliver(folder / table, _lookup(tables, table))
 
     def deliver(self, table: str, rows: pa.Table | list) -> None:

@@ -45,6 +45,16 @@ class FileSystem:
         if self.exists(path) or not self._fs.rename(draft, self._path(path)):
             raise FileExistsError(path)
 
+    def settle_text(self, path: str, text: str) -> str:
+        """The content of a small file, which is created with `text` if it is not there."""
+        if not self.exists(path):
+            self.create_text(path, text)
+        return self.read_text(path)
+
+    def size(self, path: str) -> int:
+        """The bytes in all files under a folder."""
+        return self._fs.getContentSummary(self._path(path)).getLength()
+
     def create_folder(self, path: str) -> None:
         """Make sure that a folder exists, and remember it if it had to be made."""
         if not self.exists(path) and self._fs.mkdirs(self._path(path)):

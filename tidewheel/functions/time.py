@@ -1,6 +1,6 @@
 """Event-time arithmetic. Everything is computed on epoch time and ignores the session's zone."""
 
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -26,6 +26,11 @@ def interval(span: timedelta) -> str:
     return f"{micros(span)} microseconds"
 
 
+def from_epoch_millis(count: int) -> datetime:
+    """The instant that many milliseconds after the epoch."""
+    return datetime(1970, 1, 1, tzinfo=UTC) + count * MILLISECOND
+
+
 def run_time(as_of: datetime | None) -> Column:
     """The moment a job treats as now: `as_of` if given, else the wall clock."""
     if as_of is None:
@@ -40,6 +45,11 @@ def shift(time: ColumnLike, span: timedelta) -> Column:
     return F.timestamp_micros(F.unix_micros(time) + micros(span))
 
 
+def falls_due(time: ColumnLike, wait: timedelta, since: Column, now: Column) -> Column:
+    """Whether `wait` after `time` is from `since` to `now`, in a form that a scan can push down."""
+    return as_column(time).between(shift(since, -wait), shift(now, -wait))
+
+
 def floor_time(time: ColumnLike, step: timedelta) -> Column:
     """The latest multiple of `step` since the epoch that is not after `time`."""
     instant = F.unix_micros(time)

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from tidewheel import schemas
 from tidewheel.functions.numbers import exact, ratio, rounded_ratio
-from tidewheel.functions.time import DAY, SECOND, elapsed, run_time, shift, utc_date
+from tidewheel.functions.time import DAY, SECOND, elapsed, floor_time, run_time, shift, utc_date
 from tidewheel.jobs.ingest.tickets import readable_tickets
-from tidewheel.operators.joins import stack
+from tidewheel.operators.joins import join_lookup, stack
 from tidewheel.operators.latest import latest_by_key
 from tidewheel.operators.windows import merge_by_pane
 from tidewheel.plans.view import View
@@ -17,7 +17,7 @@ from tidewheel.replay import CAPTURED_AT, Replay, load
 from tidewheel.sinks.tables import KeyedTable, Layout
 from tidewheel.sources import StreamSource, read_stream
 from tidewheel.streaming.job import JobConfig
-from tidewheel.streaming.maintain import maintain
+from tidewheel.streaming.maintain import maintain_by_clock
 
 LATENESS = 10 * SECOND
 WEB_LOOKBACK = 30 * DAY
@@ -135,6 +135,31 @@ def customer_records(days: DataFrame, as_of: datetime | None = None) -> DataFram
     )
 
 
+def customer_view(now: datetime) -> View:
+    """Each customer's record at `now`. Only their latest day is summed up, and kept as state."""
+
+    def latest_day(merged: DataFrame) -> DataFrame:
+        dated = merged.withColumn("_day", floor_time(_TIME, DAY))
+        latest = dated.groupBy("customer_id").agg(F.max("_day").alias("_day"))
+        return join_lookup(dated, latest, ["customer_id", "_day"], "left_semi").drop("_day")
+
+    def a_day_older(merged: DataFrame, since: Column, until: Column) -> DataFrame:
+        purchase, ticket = (
+            elapsed(time, since, DAY) != elapsed(time, until, DAY)
+            for time in ("last_transaction_time", "last_ticket_time")
+        )
+        return merged.filter(purchase | ticket)
+
+    return View(
+        lambda merged: customer_records(daily_activity(latest_day(merged)), now),
+        scope=["customer_id"],
+        combine=merge_touchpoints,
+        prune=latest_day,
+        admit=lambda rows, watermark, _: rows.filter(F.col(_TIME) >= floor_time(watermark, DAY)),
+        woken=a_day_older,
+    )
+
+
 def run_customer_360(
     spark: SparkSession,
     clicks: StreamSource,
@@ -143,20 +168,14 @@ def run_customer_360(
     job: JobConfig,
     lateness: timedelta | None = LATENESS,
 ) -> KeyedTable:
-    """Upsert a customer's record, with JSON key and value, whenever they are active."""
+    """Upsert a customer's record as JSON whenever they are active, or silent for one more day."""
     streams = touchpoints(
         read_stream(spark, clicks, schemas.CLICKSTREAM),
         read_stream(spark, transactions, schemas.TRANSACTIONS),
         read_stream(spark, records, schemas.TOPIC_RECORDS),
         job.as_of,
     )
-    view = View(
-        lambda merged: customer_records(daily_activity(merged), job.as_of),
-        scope=["customer_id"],
-        combine=merge_touchpoints,
-        retain=lambda merged, watermark: merged.filter(utc_date(_TIME) >= utc_date(watermark)),
-    )
-    return maintain(streams, job, view, time=_TIME, lateness=lateness, layout=Layout.JSON_RECORDS)
+    return maintain_by_clock(streams, job, customer_view, _TIME, lateness, Layout.JSON_RECORDS)
 
 
 def customer_360(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,22 +4,23 @@ The current profile is decided by arrival (`log_offset`), and the profile at a p
 version time (`changed_at`).
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel import schemas
 from tidewheel.functions.columns import first_match
+from tidewheel.operators.joins import stack
 from tidewheel.operators.latest import changelog_snapshot, latest_by_key
 from tidewheel.operators.ordered import KeyOrder, next_value
 from tidewheel.operators.temporal import asof_join
-from tidewheel.plans.view import View
 from tidewheel.replay import Replay, table_path
-from tidewheel.session import scratch_path
+from tidewheel.session import cached, scratch_path
 from tidewheel.sinks import DELETED
-from tidewheel.sinks.tables import KeyedTable, Layout, store
-from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
+from tidewheel.sinks.tables import KeyedTable, Layout, Table, store
+from tidewheel.sources import LookupLog, StreamSource, TableSource, read_stream, read_table
 from tidewheel.streaming.job import JobConfig, run_stream
-from tidewheel.streaming.maintain import maintain
 from tidewheel.streaming.publish import upsert_stream
 
 KEY = ["customer_id"]
@@ -32,6 +33,44 @@ def current_profiles(changes: DataFrame) -> DataFrame:
     return changelog_snapshot(changes, KEY, ["log_offset"], "is_deleted")
 
 
+def enrich_from_profiles(
+    events: DataFrame,
+    customer: str,
+    changes: LookupLog,
+    attributes: list[str],
+    job: JobConfig,
+    enrich: Callable[[DataFrame, DataFrame], DataFrame],
+) -> Table:
+    """Append `enrich(events, profiles)` for each batch, given its customers' current `attributes`.
+
+    Each change is read once and merged into a keyed table, in which a batch looks up the values of
+    its column `customer`.
+    """
+    spark = events.sparkSession
+    profiles = job.keyed_state(spark, "profiles", KEY)
+    output = Table(spark, job.output, mirrors=job.mirrors)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            profiles.merge(batch.dropna(subset="_change").select("_change.*"), batch_id, _newest)
+            arrived = batch.filter(F.col("_change").isNull()).drop("_change")
+            wanted = arrived.select(customer).distinct().toDF(*KEY)
+            output.write(enrich(arrived, profiles.read(batch_id, among=wanted)), batch_id)
+
+    versions = _versions(spark, changes, attributes).select(F.struct("*").alias("_change"))
+    run_stream(stack(events, versions), job, process)
+    return output
+
+
+def _versions(spark: SparkSession, changes: StreamSource, attributes: list[str]) -> DataFrame:
+    stream = read_stream(spark, changes, schemas.PROFILE_CHANGES)
+    return stream.select(*KEY, *attributes, "log_offset", F.col("is_deleted").alias(DELETED))
+
+
+def _newest(versions: DataFrame) -> DataFrame:
+    return latest_by_key(versions, KEY, ["log_offset"])
+
+
 def with_profile_as_of(
     events: DataFrame, changes: DataFrame, key: str, time: str, attributes: list[str]
 ) -> DataFrame:
@@ -137,21 +176,32 @@ def run_customer_profile_history(
 def run_customers_per_region(
     spark: SparkSession, changes: StreamSource, job: JobConfig
 ) -> KeyedTable:
-    """Keep the number of customers per region and segment; a group that empties is withdrawn."""
+    """Keep the number of customers per region and segment; a group that empties is withdrawn.
+
+    A changed customer adds one to their new group and takes one from their old. No other is read.
+    """
     group = ["region", "segment"]
-    memberships = View(
-        lambda latest: latest.filter(~F.col("is_deleted")).select(*KEY, *group),
-        scope=KEY,
-        combine=lambda rows: latest_by_key(rows, KEY, ["log_offset"]),
-    )
-    counts = View(
-        lambda members: members.groupBy(*group).agg(F.count("*").alias("customer_count")),
-        scope=group,
-    )
-    stream = read_stream(spark, changes, schemas.PROFILE_CHANGES).select(
-        *KEY, *group, "is_deleted", "log_offset", "changed_at"
-    )
-    return maintain(stream, job, memberships, counts)
+    profiles = job.keyed_state(spark, "profiles", KEY)
+    counts = job.keyed_output(spark, group)
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        profiles.merge(batch, batch_id, _newest)
+        changed = profiles.batch(batch_id)
+        steps = changed.filter(~F.col(DELETED)).selectExpr(*group, "1L AS customer_count")
+        if batch_id > 0:
+            former = profiles.read(batch_id - 1, among=changed.select(*KEY))
+            steps = steps.union(former.selectExpr(*group, "-1L"))
+        totals = add_up(steps).filter("customer_count <> 0")
+        if batch_id > 0:
+            stored = counts.read(batch_id - 1, among=totals.select(*group))
+            totals = add_up(totals.unionByName(stored))
+        counts.write(totals.withColumn(DELETED, F.col("customer_count") == 0), batch_id)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).agg(F.sum("customer_count").alias("customer_count"))
+
+    run_stream(_versions(spark, changes, group), job, process)
+    return counts
 
 
 def profile_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,13 +3,13 @@
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel import schemas
 from tidewheel.functions.columns import first_match
-from tidewheel.functions.time import MINUTE, SECOND, run_time, shift
-from tidewheel.operators.joins import join_null_safe
+from tidewheel.functions.time import MINUTE, SECOND, floor_time, run_time, shift
+from tidewheel.operators.joins import join_lookup, join_null_safe
 from tidewheel.operators.ordered import KeyOrder, next_value, previous_value
 from tidewheel.operators.temporal import RangeSum, look_up, range_sums
 from tidewheel.operators.windows import aggregate_windows, assign_windows
@@ -110,7 +110,7 @@ def detect_fraud(
             run_time(as_of).alias("detected_at"),
             "log_offset",
             TIME,
-            "window_start",
+            F.when(F.col("user_id").isNotNull(), F.col("window_start")).alias("window_start"),
         )
         .filter(F.col("fraud_reason").isNotNull())
     )
@@ -156,18 +156,34 @@ def run_fraud_alerts(
     job: JobConfig,
     rules: FraudRules = FraudRules(),
     lateness: timedelta | None = LATENESS,
+    report_velocity: bool = False,
 ) -> KeyedTable:
-    """Publish graded fraud alerts as JSON records."""
+    """Publish graded fraud alerts as JSON records.
 
-    def alerts(rows: DataFrame) -> DataFrame:
-        return detect_fraud(rows, read_table(spark, customers, schemas.CUSTOMERS), rules, job.as_of)
+    Under a lateness limit a transaction counts until its velocity window has closed, and an alert
+    is appended once the windows of all its possible duplicates have.
+    """
 
-    reach = max(rules.velocity_window, rules.duplicate_within)
+    def alerts(rows: DataFrame) -> DataFrame:
+        profiles = read_table(spark, customers, schemas.CUSTOMERS)
+        found = detect_fraud(rows, profiles, rules, job.as_of)
+        if not report_velocity:
+            return found
+        window = ["user_id", "window_start"]
+        counts = velocity_windows(rows, rules).select(*window, F.col("txn_count").alias("velocity"))
+        return join_lookup(found, counts, window, "left")
+
+    def window_end(time: Column) -> Column:
+        return shift(floor_time(time, rules.velocity_window), rules.velocity_window)
+
+    reach = rules.velocity_window + rules.duplicate_within
     view = View(
         alerts,
         scope=["user_id"],
         identity=["log_offset", "window_start"],
         horizon=Horizon(TIME, TIME, before=reach, after=reach),
+        admit=lambda rows, watermark, _: rows.filter(window_end(F.col(TIME)) > watermark),
+        closes_at=window_end(shift(TIME, rules.duplicate_within)),
         stamps=["detected_at"],
     )
     stream = read_stream(spark, transactions, schemas.TRANSACTIONS).select(*_COLUMNS)

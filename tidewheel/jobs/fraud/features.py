@@ -12,7 +12,7 @@ from tidewheel.functions.time import DAY, HOUR
 from tidewheel.jobs.fraud.alerts import LATENESS, TIME
 from tidewheel.operators.sessions import SESSION_START
 from tidewheel.operators.temporal import RangeSum, look_up, range_sums
-from tidewheel.plans.sessions import expiring_totals_view
+from tidewheel.plans.sessions import COUNTED_AT, expiring_totals_view
 from tidewheel.plans.view import Horizon, View
 from tidewheel.replay import Replay
 from tidewheel.sinks.tables import KeyedTable
@@ -88,11 +88,12 @@ def run_user_spend_expiring_state(
             F.lit(1).cast("bigint").alias("state_count"),
             F.zeroifnull("amount").cast("decimal(20,2)").alias("state_total"),
             F.col(TIME).alias(SESSION_START),
+            F.col(TIME).alias(COUNTED_AT),
             TIME,
         )
     )
     totals = ["state_count", "state_total"]
-    view = expiring_totals_view(["user_id"], TIME, "log_offset", expiry, totals, spend_state)
+    view = expiring_totals_view(["user_id"], "log_offset", expiry, totals, spend_state)
     return maintain(payments, job, view, time=TIME, lateness=lateness)
 
 
@@ -111,4 +112,4 @@ def user_spend_expiring_state(spark: SparkSession, data_dir: str) -> DataFrame:
         states = run_user_spend_expiring_state(
             spark, replay["transactions"], replay.job, lateness=None
         )
-    return states.read().drop(TIME)
+    return states.read().drop(TIME, COUNTED_AT)

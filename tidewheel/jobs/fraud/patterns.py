@@ -14,6 +14,7 @@ from tidewheel.operators.joins import stack
 from tidewheel.operators.latest import first_by_key
 from tidewheel.operators.ordered import KeyOrder, running_sum
 from tidewheel.operators.sequences import Step, match_sequence
+from tidewheel.plans.sessions import COUNTED_AT, counted_on_arrival
 from tidewheel.plans.view import Horizon, View
 from tidewheel.replay import Replay
 from tidewheel.sinks.tables import KeyedTable, Table
@@ -57,18 +58,20 @@ def find_charge_sequences(
 
 def device_uses(transactions: DataFrame) -> DataFrame:
     """Each payment of a known user as one use of a device: the input of `new_devices_view`."""
-    return _of_known_users(transactions, "device_id").withColumn("uses", F.lit(1).cast("bigint"))
+    payments = _of_known_users(transactions, "device_id")
+    return payments.withColumns({"uses": F.lit(1).cast("bigint"), COUNTED_AT: F.col(TIME)})
 
 
 def new_devices_view() -> View:
     """The first use of each device by a user who has paid before, with the size of that history.
 
-    History never expires, but behind the watermark it shrinks to one row per user and device.
+    History never expires, but behind the watermark it shrinks to one row per user and device. A
+    late payment is never dropped: it is judged against the history as it is by then.
     """
     device = ["user_id", "device_id"]
 
     def first_uses(uses: DataFrame) -> DataFrame:
-        order = KeyOrder.fit(uses, ["user_id"], [TIME, "log_offset"])
+        order = KeyOrder.fit(uses, ["user_id"], [COUNTED_AT, "log_offset"])
         numbered = order.scan(uses, payment_number=running_sum("uses"))
         firsts = first_by_key(numbered.dropna(subset=device), device, ["payment_number"])
         return (
@@ -81,16 +84,23 @@ def new_devices_view() -> View:
                 TIME,
                 (F.col("payment_number") - 1).alias("prior_transactions"),
                 (F.col("device_number") - 1).alias("prior_devices"),
+                COUNTED_AT,
             )
         )
 
     def condensed(uses: DataFrame, watermark: Column) -> DataFrame:
-        settled = F.col(TIME) < watermark
-        totals = F.min(TIME).alias(TIME), F.sum("uses").alias("uses")
+        settled = F.col(COUNTED_AT) < watermark
+        totals = F.min(COUNTED_AT).alias(COUNTED_AT), F.sum("uses").alias("uses")
         return stack(uses.filter(~settled), uses.filter(settled).groupBy(*device).agg(*totals))
 
-    horizon = Horizon(TIME, TIME, before=None)
-    return View(first_uses, ["user_id"], ["device_id"], horizon, retain=condensed)
+    return View(
+        first_uses,
+        scope=["user_id"],
+        identity=["device_id"],
+        horizon=Horizon(COUNTED_AT, COUNTED_AT, before=None),
+        retain=condensed,
+        admit=lambda uses, watermark, _: counted_on_arrival(uses, watermark),
+    )
 
 
 def distance_from_home() -> Column:
@@ -173,7 +183,8 @@ def card_testing_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_device_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every first use of a device in a dataset by a user with earlier payments."""
     with Replay(spark, data_dir) as replay:
-        return run_new_device_transactions(spark, replay["transactions"], replay.job, None).read()
+        firsts = run_new_device_transactions(spark, replay["transactions"], replay.job, None)
+    return firsts.read().drop(COUNTED_AT)
 
 
 def geofence_violations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,16 +22,17 @@ from tidewheel.jobs.inventory.stock import (
 )
 from tidewheel.plans.view import View
 from tidewheel.replay import Replay, load
-from tidewheel.sinks.tables import KeyedTable, Layout
+from tidewheel.sinks.tables import KeyedTable, Layout, Transform
 from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
 from tidewheel.streaming.job import JobConfig
-from tidewheel.streaming.maintain import maintain
+from tidewheel.streaming.maintain import maintain_by_clock
 
 LATENESS = 5 * SECOND
 # The days of supply reported for an item without demand.
 ENDLESS_SUPPLY = 999
 
 _REPORTED = "decimal(10,2)"
+_TIME = "last_update_time"
 
 
 @dataclass(frozen=True)
@@ -148,6 +149,29 @@ def _days_of_supply() -> Column:
     return F.when(F.col("units_sold") > 0, days).otherwise(F.lit(ENDLESS_SUPPLY).cast(_REPORTED))
 
 
+def _stock_view(compute: Transform, **details: object) -> View:
+    """A view of each item's totals. Stock has no window, so it counts a movement however late."""
+
+    def without_closed_demand(totals: DataFrame, watermark: Column, _: DataFrame) -> DataFrame:
+        is_open = shift("sale_hour", DEMAND_WINDOW) >= watermark
+        demand = {name: F.when(is_open, F.col(name)) for name in ("sale_hour", "units_sold")}
+        return totals.withColumns(demand)
+
+    def entering_or_leaving_demand(hours: DataFrame, since: Column, now: Column) -> DataFrame:
+        since, now = floor_time(since, HOUR), floor_time(now, HOUR)
+        hour = F.col("sale_hour")
+        return hours.filter((since < now) & (hour >= shift(since, -DEMAND_WINDOW)) & (hour < now))
+
+    return View(
+        compute,
+        scope=ITEM,
+        combine=hourly_totals,
+        admit=without_closed_demand,
+        woken=entering_or_leaving_demand,
+        **details,
+    )
+
+
 def _read_totals(spark: SparkSession, movements: StreamSource) -> DataFrame:
     stream = read_stream(spark, movements, schemas.INVENTORY_TRANSACTIONS)
     return movement_totals(stream).drop("log_offset")
@@ -164,22 +188,16 @@ def run_inventory_reorder_alerts(
 ) -> KeyedTable:
     """Publish reorder alerts as JSON records, and withdraw them when the item is restocked."""
 
-    def alerts(hours: DataFrame) -> DataFrame:
-        catalogue = read_table(spark, products, schemas.PRODUCTS)
-        sites = read_table(spark, warehouses, schemas.WAREHOUSES)
-        return recommend_reorders(hours, catalogue, sites, rules, job.as_of)
+    def alerts_at(now: datetime) -> View:
+        def alerts(hours: DataFrame) -> DataFrame:
+            catalogue = read_table(spark, products, schemas.PRODUCTS)
+            sites = read_table(spark, warehouses, schemas.WAREHOUSES)
+            return recommend_reorders(hours, catalogue, sites, rules, now)
+
+        return _stock_view(alerts, identity=["window_start"], stamps=["alert_id", "created_at"])
 
-    view = View(
-        alerts,
-        scope=ITEM,
-        identity=["window_start"],
-        combine=hourly_totals,
-        stamps=["alert_id", "created_at"],
-    )
     totals = _read_totals(spark, movements)
-    return maintain(
-        totals, job, view, time="last_update_time", lateness=lateness, layout=Layout.JSON_LINES
-    )
+    return maintain_by_clock(totals, job, alerts_at, _TIME, lateness, Layout.JSON_LINES)
 
 
 def run_inventory_dashboard(
@@ -190,15 +208,15 @@ def run_inventory_dashboard(
     rules: StockRules = StockRules(),
     lateness: timedelta | None = LATENESS,
 ) -> KeyedTable:
-    """Upsert an item's dashboard row whenever it moves."""
+    """Upsert an item's dashboard row whenever it moves, or its demand window does."""
 
-    def dashboard(hours: DataFrame) -> DataFrame:
-        catalogue = read_table(spark, products, schemas.PRODUCTS)
-        return stock_dashboard(hours, catalogue, rules, job.as_of)
+    def dashboard_at(now: datetime) -> View:
+        def dashboard(hours: DataFrame) -> DataFrame:
+            return stock_dashboard(hours, read_table(spark, products, schemas.PRODUCTS), rules, now)
 
-    view = View(dashboard, scope=ITEM, combine=hourly_totals)
-    totals = _read_totals(spark, movements)
-    return maintain(totals, job, view, time="last_update_time", lateness=lateness)
+        return _stock_view(dashboard)
+
+    return maintain_by_clock(_read_totals(spark, movements), job, dashboard_at, _TIME, lateness)
 
 
 def _warehouses(spark: SparkSession, data_dir: str) -> DataFrame:

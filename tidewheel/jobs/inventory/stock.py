@@ -9,9 +9,10 @@ from tidewheel.operators.ordered import KeyOrder, running_max, running_sum
 from tidewheel.operators.windows import assign_windows
 from tidewheel.replay import Replay, load
 from tidewheel.session import cached
-from tidewheel.sinks.tables import Layout, Table
+from tidewheel.sinks.tables import KeyedTable, Layout, Table
 from tidewheel.sources import StreamSource, read_stream
 from tidewheel.streaming.job import JobConfig, run_stream
+from tidewheel.streaming.publish import upsert_stream
 
 ITEM = ["warehouse_id", "product_id"]
 INBOUND = ("RESTOCK", "RETURN")
@@ -86,6 +87,14 @@ def _add_up(totals: DataFrame, keys: list[str], *more: Column) -> DataFrame:
     )
 
 
+def run_current_inventory(
+    spark: SparkSession, movements: StreamSource, job: JobConfig
+) -> KeyedTable:
+    """Keep every item's stock current. A movement counts however late it comes."""
+    totals = movement_totals(read_stream(spark, movements, schemas.INVENTORY_TRANSACTIONS))
+    return upsert_stream(stock_levels(totals), job, ITEM)
+
+
 def run_inventory_stock_changelog(
     spark: SparkSession, movements: StreamSource, job: JobConfig
 ) -> Table:

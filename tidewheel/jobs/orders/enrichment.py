@@ -6,29 +6,28 @@ from pyspark.sql import functions as F
 from tidewheel import schemas
 from tidewheel.functions.numbers import from_cents, to_cents
 from tidewheel.functions.time import DAY, HOUR
-from tidewheel.jobs.customers.profiles import current_profiles, with_profile_as_of
+from tidewheel.jobs.customers.profiles import enrich_from_profiles, with_profile_as_of
 from tidewheel.jobs.orders.events import TIME, new_orders
 from tidewheel.operators.joins import join_lookup
 from tidewheel.operators.temporal import RangeSum, look_up, range_sums, versions
 from tidewheel.replay import Replay, load, table_path
 from tidewheel.session import scratch_path
 from tidewheel.sinks.tables import Table, store
-from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
+from tidewheel.sources import LookupLog, StreamSource, TableSource, read_stream, read_table
 from tidewheel.streaming.job import JobConfig
-from tidewheel.streaming.publish import append_stream
 
 _CUSTOMER = ["customer_id"]
 _ORDER = ["log_offset", "order_id", *_CUSTOMER]
 _ORDER_LINE = [*_ORDER, "product_id", "quantity", TIME]
+_PROFILE = ["customer_name", "segment", "region"]
 
 
-def enrich_with_current(orders: DataFrame, changes: DataFrame, products: DataFrame) -> DataFrame:
+def enrich_with_current(orders: DataFrame, profiles: DataFrame, products: DataFrame) -> DataFrame:
     """Order events with their current customer and their product; those without are dropped."""
-    profile = ["customer_name", "segment", "region"]
     return (
-        join_lookup(orders, current_profiles(changes).select(*_CUSTOMER, *profile), _CUSTOMER)
+        join_lookup(orders, profiles.select(*_CUSTOMER, *_PROFILE), _CUSTOMER)
         .join(products, "product_id")
-        .select(*_ORDER_LINE, *profile, "product_name", "category")
+        .select(*_ORDER_LINE, *_PROFILE, "product_name", "category")
     )
 
 
@@ -78,21 +77,17 @@ def point_in_time_features(
 def run_global_order_enrichment(
     spark: SparkSession,
     orders: StreamSource,
-    changes: TableSource,
+    changes: LookupLog,
     products: TableSource,
     job: JobConfig,
 ) -> Table:
     """Append enriched orders. Spark broadcasts a lookup table only while it is small enough."""
 
-    def enrich(batch: DataFrame) -> DataFrame:
-        return enrich_with_current(
-            batch,
-            read_table(spark, changes, schemas.PROFILE_CHANGES),
-            read_table(spark, products, schemas.PRODUCTS),
-        )
+    def enrich(batch: DataFrame, profiles: DataFrame) -> DataFrame:
+        return enrich_with_current(batch, profiles, read_table(spark, products, schemas.PRODUCTS))
 
     stream = read_stream(spark, orders, schemas.RAW_ORDERS).select(*_ORDER_LINE)
-    return append_stream(stream, job, enrich)
+    return enrich_from_profiles(stream, "customer_id", changes, _PROFILE, job, enrich)
 
 
 def run_order_point_in_time_features(

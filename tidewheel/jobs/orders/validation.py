@@ -10,7 +10,7 @@ from tidewheel import schemas
 from tidewheel.functions.time import HOUR
 from tidewheel.jobs.orders.events import LATENESS, TIME, new_orders, order_value
 from tidewheel.operators.sessions import FIRST_EVENT, LAST_EVENT, SESSION_START, event_span
-from tidewheel.plans.sessions import expiring_totals_view, session_view
+from tidewheel.plans.sessions import COUNTED_AT, expiring_totals_view, session_view
 from tidewheel.replay import Replay
 from tidewheel.sinks.tables import Branches, KeyedTable, Layout
 from tidewheel.sources import StreamSource, read_stream
@@ -95,11 +95,12 @@ def run_order_validations_running(
             *_CUSTOMER,
             F.zeroifnull(order_value()).cast(_TOTAL).alias("session_total"),
             F.col(TIME).alias(SESSION_START),
+            F.col(TIME).alias(COUNTED_AT),
             TIME,
         )
     )
     view = expiring_totals_view(
-        _CUSTOMER, TIME, "log_offset", gap, ["session_total"], verdicts, ["log_offset", "branch"]
+        _CUSTOMER, "log_offset", gap, ["session_total"], verdicts, ["log_offset", "branch"]
     )
     branches = Branches(
         {name: KeyedTable(spark, f"{job.output}/{name}", view.keys) for name in ("above", "below")}
@@ -121,4 +122,4 @@ def order_validations_running(spark: SparkSession, data_dir: str) -> DataFrame:
     with Replay(spark, data_dir) as replay:
         orders = replay["raw_orders"]
         branches = run_order_validations_running(spark, orders, replay.job, lateness=None)
-    return branches.read().drop(TIME)
+    return branches.read().drop(TIME, COUNTED_AT)

@@ -68,6 +68,7 @@ ALERT_COLUMNS = [
 ]
 
 _SENSOR_ON_ASSET = [*SENSOR, "asset_id"]
+_VIOLATION = [*SENSOR, "device_name", "asset_id", "asset_type", VALUE, "unit", TIME, "severity"]
 
 
 def find_violations(readings: DataFrame, devices: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -159,6 +160,22 @@ def _as_alerts(
     )
 
 
+def run_sensor_violations(
+    spark: SparkSession,
+    readings: StreamSource,
+    devices: TableSource,
+    thresholds: TableSource,
+    job: JobConfig,
+) -> Table:
+    """Append every reading outside its normal range with its severity, warnings included."""
+
+    def violations(batch: DataFrame) -> DataFrame:
+        equipment = read_equipment(spark, devices, thresholds)
+        return find_violations(batch, *equipment).select(*_VIOLATION)
+
+    return append_stream(read_stream(spark, readings, schemas.SENSOR_READINGS), job, violations)
+
+
 def run_sensor_threshold_alerts(
     spark: SparkSession,
     readings: StreamSource,
@@ -228,9 +245,7 @@ def sensor_sustained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def sensor_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """All out-of-range readings of a dataset, including the warnings that raise no alert."""
     tables = ("sensor_readings", "devices", "sensor_thresholds")
-    return find_violations(*(load(spark, data_dir, table) for table in tables)).select(
-        *SENSOR, "device_name", "asset_id", "asset_type", VALUE, "unit", TIME, "severity"
-    )
+    return find_violations(*(load(spark, data_dir, table) for table in tables)).select(*_VIOLATION)
 
 
 def sustained_high_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidewheel import schemas
 from tidewheel.functions.columns import first_match
 from tidewheel.functions.numbers import finite_or_null, ratio
-from tidewheel.functions.time import floor_time, run_time
+from tidewheel.functions.time import floor_time, run_time, shift
 from tidewheel.jobs.sensors.readings import (
     LATENESS,
     SENSOR,
@@ -22,7 +22,7 @@ from tidewheel.jobs.sensors.readings import (
 from tidewheel.jobs.sensors.statistics import SLIDE, WINDOW
 from tidewheel.operators.joins import join_lookup
 from tidewheel.operators.latest import first_by_key
-from tidewheel.operators.windows import assign_windows
+from tidewheel.operators.windows import assign_windows, merge_by_pane
 from tidewheel.plans.view import View
 from tidewheel.replay import Replay, load
 from tidewheel.sinks.tables import KeyedTable
@@ -63,9 +63,12 @@ def health_history(judged: DataFrame) -> DataFrame:
 
     A violation exactly at a window's end still counts against that window.
     """
+    keys = [*_EQUIPMENT, *_PLACED_SENSOR, "on_boundary"]
+    marked = judged.withColumn("on_boundary", F.col(TIME) == floor_time(TIME, SLIDE))
+    panes = merge_by_pane(marked, keys, TIME, SLIDE, **{name: F.sum(name) for name in _TOTALS})
     return _score(
-        _add_up(assign_windows(judged, TIME, WINDOW, SLIDE)),
-        assign_windows(judged, TIME, WINDOW, SLIDE, end_included=True),
+        _add_up(assign_windows(panes, TIME, WINDOW, SLIDE)),
+        assign_windows(panes, TIME, WINDOW, SLIDE, end_included=True),
     )
 
 
@@ -92,8 +95,11 @@ def dashboard_view(as_of: datetime | None = None) -> View:
             .drop("window_start")
         )
 
+    def of_open_windows(judged: DataFrame, watermark: Column, _: DataFrame) -> DataFrame:
+        return judged.filter(shift("window_start", WINDOW) >= watermark)
+
     return View(
-        dashboard, ["asset_id"], combine=_add_up, retain=lambda rows, _: latest_minute(rows)
+        dashboard, ["asset_id"], combine=_add_up, prune=latest_minute, admit=of_open_windows
     )
 
 

@@ -22,13 +22,14 @@ from tidewheel.jobs.services.baselines import (
     request_counts,
     sample_deviation,
 )
-from tidewheel.operators.windows import assign_windows, merge_by_pane
+from tidewheel.operators.windows import aggregate_windows, assign_windows, merge_by_pane
 from tidewheel.plans.view import Horizon, View
 from tidewheel.replay import Replay, load
 from tidewheel.sinks.tables import KeyedTable, Layout
 from tidewheel.sources import StreamSource, read_stream
-from tidewheel.streaming.job import JobConfig
+from tidewheel.streaming.job import JobConfig, limit_lateness
 from tidewheel.streaming.maintain import maintain
+from tidewheel.streaming.publish import upsert_stream
 
 _TOTALS = ("requests", "errors", "timed", "latency_sum", "latency_squares")
 _REPORTED = "decimal(10,2)"
@@ -58,6 +59,22 @@ def minute_totals(totals: DataFrame) -> DataFrame:
     return merge_by_pane(totals, ENDPOINT, TIME, MINUTE, **{name: F.sum(name) for name in _TOTALS})
 
 
+def minute_metrics(metrics: DataFrame) -> DataFrame:
+    """Traffic, mean latency and errors of every named endpoint and minute."""
+    return aggregate_windows(
+        request_totals(metrics),
+        ENDPOINT,
+        TIME,
+        MINUTE,
+        request_count=F.sum("requests"),
+        avg_response_time=ratio(F.sum("latency_sum"), F.sum("timed")),
+        error_count=F.sum("errors"),
+        error_rate=ratio(F.sum("errors"), F.sum("requests")),
+    ).select(
+        *ENDPOINT, "window_start", "request_count", "avg_response_time", "error_count", "error_rate"
+    )
+
+
 def compare_with_overlapping(minutes: DataFrame, rules: AnomalyRules = AnomalyRules()) -> DataFrame:
     """Judge each minute against every baseline that holds its start, end included.
 
@@ -184,6 +201,17 @@ def _findings(judged: DataFrame, *extra: str) -> DataFrame:
     )
 
 
+def run_current_metrics(
+    spark: SparkSession,
+    metrics: StreamSource,
+    job: JobConfig,
+    lateness: timedelta | None = LATENESS,
+) -> KeyedTable:
+    """Keep each endpoint's traffic, mean latency and errors per minute current."""
+    stream = limit_lateness(read_stream(spark, metrics, schemas.APP_METRICS), TIME, lateness)
+    return upsert_stream(minute_metrics(stream), job, [*ENDPOINT, "window_start"])
+
+
 def run_service_anomaly_alerts(
     spark: SparkSession,
     metrics: StreamSource,
@@ -246,11 +274,4 @@ def anomaly_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def current_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic, mean latency and errors of every named endpoint and minute in a dataset."""
-    return minute_totals(request_totals(load(spark, data_dir, "app_metrics"))).select(
-        *ENDPOINT,
-        floor_time(TIME, MINUTE).alias("window_start"),
-        F.col("requests").alias("request_count"),
-        ratio("latency_sum", "timed").alias("avg_response_time"),
-        F.col("errors").alias("error_count"),
-        ratio("errors", "requests").alias("error_rate"),
-    )
+    return minute_metrics(load(spark, data_dir, "app_metrics"))

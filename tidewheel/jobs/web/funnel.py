@@ -1,6 +1,7 @@
 """Visits, the funnel steps that they reach, and hourly conversion rates."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from tidewheel.operators.sessions import (
     label_details,
     merge_panes,
 )
-from tidewheel.plans.sessions import open_sessions, session_view
+from tidewheel.plans.sessions import of_open_sessions, recent_sessions, session_view
 from tidewheel.plans.view import Horizon, View
 from tidewheel.replay import Replay, load
 from tidewheel.sinks.tables import KeyedTable
@@ -80,7 +81,8 @@ def visit_details_view(gap: timedelta = VISIT_GAP) -> View:
         identity=[SESSION_START],
         horizon=Horizon(FIRST_EVENT, "session_end", before=None, after=gap),
         combine=merge_pages,
-        retain=lambda pages, watermark: open_sessions(pages, VISITOR, gap, watermark),
+        retain=partial(recent_sessions, keys=VISITOR, gap=gap),
+        admit=partial(of_open_sessions, keys=VISITOR, gap=gap),
     )
 
 
@@ -96,14 +98,14 @@ def visit_steps_view(gap: timedelta = VISIT_GAP) -> View:
 def hourly_funnel(visits: DataFrame, gap: timedelta = VISIT_GAP) -> DataFrame:
     """Per hour, the distinct sessions and the visits that reached each step.
 
-    An hour's figures stand once the hour is over and all its visits have ended: at `settled_at`.
+    An hour's figures stand once every visit that can have begun in it has ended: at `settled_at`.
     """
     window_end = shift("window_start", HOUR)
     return visits.groupBy("window_start").agg(
         window_end.alias("window_end"),
         F.count_distinct("session_id").alias("total_sessions"),
         *(F.sum(step).alias(step) for step in STEPS),
-        F.greatest(window_end, shift(F.max(LAST_EVENT), gap)).alias("settled_at"),
+        shift(F.greatest(window_end, F.max(LAST_EVENT)), gap).alias("settled_at"),
     )
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tidewheel import schemas
 from tidewheel.functions.time import MINUTE, SECOND, floor_time, shift
-from tidewheel.jobs.customers.profiles import current_profiles
+from tidewheel.jobs.customers.profiles import enrich_from_profiles
 from tidewheel.jobs.web.events import TIME, of_type, read_clicks
 from tidewheel.operators.joins import join_lookup
 from tidewheel.operators.latest import latest_by_key
@@ -16,10 +16,9 @@ from tidewheel.operators.windows import aggregate_windows
 from tidewheel.plans.view import Horizon, View
 from tidewheel.replay import Replay
 from tidewheel.sinks.tables import KeyedTable, Layout, Table
-from tidewheel.sources import StreamSource, TableSource, read_stream, read_table
+from tidewheel.sources import LookupLog, StreamSource, read_stream
 from tidewheel.streaming.job import JobConfig
 from tidewheel.streaming.maintain import maintain
-from tidewheel.streaming.publish import append_stream
 
 LATENESS = 5 * SECOND
 WINDOW = 5 * MINUTE
@@ -30,7 +29,9 @@ _USER = ["user_id"]
 def located_views_view() -> View:
     """Each user's views per minute and region, from their views and profile versions together.
 
-    A version that arrives late moves the views after it to its region.
+    A version that arrives late moves the views after it to its region. A batch reads its users'
+    versions, but of their views only those from its own first minutes on. A minute stays open for
+    as long as a window that holds it.
     """
     is_view = F.col("is_view")
 
@@ -48,11 +49,11 @@ def located_views_view() -> View:
         return rows.groupBy(*identical).agg(F.sum("views").alias("views"))
 
     def recent(rows: DataFrame, watermark: Column) -> DataFrame:
-        past = F.col(TIME) < floor_time(shift(watermark, -MINUTE), MINUTE)
+        past = F.col(TIME) < floor_time(shift(watermark, -WINDOW), MINUTE)
         in_force = latest_by_key(rows.filter(past & ~is_view), _USER, [TIME, "log_offset"])
         return rows.filter(~past).unionByName(in_force)
 
-    horizon = Horizon(TIME, "minute", before=None, after=MINUTE)
+    horizon = Horizon(TIME, "minute", before=None, after=WINDOW, lasting="NOT is_view")
     return View(locate, _USER, ["region", "minute"], horizon, combine=merge_copies, retain=recent)
 
 
@@ -69,12 +70,10 @@ def region_windows_view() -> View:
     )
 
 
-def with_current_region(views: DataFrame, changes: DataFrame) -> DataFrame:
+def with_current_region(views: DataFrame, profiles: DataFrame) -> DataFrame:
     """Add `has_profile` and the `region` of the user's current profile; no view is dropped."""
-    profiles = current_profiles(changes).selectExpr(
-        "customer_id AS user_id", "true AS has_profile", "region"
-    )
-    return join_lookup(views, profiles, _USER, "left").fillna({"has_profile": False})
+    regions = profiles.selectExpr("customer_id AS user_id", "true AS has_profile", "region")
+    return join_lookup(views, regions, _USER, "left").fillna({"has_profile": False})
 
 
 def run_views_by_region(
@@ -104,15 +103,12 @@ def run_views_by_region(
 
 
 def run_page_views_current_region(
-    spark: SparkSession, clicks: StreamSource, changes: TableSource, job: JobConfig
+    spark: SparkSession, clicks: StreamSource, changes: LookupLog, job: JobConfig
 ) -> Table:
     """Append each page view with the region that its user has when the view is processed."""
-
-    def enrich(batch: DataFrame) -> DataFrame:
-        return with_current_region(batch, read_table(spark, changes, schemas.PROFILE_CHANGES))
-
     views = of_type(read_clicks(spark, clicks), "PAGE_VIEW")
-    return append_stream(views.select("event_id", *_USER, "page_url", TIME), job, enrich)
+    views = views.select("event_id", *_USER, "page_url", TIME)
+    return enrich_from_profiles(views, "user_id", changes, ["region"], job, with_current_region)
 
 
 def views_by_region(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,21 @@
 
 from dataclasses import dataclass
 from datetime import datetime, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.text import render
-from tidewheel.functions.time import MINUTE, SECOND, elapsed, floor_time, run_time, shift
+from tidewheel.functions.time import (
+    MINUTE,
+    SECOND,
+    elapsed,
+    falls_due,
+    floor_time,
+    run_time,
+    shift,
+)
 from tidewheel.jobs.web.events import TIME, read_clicks
 from tidewheel.jobs.web.funnel import VISITOR
 from tidewheel.operators.joins import join_null_safe
@@ -25,7 +34,8 @@ EXIT_WINDOW = 30 * MINUTE
 class IdleRange:
     """The whole minutes of silence, both inclusive, during which a cart is worth a reminder.
 
-    A session silent for longer than `forget_after` leaves the state; with None it never does.
+    A session with neither cart nor purchase leaves the state as soon as it is too old to alert.
+    Others leave when silent for longer than `forget_after`, and with None never.
     """
 
     min_idle_minutes: int = 11
@@ -44,24 +54,40 @@ def cart_events(clicks: DataFrame) -> DataFrame:
     )
 
 
-def abandoned_carts_view(idle: IdleRange = IdleRange(), as_of: datetime | None = None) -> View:
-    """An alert for each session with a cart, no purchase and an idle time within range."""
+def active_since(carts: DataFrame, time: Column) -> DataFrame:
+    """All rows of the sessions that have had an event after `time`."""
+    active = carts.filter(F.col("last_event") > time).select(*VISITOR).distinct()
+    return join_null_safe(carts, active, VISITOR, "left_semi")
+
+
+def abandoned_carts_view(
+    idle: IdleRange = IdleRange(), as_of: datetime | None = None, counts_minutes: bool = True
+) -> View:
+    """An alert for each session with a cart, no purchase and an idle time within range.
+
+    Unless it `counts_minutes`, a standing alert is not published again just for having aged.
+    """
+    least, too_long = idle.min_idle_minutes * MINUTE, (idle.max_idle_minutes + 1) * MINUTE
 
     def merge(rows: DataFrame, keys: list[str], *more: Column) -> DataFrame:
         facts = ("has_cart", "has_purchase", "last_event")
         return rows.groupBy(*keys).agg(*(F.max(fact).alias(fact) for fact in facts), *more)
 
-    def active_since(carts: DataFrame, time: Column) -> DataFrame:
-        active = carts.filter(F.col("last_event") > time).select(*VISITOR).distinct()
-        return join_null_safe(carts, active, VISITOR, "left_semi")
+    def remembered(carts: DataFrame) -> DataFrame:
+        horizon = shift(run_time(as_of), -max(idle.forget_after or too_long, too_long))
+        carts = active_since(carts, horizon) if idle.forget_after else carts
+        return carts.filter(F.expr("has_cart OR has_purchase") | (F.col("last_event") > horizon))
 
-    def remembered(carts: DataFrame, now: Column) -> DataFrame:
-        return active_since(carts, shift(now, -idle.forget_after))
+    def woken(carts: DataFrame, since: Column, now: Column) -> DataFrame:
+        if counts_minutes:
+            return carts.filter(F.col("last_event").between(shift(since, -too_long), now))
+        starts, ends = (falls_due("last_event", wait, since, now) for wait in (least, too_long))
+        return carts.filter(starts | ends)
 
     def alerts(carts: DataFrame) -> DataFrame:
         now = run_time(as_of)
         minutes = elapsed("last_event", now, MINUTE)
-        candidates = active_since(carts, shift(now, -(idle.max_idle_minutes + 1) * MINUTE))
+        candidates = active_since(carts, shift(now, -too_long))
         return (
             merge(candidates, VISITOR, F.count_distinct("cart_product").alias("products"))
             .filter("has_cart AND NOT has_purchase")
@@ -80,8 +106,9 @@ def abandoned_carts_view(idle: IdleRange = IdleRange(), as_of: datetime | None =
         alerts,
         scope=VISITOR,
         combine=lambda rows: merge(rows, [*VISITOR, "cart_product"]),
-        retain=remembered if idle.forget_after else None,
-        stamps=["alert_id", "alert_timestamp", *([] if as_of else ["minutes_abandoned"])],
+        prune=remembered,
+        woken=woken,
+        stamps=["alert_id", "alert_timestamp", *([] if counts_minutes else ["minutes_abandoned"])],
     )
 
 
@@ -117,8 +144,9 @@ def run_cart_abandonment_alerts(
     spark: SparkSession, clicks: StreamSource, job: JobConfig, idle: IdleRange = IdleRange()
 ) -> KeyedTable:
     """Publish a JSON alert when a cart is abandoned, and withdraw it when that no longer holds."""
-    view = abandoned_carts_view(idle, job.as_of)
-    return maintain_by_clock(cart_events(read_clicks(spark, clicks)), job, view, Layout.JSON_LINES)
+    view_at = partial(abandoned_carts_view, idle, counts_minutes=job.as_of is not None)
+    events = cart_events(read_clicks(spark, clicks))
+    return maintain_by_clock(events, job, view_at, layout=Layout.JSON_LINES)
 
 
 def run_exit_page_analysis(spark: SparkSession, clicks: StreamSource, job: JobConfig) -> KeyedTable:

@@ -2,11 +2,13 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.functions.time import shift
+from tidewheel.operators.joins import join_null_safe
 from tidewheel.operators.latest import latest_by_key
 from tidewheel.operators.sessions import (
     FIRST_EVENT,
@@ -19,13 +21,43 @@ from tidewheel.operators.sessions import (
 )
 from tidewheel.plans.view import Horizon, View
 
+# An event's place in its key's order: its own time, or the watermark if it came later than that.
+COUNTED_AT = "counted_at"
 
-def open_sessions(
-    panes: DataFrame, keys: Sequence[str], gap: timedelta, watermark: Column
+
+def recent_sessions(
+    panes: DataFrame, watermark: Column, keys: Sequence[str], gap: timedelta
 ) -> DataFrame:
-    """The panes of sessions that an event at or after `watermark` could still extend."""
+    """The panes of open sessions, and of closed ones that a late event could still touch."""
     labelled = label_details(panes, keys, gap)
-    return labelled.filter(shift("session_last", gap) >= watermark).select(*panes.columns)
+    return labelled.filter(shift("session_last", 2 * gap) >= watermark).select(*panes.columns)
+
+
+def of_open_sessions(
+    events: DataFrame, watermark: Column, stored: DataFrame, keys: Sequence[str], gap: timedelta
+) -> DataFrame:
+    """The events that lie in an open session or would open one, and do not reopen a closed one."""
+    time = F.col(FIRST_EVENT)
+    late = events.filter(time < watermark)
+    known = join_null_safe(stored, late.select(*keys).distinct(), keys, "left_semi")
+    is_open = shift(LAST_EVENT, gap) >= watermark
+    limits = (
+        aggregate_sessions(merge_panes(known, keys, gap), keys, gap)
+        .groupBy(*keys)
+        .agg(
+            F.min(F.when(is_open, F.col(SESSION_START))).alias("_open_from"),
+            F.max(F.when(~is_open, shift(LAST_EVENT, gap))).alias("_closed_until"),
+        )
+    )
+    in_time = time >= F.least("_open_from", shift(watermark, -gap))
+    reopens = F.coalesce(time <= F.col("_closed_until"), F.lit(False))
+    counted = join_null_safe(late, limits, keys, "left").filter(in_time & ~reopens)
+    return events.filter(time >= watermark).unionByName(counted.select(*events.columns))
+
+
+def counted_on_arrival(events: DataFrame, watermark: Column) -> DataFrame:
+    """Move late events to the watermark, behind all results that are already final."""
+    return events.withColumn(COUNTED_AT, F.greatest(COUNTED_AT, watermark))
 
 
 def session_view(
@@ -46,24 +78,29 @@ def session_view(
         identity=[SESSION_START],
         horizon=Horizon(FIRST_EVENT, last_event, before=None, after=gap),
         combine=lambda panes: merge_panes(panes, keys, gap, **measures),
-        retain=lambda panes, watermark: open_sessions(panes, keys, gap, watermark),
+        retain=partial(recent_sessions, keys=keys, gap=gap),
+        admit=partial(of_open_sessions, keys=keys, gap=gap),
     )
 
 
 def expiring_totals_view(
     keys: Sequence[str],
-    time: str,
     sequence: str,
     expiry: timedelta,
     totals: Sequence[str],
     finish: Callable[[DataFrame], DataFrame],
     identity: Sequence[str] | None = None,
 ) -> View:
-    """One result per event with its key's `running_session_totals`.
+    """One result per event with its key's `running_session_totals`, in the order `counted_at`.
 
     Behind the watermark a key's events are folded into one row of state, and that row is discarded
-    once the key has been idle for longer than `expiry`.
+    once the key has been idle for longer than `expiry`. A late event is added to the state as it
+    is by then, unless it would itself have expired.
     """
+    time = COUNTED_AT
+
+    def unexpired(events: DataFrame, watermark: Column, _: DataFrame) -> DataFrame:
+        return counted_on_arrival(events.filter(shift(time, expiry) >= watermark), watermark)
 
     def accumulate(rows: DataFrame) -> DataFrame:
         return running_session_totals(rows, keys, time, sequence, expiry, totals)
@@ -79,4 +116,5 @@ def expiring_totals_view(
         identity=identity or [sequence],
         horizon=Horizon(time, time, before=None),
         retain=live_state,
+        admit=unexpired,
     )

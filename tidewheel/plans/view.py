@@ -7,6 +7,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewheel.functions.columns import ColumnLike, as_column
 from tidewheel.functions.time import ZERO, shift
 
 
@@ -14,14 +15,21 @@ from tidewheel.functions.time import ZERO, shift
 class Horizon:
     """A result depends only on input whose `time` is from `before` its `anchor` to `after` it.
 
-    `time` is a column of the input and `anchor` one of the result. `before=None` means that all
-    earlier input matters.
+    `time` is a column of the input and `anchor` one of the result. `before=None` means that earlier
+    input matters however old it is: all of it, or just the rows that meet the condition `lasting`.
     """
 
     time: str
     anchor: str
     before: timedelta | None = ZERO
     after: timedelta = ZERO
+    lasting: str = "true"
+
+    def matters_from(self, moment: Column) -> Column:
+        """Whether an input row can affect a result that also depends on `moment` or later."""
+        if self.before is None:
+            return F.expr(self.lasting) | (F.col(self.time) >= shift(moment, -self.after))
+        return F.col(self.time) >= shift(moment, -(self.before + self.after))
 
 
 @dataclass(frozen=True)
@@ -35,9 +43,15 @@ class View:
         horizon: Narrows the dependence further, to a stretch of time.
         combine: Pre-aggregates a stream's rows before they are stored. It must accept its own
             output, and keep the earliest time of the rows that it merges.
+        prune: Removes stored input that can never matter again, however late other rows come.
         retain: Given stored input and the watermark, the input that open results still need. By
             default this follows from the horizon.
-        closes_at: The time after which a result cannot change; by default the horizon's end.
+        admit: Given new rows, the watermark and the stored input, the rows to count. By default
+            those are all that can affect an open result.
+        closes_at: The time after which a result is final. By default that is the horizon's end,
+            and without a horizon never.
+        woken: Given stored input and two readings of the clock, the rows whose scope may have a
+            different result at the second.
         stamps: Result columns taken from the clock, which do not make a result count as changed.
     """
 
@@ -46,8 +60,11 @@ class View:
     identity: Sequence[str] = ()
     horizon: Horizon | None = None
     combine: Callable[[DataFrame], DataFrame] | None = None
+    prune: Callable[[DataFrame], DataFrame] | None = None
     retain: Callable[[DataFrame, Column], DataFrame] | None = None
-    closes_at: str | None = None
+    admit: Callable[[DataFrame, Column, DataFrame], DataFrame] | None = None
+    closes_at: ColumnLike | None = None
+    woken: Callable[[DataFrame, Column, Column], DataFrame] | None = None
     stamps: Sequence[str] = ()
 
     @property
@@ -63,19 +80,25 @@ class View:
         """The result over a bounded table, computed in one go."""
         return self.compute(self.summarise(rows))
 
-    def closing_time(self) -> Column:
-        """For each result, the event time after which no input can change it."""
-        if self.closes_at:
-            return F.col(self.closes_at)
-        if self.horizon is None:
-            raise ValueError("the results of a view without a horizon never close")
-        return shift(self.horizon.anchor, self.horizon.after)
-
-    def still_needed(self, rows: DataFrame, watermark: Column) -> DataFrame:
-        """The stored input that matters once nothing older than `watermark` can arrive."""
-        if self.retain:
-            return self.retain(rows, watermark)
-        if self.horizon is None or self.horizon.before is None:
+    def is_open(self, watermark: Column | None) -> Column:
+        """Whether a result may still change."""
+        if watermark is not None and self.closes_at is not None:
+            return as_column(self.closes_at) >= watermark
+        if watermark is not None and self.horizon:
+            return F.col(self.horizon.anchor) >= shift(watermark, -self.horizon.after)
+        return F.lit(True)
+
+    def admitted(self, rows: DataFrame, watermark: Column, stored: DataFrame) -> DataFrame:
+        """The new rows that count."""
+        return self.admit(rows, watermark, stored) if self.admit else self._open(rows, watermark)
+
+    def still_needed(self, rows: DataFrame, watermark: Column | None) -> DataFrame:
+        """The stored input in its shortest form that keeps every open result right."""
+        rows = self.summarise(rows)
+        rows = self.prune(rows) if self.prune else rows
+        if watermark is None:
             return rows
-        reach = self.horizon.before + self.horizon.after
-        return rows.filter(F.col(self.horizon.time) >= shift(watermark, -reach))
+        return self.retain(rows, watermark) if self.retain else self._open(rows, watermark)
+
+    def _open(self, rows: DataFrame, watermark: Column) -> DataFrame:
+        return rows.filter(self.horizon.matters_from(watermark)) if self.horizon else rows

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +12,9 @@ from tidewheel.sources.files import READ_OPTIONS, WRITE_OPTIONS
 RECORD_SCHEMA = "key binary, value binary"
 
 
-def encode_records(rows: DataFrame, keys: Sequence[str], raw_key: bool = False) -> DataFrame:
+def encode_records(
+    rows: DataFrame, keys: Sequence[str], raw_key: bool = False, *beside: Column
+) -> DataFrame:
     """A JSON or raw key and a JSON value for each row. A withdrawn row gets a null value."""
     if raw_key and len(keys) != 1:
         raise ValueError("a raw key is exactly one column")
@@ -21,7 +23,8 @@ def encode_records(rows: DataFrame, keys: Sequence[str], raw_key: bool = False)
     value = F.to_json(F.struct(*(name for name in rows.columns if name != DELETED)), options)
     if DELETED in rows.columns:
         value = F.when(~F.col(DELETED), value)
-    return rows.select(key.cast("binary").alias("key"), value.cast("binary").alias("value"))
+    record = key.cast("binary").alias("key"), value.cast("binary").alias("value")
+    return rows.select(*record, *beside)
 
 
 def decode_records(

@@ -3,17 +3,20 @@
 Each write goes to a new folder, `batch_id=<n>/write_id=<random>`, and counts once Spark has put its
 success marker there. A batch that already counts is not written again and a half-written one is
 never read, so restarts neither lose nor double rows and nothing is ever overwritten.
+
+A compaction merges the batches so far into buckets, one folder each, by the hash of a key. Looking
+up a few keys reads just their buckets, and the next compaction rewrites just those that changed.
 """
 
 import json
+import math
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from enum import StrEnum
 from functools import cached_property
-from itertools import groupby
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,7 +30,12 @@ from tidewheel.sources.files import READ_OPTIONS, WRITE_OPTIONS
 
 Transform = Callable[[DataFrame], DataFrame]
 
+BUCKET_BYTES_SETTING = "spark.tidewheel.bucketBytes"
+
+_DEFAULT_BUCKET_BYTES = 16 << 20
 _BATCH = "batch_id"
+_BUCKET = "key_bucket"
+_BUCKET_LIST = "_buckets.json"
 _DESCRIPTION = "_table.json"
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 
@@ -52,7 +60,8 @@ class Layout(StrEnum):
 class Table:
     """An append-only table. `keys` only choose the record key of the record layouts.
 
-    `mirrors` receive each batch after it is stored, and again if it is replayed.
+    `mirrors` receive each batch after it is stored, and again if it is replayed. A compaction
+    makes buckets by the columns `bucket_by`.
     """
 
     def __init__(
@@ -63,6 +72,7 @@ class Table:
         layout: Layout = Layout.PARQUET,
         partition_by: Sequence[str] = (),
         mirrors: Sequence[Sink] = (),
+        bucket_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
@@ -70,9 +80,8 @@ class Table:
         self.layout = Layout(layout)
         self.partition_by = list(partition_by)
         self.mirrors = mirrors
-        self._compacted = f"{self.path}/_compacted"
+        self.bucket_by = list(bucket_by)
         self._files = FileSystem(spark, path)
-        self._written: dict[str, int] = {}
 
     @cached_property
     def schema(self) -> StructType:
@@ -85,17 +94,17 @@ class Table:
 
     def batch_ids(self) -> list[int]:
         """The numbers of the stored batches, in order."""
-        return sorted(self._committed(self.path))
+        return sorted(self._committed())
 
     def has_batch(self, batch_id: int) -> bool:
         """Whether that batch is stored."""
-        return bool(self._committed(self.path, batch_id))
+        return bool(self._committed(batch_id))
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch, unless an earlier attempt already has."""
         if not self.has_batch(batch_id):
             self._describe(rows.drop(DELETED).schema)
-            self._store(rows, self.path, batch_id)
+            self._store(rows, f"{self.path}/{_BATCH}={batch_id}", self.partition_by)
         self.send_to_mirrors(batch_id)
 
     def send_to_mirrors(self, batch_id: int) -> None:
@@ -105,35 +114,84 @@ class Table:
 
     def batch(self, batch_id: int) -> DataFrame:
         """The rows of one batch."""
-        return self._scan([self._committed(self.path, batch_id)[batch_id]]).drop(_BATCH)
+        return self._scan([self._committed(batch_id)[batch_id]]).drop(_BATCH)
+
+    def nothing(self) -> DataFrame:
+        """The table's columns without any row."""
+        return self._scan([]).drop(_BATCH)
 
-    def read(self, through: int | None = None) -> DataFrame:
-        """The table as it is now, or as it was after batch `through`."""
-        return self._scan(self._live(through)).drop(_BATCH)
+    def read(self, through: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table as it is now, or as it was after batch `through`.
+
+        With `near`, buckets into which none of its rows would fall may be left out.
+        """
+        return stack(*map(self._scan, self._live(through, near))).drop(_BATCH)
 
     def compact(self, batch_id: int, rewrite: Transform | None = None) -> None:
-        """Let one folder, optionally passed through `rewrite`, stand for all up to `batch_id`."""
-        if batch_id not in self._compactions:
-            rows = self._compactable(batch_id)
-            self._store(rewrite(rows) if rewrite else rows, self._compacted, batch_id)
-            self._compactions.update(self._committed(self._compacted, batch_id))
-
-    def release(self, through: int) -> None:
-        """Remove the folders written by this object that reads from `through` on do not need."""
-        base = self._base(through)
-        for folder in [folder for folder, batch_id in self._written.items() if batch_id < base]:
+        """Let one set of buckets stand for all batches up to `batch_id`.
+
+        All rows pass through `rewrite` if it is given. Otherwise a bucket without changes is kept,
+        until the table has grown so much that it needs twice as many.
+        """
+        base, buckets = self._base(batch_id)
+        if base == batch_id:
+            return
+        recent = self._batches_between(base, batch_id)
+        size = sum(self._files.size(folder) for folder in [*buckets, *recent] if folder)
+        target = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        wanted = max(math.ceil(size / target), 1) if self.bucket_by else 1
+        changes = self._scan(recent)
+        if rewrite or wanted >= 2 * len(buckets):
+            changes, buckets = None, [None] * wanted
+
+        rows = self._compactable(batch_id, changes)
+        rows = rewrite(rows) if rewrite else rows
+        folder = self._compaction(batch_id)
+        written = self._store(rows, folder, [_BUCKET], self._bucket(len(buckets)))
+        for number in self._buckets_of(changes, len(buckets)):
+            bucket = f"{written}/{_BUCKET}={number}"
+            buckets[number] = bucket if self._files.exists(bucket) else None
+        relative = [bucket and bucket.removeprefix(self.path) for bucket in buckets]
+        self._files.create_text(f"{folder}/{_BUCKET_LIST}", json.dumps(relative))
+
+    def superseded(self, through: int | None = None, with_batches: bool = True) -> list[str]:
+        """The folders that reads from batch `through` on, or from now on, do not need."""
+        base, buckets = self._base(through)
+        in_use = {_batch_id(bucket) for bucket in buckets if bucket}
+        folders = [self._compaction(n) for n in self._compactions() if n < base and n not in in_use]
+        batches = [n for n in self.batch_ids() if n < base] if with_batches else []
+        return folders + [f"{self.path}/{_BATCH}={batch_id}" for batch_id in batches]
+
+    def release(self, through: int, with_batches: bool = True) -> None:
+        """Remove those of the `superseded` folders that this object has written itself."""
+        for folder in self.superseded(through, with_batches):
             self._files.remove_own_folder(folder)
-            del self._written[folder]
 
-    @cached_property
-    def _compactions(self) -> dict[int, str]:
-        return self._committed(self._compacted)
+    def _compaction(self, batch_id: int | str) -> str:
+        return f"{self.path}/_compacted/{_BATCH}={batch_id}"
+
+    def _compactions(self) -> list[int]:
+        return sorted(map(_batch_id, self._files.glob(f"{self._compaction('*')}/{_BUCKET_LIST}")))
 
-    def _base(self, through: int | None) -> int:
-        return max((n for n in self._compactions if through is None or n <= through), default=-1)
+    def _base(self, through: int | None) -> tuple[int, list[str | None]]:
+        """The newest compaction's number, or -1, and the folder of each bucket that has rows."""
+        base = max((n for n in self._compactions() if through is None or n <= through), default=-1)
+        if base < 0:
+            return base, []
+        relative = json.loads(self._files.read_text(f"{self._compaction(base)}/{_BUCKET_LIST}"))
+        return base, [bucket and self.path + bucket for bucket in relative]
 
-    def _compactable(self, through: int) -> DataFrame:
-        return self.read(through)
+    def _bucket(self, count: int) -> Column:
+        values = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
+        return F.pmod(F.xxhash64(F.lit(0), *values), F.lit(count)).alias(_BUCKET)
+
+    def _buckets_of(self, rows: DataFrame | None, count: int) -> Sequence[int]:
+        if rows is None or count <= 1 or not set(self.bucket_by) <= set(rows.columns):
+            return range(count)
+        return [number for (number,) in rows.select(self._bucket(count)).distinct().collect()]
+
+    def _compactable(self, through: int, near: DataFrame | None) -> DataFrame:
+        return self.read(through, near)
 
     def _stored_schema(self) -> StructType:
         return self.schema
@@ -146,57 +204,61 @@ class Table:
                 "keys": self.keys,
                 "layout": self.layout,
                 "partition_by": self.partition_by,
+                "bucket_by": self.bucket_by,
                 "schema": columns,
             }
             self._files.create_text(f"{self.path}/{_DESCRIPTION}", json.dumps(description))
         elif {c.simpleString() for c in schema} != {c.simpleString() for c in self.schema}:
             raise ValueError(f"{self.path} holds ({self.schema.toDDL()}), not ({columns})")
 
-    def _store(self, rows: DataFrame, root: str, batch_id: int) -> None:
+    def _store(
+        self, rows: DataFrame, folder: str, partition_by: list[str], *bucket: Column
+    ) -> str:
         if self.layout.holds_records:
-            rows = encode_records(rows, self.keys, self.layout is Layout.RAW_KEY_RECORDS)
-        folder = f"{root}/{_BATCH}={batch_id}"
+            rows = encode_records(rows, self.keys, self.layout is Layout.RAW_KEY_RECORDS, *bucket)
+        else:
+            rows = rows.select("*", *bucket)
         self._files.create_folder(folder)
-        self._written[folder] = batch_id
-        rows.write.save(
-            f"{folder}/write_id=w{uuid.uuid4().hex}",
+        written = f"{folder}/write_id=w{uuid.uuid4().hex}"
+        (rows.hint("rebalance", _BUCKET) if bucket else rows).write.save(
+            written,
             self.layout.file_format,
-            partitionBy=self.partition_by or None,
+            partitionBy=partition_by or None,
             **WRITE_OPTIONS.get(self.layout.file_format, {}),
             **_MARK_SUCCESS,
         )
+        return written
 
-    def _committed(self, root: str, batch_id: int | str = "*") -> dict[int, str]:
-        folders = {}
-        for marker in self._files.glob(f"{root}/{_BATCH}={batch_id}/*/_SUCCESS"):
-            batch, write = marker.split("/")[-3:-1]
-            folders[int(batch.partition("=")[2])] = f"{root}/{batch}/{write}"
-        return folders
+    def _committed(self, batch_id: int | str = "*") -> dict[int, str]:
+        markers = self._files.glob(f"{self.path}/{_BATCH}={batch_id}/*/_SUCCESS")
+        return {_batch_id(path): "/".join([self.path, *path.split("/")[-3:-1]]) for path in markers}
 
-    def _live(self, through: int | None) -> list[str]:
-        """The folders to read, oldest first: the newest compaction and the batches after it."""
-        base = self._base(through)
+    def _batches_between(self, base: int, through: int | None) -> list[str]:
         # Naming the batches spares a long-running job from listing all that it has ever written.
         wanted = "*" if through is None else f"{{{','.join(map(str, range(base, through + 1)))}}}"
-        batches = self._committed(self.path, wanted)
-        recent = [batches[batch_id] for batch_id in sorted(batches) if batch_id > base]
-        return [self._compactions[base], *recent] if base >= 0 else recent
+        batches = self._committed(wanted)
+        return [batches[batch_id] for batch_id in sorted(batches) if batch_id > base]
+
+    def _live(self, through: int | None, near: DataFrame | None) -> tuple[list[str], list[str]]:
+        """The folders to read: the newest compaction or else the first batch, and those after."""
+        base, buckets = self._base(through)
+        recent = self._batches_between(base, through)
+        if base < 0:
+            return recent[:1], recent[1:]
+        wanted = (buckets[number] for number in self._buckets_of(near, len(buckets)))
+        return [bucket for bucket in wanted if bucket], recent
 
     def _scan(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            nothing = self.spark.createDataFrame([], self._stored_schema())
-            return nothing.withColumn(_BATCH, F.lit(-1))
-        by_root = groupby(folders, key=lambda folder: folder.rsplit("/", 2)[0])
-        return stack(*(self._scan_under(root, list(group)) for root, group in by_root))
-
-    def _scan_under(self, root: str, folders: list[str]) -> DataFrame:
         schema = self._stored_schema()
+        if not folders:
+            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+            return self.spark.range(0).select(*nulls, F.lit(-1).alias(_BATCH)).limit(0)
         in_files = RECORD_SCHEMA if self.layout.holds_records else schema.toDDL()
         rows = self.spark.read.load(
             folders,
             self.layout.file_format,
             f"{in_files}, {_BATCH} bigint",
-            basePath=root,
+            basePath=folders[0].rpartition(f"/{_BATCH}=")[0],
             **READ_OPTIONS.get(self.layout.file_format, {}),
         )
         if self.layout.holds_records:
@@ -209,7 +271,10 @@ class KeyedTable(Table):
     """A changelog. A batch holds each key at most once, and the newest batch with a key decides.
 
     Rows whose `_deleted` column is true withdraw their key. Null is a key value like any other.
-    With `compact_every`, the table compacts itself after that many batches.
+    With `compact_every`, the table compacts itself after that many batches, into buckets by
+    `bucket_by` or else by all keys, and removes what it has compacted before. One older version
+    stays for readers that are under way. The batches are the changelog's consumers' to read, so
+    they stay too, unless the table `is_private`.
     """
 
     def __init__(
@@ -220,34 +285,47 @@ class KeyedTable(Table):
         layout: Layout = Layout.PARQUET,
         mirrors: Sequence[Sink] = (),
         compact_every: int | None = None,
+        bucket_by: Sequence[str] = (),
+        is_private: bool = False,
     ) -> None:
-        super().__init__(spark, path, keys, layout, mirrors=mirrors)
+        super().__init__(spark, path, keys, layout, mirrors=mirrors, bucket_by=bucket_by or keys)
         self._compact_every = compact_every
+        self._is_private = is_private
 
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch of changes, unless an earlier attempt already has."""
         super().write(rows, batch_id)
         if self._compact_every and (batch_id + 1) % self._compact_every == 0:
             self.compact(batch_id)
+            self.release(batch_id - 1, with_batches=self._is_private)
 
-    def read(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        through: int | None = None,
+        near: DataFrame | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
         """The current rows, or only those matching a row of `among` on its (key) columns."""
-        return self.latest(through, among).filter(~F.col(DELETED)).drop(DELETED)
+        return self.latest(through, near, among).filter(~F.col(DELETED)).drop(DELETED)
 
-    def latest(self, through: int | None = None, among: DataFrame | None = None) -> DataFrame:
+    def latest(
+        self,
+        through: int | None = None,
+        near: DataFrame | None = None,
+        among: DataFrame | None = None,
+    ) -> DataFrame:
         """Like `read`, but withdrawn keys stay, with their `_deleted` mark."""
 
         def changes(folders: list[str]) -> DataFrame:
             rows = self._scan(folders)
             return rows if among is None else join_null_safe(rows, among, among.columns, "semi")
 
-        folders = self._live(through)
-        oldest = changes(folders[:1])
-        if len(folders) <= 1:
-            return oldest.drop(_BATCH)
-        # The oldest folder is usually by far the largest. An anti join saves it from a shuffle.
-        newer = changes(folders[1:])
-        unchanged = join_null_safe(oldest, newer.select(*self.keys), self.keys, "left_anti")
+        base, recent = self._live(through, near if among is None else among)
+        if not recent:
+            return changes(base).drop(_BATCH)
+        # The base is usually by far the largest part. An anti join saves it from a shuffle.
+        newer = changes(recent)
+        unchanged = join_null_safe(changes(base), newer.select(*self.keys), self.keys, "left_anti")
         return unchanged.unionByName(latest_by_key(newer, self.keys, [_BATCH])).drop(_BATCH)
 
     def merge(self, rows: DataFrame, batch_id: int, combine: Transform) -> None:
@@ -265,16 +343,18 @@ class KeyedTable(Table):
             with cached(stored):
                 self.write(combine(stored.unionByName(fresh)).subtract(stored), batch_id)
 
-    def _compactable(self, through: int) -> DataFrame:
-        return self.latest(through)
+    def _compactable(self, through: int, near: DataFrame | None) -> DataFrame:
+        return self.latest(through, near)
 
     def _stored_schema(self) -> StructType:
         return StructType(list(self.schema)).add(DELETED, "boolean")
 
-    def _store(self, rows: DataFrame, root: str, batch_id: int) -> None:
+    def _store(
+        self, rows: DataFrame, folder: str, partition_by: list[str], *bucket: Column
+    ) -> str:
         if DELETED not in rows.columns:
             rows = rows.withColumn(DELETED, F.lit(False))
-        super()._store(rows, root, batch_id)
+        return super()._store(rows, folder, partition_by, *bucket)
 
 
 @dataclass(frozen=True)
@@ -296,10 +376,10 @@ class Branches:
 def open_table(spark: SparkSession, path: str) -> Table:
     """The table that a job has written to `path`, whatever its kind and layout."""
     description = _read_description(FileSystem(spark, path), path)
-    keys, layout = description["keys"], description["layout"]
+    keys, layout, bucket_by = (description[name] for name in ("keys", "layout", "bucket_by"))
     if description["keyed"]:
-        return KeyedTable(spark, path, keys, layout)
-    return Table(spark, path, keys, layout, description["partition_by"])
+        return KeyedTable(spark, path, keys, layout, bucket_by=bucket_by)
+    return Table(spark, path, keys, layout, description["partition_by"], bucket_by=bucket_by)
 
 
 def open_tables(spark: SparkSession, folder: str) -> list[Table]:
@@ -314,6 +394,10 @@ def store(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def _batch_id(path: str) -> int:
+    return int(path.rpartition(f"/{_BATCH}=")[2].partition("/")[0])
+
+
 def _read_description(files: FileSystem, path: str) -> dict:
     if not files.exists(f"{path}/{_DESCRIPTION}"):
         raise FileNotFoundError(f"no batch has been written to {path} yet")

@@ -1,6 +1,6 @@
 """Where jobs read from. Wherever a job takes a source, a plain string means Parquet files."""
 
-from typing import Protocol
+from typing import Annotated, Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,6 +20,9 @@ class Readable(Protocol):
 
 
 StreamSource = str | Streamable
+# A changelog that a job folds into a lookup table. Give it no rate limit, or the first events
+# meet a table that is not complete yet.
+LookupLog = Annotated[StreamSource, "lookup"]
 TableSource = str | Readable | DataFrame
 
 

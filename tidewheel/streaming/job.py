@@ -1,16 +1,17 @@
 """What every streaming job is told, and the loop that runs it."""
 
+import json
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewheel.filesystem import FileSystem
-from tidewheel.functions.time import interval
+from tidewheel.functions.time import HOUR, interval
 from tidewheel.session import task_slots
 from tidewheel.sinks import Sink
 from tidewheel.sinks.tables import KeyedTable, Layout
@@ -40,6 +41,8 @@ class JobConfig:
         trigger: Time between micro-batches. By default the job works off its backlog and returns.
         mirrors: Further sinks, such as a topic or a database, for each batch of the main output.
         compact_every: Number of batches after which keyed tables and stored state are compacted.
+        input_lag: In a job with several streams, how far one may trail the newest, on top of the
+            lateness limit. Raise it for a backlog that is worked off under a rate limit.
     """
 
     output: str
@@ -48,6 +51,11 @@ class JobConfig:
     trigger: timedelta | None = None
     mirrors: Sequence[Sink] = ()
     compact_every: int = 20
+    input_lag: timedelta = HOUR
+
+    def now(self) -> datetime:
+        """The time on the job's clock."""
+        return self.as_of or datetime.now(UTC)
 
     def keyed_output(
         self,
@@ -55,15 +63,22 @@ class JobConfig:
         keys: Sequence[str],
         layout: Layout = Layout.PARQUET,
         name: str = "",
+        bucket_by: Sequence[str] = (),
     ) -> KeyedTable:
         """The job's main output as a keyed table, in subfolder `name` if there are others."""
         path = f"{self.output}/{name}"
-        return KeyedTable(spark, path, keys, layout, self.mirrors, self.compact_every)
+        return KeyedTable(spark, path, keys, layout, self.mirrors, self.compact_every, bucket_by)
 
     def keyed_state(self, spark: SparkSession, name: str, keys: Sequence[str]) -> KeyedTable:
         """A keyed table that the job keeps for itself."""
         path = f"{self.checkpoint}/{name}"
-        return KeyedTable(spark, path, keys, compact_every=self.compact_every)
+        return KeyedTable(spark, path, keys, compact_every=self.compact_every, is_private=True)
+
+    def pace(self) -> dict[str, object]:
+        """The arguments of Spark's `trigger`."""
+        if self.trigger:
+            return {"processingTime": interval(self.trigger)}
+        return {"availableNow": True}
 
     def compacts_after(self, batch_id: int) -> bool:
         """Whether that batch ends with a compaction."""
@@ -82,8 +97,7 @@ def run_stream(
     mode: str = "append",
 ) -> None:
     """Call `process` with each micro-batch until the backlog is done or the query is stopped."""
-    pace = {"processingTime": interval(job.trigger)} if job.trigger else {"availableNow": True}
-    writer = stream.writeStream.outputMode(mode).trigger(**pace).foreachBatch(process)
+    writer = stream.writeStream.outputMode(mode).trigger(**job.pace()).foreachBatch(process)
     spark = stream.sparkSession
     _pair_folders(spark, job)
     partitions = {"spark.sql.shuffle.partitions": str(task_slots(spark))}
@@ -100,6 +114,13 @@ def progress_folder(job: JobConfig) -> str:
     return f"{job.checkpoint}/stream"
 
 
+def batch_watermark(spark: SparkSession, job: JobConfig, batch_id: int) -> int:
+    """The watermark that Spark has logged for a batch, in epoch milliseconds; 0 if it has none."""
+    entry = f"{progress_folder(job)}/offsets/{batch_id}"
+    _, metadata, *_ = FileSystem(spark, entry).read_text(entry).splitlines()
+    return json.loads(metadata)["batchWatermarkMs"]
+
+
 def _pair_folders(spark: SparkSession, job: JobConfig) -> None:
     """Mark the output and the checkpoint as belonging together, and refuse to run if they do not.
 
@@ -108,9 +129,7 @@ def _pair_folders(spark: SparkSession, job: JobConfig) -> None:
     """
     restart, output = FileSystem(spark, job.checkpoint), FileSystem(spark, job.output)
     restart_mark, output_mark = f"{job.checkpoint}/_job_id", f"{job.output}/_job_id"
-    if not restart.exists(restart_mark):
-        restart.create_text(restart_mark, uuid.uuid4().hex)
-    job_id = restart.read_text(restart_mark)
+    job_id = restart.settle_text(restart_mark, uuid.uuid4().hex)
     if not output.exists(output_mark) and not restart.exists(progress_folder(job)):
         output.create_text(output_mark, job_id)
     if not output.exists(output_mark) or output.read_text(output_mark) != job_id:

@@ -7,27 +7,29 @@ and events joined to their own windows cannot be chained there. Instead, each mi
 2. has the batch logic rerun for just the scopes and times that it touches, and
 3. publishes what changed: new and revised results, and withdrawals.
 
-With a lateness limit, rows behind the watermark are dropped, state that no open result needs is
-discarded, and results can be held back until they are final.
+A lateness limit sets Spark's watermark, and the rule is that of Spark's own windows: a result is
+final once the watermark has passed its end, and a late row still counts for every result that is
+not. State that no open result needs is discarded.
 """
 
-from collections.abc import Sequence
-from datetime import timedelta
+from collections.abc import Callable, Sequence
+from datetime import UTC, datetime, timedelta
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidewheel.functions.time import run_time, shift
-from tidewheel.operators.joins import stack
+from tidewheel.filesystem import FileSystem
+from tidewheel.functions.time import MILLISECOND, ZERO, from_epoch_millis
+from tidewheel.operators.joins import join_null_safe, stack
 from tidewheel.plans.view import View
 from tidewheel.sinks import DELETED
 from tidewheel.sinks.tables import KeyedTable, Layout, Table, Transform
-from tidewheel.streaming.job import JobConfig, run_stream
-from tidewheel.streaming.refresh import publish_snapshot, refresh
-from tidewheel.streaming.watermark import Watermark
+from tidewheel.streaming.job import JobConfig, batch_watermark, limit_lateness, run_stream
+from tidewheel.streaming.refresh import refresh
 
-_INPUT = "_input"
+_TICK = "_tick"
 
 
 def maintain(
@@ -49,57 +51,115 @@ def maintain(
     Under a lateness limit, `closed_only` appends each result once, when it is final. Without a
     limit no result is ever final, so it is published at once and corrected if late rows change it.
     """
-    streams = [streams] if isinstance(streams, DataFrame) else streams
-    spark = streams[0].sparkSession
-    chain = _Chain(spark, job, views, layout, holds_back=closed_only and lateness is not None)
-    watermark = Watermark(spark, job, inputs=len(streams))
-    if chain.history.exists() and watermark.exists() != (lateness is not None):
-        raise ValueError("turning the lateness limit on or off needs a new output and checkpoint")
+    source = _Input(streams, job, time, lateness)
+    chain = _Chain(source.spark, job, views, layout, closed_only and lateness is not None)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        previous = current = None
-        if lateness is not None:
-            previous, current = watermark.advance(batch, batch_id, _INPUT, shift(time, -lateness))
-        if previous is not None:
-            batch = batch.filter(F.col(time) >= previous)
-        rows = batch.drop(_INPUT)
-        chain.add(per_batch(rows) if per_batch else rows, batch_id, previous, current)
-        if job.compacts_after(batch_id):
-            chain.compact(batch_id, current)
-
-    tagged = [stream.withColumn(_INPUT, F.lit(n)) for n, stream in enumerate(streams)]
-    run_stream(stack(*tagged), job, process)
+        watermark = source.watermark(batch, batch_id)
+        chain.add(views, per_batch(batch) if per_batch else batch, batch_id, watermark)
+
+    run_stream(source.stream, job, process)
     return chain.output
 
 
-def maintain_by_clock(stream: DataFrame, job: JobConfig, view: View, layout: Layout) -> KeyedTable:
-    """Keep a view current whose results change as time passes, even for scopes without new input.
+def maintain_by_clock(
+    streams: DataFrame | Sequence[DataFrame],
+    job: JobConfig,
+    view_at: Callable[[datetime], View],
+    time: str | None = None,
+    lateness: timedelta | None = None,
+    layout: Layout = Layout.PARQUET,
+) -> KeyedTable:
+    """Like `maintain`, for a view whose results also change as time passes.
 
-    The view is evaluated after every batch, and once in a run that finds no input. It is given the
-    stored batches as they are, so that it can narrow them down before it combines them. The clock
-    takes the place of the watermark in deciding what to retain.
+    Spark's rate source gives every trigger, and every run, a batch even if no input has come. That
+    batch recomputes the scopes which the view says are `woken` since the batch before.
     """
-    spark = stream.sparkSession
-    output = job.keyed_output(spark, view.keys, layout)
-    history = Table(spark, f"{job.checkpoint}/input")
-
-    def evaluate() -> None:
-        publish_snapshot(output, view.compute(history.read()), view.stamps)
+    source = _Input(streams, job, time, lateness)
+    chain = _Chain(source.spark, job, [view_at(job.now())], layout, holds_back=False)
+    clock = _Clock(source.spark, job)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        history.write(view.summarise(batch), batch_id)
-        evaluate()
-        if job.compacts_after(batch_id):
-            _compact_state(history, batch_id, partial(_shrink_input, view, run_time(job.as_of)))
+        rows = batch.filter(F.col(_TICK).isNull()).drop(_TICK)
+        moved = clock.advance(batch_id)
+        # A result that the clock has not yet reached must not close.
+        marks = zip(source.watermark(rows, batch_id), moved)
+        watermark = _Move(*(mark and now and min(mark, now) for mark, now in marks))
+        chain.add([view_at(moved.after)], rows, batch_id, watermark, moved)
+
+    ticks = source.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+    run_stream(stack(source.stream, ticks.select(F.col("value").alias(_TICK))), job, process)
+    return chain.output
+
+
+def held_back(output: KeyedTable, job: JobConfig) -> DataFrame:
+    """The results that a `closed_only` job has worked out but not yet published."""
+    pending = job.keyed_state(output.spark, "pending", output.keys).read()
+    return join_null_safe(pending, output.read().select(*output.keys), output.keys, "left_anti")
+
+
+class _Move(NamedTuple):
+    """A time before and after one batch; None while there is none yet."""
+
+    before: datetime | None = None
+    after: datetime | None = None
 
-    published = output.batch_ids()
-    if published:
-        # The last run may have stopped between storing a batch and handing it to the mirrors.
-        output.send_to_mirrors(published[-1])
-    run_stream(stream, job, process)
-    if published and output.batch_ids() == published:
-        evaluate()
-    return output
+    def columns(self) -> list[Column | None]:
+        return [None if moment is None else F.lit(moment) for moment in self]
+
+
+class _Input:
+    """A job's streams as one, with one watermark, so that a quiet stream holds nothing up."""
+
+    def __init__(
+        self,
+        streams: DataFrame | Sequence[DataFrame],
+        job: JobConfig,
+        time: str | None,
+        lateness: timedelta | None,
+    ) -> None:
+        streams = [streams] if isinstance(streams, DataFrame) else streams
+        lag = job.input_lag if len(streams) > 1 else ZERO
+        self._job, self._time = job, time
+        self._delay = None if lateness is None else lateness + lag
+        self.spark = streams[0].sparkSession
+        self.stream = limit_lateness(stack(*streams), time, self._delay)
+        mode = "off" if lateness is None else "on"
+        files = FileSystem(self.spark, job.checkpoint)
+        if files.settle_text(f"{job.checkpoint}/_lateness_limit", mode) != mode:
+            raise ValueError("turning the lateness limit on or off needs a new checkpoint")
+
+    def watermark(self, batch: DataFrame, batch_id: int) -> _Move:
+        """Spark's watermark for this batch, and the one that it will take from it for the next."""
+        if self._delay is None:
+            return _Move()
+        before = batch_watermark(self.spark, self._job, batch_id)
+        newest = batch.agg(F.max(F.unix_millis(self._time))).first()[0] or 0
+        after = max(before, newest - self._delay // MILLISECOND)
+        return _Move(*(from_epoch_millis(mark) if mark else None for mark in (before, after)))
+
+
+class _Clock:
+    """The job's clock, noted for each batch so that a replay sees the time of the first attempt."""
+
+    def __init__(self, spark: SparkSession, job: JobConfig) -> None:
+        self._job = job
+        self._files = FileSystem(spark, job.checkpoint)
+
+    def advance(self, batch_id: int) -> _Move:
+        """The time of the batch before and of this one. It never moves back."""
+        self._files.remove_own_folder(self._folder(batch_id - 2))
+        now = self._job.now()
+        before = self._note(batch_id - 1, now) if batch_id > 0 else None
+        return _Move(before, self._note(batch_id, max(now, before or now)))
+
+    def _note(self, batch_id: int, now: datetime) -> datetime:
+        self._files.create_folder(self._folder(batch_id))
+        note = f"{self._folder(batch_id)}/time"
+        return datetime.fromisoformat(self._files.settle_text(note, str(now.astimezone(UTC))))
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self._job.checkpoint}/clock/{batch_id}"
 
 
 class _Chain:
@@ -113,49 +173,53 @@ class _Chain:
         layout: Layout,
         holds_back: bool,
     ) -> None:
-        self.history = Table(spark, f"{job.checkpoint}/input")
-        results = [
-            KeyedTable(spark, f"{job.checkpoint}/view-{n}", view.keys)
-            for n, view in enumerate(views)
-        ]
-        self._last_view = views[-1]
-        self._pending = results[-1] if holds_back else None
+        def results_of(view: View, name: str) -> KeyedTable:
+            return KeyedTable(spark, f"{job.checkpoint}/{name}", view.keys, bucket_by=view.scope)
+
+        *steps, last = views
+        self._job = job
+        self._history = Table(spark, f"{job.checkpoint}/input", bucket_by=views[0].scope)
+        self._pending = results_of(last, "pending") if holds_back else None
         if holds_back:
             # No row of this output is ever replaced, so it has no use for compaction.
-            self.output = KeyedTable(spark, job.output, views[-1].keys, layout, job.mirrors)
+            self.output = KeyedTable(spark, job.output, last.keys, layout, job.mirrors)
         else:
-            self.output = results[-1] = job.keyed_output(spark, views[-1].keys, layout)
-        self._stages = list(zip(views, [self.history, *results], results))
+            self.output = job.keyed_output(spark, last.keys, layout, bucket_by=last.scope)
+        between = [results_of(view, f"view-{number}") for number, view in enumerate(steps)]
+        self._tables = [self._history, *between, self._pending or self.output]
 
     def add(
-        self, rows: DataFrame, batch_id: int, previous: Column | None, current: Column | None
+        self,
+        views: Sequence[View],
+        rows: DataFrame,
+        batch_id: int,
+        watermark: _Move,
+        clock: _Move = _Move(),
     ) -> None:
-        """Take in a batch with which the watermark moves from `previous` to `current`."""
-        first_view, _, _ = self._stages[0]
-        self.history.write(first_view.summarise(rows), batch_id)
-        for view, source, target in self._stages:
-            refresh(view, source, target, batch_id)
+        """Take in a batch with which the watermark and the clock move as given."""
+        first, last = views[0], views[-1]
+        previous, current = watermark.columns()
+        if previous is not None:
+            rows = first.admitted(rows, previous, self._history.read(batch_id - 1))
+        self._history.write(first.summarise(rows), batch_id)
+
+        woken = None
+        if clock.before not in (None, clock.after):
+            woken = first.woken(self._history.read(batch_id - 1), *clock.columns())
+        for view, source, target in zip(views, self._tables, self._tables[1:]):
+            refresh(view, source, target, batch_id, previous, woken)
         if self._pending:
-            still_open = _open_results(self._last_view, previous, self._pending.read(batch_id))
-            closes = F.lit(False) if current is None else self._last_view.closing_time() < current
-            self.output.write(still_open.filter(closes), batch_id)
-
-    def compact(self, batch_id: int, watermark: Column | None) -> None:
-        """Merge the stored batches, leaving out what the watermark has made unnecessary."""
-        for view, source, _ in self._stages:
-            _compact_state(source, batch_id, partial(_shrink_input, view, watermark))
+            closing = last.is_open(previous) & ~last.is_open(current)
+            self.output.write(self._pending.read(batch_id).filter(closing), batch_id)
+        if self._job.compacts_after(batch_id):
+            self._compact(views, batch_id, current)
+
+    def _compact(self, views: Sequence[View], batch_id: int, watermark: Column | None) -> None:
+        for view, source in zip(views, self._tables):
+            _compact_state(source, batch_id, partial(view.still_needed, watermark=watermark))
         if self._pending:
-            still_open = partial(_open_results, self._last_view, watermark)
-            _compact_state(self._pending, batch_id, still_open)
-
-
-def _open_results(view: View, watermark: Column | None, results: DataFrame) -> DataFrame:
-    return results if watermark is None else results.filter(view.closing_time() >= watermark)
-
-
-def _shrink_input(view: View, watermark: Column | None, rows: DataFrame) -> DataFrame:
-    rows = view.summarise(rows)
-    return rows if watermark is None else view.still_needed(rows, watermark)
+            is_open = views[-1].is_open(watermark)
+            _compact_state(self._pending, batch_id, lambda results: results.filter(is_open))
 
 
 def _compact_state(table: Table, batch_id: int, shrink: Transform) -> None:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.functions.time import shift
@@ -14,19 +14,31 @@ from tidewheel.sinks import DELETED
 from tidewheel.sinks.tables import KeyedTable, Table
 
 
-def refresh(view: View, source: Table, target: KeyedTable, batch_id: int) -> None:
-    """Write to `target` the changes that batch `batch_id` of `source` causes."""
+def refresh(
+    view: View,
+    source: Table,
+    target: KeyedTable,
+    batch_id: int,
+    watermark: Column | None = None,
+    woken: DataFrame | None = None,
+) -> None:
+    """Write to `target` the changes that batch `batch_id` of `source` causes.
+
+    The `woken` rows of `source` count as touched too. Results closed by `watermark` are left alone.
+    """
     if target.has_batch(batch_id):
         target.send_to_mirrors(batch_id)
         return
-
-    rows = source.read(batch_id)
     if batch_id == 0:
-        target.write(view.compute(rows), batch_id)
+        target.write(view.compute(source.read(batch_id)), batch_id)
         return
 
-    with cached(_touched_scopes(view, source, batch_id)) as scopes:
-        touched = _Touched(view, scopes)
+    with cached(_touched_scopes(view, source, batch_id, woken)) as scopes:
+        touched = _Touched(view, scopes, watermark)
+        if touched.count == 0:
+            target.write(target.nothing(), batch_id)
+            return
+        rows = source.read(batch_id, near=touched.scope_keys)
         with cached(view.summarise(touched.needed_input(rows))) as needed:
             old = touched.affected(target.read(batch_id - 1, among=touched.scope_keys))
             new = touched.affected(view.compute(needed))
@@ -51,11 +63,13 @@ def changes_between(
     ).select("row.*", DELETED)
 
 
-def _touched_scopes(view: View, source: Table, batch_id: int) -> DataFrame:
+def _touched_scopes(view: View, source: Table, batch_id: int, woken: DataFrame | None) -> DataFrame:
     """The scopes of a batch's rows and of the rows they replace, each with its span of time."""
     changed = source.batch(batch_id).drop(DELETED)
     if isinstance(source, KeyedTable):
         changed = changed.unionByName(source.read(batch_id - 1, among=changed.select(*source.keys)))
+    if woken is not None:
+        changed = changed.unionByName(woken)
     time = F.col(view.horizon.time) if view.horizon else F.lit(None).cast("timestamp")
     return changed.groupBy(*view.scope).agg(F.min(time).alias("_from"), F.max(time).alias("_to"))
 
@@ -63,27 +77,30 @@ def _touched_scopes(view: View, source: Table, batch_id: int) -> DataFrame:
 class _Touched:
     """Narrows a view's input and results to the touched scopes and the times around them."""
 
-    def __init__(self, view: View, scopes: DataFrame) -> None:
+    def __init__(self, view: View, scopes: DataFrame, watermark: Column | None) -> None:
         self._view = view
         self._scopes = scopes
+        self._is_open = view.is_open(watermark)
         self.scope_keys = scopes.select(*view.scope) if view.scope else None
-        span = scopes.agg(F.unix_micros(F.min("_from")), F.unix_micros(F.max("_to"))).first()
+        ends = F.unix_micros(F.min("_from")), F.unix_micros(F.max("_to"))
+        self.count, *span = scopes.agg(F.count("*"), *ends).first()
         self._from, self._to = (F.timestamp_micros(F.lit(end).cast("bigint")) for end in span)
 
     def needed_input(self, rows: DataFrame) -> DataFrame:
         """The stored input on which the affected results depend."""
         horizon = self._view.horizon
-        if horizon is None or horizon.before is None:
+        if horizon is None:
             return self._with_span(rows).drop("_from", "_to")
-        time, reach = F.col(horizon.time), horizon.before + horizon.after
         # The overall bound is a literal, so the Parquet scan skips the files of older batches.
-        recent = rows.filter(time >= shift(self._from, -reach))
-        near = time.between(shift("_from", -reach), shift("_to", reach))
+        recent = rows.filter(horizon.matters_from(self._from))
+        near = horizon.matters_from(F.col("_from"))
+        if horizon.before is not None:
+            near &= F.col(horizon.time) <= shift("_to", horizon.before + horizon.after)
         return self._with_span(recent).filter(near).drop("_from", "_to")
 
     def affected(self, results: DataFrame) -> DataFrame:
-        """Of the results of touched scopes, those whose horizon holds a touched time."""
-        horizon = self._view.horizon
+        """Of the open results of touched scopes, those whose horizon holds a touched time."""
+        horizon, results = self._view.horizon, results.filter(self._is_open)
         if horizon is None:
             return results
         anchor = F.col(horizon.anchor)
