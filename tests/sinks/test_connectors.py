@@ -10,14 +10,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrameWriter
 
 from tests.support.avro import ApacheAvro
+from tests.support.datasets import deliver
 from tests.support.feeds import Feed
-from tests.support.rows import assert_same_rows, at, frame, tuples
-from tidewheel import schemas
+from tests.support.rows import arrow_table, assert_same_rows, at, frame, tuples
+from tidewheel import cli, schemas
 from tidewheel.functions.avro import AvroField
 from tidewheel.jobs.orders.database import audit_order_totals, run_order_totals_database_sync
 from tidewheel.jobs.sales.dashboard import run_sales_dashboard_metrics
 from tidewheel.sinks.jdbc import JdbcSink
 from tidewheel.sinks.kafka import KafkaSink
+from tidewheel.sinks.tables import open_table
+from tidewheel.sources.files import WRITE_OPTIONS, Files
 from tidewheel.sources.jdbc import Database, JdbcTable
 from tidewheel.sources.kafka import KafkaTopic
 
@@ -153,3 +156,42 @@ def test_rows_become_kafka_records(spark):
     assert tuples(keyed) == [(b"a", b'{"word":"a"}'), (b"b", None)]
     assert tuples(KafkaSink("broker", "t").encode(keyed)) == tuples(keyed)
     assert tuples(KafkaSink("broker", "t").encode(spark.range(1))) == [(b'{"id":0}',)]
+
+
+def test_padded_and_very_long_ids_sync_exactly(spark, database, tmp_path):
+    ids = ["p", "p ", "P", "", "p" * 40_000, "p" * 40_000 + "q"]
+    products = frame(spark, "product_id string, category string", zip(ids, ids))
+    JdbcSink(database, "products", ["product_id"]).write(products, 0)
+    feed = Feed(spark, run_order_totals_database_sync, tmp_path)
+    for first in (0, 10):
+        rows = [(first + n, "o", "c", key, n, None, "CREATED", at(0)) for n, key in enumerate(ids)]
+        feed.send(rows, database=database)
+    found = tuples(audit_order_totals(spark, database), "units", "product_id", "ledger_rows")
+    assert found == [(2 * number, key, 2) for number, key in enumerate(ids)]
+
+
+def test_no_text_is_mistaken_for_a_null_in_csv(spark, tmp_path):
+    rows = list(enumerate(["\ufdd0", "", None, "null", "\\N"]))
+    written = frame(spark, "n int, text string", rows)
+    written.write.save(f"{tmp_path}/t", "csv", **WRITE_OPTIONS["csv"])
+    assert tuples(Files(f"{tmp_path}/t", "csv").read(spark, "n int, text string")) == rows
+
+
+@pytest.mark.parametrize(
+    ("options", "key"), [("", b"b"), ("?key_format=json", b'{"customer_id":"b"}')]
+)
+def test_from_the_command_line_tombstones_delete_and_bad_records_are_kept(
+    spark, tmp_path, monkeypatch, options, key
+):
+    # Files of made-up messages stand in for the broker.
+    sent = [(None, b'{"customer_id": "a"}'), (key, b"{}"), (key, None), (key, b"{")]
+    messages = [(*record, "profiles", 0, offset, at(0)) for offset, record in enumerate(sent)]
+    folder = deliver(tmp_path / "topic", arrow_table(KAFKA_MESSAGE, messages))
+    stand_in = spark.readStream.schema(KAFKA_MESSAGE).parquet
+    monkeypatch.setattr(KafkaTopic, "messages", lambda *_: stand_in(folder))
+    places = f"--output {tmp_path}/out --checkpoint {tmp_path}/restart"
+    cli.main(f"run profile_snapshot --changes kafka://broker/profiles{options} {places}".split())
+    profiles = open_table(spark, f"{tmp_path}/out").read()
+    assert tuples(profiles, "customer_id", "changed_at") == [("a", at(0))]
+    rejected = spark.read.parquet(f"{tmp_path}/out/_quarantine/changes")
+    assert tuples(rejected, "record_key", "record_value") == [(key, b"{")]

@@ -1,3 +1,4 @@
+from argparse import ArgumentTypeError
 from datetime import timedelta
 from pathlib import Path
 
@@ -6,6 +7,7 @@ import pytest
 from tests.support.datasets import deliver
 from tests.support.rows import arrow_table, at, tuples
 from tidewheel import cli, schemas
+from tidewheel.functions.avro import AvroField
 from tidewheel.jobs import entry_points, replays
 from tidewheel.replay import load, table_path
 from tidewheel.sinks.jdbc import JdbcSink
@@ -29,6 +31,26 @@ def test_addresses_and_times():
     assert cli.parse_time("2025-04-30T12:00") == cli.parse_time("2025-04-30T14:00+02:00") == at(0)
 
 
+def test_topic_settings(tmp_path):
+    # The account is made up for the test.
+    (tmp_path / "client").write_text('# note\nsasl.jaas.config = Login user="u" \\\n pass="x=y";\n')
+    (tmp_path / "value.avsc").write_text('{"fields": [{"name": "n", "type": "long"}]}')
+    settings = [
+        "start=%7B%22t%22:%7B%220%22:5%7D%7D&records_per_batch=10",
+        "key_column=id&deleted_column=gone&time_column=seen&kafka.security.protocol=SASL_SSL",
+        f"client_config={tmp_path}/client&avro.9={tmp_path}/value.avsc",
+    ]
+    avro_schemas = {9: [AvroField("n", "long")]}
+    client = {"security.protocol": "SASL_SSL", "sasl.jaas.config": 'Login user="u"  pass="x=y";'}
+    assert cli.parse_source(f"kafka://a/t?{'&'.join(settings)}") == KafkaTopic(
+        "a", "t", '{"t":{"0":5}}', 10, "seen", "id", "raw", "gone", avro_schemas, client
+    )
+    sink = cli.parse_sink("kafka://a/t?key_format=raw&kafka.acks=all(word)")
+    assert sink == KafkaSink("a", "t", ["word"], True, {"acks": "all"})
+    with pytest.raises(ArgumentTypeError, match="strat"):
+        cli.parse_source("kafka://a/t?strat=latest")
+
+
 def test_a_job_runs_with_its_rules_and_its_output_can_be_exported(spark, small_dir, tmp_path):
     transactions = load(spark, small_dir, "transactions")
     transactions.write.save(f"{tmp_path}/landing", "json", **WRITE_OPTIONS["json"])

@@ -5,10 +5,14 @@ import dataclasses
 import inspect
 import re
 from collections.abc import Callable, Mapping, Sequence
+from contextlib import nullcontext
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tidewheel.functions.avro import AvroField, parse_schema
 from tidewheel.functions.time import DAY, HOUR, MILLISECOND, MINUTE, SECOND
 from tidewheel.jobs import entry_points, replays
 from tidewheel.session import build_session
@@ -16,19 +20,27 @@ from tidewheel.sinks import Sink
 from tidewheel.sinks.jdbc import JdbcSink
 from tidewheel.sinks.kafka import KafkaSink
 from tidewheel.sinks.tables import open_table, store
-from tidewheel.sources import StreamSource, TableSource
+from tidewheel.sources import LookupLog, StreamSource, TableSource
 from tidewheel.sources.files import Files
 from tidewheel.sources.jdbc import Database, JdbcTable
 from tidewheel.sources.kafka import KafkaTopic
+from tidewheel.streaming.quarantine import quarantining
 
 NOTATION = """\
 SOURCE    a Parquet path, json:PATH, csv:PATH, kafka://SERVERS/TOPIC or jdbc:URL#TABLE
 SINK      kafka://SERVERS/TOPIC or jdbc:URL#TABLE, followed by (KEY,KEY) for a keyed one
 DURATION  such as 500ms, 5s, 30m, 1h or 30d; 'off' lifts a lateness limit
-TIME      ISO 8601, in UTC unless it names an offset"""
+TIME      ISO 8601, in UTC unless it names an offset
+
+A topic may be followed by ?NAME=VALUE&NAME=VALUE. Any topic takes kafka.SETTING for a client
+setting, and client_config=FILE for a properties file of them, which keeps passwords off the command
+line. A source also takes start, records_per_batch, key_column, key_format, deleted_column,
+time_column and avro.ID=FILE, and a sink key_format. What a source cannot decode goes to
+OUTPUT/_quarantine."""
 
 _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
-_TOPIC = r"kafka://([^/]+)/([\w.,-]+)"
+_TOPIC = r"kafka://([^/]+)/([\w.,-]+)(?:\?(.*))?"
+_RECORD_PARTS = "key_column", "key_format", "deleted_column", "time_column"
 _DATABASE_TABLE = r"(jdbc:.+)#([\w.]+)"
 
 
@@ -54,7 +66,11 @@ def parse_time(text: str) -> datetime:
 def parse_source(text: str) -> Files | KafkaTopic | JdbcTable:
     """Files, a topic or a database table."""
     if found := re.fullmatch(_TOPIC, text):
-        return KafkaTopic(*found.groups())
+        known = "start", "records_per_batch", *_RECORD_PARTS
+        settings = _topic_settings(found[3], known, takes_schemas=True)
+        if "records_per_batch" in settings:
+            settings["records_per_batch"] = int(settings["records_per_batch"])
+        return KafkaTopic(found[1], found[2], **settings)
     if found := re.fullmatch(_DATABASE_TABLE, text):
         return JdbcTable(Database(found[1]), found[2])
     if found := re.fullmatch("(json|csv|orc|avro):(.+)", text):
@@ -67,12 +83,38 @@ def parse_sink(text: str) -> Sink:
     address, _, keys = text.removesuffix(")").partition("(")
     keys = keys.split(",") if keys else []
     if found := re.fullmatch(_TOPIC, address):
-        return KafkaSink(*found.groups(), keys)
+        settings = _topic_settings(found[3], ["key_format"])
+        raw_key = settings.pop("key_format", "json") == "raw"
+        return KafkaSink(found[1], found[2], keys, raw_key, **settings)
     if found := re.fullmatch(_DATABASE_TABLE, address):
         return JdbcSink(Database(found[1]), found[2], keys)
     raise argparse.ArgumentTypeError(f"{text!r} is neither a topic nor a database table")
 
 
+def read_avro_schema(path: str) -> list[AvroField]:
+    """The fields of the record schema in an `.avsc` file."""
+    return parse_schema(Path(path).read_text(encoding="utf-8"))
+
+
+def _topic_settings(query: str | None, known: Sequence[str], takes_schemas: bool = False) -> dict:
+    client = {}
+    settings = {"client_options": client}
+    for pair in query.split("&") if query else []:
+        name, _, value = map(unquote, pair.partition("="))
+        if name in known:
+            settings[name] = value
+        elif name.startswith("kafka."):
+            client[name.removeprefix("kafka.")] = value
+        elif name == "client_config":
+            lines = Path(value).read_text(encoding="utf-8").replace("\\\n", "")
+            client.update(re.findall(r"^\s*([\w.]+)\s*=[ \t]*(.*?)\s*$", lines, re.MULTILINE))
+        elif takes_schemas and (found := re.fullmatch(r"avro\.(\d+)", name)):
+            settings.setdefault("avro_schemas", {})[int(found[1])] = read_avro_schema(value)
+        else:
+            raise argparse.ArgumentTypeError(f"this topic has no setting {name!r}")
+    return settings
+
+
 class _Pairs(argparse.Action):
     def __call__(self, parser, namespace, values, option_string=None) -> None:
         if not all("=" in value for value in values):
@@ -87,14 +129,17 @@ _OPTION_KINDS = {
     int: {"type": int, "metavar": "N"},
     int | None: {"type": int, "metavar": "N"},
     float: {"type": float, "metavar": "X"},
+    float | None: {"type": float, "metavar": "X"},
     bool: {"action": "store_true"},
     timedelta: {"type": parse_duration, "metavar": "DURATION"},
     timedelta | None: {"type": parse_optional_duration, "metavar": "DURATION"},
     datetime: {"type": parse_time, "metavar": "TIME"},
     datetime | None: {"type": parse_time, "metavar": "TIME"},
     StreamSource: {"type": parse_source, "metavar": "SOURCE"},
+    LookupLog: {"type": parse_source, "metavar": "SOURCE"},
     TableSource: {"type": parse_source, "metavar": "SOURCE"},
     Sequence[str]: {"nargs": "+", "metavar": "TEXT"},
+    Sequence[AvroField]: {"type": read_avro_schema, "metavar": "AVSC_FILE"},
     Sequence[Sink]: {"type": parse_sink, "nargs": "+", "metavar": "SINK"},
     Mapping[str, str]: {"action": _Pairs, "nargs": "+", "metavar": "NAME=VALUE"},
 }
@@ -156,6 +201,8 @@ def build_parser() -> argparse.ArgumentParser:
     replay.add_argument("data_dir", help="a folder with one <table>.parquet per input")
     show = commands.add_parser("show", help="read the current content of a job's output")
     show.add_argument("table", help="the folder of the table")
+    expired = commands.add_parser("superseded", help="list a table's folders that no read needs")
+    expired.add_argument("table", help="the folder of the table")
     for command in (replay, show):
         command.add_argument("--export", metavar="PATH", help="write all rows to new Parquet files")
     return parser
@@ -167,13 +214,27 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"tidewheel {options.command}")
     if options.command == "run":
         entry_point = entry_points()[options.name]
-        entry_point(spark, **_arguments(entry_point, vars(options)))
+        _run(spark, entry_point, _arguments(entry_point, vars(options)))
+    elif options.command == "superseded":
+        for folder in open_table(spark, options.table).superseded():
+            print(folder)
     elif options.command == "replay":
         _present(replays()[options.name](spark, options.data_dir), options.export)
     else:
         _present(open_table(spark, options.table).read(), options.export)
 
 
+def _run(spark: SparkSession, entry_point: Callable, arguments: dict[str, object]) -> None:
+    # A job's `records` reach it undecoded, so it decides by itself what is unreadable.
+    topics = {
+        name: source
+        for name, source in arguments.items()
+        if isinstance(source, KafkaTopic) and name != "records"
+    }
+    with quarantining(spark, topics, arguments["job"]) if "job" in arguments else nullcontext():
+        entry_point(spark, **arguments)
+
+
 def _present(rows: DataFrame, export: str | None) -> None:
     if export:
         store(rows, export)

@@ -4,6 +4,17 @@
 event times.
 """
 
+from typing import NamedTuple
+
+
+class Changelog(NamedTuple):
+    """The columns that a tombstone has to fill, since it has no value to read them from."""
+
+    key: str | None
+    deleted: str | None
+    time: str | None
+
+
 TRANSACTIONS = """
     log_offset bigint, transaction_id string, user_id string, merchant_id string,
     amount decimal(10,2), currency string, card_number string, ip_address string,
@@ -77,6 +88,8 @@ EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
 CONVERSATIONS = "conv_id bigint, turn bigint, role string, text string"
 
+CHANGELOGS = {PROFILE_CHANGES: Changelog("customer_id", "is_deleted", "changed_at")}
+
 BY_TABLE = {
     "app_metrics": APP_METRICS,
     "clickstream": CLICKSTREAM,

@@ -24,7 +24,7 @@ class KafkaSink:
     def encode(self, rows: DataFrame) -> DataFrame:
         """The columns that Spark's Kafka writer takes. Without `keys`, records have no key."""
         if {"key", "value"} <= set(rows.columns):
-            return rows.select("key", "value")
+            return rows.select("key", "value", *{"timestamp"}.intersection(rows.columns))
         records = encode_records(rows, self.keys, self.raw_key)
         return records if self.keys else records.select("value")
 

@@ -1,5 +1,6 @@
 """Files as a table or as a stream."""
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +25,14 @@ WRITE_OPTIONS = {
 }
 READ_OPTIONS = {
     "json": {"timeZone": "UTC", "mode": "FAILFAST"},
-    # The reader turns every value equal to `nullValue` into null, quoted or not. Naming a Unicode
-    # noncharacter keeps it from doing that to empty strings.
+    # The reader turns every value equal to `nullValue` into null, quoted or not. Naming a text
+    # that no file can hold keeps it from doing that to empty strings, or to any other.
     "csv": {
         **_CSV_DIALECT,
         "timeZone": "UTC",
         "mode": "FAILFAST",
         "multiLine": "true",
-        "nullValue": "\ufdd0",
+        "nullValue": uuid.uuid4().hex,
     },
 }
 

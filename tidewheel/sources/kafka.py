@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tidewheel.functions.avro import AvroSchemas
-from tidewheel.functions.strict_json import utf8_text
 from tidewheel.functions.time import parse_instant
-from tidewheel.sources.records import READABLE, decode_avro, decode_json
+from tidewheel.schemas import CHANGELOGS, Changelog
+from tidewheel.sources.records import READABLE, decode_avro, decode_json, record_key
 
 # The partition number fills the low bits of `log_offset`. That makes it unique within a topic and
 # keeps the order of each key, whose records share a partition.
@@ -21,9 +21,13 @@ _PARTITION_BITS = 16
 class KafkaTopic:
     """One topic, or several separated by commas.
 
+    For an input that `schemas.CHANGELOGS` lists, a null value deletes its key without any setting.
+
     Attributes:
+        start: `earliest`, `latest`, or offsets by topic and partition in Spark's JSON form.
         time_column: A declared column to fill from the record's timestamp.
-        key_column: A declared string column to fill from the record's raw key.
+        key_column: A declared string column to fill from the record's key.
+        key_format: `raw` for text, or `json` for an object with that column as a field.
         deleted_column: A declared column that is true for a null value, as in a changelog topic.
         avro_schemas: The schemas of registry-framed Avro values. Without them, values are JSON.
         client_options: Kafka's own consumer settings, such as `security.protocol`.
@@ -35,6 +39,7 @@ class KafkaTopic:
     records_per_batch: int | None = None
     time_column: str | None = None
     key_column: str | None = None
+    key_format: str = "raw"
     deleted_column: str | None = None
     avro_schemas: AvroSchemas | None = None
     client_options: Mapping[str, str] = field(default_factory=dict, repr=False)
@@ -55,34 +60,53 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, schema: str, fill_cores: bool = False) -> DataFrame:
         """The records as they arrive, as rows of `schema`."""
+        return self.decode(self.messages(spark, fill_cores), schema)
+
+    def messages(self, spark: SparkSession, fill_cores: bool = False) -> DataFrame:
+        """The stream that Spark's Kafka source gives."""
         reader = spark.readStream.format("kafka").options(**self.options())
         if fill_cores:
             reader = reader.option("minPartitions", spark.sparkContext.defaultParallelism)
-        return self.decode(reader.load(), schema)
+        return reader.load()
 
     def decode(self, messages: DataFrame, schema: str) -> DataFrame:
         """Fill `schema` from the record's metadata where it can, and from its value otherwise.
 
-        If the value is needed, records in which it is unreadable are skipped.
+        If the value is needed, records in which it is unreadable are left to `unreadable`.
         """
-        records = messages.select(
-            (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("log_offset"),
-            "topic",
-            F.col("key").alias("record_key"),
-            F.col("value").alias("record_value"),
-            F.col("timestamp").alias(self.time_column or "record_time"),
+        declared = StructType.fromDDL(schema)
+        named = Changelog(self.key_column, self.deleted_column, self.time_column)
+        implied = CHANGELOGS.get(schema, Changelog(None, None, None))
+        is_deletion = F.isnull("record_value") & F.lit(bool(named.deleted or implied.deleted))
+        key = record_key(self.key_format, named.key or implied.key or "key")
+        metadata = key, is_deletion, F.col("record_time")
+        records = _as_records(messages).withColumns(
+            {name: value for name, value in zip(named, metadata) if name}
         )
-        is_deletion = F.isnull("record_value") if self.deleted_column else F.lit(False)
-        extras = {self.key_column: utf8_text("record_key"), self.deleted_column: is_deletion}
-        records = records.withColumns({name: value for name, value in extras.items() if name})
 
-        declared = StructType.fromDDL(schema)
         in_value = StructType([column for column in declared if column.name not in records.columns])
         if in_value.names:
             records = self._decode_value(records, in_value).filter(F.col(READABLE) | is_deletion)
-        return records.to(declared)
+        filled = {name: F.coalesce(name, value) for name, value in zip(implied, metadata) if name}
+        return records.withColumns(filled).to(declared)
+
+    def unreadable(self, messages: DataFrame) -> DataFrame:
+        """The raw records that have a value which cannot be decoded."""
+        records = _as_records(messages).filter("record_value IS NOT NULL")
+        decoded = self._decode_value(records, StructType.fromDDL("_any string"))
+        return decoded.filter(~F.col(READABLE)).select(*records.columns)
 
     def _decode_value(self, records: DataFrame, fields: StructType) -> DataFrame:
         if self.avro_schemas:
             return decode_avro(records, None, self.avro_schemas)
         return decode_json(records, fields.toDDL(), parse_time=parse_instant)
+
+
+def _as_records(messages: DataFrame) -> DataFrame:
+    return messages.select(
+        (F.shiftleft("offset", _PARTITION_BITS) + F.col("partition")).alias("log_offset"),
+        "topic",
+        F.col("key").alias("record_key"),
+        F.col("value").alias("record_value"),
+        F.col("timestamp").alias("record_time"),
+    )
