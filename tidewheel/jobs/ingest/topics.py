@@ -1,6 +1,7 @@
 """Decode or archive raw topics."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,12 @@ from tidewheel import schemas
 from tidewheel.functions.text import render
 from tidewheel.functions.time import utc_date
 from tidewheel.operators.joins import stack
+from tidewheel.operators.latest import latest_by_key
 from tidewheel.session import cached
+from tidewheel.sinks import DELETED
 from tidewheel.sinks.tables import Table
 from tidewheel.sources import StreamSource, read_stream
-from tidewheel.sources.records import READABLE, decode_json, of_topic
+from tidewheel.sources.records import READABLE, decode_json, of_topic, record_key
 from tidewheel.streaming.job import JobConfig, run_stream
 from tidewheel.streaming.publish import append_stream
 
@@ -71,6 +74,42 @@ def run_json_topic_ingest(
     return ingest_decoded(decode_json(stream, schema), job, strict)
 
 
+def run_topic_upsert(
+    spark: SparkSession,
+    records: StreamSource,
+    job: JobConfig,
+    topic: str,
+    schema: str,
+    key_column: str,
+    key_format: str = "raw",
+    start_offset: int | None = None,
+) -> Ingested:
+    """Keep a keyed JSON topic as the table `<output>/current`, from which null values delete.
+
+    `key_column` comes from the record's key, and the fields of `schema` from its value. The highest
+    offset decides. A record with an unreadable key or value goes, raw, to `<output>/quarantine`.
+    """
+    current = job.keyed_output(spark, [key_column], name="current")
+    quarantine = replace(job, mirrors=()).keyed_output(spark, ["log_offset"], name="quarantine")
+    is_usable = F.col(key_column).isNotNull() & (F.col(READABLE) | F.col(DELETED))
+
+    def newest(rows: DataFrame) -> DataFrame:
+        return latest_by_key(rows, [key_column], ["log_offset"])
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            current.merge(batch.filter(is_usable).drop(READABLE, *_RAW), batch_id, newest)
+            raw = batch.filter(~is_usable).select("log_offset", *_RAW, "record_time", key_column)
+            quarantine.merge(raw, batch_id, lambda rows: rows.distinct())
+
+    stream = of_topic(read_stream(spark, records, schemas.TOPIC_RECORDS), topic)
+    if start_offset is not None:
+        stream = stream.filter(F.col("log_offset") >= start_offset)
+    metadata = {key_column: record_key(key_format, key_column), DELETED: F.isnull("record_value")}
+    run_stream(decode_json(stream, schema).withColumns(metadata), job, apply)
+    return Ingested(current, quarantine)
+
+
 def run_topic_archive(
     spark: SparkSession,
     records: StreamSource,
