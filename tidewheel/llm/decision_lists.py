@@ -102,7 +102,8 @@ def _cover(
         by_label = left[np.argsort(is_bad[left], kind="stable")]
         is_held = np.arange(len(left)) % 3 == failures
         held = by_label[is_held]
-        rule = _prune(_grow(examples, is_bad, by_label[~is_held]), examples, is_bad, held)
+        grown = _grow(examples, is_bad, by_label[~is_held])
+        rule = _prune(grown, examples, is_bad - min_precision, held)
         covered, checked = _covered(rule, examples, left), _covered(rule, examples, held)
         precise = (is_bad[part].sum() >= min_precision * len(part) for part in (covered, checked))
         if rule and len(covered) >= min_support and all(precise):
@@ -154,12 +155,11 @@ def _round_number_between(low: float, high: float) -> float:
     return next((value for value in rounded if abs(value - middle) < slack and value < high), low)
 
 
-def _prune(rule: Rule, examples: Examples, is_bad: np.ndarray, rows: np.ndarray) -> Rule:
-    """The shortest leading part of a rule that does best on examples that it was not grown on."""
+def _prune(rule: Rule, examples: Examples, rewards: np.ndarray, rows: np.ndarray) -> Rule:
+    """The shortest leading part of a rule that earns most on examples that it was not grown on."""
 
     def worth(length: int) -> float:
-        labels = is_bad[_covered(rule[:length], examples, rows)]
-        return (2 * labels.sum() - len(labels)) / (len(labels) + 2)
+        return rewards[_covered(rule[:length], examples, rows)].sum()
 
     kept = rule[: max(range(1, len(rule) + 1), key=worth, default=0)]
     tightest = {(test.feature, test.above): test for test in kept}
