@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tidewheel.functions.columns import ColumnLike
 from tidewheel.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_sums
 from tidewheel.llm.frames import uniform
-from tidewheel.llm.pii_examples import plant_examples
+from tidewheel.llm.pii_examples import CUES, plant_examples
 from tidewheel.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tidewheel.llm.random_field import FEATURE_SLOTS, Graph, RandomField
 from tidewheel.llm.texts import DIGIT, UPPER, Texts, text_function
@@ -104,6 +104,19 @@ class PiiTagger:
         return pa.array(found, pa.list_(_SPAN_TYPE))
 
 
+def _cue_kinds(second_last: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The label that two words announce, or 0. As a feature, it lets all cues share a weight."""
+    kinds = np.zeros(len(last), np.uint64)
+    for kind, phrases in CUES.items():
+        texts = Texts(pa.array(phrases.lower().split("|")))
+        cues = texts.terms(texts.kinds())
+        ends, is_single = cues.bounds[1:], np.diff(cues.bounds) == 1
+        pairs = cues.hashes[ends - 2] * GOLDEN + cues.hashes[ends - 1]
+        kinds[np.isin(last, cues.hashes[ends[is_single] - 1])] = _LABELS[kind]
+        kinds[np.isin(second_last * GOLDEN + last, pairs[~is_single])] = _LABELS[kind]
+    return kinds
+
+
 class _Tokens:
     """The runs of letters and digits in a batch, and the graph over those that are `nodes`."""
 
@@ -177,7 +190,7 @@ class _Tokens:
     def _features(self) -> np.ndarray:
         nodes, rows = self.nodes, self._rows[self.nodes]
         word, shape, place, exists = {}, {}, {}, {}
-        for step in range(-3, 3):
+        for step in range(-2, 3):
             place[step] = (nodes + step).clip(0, len(self._starts) - 1)
             exists[step] = (place[step] == nodes + step) & (self._rows[place[step]] == rows)
             word[step] = self._words[place[step]] * exists[step]
@@ -190,20 +203,22 @@ class _Tokens:
             start, end = self._ends[place[left]], self._starts[place[left + 1]]
             return self._texts.hashes(start, np.where(exists[left] & exists[left + 1], end, start))
 
-        before, after = gap(-1), gap(0)
+        before, after, form = gap(-1), gap(0), shape[0] & 127
+        cue = _cue_kinds(word[-2], word[-1])
         templates = [
             [self.pattern_labels[nodes].astype(np.uint64)],
             [word[0]],
+            [form, cue],
+            [form, cue, before],
             [shape[0], before],
             [shape[0], after, shape[1]],
-            [shape[0], word[-1]],
-            [shape[0], word[-1], word[-2]],
-            [shape[0], shape[-1], word[-2]],
-            [shape[0], shape[-1], shape[-2], word[-3]],
-            [shape[0], after, word[1]],
-            [shape[-1], before, shape[0], after, shape[1]],
-            [shape[-2], shape[-1], before, shape[0], after, shape[1], shape[2]],
-            [shape[0] & 127, word[-1]],
+            [form, word[-1]],
+            [form, word[-1], word[-2]],
+            [form, shape[-1] & 127, word[-2]],
+            [form, after, word[1]],
+            [form, after, word[2]],
+            [shape[-1], before, shape[0]],
+            [shape[step] * (form == _NUMBER_SHAPE + 1) for step in range(-2, 3)],
         ]
         slots = np.empty((len(templates), len(nodes)), np.intp)
         for number, parts in enumerate(templates):

@@ -11,7 +11,7 @@ from collections.abc import Iterator, Sequence
 from tidewheel.llm.pii_patterns import Span
 
 # Phrases that introduce each kind of personal data, in English, German, French and Spanish.
-_CUES = {
+CUES = {
     "name": (
         "my name is|Name:|Dear|Mr.|Mrs.|Ms.|Dr.|Prof.|signed by|written by|Regards,|Sincerely,|"
         "Herr|Frau|ich heiße|Monsieur|Madame|je m'appelle|Señor|Señora|me llamo"
@@ -33,9 +33,11 @@ _LAYOUTS = {
 _SURE_PHONES = "(###) ###-####|###-###-####|(0##) #### ####"
 _HARMLESS_NUMBERS = (
     "19##|20##-##-##|##/##/20##|#.#|#.##.#|##,###.##|##:##|###|#####|19##-20##|9##.###.##.###|"
-    "#.#.#.#.#|+#.##|+## ###|################"
+    "#.#.#.#.#|+#.##|+## ###|################|##A#F##C#E##B|X##-#Q|#RD"
 )
 _HIDDEN_EMAILS = "{} [at] {} [dot] com|{}(at){}.org|{} (at) {} (dot) net|{}[at]{}.com"
+# Mentions keep their distance, so that none is mistaken for the cue or the rest of another.
+_WORDS_APART = 4
 
 
 def plant_examples(passages: Sequence[str], count: int) -> Iterator[tuple[str, list[Span]]]:
@@ -43,10 +45,12 @@ def plant_examples(passages: Sequence[str], count: int) -> Iterator[tuple[str, l
     chance = random.Random(0)
     for number in range(count):
         own = passages[number % len(passages)].split(" ") if passages else []
-        filler = [_word(chance) for _ in range(24 - len(own))]
+        filler = [_word(chance) for _ in range(6 * _WORDS_APART - len(own))]
         pieces = [("", word, None) for word in own + filler]
-        for mention in _mentions(chance):
-            pieces.insert(chance.randrange(len(pieces) + 1), mention)
+        mentions = list(_mentions(chance))
+        places = chance.sample(range(0, len(pieces) + 1, _WORDS_APART), len(mentions))
+        for place, mention in sorted(zip(places, mentions), reverse=True):
+            pieces.insert(place, mention)
         text, spans = "", []
         for cue, value, kind in pieces:
             text += f"{cue} " if cue else ""
@@ -68,30 +72,32 @@ def _mentions(chance: random.Random) -> Iterator[tuple[str, str, str | None]]:
     form = pick("name|name|name|phone|card")
     kind = form if chance.random() < 0.5 else None
     if form == "name":
-        names = [_word(chance).capitalize() for _ in range(chance.choice((1, 2, 2, 3)))]
+        names = [_word(chance, 3).capitalize() for _ in range(chance.choice((1, 1, 2, 2, 3)))]
         value, variants = " ".join(names), [names[0], names[-1]]
     else:
         value = number(_LAYOUTS[form])
         variants = ["".join(filter(str.isdigit, value))]
-    cue = pick(_CUES[form]) if kind else chance.choice(("", pick(_HARMLESS_CUES[form])))
+    cue = pick(CUES[form]) if kind else chance.choice(("", pick(_HARMLESS_CUES[form])))
     yield chance.choice((cue, cue.capitalize())), value + pick("||.|,"), kind
-    for _ in range(chance.choice((0, 1, 1, 2, 3))):
-        yield "", chance.choice([value, *variants]) + pick("||.|,"), kind
+    for _ in range(chance.choice((0, 1, 2, 3, 4))):
+        sentence_end = chance.choice(("", "", f"{_word(chance)}."))
+        yield sentence_end, chance.choice([value, *variants]) + pick("||.|,"), kind
     if form == "name" and kind and chance.random() < 0.3:
         yield "", f"{'.'.join(names).lower()}@{_word(chance)}.com", "email"
 
+    mailbox = ".".join(_word(chance) for _ in range(chance.choice((1, 2))))
     yield chance.choice(
         [
             ("", number(_SURE_PHONES), "phone"),
             ("", number("+1 (###) ###-####|+44 ## #### ####"), "phone"),
             ("", number("1##.##.1##.##"), "ip"),
-            ("", pick(_HIDDEN_EMAILS).format(_word(chance), _word(chance)), "email"),
+            ("", pick(_HIDDEN_EMAILS).format(mailbox, _word(chance)), "email"),
             *[("", number(_HARMLESS_NUMBERS), None)] * 4,
         ]
     )
 
 
-def _word(chance: random.Random) -> str:
-    length = chance.randint(3, 9)
+def _word(chance: random.Random, shortest: int = 2) -> str:
+    length = chance.randint(shortest, 9)
     letters = ("bcdfghjklmnprstvwz", "aeiou")
     return "".join(chance.choice(letters[place % 2]) for place in range(length))

@@ -7,6 +7,8 @@ import numpy as np
 
 FEATURE_SLOTS = 1 << 17
 
+# A rarer feature would memorise a few examples, and take weight from the cues that generalise.
+_LEAST_FEATURE_COUNT = 15
 _MAX_SWEEPS = 60
 _SETTLED = 0.02
 
@@ -31,15 +33,16 @@ class RandomField:
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60, decay: float = 0.3
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, steps: int = 60, decay: float = 0.5
     ) -> Self:
         """Maximise the likelihood with Adam, taking the loopy beliefs for the true marginals."""
-        used, slots = np.unique(graph.features, return_inverse=True)
+        used, slots, counts = np.unique(graph.features, return_inverse=True, return_counts=True)
         graph = Graph(slots.reshape(graph.features.shape), graph.edges)
         shapes = (n_labels, len(used)), (len(graph.edges), n_labels, n_labels)
         weights, means, squares = ([np.zeros(s, np.float32) for s in shapes] for _ in range(3))
         for step in range(1, steps + 1):
             gradients = cls(*weights)._gradients(graph, labels)
+            gradients[0][:, counts < _LEAST_FEATURE_COUNT] = 0
             rate = 0.3 * (1 - step / (steps + 1))
             for weight, gradient, mean, square in zip(weights, gradients, means, squares):
                 gradient -= decay * weight
