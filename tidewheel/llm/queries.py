@@ -126,7 +126,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def exposed_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and a digest of the secrets that the generic rules find, and the spans of all rules."""
+    """Counts and a digest of the secrets that the generic rules find, and all rules' spans."""
     span = F.struct("start", "rule", "kind", "end")
     matches = find_secrets(_table(spark, data_dir, "documents"))
     found = matches.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("found"))
