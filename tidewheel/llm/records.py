@@ -17,6 +17,7 @@ import struct
 import uuid
 import zlib
 from collections.abc import Iterable, Iterator
+from functools import partial
 from itertools import chain, groupby
 from typing import BinaryIO
 
@@ -34,6 +35,7 @@ from tidewheel.llm.vocabulary import (
     WORD_SLICE_BYTES,
     WordMemo,
     is_plain_byte_level,
+    once_per_worker,
     read_tokenizer,
     split_words,
 )
@@ -68,11 +70,11 @@ def write_token_records(
     executors, on a file system that PyArrow can write to.
     """
     spark = docs.sparkSession
-    definition = read_tokenizer(tokenizer_path)
+    encoder = once_per_worker(spark, partial(_Encoder, read_tokenizer(tokenizer_path), end_id))
     folder = _shard_folder(spark, path)
 
     def write_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        records = _encode(batches, definition, end_id)
+        records = chain.from_iterable(_encode(batch, encoder()) for batch in batches)
         for first in records:
             shard = _write_shard(folder, chain([first], records), shard_bytes)
             yield pa.RecordBatch.from_pylist([shard])
@@ -195,12 +197,9 @@ class _Encoder:
         return pa.concat_arrays(parts)
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Record]:
-    encoder = None
-    for batch in batches:
-        encoder = encoder or _Encoder(definition, end_id)
-        sequences = chain.from_iterable(map(encoder, slices(batch["text"], WORD_SLICE_BYTES)))
-        yield from zip(batch["doc_id"].to_pylist(), sequences)
+def _encode(batch: pa.RecordBatch, encoder: _Encoder) -> Iterator[Record]:
+    sequences = chain.from_iterable(map(encoder, slices(batch["text"], WORD_SLICE_BYTES)))
+    return zip(batch["doc_id"].to_pylist(), sequences)
 
 
 def _write_shard(folder: str, records: Iterator[Record], shard_bytes: int) -> dict:

@@ -4,16 +4,20 @@ import json
 import os
 from collections.abc import Callable
 from pathlib import Path
+from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import SparkSession
+
+Built = TypeVar("Built")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# A slice of this size holds about as many words as the memo, which is hashed anew for each.
+# The memo is hashed anew for each slice of texts, so slices must not be much smaller than it.
 WORD_SLICE_BYTES = 4 << 20
 
-_MEMO_BYTES = 8 << 20
+_MEMO_BYTES = 16 << 20
 _CUT_BEFORE = " \n.,"
 
 
@@ -26,6 +30,21 @@ def read_tokenizer(path: str | None = None) -> str:
     return file.read_text(encoding="utf-8")
 
 
+def once_per_worker(spark: SparkSession, build: Callable[[], Built]) -> Callable[[], Built]:
+    """Like `build`, but a Python worker reuses its result from one task of a job to the next.
+
+    Workers keep their own copy of a broadcast between tasks, so an empty one can hold that result.
+    """
+    holder = spark.sparkContext.broadcast([])
+
+    def get() -> Built:
+        if not holder.value:
+            holder.value.append(build())
+        return holder.value[0]
+
+    return get
+
+
 def is_plain_byte_level(definition: str) -> bool:
     """Whether a tokenizer is byte-level BPE in which no token can cross a cut of `split_words`."""
     tokenizer = json.loads(definition)
