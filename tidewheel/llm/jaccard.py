@@ -135,7 +135,7 @@ def _own_shingles(docs: DataFrame, words: int, leading: int, fragments: int) ->
 
     A batch sends a shingle at most twice, which shows that it is shared, so a passage that is in
     every document overloads no fragment. Within a fragment 32 bits stand for a shingle; a collision
-    only makes it look shared.
+    only makes it look shared. Both shuffles carry lists, not a row for each document and fragment.
     """
 
     def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -154,27 +154,38 @@ def _own_shingles(docs: DataFrame, words: int, leading: int, fragments: int) ->
             needed[2:] = keys[2:] != keys[:-2]
             holders = np.repeat(batch["doc_id"].to_numpy(), np.concatenate(counts))[order[needed]]
             keys = keys[needed]
-            present, sizes = np.unique(keys >> 32, return_counts=True)
-            runs = bounds_of(sizes)
-            columns = [present, list_array(runs, keys.astype(np.int32)), list_array(runs, holders)]
-            yield pa.record_batch(columns, ["fragment", "shingles", "holders"])
+            yield _lists_by(keys >> 32, shingles=keys.astype(np.int32), holders=holders)
 
     def count_own(fragment: pa.Table) -> pa.Table:
         shingles = pc.list_flatten(fragment["shingles"]).to_numpy()
         holders = pc.list_flatten(fragment["holders"]).to_numpy()
         _, places, counts = np.unique(shingles, return_index=True, return_counts=True)
         doc_ids, n_own = np.unique(holders[places[counts == 1]], return_counts=True)
-        return pa.table({"doc_id": doc_ids, "n_own": n_own})
+        groups = _fragment_of(mix(doc_ids.view(np.uint64)), leading)
+        order = np.argsort(groups, kind="stable")
+        return pa.table(_lists_by(groups[order], doc_ids=doc_ids[order], n_own=n_own[order]))
+
+    def add_up(group: pa.Table) -> pa.Table:
+        flat = {name: pc.list_flatten(group[name]) for name in ("doc_ids", "n_own")}
+        sums = pa.table(flat).group_by("doc_ids", use_threads=False).aggregate([("n_own", "sum")])
+        return pa.table({"doc_id": sums["doc_ids"], "n_own": sums["n_own_sum"]})
 
     return (
-        docs.mapInArrow(scatter, "fragment long, shingles array<int>, holders array<long>")
-        .groupBy("fragment")
-        .applyInArrow(count_own, "doc_id long, n_own long")
-        .groupBy("doc_id")
-        .agg(F.sum("n_own").alias("n_own"))
+        docs.mapInArrow(scatter, "key long, shingles array<int>, holders array<long>")
+        .groupBy("key")
+        .applyInArrow(count_own, "key long, doc_ids array<long>, n_own array<long>")
+        .groupBy("key")
+        .applyInArrow(add_up, "doc_id long, n_own long")
     )
 
 
+def _lists_by(keys: np.ndarray, **columns: np.ndarray) -> pa.RecordBatch:
+    """One row for each of the sorted `keys`, with its share of every column as a list."""
+    present, sizes = np.unique(keys, return_counts=True)
+    lists = {name: list_array(bounds_of(sizes), values) for name, values in columns.items()}
+    return pa.record_batch({"key": present, **lists})
+
+
 def _segments(docs: DataFrame, rule: JaccardRule) -> DataFrame:
     """The `shingles` that each document has in each `fragment` of the order."""
 
