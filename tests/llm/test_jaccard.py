@@ -9,21 +9,34 @@ from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, documents, prose, with_clashi
 from tests.support.rows import assert_same_rows, frame, run_sql, tuples
 from tidewheel.llm import jaccard
 from tidewheel.llm.frames import BROADCAST_IDS_SETTING
-from tidewheel.llm.jaccard import JaccardRule, drop_near_duplicates, similarity_classes
+from tidewheel.llm.jaccard import (
+    JaccardRule,
+    drop_near_duplicates,
+    similarity_classes,
+    similarity_join,
+)
 from tidewheel.llm.queries import near_duplicate_classes, specification
 
 
+def shingle_set(text, rule):
+    own = [word.encode().lower() for word in words(text)]
+    starts = range(max(len(own) - rule.words + 1, bool(own)))
+    return frozenset(tuple(own[start : start + rule.words]) for start in starts)
+
+
+def all_links(sets, rule):
+    return [
+        (i, j, len(left & right) / len(left | right))
+        for (i, left), (j, right) in combinations(enumerate(sets), 2)
+        if left and 100 * len(left & right) >= rule.percent * len(left | right)
+    ]
+
+
 def brute_force(texts, rule=JaccardRule()):
-    sets = []
-    for text in texts:
-        own = [word.encode().lower() for word in words(text)]
-        starts = range(max(len(own) - rule.words + 1, bool(own)))
-        sets.append({tuple(own[start : start + rule.words]) for start in starts})
-    labels = list(range(len(texts)))
-    for (i, left), (j, right) in combinations(enumerate(sets), 2):
-        if left and 100 * len(left & right) >= rule.percent * len(left | right):
-            low, high = sorted((labels[i], labels[j]))
-            labels = [low if label == high else label for label in labels]
+    sets, labels = [shingle_set(text, rule) for text in texts], list(range(len(texts)))
+    for i, j, _ in all_links(sets, rule):
+        low, high = sorted((labels[i], labels[j]))
+        labels = [low if label == high else label for label in labels]
     return [(number, len(own), labels[number]) for number, own in enumerate(sets)]
 
 
@@ -75,6 +88,19 @@ def test_a_large_group_of_near_copies_and_a_common_passage_take_few_comparisons(
     assert 300 <= sum(compared) < 3 * len(texts)
 
 
+def test_the_join_loses_no_link_between_different_sets(spark, monkeypatch):
+    monkeypatch.setattr(jaccard, "_HOLDERS_PER_BLOCK", 8)
+    random, rule, vocabulary = Random(3), JaccardRule(words=1), prose(6, 12)
+    texts = [" ".join(random.choices(vocabulary, k=random.randint(0, 14))) for _ in range(200)]
+    sets = [shingle_set(text, rule) for text in texts]
+    links, firsts = all_links(sets, rule), {sets.index(own) for own in sets}
+
+    joined = similarity_join(documents(spark, texts), rule)
+    assert_same_rows(joined.links, [link for link in links if {*link[:2]} <= firsts])
+    degrees = [(number, sum(number in link[:2] for link in links)) for number in range(200)]
+    assert tuples(joined.link_counts(), "doc_id", "n_links") == degrees
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text = " ".join(prose(1, 40))
     rows = [*[(5, text)] * 2, (9, f"{text} more"), (None, text), (1, None), (2, None), (-3, "x")]

@@ -10,12 +10,14 @@ filters decide which pairs need counting. None of them can change a component:
 4. A pair that is already connected through other links adds nothing.
 
 The last one keeps a large group of near copies linear: its members meet one pivot, not each other.
+`similarity_join` does without it, for callers who need every link and not just the classes.
 """
 
 import itertools
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,9 +37,12 @@ from tidewheel.llm.frames import (
     without_ids,
 )
 from tidewheel.llm.texts import Texts, list_array, slices, struct_array, text_function
+from tidewheel.operators.joins import join_lookup
+from tidewheel.session import task_slots
 
 _SHINGLES_PER_TASK = 1_000_000
 _PIVOT_GROWTH = 32
+_HOLDERS_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -56,6 +61,39 @@ class JaccardRule:
             raise ValueError("words and fragments must be positive, and percent from 1 to 100")
 
 
+class SimilarityJoin(NamedTuple):
+    """`members` gives each `doc_id` its `n_shingles` and `set_id`, the least id with an equal set.
+
+    `links` has every similar pair of different sets: `left` < `right`, and their `similarity`.
+    """
+
+    members: DataFrame
+    links: DataFrame
+
+    def link_counts(self) -> DataFrame:
+        """`members` with `n_links`: to how many other documents each is linked, copies included."""
+        copies = totals_by(self.members, "set_id", F.count("*").alias("copies"))
+        ends = self.links.selectExpr("stack(2, left, right, right, left) AS (own, set_id)")
+        partners = join_lookup(ends, copies, ["set_id"]).select("own", "copies")
+        counts = totals_by(copies.union(partners), "set_id", (F.sum("copies") - 1).alias("n_links"))
+        return self.members.join(counts, "set_id").select(*self.members.columns, "n_links")
+
+
+def similarity_join(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> SimilarityJoin:
+    """All links, with equal sets standing as one. Odd rows are taken as by `similarity_classes`.
+
+    A group of n near copies has up to n² / 2 links, so use that function if classes are enough.
+    """
+    docs = one_row_per_id(docs.select("doc_id", "text"))
+    with Scratch(docs.sparkSession) as scratch:
+        members, segments = _prepare(docs, rule, scratch)
+        pairs = scratch.store(_all_candidates(scratch.store(_rare_shingles(segments, rule))))
+        similarity = "overlap / (sizes - overlap) AS similarity"
+        links = _links(pairs, segments, rule).selectExpr("left", "right", similarity)
+        members = members.withColumnRenamed("component", "set_id")
+        return SimilarityJoin(stored(members), stored(links))
+
+
 def similarity_classes(docs: DataFrame, rule: JaccardRule = JaccardRule()) -> DataFrame:
     """`doc_id`, `n_shingles` and `component_id`, the smallest id that links lead to.
 
@@ -75,18 +113,23 @@ def drop_near_duplicates(docs: DataFrame, rule: JaccardRule = JaccardRule()) ->
 
 
 def _classes(docs: DataFrame, rule: JaccardRule) -> DataFrame:
-    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
     with Scratch(docs.sparkSession) as scratch:
-        members = _equal_sets(docs, rule, scratch)
-        sets = members.filter("doc_id = component AND n_shingles > 0")
-        originals = without_ids(docs, members.filter("doc_id != component"))
-        contenders = scratch.store(_contenders(originals, sets, rule))
-        segments = scratch.store(_segments(with_ids(docs, contenders), rule))
+        members, segments = _prepare(docs, rule, scratch)
         for merged in _merge_similar(segments, rule, scratch):
             members = _relabel(members, merged)
         return stored(members.selectExpr("doc_id", "n_shingles", "component AS component_id"))
 
 
+def _prepare(docs: DataFrame, rule: JaccardRule, scratch: Scratch) -> tuple[DataFrame, DataFrame]:
+    """The `_equal_sets` of all documents, and the `_segments` of the sets that may have a link."""
+    docs = docs.withColumn("doc_id", F.col("doc_id").cast("long"))
+    members = _equal_sets(docs, rule, scratch)
+    sets = members.filter("doc_id = component AND n_shingles > 0")
+    originals = without_ids(docs, members.filter("doc_id != component"))
+    contenders = scratch.store(_contenders(originals, sets, rule))
+    return members, scratch.store(_segments(with_ids(docs, contenders), rule))
+
+
 def _shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     lowered = Texts(pc.ascii_lower(texts))
     return distinct_in_runs(*lowered.words().shingles(words))
@@ -237,7 +280,7 @@ def _merge_similar(segments: DataFrame, rule: JaccardRule, scratch: Scratch) ->
         holders = scratch.store(_choose_pivots(holders, step))
         if holders.isEmpty():
             return
-        pairs = scratch.store(_candidate_pairs(holders))
+        pairs = scratch.store(_candidate_pairs(holders.filter("is_pivot"), holders, ["shingle"]))
         merged = connected_components(_links(pairs, segments, rule), scratch)
         holders = holders.filter("NOT is_pivot").drop("is_pivot")
         if not merged.isEmpty():
@@ -276,10 +319,24 @@ def _is_pivot(step: int) -> Column:
     return ~is_main & (uniform("doc_id", step) * F.col("outsiders") < float(_PIVOT_GROWTH**step))
 
 
-def _candidate_pairs(holders: DataFrame) -> DataFrame:
-    pivots, others = holders.filter("is_pivot").alias("pivot"), holders.alias("other")
+def _all_candidates(holders: DataFrame) -> DataFrame:
+    """Every holder is a pivot. Those of a frequent shingle meet block by block, in many tasks."""
+    blocks = totals_by(holders, "shingle", F.ceil(F.count("*") / _HOLDERS_PER_BLOCK).alias("n"))
+    rows = holders.join(blocks, "shingle").selectExpr(
+        *holders.columns,
+        "true AS is_pivot",
+        "pmod(xxhash64(doc_id), n) AS row",
+        "explode(sequence(0L, n - 1)) AS column",
+    )
+    tile = ["shingle", "row", "column"]
+    columns = rows.toDF(*rows.columns[:-2], "column", "row")
+    return _candidate_pairs(rows.repartition(task_slots(rows.sparkSession), *tile), columns, tile)
+
+
+def _candidate_pairs(pivots: DataFrame, others: DataFrame, keys: list[str]) -> DataFrame:
     return (
-        others.join(pivots, "shingle")
+        others.alias("other")
+        .join(pivots.alias("pivot"), keys)
         .filter("pivot.component != other.component")
         .filter("pivot.size <= other.reach AND other.size <= pivot.reach")
         .filter("NOT other.is_pivot OR pivot.doc_id < other.doc_id")
