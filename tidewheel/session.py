@@ -1,5 +1,7 @@
 """Session defaults, and the shared folder in which intermediate results survive lost executors."""
 
+import atexit
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Mapping
@@ -26,13 +28,17 @@ def build_session(name: str, settings: Mapping[str, str] | None = None) -> Spark
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
+    """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset.
+
+    It then gets a new temporary folder, which is removed when the process ends.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder is None:
         if not context.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tidewheel-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
