@@ -91,6 +91,16 @@ def uniform(key: ColumnLike, seed: int) -> Column:
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), key), 11) / float(1 << 53)
 
 
+def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """The `limit` rows with the least hash of `key`, in the order of that hash.
+
+    They are thinned to about twice that many first. A bare limit would have every partition send
+    that many rows to one place.
+    """
+    draw = uniform(key, 0)
+    return rows.filter(draw * rows.count() < 2 * limit + 100).orderBy(draw).limit(limit)
+
+
 def fold_of(key: str, folds: int) -> Column:
     """The CRC-32 of a key's text, modulo `folds`: a split that any other tool can repeat."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tidewheel.functions.columns import ColumnLike
 from tidewheel.llm.arrays import GOLDEN, bounds_of, mix, owners, ranges, run_sums
-from tidewheel.llm.frames import uniform
+from tidewheel.llm.frames import bounded_sample, uniform
 from tidewheel.llm.pii_examples import CUES, plant_examples
 from tidewheel.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from tidewheel.llm.random_field import FEATURE_SLOTS, Graph, RandomField
@@ -57,7 +57,7 @@ class PiiTagger:
         Kinds are those of `KINDS`. Rows with a null text are not used, and null spans mean none.
         """
         rows = annotated.select("text", "spans").dropna(subset="text")
-        sample = rows.orderBy(uniform("text", 0)).limit(max_examples).collect()
+        sample = bounded_sample(rows, "text", max_examples).collect()
         return cls._from_examples(
             (text, [(span.kind, span.start, span.end) for span in spans or []])
             for text, spans in sample
@@ -69,13 +69,12 @@ class PiiTagger:
 
         With no text to draw on, the passages are made up as well.
         """
-        draw = uniform("doc_id", 0)
         room = F.greatest(F.length("text") - _PASSAGE_CHARS, F.lit(0))
         start = 1 + (uniform("doc_id", 1) * room).cast("int")
         passage = F.substring("text", start, _PASSAGE_CHARS).alias("passage")
-        drawn = docs.filter(F.col("text") != "").select(draw.alias("draw"), passage)
-        sample = drawn.orderBy("draw", "passage").limit(max_examples).collect()
-        return cls._from_examples(plant_examples([row.passage for row in sample], max_examples))
+        sample = bounded_sample(docs.select("doc_id", passage), "doc_id", max_examples).collect()
+        passages = [row.passage for row in sample if row.passage]
+        return cls._from_examples(plant_examples(passages, max_examples))
 
     @classmethod
     def _from_examples(cls, examples: Iterable[tuple[str, list[Span]]]) -> Self:
