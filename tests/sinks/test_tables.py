@@ -111,13 +111,17 @@ def test_a_small_batch_reads_and_rewrites_only_its_buckets(spark, path, configur
         return {file.rpartition("/")[0] for file in rows.inputFiles() if "_compacted" in file}
 
     configure({BUCKET_BYTES_SETTING: "10000"})
-    table = KeyedTable(spark, path, ["id"], layout, compact_every=1)
+    table = KeyedTable(spark, path, ["id"], layout, compact_every=3)
     table.write(spark.range(2000).selectExpr("id", "sha2(string(id), 256) AS text"), 0)
+    table.write(table.nothing(), 1)
     before, one = buckets(table.read()), spark.range(7, 8)
     assert len(before) > 10 and len(buckets(table.read(among=one))) == 1
 
-    table.write(one.withColumn("text", F.lit("new")), 1)
+    table.write(one.withColumn("text", F.lit("new")), 2)
+    (replaced,) = before - buckets(table.read())
     assert len(buckets(table.read()) - before) == 1
+    table.release(through=2)
+    assert not Path(replaced.removeprefix("file://")).exists()
     reopened = open_table(spark, path)
     assert tuples(reopened.read(among=one)) == [(7, "new")] and reopened.read().count() == 2000
 

@@ -61,7 +61,7 @@ class FileSystem:
             self._own_folders.add(path)
 
     def remove_own_folder(self, path: str) -> None:
-        """Remove a folder if this object made it. Anything else is left alone."""
-        if path in self._own_folders:
-            self._own_folders.remove(path)
+        """Remove a folder if this object made it or one above it. Anything else is left alone."""
+        if any(f"{path}/".startswith(f"{own}/") for own in self._own_folders):
+            self._own_folders.discard(path)
             self._fs.delete(self._path(path), True)

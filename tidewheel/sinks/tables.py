@@ -137,9 +137,7 @@ class Table:
         if base == batch_id:
             return
         recent = self._batches_between(base, batch_id)
-        size = sum(self._files.size(folder) for folder in [*buckets, *recent] if folder)
-        target = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
-        wanted = max(math.ceil(size / target), 1) if self.bucket_by else 1
+        wanted = self._buckets_for([*buckets, *recent])
         changes = self._scan(recent)
         if rewrite or wanted >= 2 * len(buckets):
             changes, buckets = None, [None] * wanted
@@ -154,11 +152,26 @@ class Table:
         relative = [bucket and bucket.removeprefix(self.path) for bucket in buckets]
         self._files.create_text(f"{folder}/{_BUCKET_LIST}", json.dumps(relative))
 
+    def has_outgrown_buckets(self, batch_id: int) -> bool:
+        """Whether most of a large table lies in batches, which a lookup has to read in full.
+
+        That is never said after a first batch, since a job that runs once has no use for buckets.
+        """
+        if batch_id == 0:
+            return False
+        base, buckets = self._base(batch_id)
+        return self._buckets_for(self._batches_between(base, batch_id)) > max(len(buckets), 1)
+
     def superseded(self, through: int | None = None, with_batches: bool = True) -> list[str]:
         """The folders that reads from batch `through` on, or from now on, do not need."""
         base, buckets = self._base(through)
-        in_use = {_batch_id(bucket) for bucket in buckets if bucket}
-        folders = [self._compaction(n) for n in self._compactions() if n < base and n not in in_use]
+        in_use, folders = {_batch_id(bucket) for bucket in buckets if bucket}, []
+        for older in (number for number in self._compactions() if number < base):
+            if older in in_use:
+                own = (old for old in self._base(older)[1] if old and _batch_id(old) == older)
+                folders += filter(self._files.exists, sorted(set(own).difference(buckets)))
+            else:
+                folders.append(self._compaction(older))
         batches = [n for n in self.batch_ids() if n < base] if with_batches else []
         return folders + [f"{self.path}/{_BATCH}={batch_id}" for batch_id in batches]
 
@@ -181,6 +194,11 @@ class Table:
         relative = json.loads(self._files.read_text(f"{self._compaction(base)}/{_BUCKET_LIST}"))
         return base, [bucket and self.path + bucket for bucket in relative]
 
+    def _buckets_for(self, folders: list[str | None]) -> int:
+        size = sum(self._files.size(folder) for folder in folders if folder and self.bucket_by)
+        target = int(self.spark.conf.get(BUCKET_BYTES_SETTING, str(_DEFAULT_BUCKET_BYTES)))
+        return max(math.ceil(size / target), 1)
+
     def _bucket(self, count: int) -> Column:
         values = [F.col(name).cast(self.schema[name].dataType) for name in self.bucket_by]
         return F.pmod(F.xxhash64(F.lit(0), *values), F.lit(count)).alias(_BUCKET)
@@ -271,10 +289,10 @@ class KeyedTable(Table):
     """A changelog. A batch holds each key at most once, and the newest batch with a key decides.
 
     Rows whose `_deleted` column is true withdraw their key. Null is a key value like any other.
-    With `compact_every`, the table compacts itself after that many batches, into buckets by
-    `bucket_by` or else by all keys, and removes what it has compacted before. One older version
-    stays for readers that are under way. The batches are the changelog's consumers' to read, so
-    they stay too, unless the table `is_private`.
+    With `compact_every`, the table compacts itself after that many batches at the latest, into
+    buckets by `bucket_by` or else by all keys, and removes what it has compacted before. One older
+    version stays for readers that are under way. Consumers may follow the batches, so those stay
+    too, unless the table `is_private`.
     """
 
     def __init__(
@@ -295,7 +313,9 @@ class KeyedTable(Table):
     def write(self, rows: DataFrame, batch_id: int) -> None:
         """Store a batch of changes, unless an earlier attempt already has."""
         super().write(rows, batch_id)
-        if self._compact_every and (batch_id + 1) % self._compact_every == 0:
+        if not self._compact_every:
+            return
+        if (batch_id + 1) % self._compact_every == 0 or self.has_outgrown_buckets(batch_id):
             self.compact(batch_id)
             self.release(batch_id - 1, with_batches=self._is_private)
 

@@ -211,7 +211,7 @@ class _Chain:
         if self._pending:
             closing = last.is_open(previous) & ~last.is_open(current)
             self.output.write(self._pending.read(batch_id).filter(closing), batch_id)
-        if self._job.compacts_after(batch_id):
+        if self._job.compacts_after(batch_id) or self._history.has_outgrown_buckets(batch_id):
             self._compact(views, batch_id, current)
 
     def _compact(self, views: Sequence[View], batch_id: int, watermark: Column | None) -> None:
