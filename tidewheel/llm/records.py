@@ -30,7 +30,7 @@ from tokenizers import Tokenizer
 
 from tidewheel.llm.arrays import bounds_of
 from tidewheel.llm.frames import Scratch, one_row_per_id, uniform
-from tidewheel.llm.texts import slices
+from tidewheel.llm.texts import keep_batches_small, slices
 from tidewheel.llm.vocabulary import (
     WORD_SLICE_BYTES,
     WordMemo,
@@ -70,6 +70,7 @@ def write_token_records(
     executors, on a file system that PyArrow can write to.
     """
     spark = docs.sparkSession
+    keep_batches_small(spark)
     encoder = once_per_worker(spark, partial(_Encoder, read_tokenizer(tokenizer_path), end_id))
     folder = _shard_folder(spark, path)
 
@@ -170,13 +171,15 @@ class _Encoder:
 
     def __init__(self, definition: str, end_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        by_word = is_plain_byte_level(definition)
+        tokenizer = Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        largest = max(end_id, *tokenizer.get_vocab().values())
+        id_lists = pa.list_(pa.uint16() if largest < 1 << 16 else pa.uint32())
         self._end_id = end_id
-        largest = max(end_id, *self._tokenizer.get_vocab().values())
-        self._type = pa.list_(pa.uint16() if largest < 1 << 16 else pa.uint32())
-        self._memo = WordMemo(self._encode) if is_plain_byte_level(definition) else None
+        self._encode = partial(_library_ids, tokenizer, id_lists)
+        self._memo = WordMemo(self._encode) if by_word else None
 
     def __call__(self, texts: pa.Array) -> list[np.ndarray]:
         if self._memo:
@@ -188,13 +191,14 @@ class _Encoder:
         ids = np.insert(encoded.values.to_numpy(), ends, self._end_id)
         return np.split(ids, ends[:-1] + np.arange(1, len(ends)))
 
-    def _encode(self, texts: list[str]) -> pa.Array:
-        parts = [pa.array([], self._type)]
-        for first in range(0, len(texts), _ENCODED_AT_ONCE):
-            some = texts[first : first + _ENCODED_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], self._type))
-        return pa.concat_arrays(parts)
+
+def _library_ids(tokenizer: Tokenizer, id_lists: pa.DataType, texts: list[str]) -> pa.Array:
+    parts = [pa.array([], id_lists)]
+    for first in range(0, len(texts), _ENCODED_AT_ONCE):
+        some = texts[first : first + _ENCODED_AT_ONCE]
+        encodings = tokenizer.encode_batch_fast(some, add_special_tokens=False)
+        parts.append(pa.array([encoding.ids for encoding in encodings], id_lists))
+    return pa.concat_arrays(parts)
 
 
 def _encode(batch: pa.RecordBatch, encoder: _Encoder) -> Iterator[Record]:

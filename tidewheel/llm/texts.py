@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.functions.columns import ColumnLike
@@ -18,9 +18,21 @@ BatchFunction = Callable[[pa.Array], pa.Array]
 # Kinds of character. Letters come first, then what else may be part of a word.
 LOWER, UPPER, IDEOGRAPH, MARK, DIGIT, PUNCTUATION, OTHER, SPACE = range(8)
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 3 << 20
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
+def keep_batches_small(spark: SparkSession) -> None:
+    """Limit Arrow batches to a few megabytes, unless the session has a limit of its own.
+
+    Spark's default of 10,000 rows makes very large batches of documents, and each is held several
+    times outside the heap on its way to Python.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+
 def text_function(
     start_task: Callable[[], BatchFunction], returns: str, slice_bytes: int = 1 << 19
 ) -> Callable[[ColumnLike], Column]:
@@ -36,6 +48,7 @@ def text_function(
             function = function or start_task()
             yield pa.concat_arrays([function(part) for part in slices(batch, slice_bytes)])
 
+    keep_batches_small(SparkSession.active())
     return F.arrow_udf(over_texts, returns)
 
 

@@ -8,13 +8,14 @@ from typing import TypeVar
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 
 Built = TypeVar("Built")
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-# The memo is hashed anew for each slice of texts, so slices must not be much smaller than it.
+# The memo is read through for each slice of texts, so slices must not be much smaller than it.
 WORD_SLICE_BYTES = 4 << 20
 
 _MEMO_BYTES = 16 << 20
@@ -105,10 +106,17 @@ class WordMemo:
         self._results = function([])
 
     def __call__(self, words: pa.Array) -> pa.Array:
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        fresh = self._function(coded.dictionary[known:].to_numpy(zero_copy_only=False).tolist())
-        results = pa.concat_arrays([self._results, fresh])
-        if coded.dictionary.nbytes <= _MEMO_BYTES:
-            self._words, self._results = coded.dictionary, results
-        return results.take(coded.indices[known:])
+        coded = words.dictionary_encode()
+        # The memo is looked up in the batch's words, whose hash table is by far the smaller.
+        in_batch = pc.index_in(self._words, coded.dictionary)
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch.drop_null().to_numpy()] = pc.indices_nonzero(in_batch.is_valid())
+        is_fresh = places < 0
+        fresh = coded.dictionary.filter(is_fresh)
+        places[is_fresh] = len(self._words) + np.arange(len(fresh))
+        computed = self._function(fresh.to_numpy(zero_copy_only=False).tolist())
+        results = pa.concat_arrays([self._results, computed])
+        if self._words.nbytes + fresh.nbytes <= _MEMO_BYTES:
+            self._words, self._results = pa.concat_arrays([self._words, fresh]), results
+        pa.default_memory_pool().release_unused()
+        return results.take(places).take(coded.indices)
