@@ -6,6 +6,7 @@ never read, so restarts neither lose nor double rows and nothing is ever overwri
 
 A compaction merges the batches so far into buckets, one folder each, by the hash of a key. Looking
 up a few keys reads just their buckets, and the next compaction rewrites just those that changed.
+A bucket is sorted by its first time column, so that a scan for recent rows can skip the others.
 """
 
 import json
@@ -236,9 +237,12 @@ class Table:
             rows = encode_records(rows, self.keys, self.layout is Layout.RAW_KEY_RECORDS, *bucket)
         else:
             rows = rows.select("*", *bucket)
+        if bucket:
+            times = [name for name, kind in rows.dtypes if kind == "timestamp"]
+            rows = rows.hint("rebalance", _BUCKET).sortWithinPartitions(_BUCKET, *times[:1])
         self._files.create_folder(folder)
         written = f"{folder}/write_id=w{uuid.uuid4().hex}"
-        (rows.hint("rebalance", _BUCKET) if bucket else rows).write.save(
+        rows.write.save(
             written,
             self.layout.file_format,
             partitionBy=partition_by or None,
