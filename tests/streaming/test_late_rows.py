@@ -9,8 +9,11 @@ from tests.support.feeds import Feed, Recorder
 from tests.support.rows import at, tuples
 from tidewheel.functions.time import HOUR
 from tidewheel.jobs.fraud.alerts import run_fraud_alerts
-from tidewheel.jobs.fraud.features import run_user_spend_expiring_state
-from tidewheel.jobs.fraud.patterns import run_new_device_transactions
+from tidewheel.jobs.fraud.features import (
+    run_transaction_rolling_features,
+    run_user_spend_expiring_state,
+)
+from tidewheel.jobs.fraud.patterns import run_card_testing_sequences, run_new_device_transactions
 from tidewheel.jobs.inventory.replenishment import run_inventory_dashboard
 from tidewheel.jobs.sales.dashboard import run_revenue_by_region, run_sales_dashboard_metrics
 from tidewheel.jobs.web.engagement import run_play_events_per_session
@@ -70,6 +73,19 @@ def test_a_late_payment_is_added_to_the_running_state(spark, tmp_path):
     assert tuples(states.read(), "log_offset", "state_total") == [(1, 1), (2, 7), (3, 5)]
 
 
+def test_a_late_payment_gets_its_own_features_and_counts_in_later_ones(spark, tmp_path):
+    feed = Feed(spark, run_transaction_rolling_features, tmp_path, compact_every=1)
+    feed.send([payment(1, "u", 0, 1), payment(2, "u", 600, 2)])
+    features = feed.send([payment(3, "u", 300, 4)])
+    assert tuples(features.read(), "log_offset", "sum_1h") == [(1, 0), (2, 5), (3, 1)]
+
+
+def test_a_late_charge_completes_a_card_test(spark, tmp_path):
+    feed = Feed(spark, run_card_testing_sequences, tmp_path, compact_every=1)
+    feed.send([payment(1, "u", 0, 1), payment(2, "u", 10, 1), payment(3, "other", 300, 9)])
+    assert tuples(feed.send([payment(4, "u", 20, 900)]).read(), "last_offset") == [(4,)]
+
+
 def test_a_late_payment_from_a_new_device_is_reported(spark, tmp_path):
     def paid_with(offset, second, device):
         return payment(offset, "u", second, 1) | {"device_id": device}

@@ -51,12 +51,15 @@ def run_transaction_rolling_features(
     horizons: Mapping[str, timedelta] = HORIZONS,
     lateness: timedelta | None = LATENESS,
 ) -> KeyedTable:
-    """Keep a feature table with the rolling features of every transaction."""
+    """Keep a feature table with the rolling features of every transaction.
+
+    A transaction's features stay open to late rows for the length of the shortest horizon.
+    """
     view = View(
         lambda rows: rolling_features(rows, horizons),
         scope=["user_id"],
         identity=["log_offset", TIME],
-        horizon=Horizon(TIME, TIME, before=max(horizons.values())),
+        horizon=Horizon(TIME, TIME, before=max(horizons.values()), after=min(horizons.values())),
     )
     stream = read_stream(spark, transactions, schemas.TRANSACTIONS)
     payments = stream.select("log_offset", "user_id", "amount", TIME)

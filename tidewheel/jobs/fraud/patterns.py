@@ -139,12 +139,12 @@ def run_card_testing_sequences(
     within: timedelta = 10 * MINUTE,
     lateness: timedelta | None = LATENESS,
 ) -> KeyedTable:
-    """Report card testing. A late charge that falls inside a match withdraws it."""
+    """Report card testing. A charge up to `within` late can complete a match, or withdraw it."""
     view = View(
         lambda rows: find_charge_sequences(rows, steps, within),
         scope=["user_id"],
         identity=["first_offset"],
-        horizon=Horizon(TIME, "ended_at", before=within),
+        horizon=Horizon(TIME, "ended_at", before=within, after=within),
     )
     stream = _of_known_users(read_stream(spark, transactions, schemas.TRANSACTIONS), "amount")
     return maintain(stream, job, view, time=TIME, lateness=lateness)

@@ -149,7 +149,9 @@ def run_fraud_model_scores(
             TIME,
         )
 
-    view = View(scores, ["user_id"], ["log_offset"], Horizon(TIME, TIME, before=PACE_WINDOW))
+    # A score stays open for one more window, so that a payment that late still gets its own.
+    horizon = Horizon(TIME, TIME, before=PACE_WINDOW, after=PACE_WINDOW)
+    view = View(scores, ["user_id"], ["log_offset"], horizon)
     return maintain(payments, job, view, time=TIME, lateness=lateness)
 
 
