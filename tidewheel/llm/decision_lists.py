@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.functions.columns import first_match
-from tidewheel.llm.frames import uniform
+from tidewheel.llm.frames import bounded_sample
 
 Examples = dict[str, np.ndarray]
 
@@ -65,8 +65,7 @@ class DecisionList:
         """
         values = [F.col(name).cast("double") for name in features]
         labelled = rows.filter(F.col(label).isin(0, 1)).dropna(subset=list(features))
-        chosen = labelled.orderBy(uniform("doc_id", 0), *values, label).limit(max_examples)
-        sample = chosen.select(*values, label).toArrow()
+        sample = bounded_sample(labelled, "doc_id", max_examples).select(*values, label).toArrow()
         examples = {name: sample[name].to_numpy() for name in features}
         return cls(_cover(examples, sample[label].to_numpy() == 0, min_precision, min_support))
 
