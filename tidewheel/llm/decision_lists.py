@@ -59,15 +59,16 @@ class DecisionList:
         """Learn to reject rows whose `label` is 0 and keep those where it is 1.
 
         At most `max_examples` rows are used, chosen by the hash of `doc_id`. A rule must cover
-        `min_support` of them and be right about `min_precision`. Rows with a null label or feature
-        are not used, and equal values are never separated. With no rows, or only one kind of
-        label, the list is empty.
+        `min_support` of them, and one in a thousand, and be right about `min_precision`. Rows with
+        a null label or feature are not used, repeated rows each count, and equal values are never
+        separated. With no rows, or only one kind of label, the list is empty.
         """
         values = [F.col(name).cast("double") for name in features]
         labelled = rows.filter(F.col(label).isin(0, 1)).dropna(subset=list(features))
         sample = bounded_sample(labelled, "doc_id", max_examples).select(*values, label).toArrow()
         examples = {name: sample[name].to_numpy() for name in features}
-        return cls(_cover(examples, sample[label].to_numpy() == 0, min_precision, min_support))
+        support = max(min_support, len(sample) // 1000)
+        return cls(_cover(examples, sample[label].to_numpy() == 0, min_precision, support))
 
     def __str__(self) -> str:
         return "\n".join([*(f"reject if {_describe(rule)}" for rule in self.rules), "else keep"])
