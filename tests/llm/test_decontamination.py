@@ -117,3 +117,11 @@ def test_a_dataset_agrees_with_searching_for_each_item(spark, medium_dir):
     for row in report:
         most = max(len(item & own[row["doc_id"]]) / len(item) for item in items)
         assert most > 0.5 if row["contaminated"] else most < 0.9
+
+
+def test_results_do_not_depend_on_how_the_benchmark_is_cut_into_blocks(spark):
+    items = [prose(f"template{number % 3}", 12) + prose(number, 18) for number in range(24)]
+    texts = [inside([*item[:20], "changed", *item[21:]], n) for n, item in enumerate(items)]
+    docs, table = documents(spark, texts), frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    whole, cut = (by_id(find_leaks(docs, table, LeakRule(block_bytes=n))) for n in (1 << 20, 1500))
+    assert whole == cut and len(whole) >= 22

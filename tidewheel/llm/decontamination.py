@@ -5,14 +5,16 @@ up in a multi-index of the items' fingerprints, and each candidate is then verif
 weighted Jaccard similarity of its word shingles. Items of about the same length share one window
 size, at least four fifths of their own, and each is indexed at every offset of that window.
 
-Words and shingles weigh less the more items contain them, so that the wording of a question
-template proves little. The corpus is not shuffled: blocks of the benchmark travel to it.
+An item's words and shingles weigh less the more items of the whole benchmark contain them, so that
+the wording of a question template proves little. A shingle that the item lacks has full weight.
+The corpus is not shuffled: blocks of the benchmark travel to it.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,12 +23,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidewheel.llm.arrays import bounds_of, distinct_in_runs, find, owners, ranges
-from tidewheel.llm.frames import one_row_per_id, stored, without_ids
+from tidewheel.llm.frames import Scratch, one_row_per_id, stored, without_ids
 from tidewheel.llm.simhash import HammingIndex, SlidingSimHash
 from tidewheel.llm.texts import Texts, Words, list_array, struct_array, text_function, window_hashes
+from tidewheel.operators.joins import stack
 
 _LEAKS = "array<struct<item_id: long, start: long, end: long, distance: long, similarity: double>>"
 _MOST_WORD_WEIGHT = 4
+_MOST_SHINGLE_WEIGHT = 1000
 _WEIGHT_SLOTS = 1 << 18
 _WINDOWS_AT_ONCE = 8192
 _SHINGLES_AT_ONCE = 1 << 19
@@ -37,8 +41,8 @@ class LeakRule:
     """A passage leaks an item if it passes both tests: `radius` in bits, then `min_similarity`.
 
     Items of fewer than `min_words` words occur by chance and are not looked for. The benchmark is
-    searched in blocks of about `block_bytes` of text, one pass over the corpus each; weights are
-    relative to the block.
+    searched in blocks of about `block_bytes` of text, one pass over the corpus each, which changes
+    no result.
     """
 
     radius: int = 11
@@ -71,25 +75,68 @@ def drop_contaminated(
     return without_ids(docs, _leaks(docs, benchmark, rule))
 
 
+class _Block(NamedTuple):
+    """Some `items`, with what the whole benchmark of `n_items` says about their weights.
+
+    `shared` has the `count` of items for each `shingle` of the block that is in more than one.
+    """
+
+    items: pa.Table
+    shared: pa.Table
+    word_weights: np.ndarray
+    n_items: int
+
+    def shingle_weights(self, shingles: np.ndarray) -> np.ndarray:
+        """Whole numbers, so that their sums do not depend on the order of adding."""
+        places = pc.index_in(pa.array(shingles.view(np.int64)), self.shared["shingle"])
+        holders = self.shared["count"].take(places).fill_null(1).to_numpy()
+        return np.ceil(_MOST_SHINGLE_WEIGHT * _rarity(holders, self.n_items))
+
+
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule) -> DataFrame:
-    leaks = None
-    for items in _item_blocks(benchmark, rule.block_bytes):
-        search = text_function(partial(_Searcher, items, rule), _LEAKS)
-        lists = docs.select("doc_id", search("text").alias("leaks"))
+    def search(block: _Block) -> DataFrame:
+        leaks = text_function(partial(_Searcher, block, rule), _LEAKS)("text")
+        lists = docs.select("doc_id", leaks.alias("leaks"))
         # An inner explode would add a size filter, for which Spark searches every text twice.
-        found = lists.select("doc_id", F.inline_outer("leaks")).filter("item_id IS NOT NULL")
-        leaks = stored(found) if leaks is None else leaks.union(stored(found))
-    return leaks
+        return stored(lists.select("doc_id", F.inline_outer("leaks")).filter("item_id IS NOT NULL"))
+
+    with Scratch(docs.sparkSession) as scratch:
+        return stack(*map(search, _blocks(benchmark, rule, scratch)))
 
 
-def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
-    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna()
-    total = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    blocks = max(math.ceil(total / block_bytes), 1)
-    for number in range(blocks):
-        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), blocks) == number).toArrow()
-        distinct = block.group_by(block.column_names).aggregate([])
-        yield distinct.sort_by([("item_id", "ascending"), ("text", "ascending")])
+def _blocks(benchmark: DataFrame, rule: LeakRule, scratch: Scratch) -> Iterator[_Block]:
+    """Spark counts words and shingles over all items, and each block takes the counts it needs."""
+
+    def vocabulary(texts: pa.Array) -> pa.Array:
+        words = _folded_words(pc.utf8_lower(texts))
+        hashes, word_bounds = distinct_in_runs(words.hashes, words.bounds)
+        shingles, bounds = distinct_in_runs(*words.shingles(rule.shingle_words))
+        return struct_array(
+            slot=list_array(word_bounds, _weight_slots(hashes)),
+            shingle=list_array(bounds, shingles.view(np.int64)),
+        )
+
+    def each(name: str, rows: DataFrame) -> DataFrame:
+        return rows.select(F.explode(f"vocabulary.{name}").alias(name))
+
+    lists = text_function(lambda: vocabulary, "slot array<long>, shingle array<long>")("text")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").dropna().distinct()
+    items = scratch.store(items.withColumn("vocabulary", lists))
+    n_items, n_bytes = items.agg(F.count("*"), F.sum(F.octet_length("text"))).first()
+    by_slot = each("slot", items).groupBy("slot").count().toArrow()
+    holders = np.bincount(by_slot["slot"].to_numpy(), by_slot["count"].to_numpy(), _WEIGHT_SLOTS)
+    word_weights = np.ceil(_MOST_WORD_WEIGHT * _rarity(holders, n_items)).astype(np.uint8)
+    shared = scratch.store(each("shingle", items).groupBy("shingle").count().filter("count > 1"))
+
+    n_blocks = math.ceil((n_bytes or 1) / rule.block_bytes)
+    for number in range(n_blocks):
+        block = items.filter(F.pmod(F.xxhash64("item_id", "text"), n_blocks) == number)
+        own = shared.join(each("shingle", block), "shingle", "left_semi").toArrow()
+        yield _Block(block.select("item_id", "text").toArrow(), own, word_weights, n_items)
+
+
+def _weight_slots(hashes: np.ndarray) -> np.ndarray:
+    return hashes.view(np.int64) & (_WEIGHT_SLOTS - 1)
 
 
 def _window_size(n_words: int) -> int:
@@ -108,47 +155,47 @@ def _folded_words(lowered: pa.Array) -> Words:
 
 def _rarity(holders: np.ndarray, n_items: int) -> np.ndarray:
     """1 for what at most one item has, falling towards 0 for what all of them have."""
-    return np.log((n_items + 1) / np.maximum(holders, 1)) / np.log(n_items + 1)
+    return np.log((n_items + 2) / np.maximum(holders, 1)) / np.log(n_items + 2)
 
 
-class _ItemShingles:
-    """The weighted shingles of the items, against which passages are compared exactly."""
+class _WeightedShingles:
+    """Runs of `counts` weighted shingles: the targets with which passages are compared exactly."""
 
-    def __init__(self, words: Words, size: int) -> None:
-        shingles, bounds = words.shingles(size)
-        item, n_items = owners(np.diff(bounds)), len(bounds) - 1
+    def __init__(self, shingles: np.ndarray, counts: np.ndarray, block: _Block) -> None:
+        target = owners(counts)
         self._known, numbers = np.unique(shingles, return_inverse=True)
-        self._keys, self._counts = np.unique(item * len(self._known) + numbers, return_counts=True)
-        holders = np.bincount(self._keys % len(self._known))
-        # The extra last weight is that of a shingle that no item has.
-        self._weights = np.ceil(1000 * _rarity(np.append(holders, 0), n_items))
-        self._totals = np.bincount(item, self._weights[numbers], n_items)
-
-    def similarity(self, shingles: np.ndarray, counts: np.ndarray, items: np.ndarray) -> np.ndarray:
-        """Weighted multiset Jaccard similarity of each run of `counts` shingles to its item."""
-        passage, numbers = owners(counts), find(self._known, shingles)
-        totals = np.bincount(passage, self._weights[numbers], len(items))
-        keys = (passage * len(self._known) + numbers)[numbers >= 0]
+        keys = target * len(self._known) + numbers
+        self._keys, self._counts = np.unique(keys, return_counts=True)
+        self._weights = block.shingle_weights(self._known)
+        self._totals = np.bincount(target, self._weights[numbers], len(counts))
+
+    def similarity(
+        self, shingles: np.ndarray, counts: np.ndarray, targets: np.ndarray
+    ) -> np.ndarray:
+        """Weighted multiset Jaccard similarity of each run of `counts` shingles to its target."""
+        numbers = find(self._known, shingles)
+        keys = (owners(counts) * len(self._known) + numbers)[numbers >= 0]
         keys, repeats = np.unique(keys, return_counts=True)
         passage, numbers = np.divmod(keys, len(self._known))
-        places = find(self._keys, items[passage] * len(self._known) + numbers)
+        places = find(self._keys, targets[passage] * len(self._known) + numbers)
+        weights = np.where(places >= 0, self._weights[numbers], _MOST_SHINGLE_WEIGHT)
         common = np.where(places >= 0, np.minimum(repeats, self._counts[places]), 0)
-        shared = np.bincount(passage, common * self._weights[numbers], len(items))
-        return shared / (totals + self._totals[items] - shared)
+        shared = np.bincount(passage, common * weights, len(targets))
+        discount = np.bincount(passage, repeats * (_MOST_SHINGLE_WEIGHT - weights), len(targets))
+        return shared / (_MOST_SHINGLE_WEIGHT * counts - discount + self._totals[targets] - shared)
 
 
 class _Searcher:
-    def __init__(self, items: pa.Table, rule: LeakRule) -> None:
-        # A blank item is never looked for, and gives even an empty block defined weights.
-        texts = pa.array([*items["text"].to_pylist(), ""], pa.string())
+    def __init__(self, block: _Block, rule: LeakRule) -> None:
+        # A blank item is never looked for, and gives even an empty block a batch of texts.
+        texts = pa.array([*block.items["text"].to_pylist(), ""], pa.string())
         words = _folded_words(pc.utf8_lower(texts))
+        shingles, bounds = words.shingles(rule.shingle_words)
         self._rule = rule
-        self._item_ids = items["item_id"].to_numpy()
+        self._word_weights = block.word_weights
+        self._item_ids = block.items["item_id"].to_numpy()
         self._lengths = np.diff(words.bounds)
-        self._shingles = _ItemShingles(words, rule.shingle_words)
-        slots = distinct_in_runs(words.hashes, words.bounds)[0].view(np.int64) % _WEIGHT_SLOTS
-        rarity = _rarity(np.bincount(slots, minlength=_WEIGHT_SLOTS), len(texts))
-        self._word_weights = np.ceil(_MOST_WORD_WEIGHT * rarity).astype(np.uint8)
+        self._shingles = _WeightedShingles(shingles, np.diff(bounds), block)
 
         self._indexes = {}
         wanted = np.flatnonzero(self._lengths >= rule.min_words)
@@ -186,7 +233,7 @@ class _Searcher:
         return list_array(np.searchsorted(text[best], np.arange(len(texts) + 1)), leaks)
 
     def _simhash(self, hashes: np.ndarray, longest: int) -> SlidingSimHash:
-        weights = self._word_weights.take(hashes.view(np.int64) & (_WEIGHT_SLOTS - 1))
+        weights = self._word_weights.take(_weight_slots(hashes))
         return SlidingSimHash(hashes, weights, longest * _MOST_WORD_WEIGHT)
 
     def _candidates(self, words: Words) -> np.ndarray:
