@@ -16,7 +16,7 @@ from tidewheel.llm.decontamination import drop_contaminated
 from tidewheel.llm.frames import Scratch, one_row_per_id, stored, with_ids
 from tidewheel.llm.jaccard import drop_near_duplicates
 from tidewheel.llm.language import keep_identified
-from tidewheel.llm.queries import balanced_mix, export_tokens, fit_language_model
+from tidewheel.llm.queries import LEAK_RULE, balanced_mix, export_tokens, fit_language_model
 from tidewheel.replay import table_path
 from tidewheel.session import build_session, scratch_path, spread
 
@@ -35,8 +35,8 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain an item of the dataset's benchmark. Empty texts stay."""
-    return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+    """Drop documents that contain a benchmark item, or thirteen words of one. Empty texts stay."""
+    return drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")), LEAK_RULE)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,4 +1,6 @@
+import math
 import re
+from collections import Counter
 from random import Random
 
 import numpy as np
@@ -15,7 +17,7 @@ from tests.llm.corpus import (
 )
 from tests.support.rows import frame, read_rows, records, tuples
 from tidewheel.llm.decontamination import LeakRule, drop_contaminated, find_leaks
-from tidewheel.llm.queries import benchmark_leaks
+from tidewheel.llm.queries import LEAK_RULE, benchmark_leaks
 from tidewheel.llm.simhash import HammingIndex, SlidingSimHash
 
 ITEMS = [prose(f"item{length}", length) for length in (5, 6, 13, 20, 37, 59, 64, 300)]
@@ -85,11 +87,12 @@ def test_disguised_copies_are_found_and_clean_texts_left_alone(spark, benchmark)
     assert found == [(0, 4, 1.0), (1, 4, 32 / 38), (2, 4, 32 / 38), (3, 4, 1.0)]
 
 
-def test_a_template_that_all_items_share_is_no_leak(spark):
+@pytest.mark.parametrize("rule", [LeakRule(), LEAK_RULE])
+def test_a_template_that_all_items_share_is_no_leak(spark, rule):
     template = prose("template", 24)
     items = [(number, " ".join(template + prose(number, 4))) for number in range(30)]
     texts = [inside(template + prose("other", 4)), inside(items[7][1].split())]
-    leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, items))
+    leaks = find_leaks(documents(spark, texts), frame(spark, BENCHMARK, items), rule)
     assert tuples(leaks, "doc_id", "item_id") == [(1, 7)]
 
 
@@ -125,3 +128,57 @@ def test_results_do_not_depend_on_how_the_benchmark_is_cut_into_blocks(spark):
     docs, table = documents(spark, texts), frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
     whole, cut = (by_id(find_leaks(docs, table, LeakRule(block_bytes=n))) for n in (1 << 20, 1500))
     assert whole == cut and len(whole) >= 22
+
+
+def test_thirteen_words_of_an_item_are_an_excerpt_and_twelve_are_not(spark, benchmark):
+    item, long = ITEMS[4], ITEMS[7]
+    dirty = [inside(item), inside(item[:13]), inside(item[-13:]).upper(), inside(long[100:140])]
+    clean = [
+        inside(item[5:17]),
+        inside([*item[:7], "changed", *item[8:15]]),
+        inside(item[:13][::-1]),
+        " ".join(item[:7]),
+        " ".join(item[7:14]),
+        *ODD_TEXTS,
+    ]
+    docs = frame(spark, DOCUMENTS, enumerate(dirty + clean)).coalesce(1)
+    found = by_id(find_leaks(docs, benchmark, LEAK_RULE))
+    outcomes = {number: (leak["item_id"], leak["is_excerpt"]) for number, leak in found.items()}
+    assert outcomes == {0: (4, False), 1: (4, True), 2: (4, True), 3: (7, True)}
+    assert dirty[3][found[3]["start"] : found[3]["end"]] == " ".join(long[100:113])
+
+
+def test_edited_items_are_found_nearly_as_well_as_by_comparing_every_window(spark, medium_dir):
+    def shingles(terms):
+        return Counter(zip(terms, terms[1:], terms[2:]))
+
+    rows = read_rows(medium_dir, "benchmark")
+    items = [re.findall(r"[^\W_]+", row["text"].casefold()) for row in rows]
+    holders = Counter(shingle for item in items for shingle in shingles(item))
+
+    def similarity(passage, item):
+        def weight(shingle):
+            count = holders[shingle] if shingle in item else 1
+            return math.ceil(1000 * (1 - math.log(count, len(items) + 2)))
+
+        shared, either = (passage & item).elements(), (passage | item).elements()
+        return sum(map(weight, shared)) / sum(map(weight, either))
+
+    random, texts, expected = Random(0), [], {}
+    for number, item in enumerate(items * 12):
+        edited = list(item)
+        for place in random.sample(range(len(item)), random.randint(1, 1 + len(item) // 8)):
+            edited[place] = random.choice(["", f"other{place}", f"{item[place]} more{place}"])
+        texts.append(inside(edited, number, margin=10))
+        terms = texts[-1].split()
+        windows = (terms[at : at + len(item)] for at in range(len(terms) - len(item) + 1))
+        best = max(similarity(shingles(window), shingles(item)) for window in windows)
+        if best >= LEAK_RULE.min_similarity:
+            expected[number, number % len(items)] = best
+
+    table = frame(spark, BENCHMARK, enumerate(map(" ".join, items)))
+    leaks = records(find_leaks(documents(spark, texts), table, LEAK_RULE))
+    found = {(leak["doc_id"], leak["item_id"]): leak for leak in leaks}
+    whole = {pair for pair, leak in found.items() if not leak["is_excerpt"]}
+    assert len(found.keys() & expected.keys()) >= 0.9 * len(expected) > 300
+    assert all(found[pair]["similarity"] <= expected[pair] + 1e-9 for pair in whole)

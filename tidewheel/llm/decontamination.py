@@ -4,6 +4,7 @@ A window as long as an item slides over every document, one word at a time. Its
 up in a multi-index of the items' fingerprints, and each candidate is then verified by the exact
 weighted Jaccard similarity of its word shingles. Items of about the same length share one window
 size, at least four fifths of their own, and each is indexed at every offset of that window.
+Excerpts of the items can be looked for in the same way, which finds an item quoted in part.
 
 An item's words and shingles weigh less the more items of the whole benchmark contain them, so that
 the wording of a question template proves little. A shingle that the item lacks has full weight.
@@ -22,13 +23,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidewheel.llm.arrays import bounds_of, distinct_in_runs, find, owners, ranges
+from tidewheel.llm.arrays import bounds_of, distinct_in_runs, find, mix, owners, ranges
 from tidewheel.llm.frames import Scratch, one_row_per_id, stored, without_ids
 from tidewheel.llm.simhash import HammingIndex, SlidingSimHash
 from tidewheel.llm.texts import Texts, Words, list_array, struct_array, text_function, window_hashes
 from tidewheel.operators.joins import stack
 
-_LEAKS = "array<struct<item_id: long, start: long, end: long, distance: long, similarity: double>>"
+_LEAKS = """array<struct<
+    item_id: long, start: long, end: long, distance: long, similarity: double, is_excerpt: boolean
+>>"""
 _MOST_WORD_WEIGHT = 4
 _MOST_SHINGLE_WEIGHT = 1000
 _WEIGHT_SLOTS = 1 << 18
@@ -40,6 +43,9 @@ _SHINGLES_AT_ONCE = 1 << 19
 class LeakRule:
     """A passage leaks an item if it passes both tests: `radius` in bits, then `min_similarity`.
 
+    With `excerpt_words`, so many consecutive words of an item are a leak as well, if none of them
+    is changed and their shingles average at least half the full weight, as a template's do not.
+
     Items of fewer than `min_words` words occur by chance and are not looked for. The benchmark is
     searched in blocks of about `block_bytes` of text, one pass over the corpus each, which changes
     no result.
@@ -50,19 +56,25 @@ class LeakRule:
     min_similarity: float = 0.5
     min_words: int = 5
     block_bytes: int = 1 << 20
+    excerpt_words: int | None = None
 
     def __post_init__(self) -> None:
         if not 1 <= self.shingle_words <= self.min_words or self.radius < 0:
             raise ValueError("shingles need 1 to min_words words, and the radius is not negative")
+        if self.excerpt_words is not None and self.excerpt_words < self.min_words:
+            raise ValueError("an excerpt needs at least min_words words")
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
     """One row for each document and item of `benchmark` (`item_id`, `text`) that it contains.
 
     The columns are `doc_id`, `item_id`, `start` and `end` (code points) of the most similar
-    passage, the first on a tie, with its Hamming `distance` and its `similarity`. Null and empty
-    texts, on either side, match nothing, and so does an empty table. Rows without an id are left
-    out, documents that share an id count once, as do repeated items, and other columns are ignored.
+    passage, the first on a tie, with its Hamming `distance` and its `similarity`. An excerpt is
+    reported, with `is_excerpt`, only where the whole item is not found.
+
+    Null and empty texts, on either side, match nothing, and so does an empty table. Rows without an
+    id are left out, documents that share an id count once, as do repeated items, and other columns
+    are ignored.
     """
     return _leaks(one_row_per_id(docs.select("doc_id", "text")), benchmark, rule)
 
@@ -158,6 +170,21 @@ def _rarity(holders: np.ndarray, n_items: int) -> np.ndarray:
     return np.log((n_items + 2) / np.maximum(holders, 1)) / np.log(n_items + 2)
 
 
+def _excerpt_starts(words: Words, shingle_weights: np.ndarray, rule: LeakRule) -> np.ndarray:
+    """The first word of each excerpt that weighs enough. One that an item repeats counts once."""
+    if rule.excerpt_words is None:
+        return np.empty(0, np.int64)
+    counts = np.maximum(np.diff(words.bounds) - rule.excerpt_words + 1, 0)
+    starts = ranges(words.bounds[:-1], counts)
+    contents = window_hashes(words.hashes, rule.excerpt_words)[starts]
+    keys = contents + mix(owners(counts).astype(np.uint64))
+    starts = starts[np.unique(keys, return_index=True)[1]]
+    n_shingles = rule.excerpt_words - rule.shingle_words + 1
+    before = np.cumulative_sum(shingle_weights, include_initial=True)
+    weights = before[starts + n_shingles] - before[starts]
+    return starts[2 * weights >= n_shingles * _MOST_SHINGLE_WEIGHT]
+
+
 class _WeightedShingles:
     """Runs of `counts` weighted shingles: the targets with which passages are compared exactly."""
 
@@ -186,41 +213,53 @@ class _WeightedShingles:
 
 
 class _Searcher:
+    """Looks for targets, which are runs of an item's words: the whole item, and its excerpts."""
+
     def __init__(self, block: _Block, rule: LeakRule) -> None:
         # A blank item is never looked for, and gives even an empty block a batch of texts.
         texts = pa.array([*block.items["text"].to_pylist(), ""], pa.string())
         words = _folded_words(pc.utf8_lower(texts))
-        shingles, bounds = words.shingles(rule.shingle_words)
+        shingles = window_hashes(words.hashes, rule.shingle_words)
+        n_words = np.diff(words.bounds)
+        wanted = np.flatnonzero(n_words >= rule.min_words)
+        excerpts = _excerpt_starts(words, block.shingle_weights(shingles), rule)
+        firsts = np.concatenate([words.bounds[wanted], excerpts])
+
         self._rule = rule
         self._word_weights = block.word_weights
         self._item_ids = block.items["item_id"].to_numpy()
-        self._lengths = np.diff(words.bounds)
-        self._shingles = _WeightedShingles(shingles, np.diff(bounds), block)
-
-        self._indexes = {}
-        wanted = np.flatnonzero(self._lengths >= rule.min_words)
-        sizes = np.array([_window_size(length) for length in self._lengths[wanted]], int)
-        for size in np.unique(sizes).tolist():
-            members = wanted[sizes == size]
+        self._items = owners(n_words)[firsts]
+        self._is_excerpt = np.arange(len(firsts)) >= len(wanted)
+        self._lengths = np.where(self._is_excerpt, rule.excerpt_words or 0, n_words[self._items])
+        counts = self._lengths - rule.shingle_words + 1
+        self._shingles = _WeightedShingles(shingles[ranges(firsts, counts)], counts, block)
+
+        sizes = self._lengths.copy()
+        sizes[: len(wanted)] = [_window_size(length) for length in n_words[wanted]]
+        radii = np.where(self._is_excerpt, 0, rule.radius)
+        self._indexes = []
+        for size, radius in sorted({*zip(sizes.tolist(), radii.tolist())}):
+            members = np.flatnonzero((sizes == size) & (radii == radius))
             lengths = self._lengths[members]
-            hashes = words.hashes[ranges(words.bounds[members], lengths)]
             counts = lengths - size + 1
-            inside = ranges(bounds_of(lengths)[:-1], counts)
-            index = HammingIndex(self._simhash(hashes, size).windows(size)[inside], rule.radius)
-            offsets = ranges(np.zeros_like(counts), counts)
-            self._indexes[size] = index, np.repeat(members, counts), offsets
+            hashes = words.hashes[ranges(firsts[members], lengths)]
+            fingerprints = self._fingerprints(hashes, size)[ranges(bounds_of(lengths)[:-1], counts)]
+            entries = np.repeat(members, counts), ranges(np.zeros_like(counts), counts)
+            self._indexes.append((size, HammingIndex(fingerprints, radius), *entries))
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         lowered = pc.utf8_lower(texts)
         words = _folded_words(lowered)
-        text, item, start, distance = self._candidates(words)
-        end = np.minimum(start + self._lengths[item], words.bounds[text + 1])
+        text, target, start, distance = self._candidates(words)
+        end = np.minimum(start + self._lengths[target], words.bounds[text + 1])
         start = np.maximum(start, words.bounds[text])
-        similarity = self._verify(words, start, end, item)
+        similarity = self._verify(words, start, end, target)
 
-        order = np.lexsort((distance, start, -similarity, item, text))
-        order = order[similarity[order] >= self._rule.min_similarity]
-        best = order[np.unique((text * len(self._lengths) + item)[order], return_index=True)[1]]
+        item, is_excerpt = self._items[target], self._is_excerpt[target]
+        is_leak = similarity >= np.where(is_excerpt, 1.0, self._rule.min_similarity)
+        order = np.lexsort((distance, start, -similarity, is_excerpt, item, text))
+        order = order[is_leak[order]]
+        best = order[np.unique((text * len(self._item_ids) + item)[order], return_index=True)[1]]
         places = np.stack([words.starts[start[best]], words.ends[end[best] - 1]])
         starts, ends = Texts(lowered).code_point_offsets(places)
         leaks = struct_array(
@@ -229,36 +268,42 @@ class _Searcher:
             end=ends,
             distance=distance[best],
             similarity=similarity[best],
+            is_excerpt=is_excerpt[best],
         )
         return list_array(np.searchsorted(text[best], np.arange(len(texts) + 1)), leaks)
 
-    def _simhash(self, hashes: np.ndarray, longest: int) -> SlidingSimHash:
-        weights = self._word_weights.take(_weight_slots(hashes))
-        return SlidingSimHash(hashes, weights, longest * _MOST_WORD_WEIGHT)
+    def _stretches(self, hashes: np.ndarray, longest: int) -> Iterator[tuple[int, SlidingSimHash]]:
+        """Overlapping parts of a sequence, which bound the memory, and where each starts."""
+        for first in range(0, len(hashes), _WINDOWS_AT_ONCE):
+            stretch = hashes[first : first + _WINDOWS_AT_ONCE + longest]
+            weights = self._word_weights.take(_weight_slots(stretch))
+            yield first, SlidingSimHash(stretch, weights, longest * _MOST_WORD_WEIGHT)
+
+    def _fingerprints(self, hashes: np.ndarray, size: int) -> np.ndarray:
+        parts = self._stretches(hashes, size)
+        return np.concatenate([simhash.windows(size)[:_WINDOWS_AT_ONCE] for _, simhash in parts])
 
     def _candidates(self, words: Words) -> np.ndarray:
-        """Four rows: text, item, the word at which the item would start, and distance."""
+        """Four rows: text, target, the word at which the target would start, and distance."""
         found = [np.empty((4, 0), np.int64)]
-        longest = max(self._indexes, default=0)
-        for first in range(0, len(words.hashes), _WINDOWS_AT_ONCE):
-            stretch = words.hashes[first : first + _WINDOWS_AT_ONCE + longest]
-            simhash = self._simhash(stretch, longest)
-            for size, (index, items, offsets) in self._indexes.items():
+        longest = max((size for size, *_ in self._indexes), default=0)
+        for first, simhash in self._stretches(words.hashes, longest):
+            for size, index, targets, offsets in self._indexes:
                 window, entry, distance = index.search(simhash.windows(size)[:_WINDOWS_AT_ONCE])
                 if len(window):
                     start = first + window
                     text = np.searchsorted(words.bounds, start, "right") - 1
-                    rows = np.stack([text, items[entry], start - offsets[entry], distance])
+                    rows = np.stack([text, targets[entry], start - offsets[entry], distance])
                     found.append(rows[:, start + size <= words.bounds[text + 1]])
         return np.unique(np.hstack(found), axis=1)
 
     def _verify(
-        self, words: Words, start: np.ndarray, end: np.ndarray, item: np.ndarray
+        self, words: Words, start: np.ndarray, end: np.ndarray, target: np.ndarray
     ) -> np.ndarray:
         shingles = window_hashes(words.hashes, self._rule.shingle_words)
         counts = end - start - self._rule.shingle_words + 1
-        similarity = np.empty(len(item))
-        for part in np.array_split(np.arange(len(item)), 1 + counts.sum() // _SHINGLES_AT_ONCE):
+        similarity = np.empty(len(target))
+        for part in np.array_split(np.arange(len(target)), 1 + counts.sum() // _SHINGLES_AT_ONCE):
             passages = shingles[ranges(start[part], counts[part])]
-            similarity[part] = self._shingles.similarity(passages, counts[part], item[part])
+            similarity[part] = self._shingles.similarity(passages, counts[part], target[part])
         return similarity

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewheel.llm.decision_lists import DecisionList
-from tidewheel.llm.decontamination import find_leaks
+from tidewheel.llm.decontamination import LeakRule, find_leaks
 from tidewheel.llm.frames import fold_of, stored
 from tidewheel.llm.jaccard import similarity_classes
 from tidewheel.llm.kernel_ridge import KernelClassifier
@@ -25,6 +25,7 @@ from tidewheel.session import scratch_path, spread
 
 MIX_TARGETS = {"source": Flatten(0.7), "lang": Flatten(0.7), "topic": Flatten(0.5)}
 MIX_BUDGET = 0.5
+LEAK_RULE = LeakRule(excerpt_words=13)
 TOKEN_LIMIT = 512
 END_OF_DOCUMENT = 2
 MIN_QUALITY_SCORE = 0.7
@@ -50,10 +51,15 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a document contains benchmark items, which, and how closely at most."""
-    leaks = find_leaks(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"))
+    """Whether a document contains benchmark items, which, and how closely at most.
+
+    `n_excerpts` of these items are quoted only in part, for thirteen words or more.
+    """
+    leaks = find_leaks(_documents(spark, data_dir), _table(spark, data_dir, "benchmark"), LEAK_RULE)
     by_document = leaks.groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("items"), F.max("similarity").alias("best")
+        F.sort_array(F.collect_set("item_id")).alias("items"),
+        F.max("similarity").alias("best"),
+        F.count_if("is_excerpt").alias("excerpts"),
     )
     return _ids(spark, data_dir).join(by_document, "doc_id", "left").select(
         "doc_id",
@@ -61,6 +67,7 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce(F.array_size("items"), F.lit(0)).cast("long").alias("n_items"),
         F.concat_ws(",", F.col("items").cast("array<string>")).alias("item_ids"),
         F.coalesce("best", F.lit(0.0)).alias("similarity"),
+        F.zeroifnull("excerpts").alias("n_excerpts"),
     )
 
 
