@@ -77,13 +77,25 @@ def test_the_sample_depends_on_the_seed_alone_and_keeps_its_columns(docs):
     assert tuples(first) != tuples(mixture.sample(docs, seed=1))
 
 
-def test_a_target_out_of_reach_is_reported_and_too_many_strata_refused(docs):
+def test_a_target_out_of_reach_is_reported(docs):
     with pytest.warns(UserWarning, match="cannot meet"):
         mixture = Mixture.fit(docs, {"source": {"spam": 1, "web": 1}}, budget=0.5)
-    assert max(mixture.strata["probability"].to_pylist()) == 1
+    assert max(tuples(mixture.strata, "probability")) == (1,)
     assert mixture.deviation == pytest.approx(0.4, abs=0.02)
-    with pytest.raises(ValueError, match="strata"):
-        Mixture.fit(docs, TARGETS, budget=0.5, max_strata=3)
+
+
+def test_negative_weights_are_refused(docs):
+    with pytest.raises(ValueError, match="negative"):
+        Mixture.fit(docs, {"source": {"web": -1}}, budget=0.5)
+
+
+def test_too_many_strata_to_collect_give_the_same_mixture(docs):
+    local, joined = (Mixture.fit(docs, TARGETS, budget=0.3, local_strata=n) for n in (100, 3))
+    ours, theirs = tuples(joined.strata), tuples(local.strata)
+    assert [row[:-1] for row in ours] == [row[:-1] for row in theirs]
+    assert [row[-1] for row in ours] == pytest.approx([row[-1] for row in theirs], abs=1e-12)
+    assert joined.deviation == pytest.approx(local.deviation, abs=1e-12)
+    assert tuples(joined.sample(docs), "doc_id") == tuples(local.sample(docs), "doc_id")
 
 
 def test_null_counts_missing_ids_and_repeated_rows(spark):

@@ -5,7 +5,8 @@ against each other: more of one source is also more of its languages. Raking fin
 value whose products meet all targets at once and otherwise keep the corpus's proportions. The
 product, capped at 1, is the probability with which each document of that stratum is drawn.
 
-Spark counts the tokens of all documents per stratum. Only that table of counts is fitted.
+Spark counts the tokens of all documents per stratum. Only that table of counts is fitted: in
+memory if it is small, and otherwise by the same sweeps as joins.
 """
 
 import warnings
@@ -14,14 +15,16 @@ from dataclasses import dataclass
 from typing import Self
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tidewheel.llm.frames import uniform
+from tidewheel.llm.frames import Scratch, stored, uniform
+from tidewheel.operators.joins import join_null_safe, stack
 
 _TOLERANCE = 1e-7
 _MAX_SWEEPS = 2000
+_MOST_WEIGHT = 1e100
 
 
 @dataclass(frozen=True)
@@ -43,7 +46,7 @@ class Mixture:
     """
 
     dimensions: tuple[str, ...]
-    strata: pa.Table
+    strata: DataFrame
     deviation: float
 
     @classmethod
@@ -53,34 +56,31 @@ class Mixture:
         targets: Mapping[str, Target],
         budget: float,
         tokens: str = "n_tokens",
-        max_strata: int = 500_000,
+        local_strata: int = 500_000,
     ) -> Self:
         """Fit probabilities that draw the share `budget` of all tokens, split as `targets` says.
 
         Null is a value like any other, and a null or negative token count is 0. The weight of a
         value without tokens goes to the others. No document is drawn twice, so a target can be out
-        of reach; then the nearest fit found is given, with a warning. An empty table has no strata,
-        and more than `max_strata` are an error, which bounds what is collected and broadcast.
+        of reach; then the nearest fit found is given, with a warning. An empty table has no strata.
+        At most `local_strata` are collected and broadcast. More stay in Spark, to the same effect.
         """
         if not 0 < budget <= 1 or not targets:
             raise ValueError("a mixture needs a target, and a budget above 0 and at most 1")
+        explicit = (target for target in targets.values() if not isinstance(target, Flatten))
+        if any(weight < 0 for target in explicit for weight in target.values()):
+            raise ValueError("target weights cannot be negative")
         mass = F.sum(F.greatest(F.col(tokens), F.lit(0)).cast("double"))
-        counted = docs.groupBy(*targets).agg(mass).orderBy(*targets)
-        names = [f"value_{number}" for number in range(len(targets))]
-        strata = counted.toDF(*names, "tokens").limit(max_strata + 1).toArrow()
-        if strata.num_rows > max_strata:
-            raise ValueError(f"over {max_strata} strata: group rare values, or raise max_strata")
-
-        masses, margins = strata["tokens"].to_numpy(), []
-        for name, target in zip(names, targets.values()):
-            coded = strata[name].combine_chunks().dictionary_encode("encode")
-            codes = coded.indices.to_numpy()
-            shares = _shares(target, coded.dictionary.to_pylist(), np.bincount(codes, masses))
-            margins.append((codes, shares))
-        probabilities, deviation = rake(masses, margins, budget)
+        renamed = {f"value_{number}": target for number, target in enumerate(targets.values())}
+        with Scratch(docs.sparkSession) as scratch:
+            counted = scratch.store(docs.groupBy(*targets).agg(mass).toDF(*renamed, "tokens"))
+            if counted.count() <= local_strata:
+                strata, deviation = _fit_in_memory(counted, renamed, budget)
+            else:
+                strata, deviation = _fit_by_joins(counted, renamed, budget, scratch)
         if deviation > 1e-4:
             warnings.warn(f"the corpus cannot meet the targets: one share is {deviation:.1%} off")
-        return cls(tuple(targets), strata.append_column("probability", [probabilities]), deviation)
+        return cls(tuple(targets), strata, deviation)
 
     def draw(self, docs: DataFrame, seed: int = 0, output: str = "mix") -> DataFrame:
         """Every row, with a struct `output` of its `probability` and whether it is `sampled`.
@@ -88,12 +88,12 @@ class Mixture:
         The draw is a hash of `doc_id` and `seed`, so it survives retries and repartitioning, and
         rows with one id, null included, share a fate. A stratum that was not fitted is never drawn.
         """
-        strata = docs.sparkSession.createDataFrame(self.strata)
+        strata = self.strata.toDF(*self.strata.columns)
         same = [docs[name].eqNullSafe(strata[at]) for at, name in enumerate(self.dimensions)]
         probability = F.coalesce(strata["probability"], F.lit(0.0))
         sampled = uniform(docs["doc_id"], seed) < probability
         outcome = F.struct(probability.alias("probability"), sampled.alias("sampled"))
-        return docs.join(F.broadcast(strata), same, "left").select(docs["*"], outcome.alias(output))
+        return docs.join(strata, same, "left").select(docs["*"], outcome.alias(output))
 
     def sample(self, docs: DataFrame, seed: int = 0) -> DataFrame:
         """The rows that `draw` samples, with their own columns only, whatever those are called."""
@@ -120,20 +120,88 @@ def rake(
         before = np.minimum(weights, 1)
         for codes, shares in margins:
             present = reached(codes)
-            factors = np.divide(shares, present, out=np.zeros_like(shares), where=present > 1e-100)
-            weights = np.minimum(weights * factors[codes], 1e100)
+            is_present = present > 1 / _MOST_WEIGHT
+            factors = np.divide(shares, present, out=np.zeros_like(shares), where=is_present)
+            weights = np.minimum(weights * factors[codes], _MOST_WEIGHT)
         deviation = max(np.abs(reached(codes) - shares).max() for codes, shares in margins)
-        if min(deviation, 1e3 * np.abs(np.minimum(weights, 1) - before).max()) < _TOLERANCE:
+        if _is_settled(deviation, np.abs(np.minimum(weights, 1) - before).max()):
             break
     return np.minimum(weights, 1), float(deviation)
 
 
+def _is_settled(deviation: float, movement: float) -> bool:
+    """Whether the targets are met, or a sweep no longer moves any probability."""
+    return min(deviation, 1e3 * movement) < _TOLERANCE
+
+
+def _fit_in_memory(
+    counted: DataFrame, targets: Mapping[str, Target], budget: float
+) -> tuple[DataFrame, float]:
+    strata = counted.orderBy(*targets).toArrow()
+    masses, margins = strata["tokens"].to_numpy(), []
+    for name, target in targets.items():
+        coded = strata[name].combine_chunks().dictionary_encode("encode")
+        codes = coded.indices.to_numpy()
+        shares = _shares(target, coded.dictionary.to_pylist(), np.bincount(codes, masses))
+        margins.append((codes, shares))
+    probabilities, deviation = rake(masses, margins, budget)
+    fitted = strata.append_column("probability", [probabilities])
+    return F.broadcast(counted.sparkSession.createDataFrame(fitted)), deviation
+
+
 def _shares(target: Target, values: list, masses: np.ndarray) -> np.ndarray:
     if isinstance(target, Flatten):
         weights = masses**target.power
     else:
         weights = np.array([target.get(value, 0) for value in values], float)
-    if (weights < 0).any():
-        raise ValueError("target weights cannot be negative")
     weights = np.where(masses > 0, weights, 0.0)
     return weights / (weights.sum() or 1)
+
+
+def _fit_by_joins(
+    counted: DataFrame, targets: Mapping[str, Target], budget: float, scratch: Scratch
+) -> tuple[DataFrame, float]:
+    """The sweeps of `rake` on a table: each step sums one margin and joins it back."""
+    total = counted.agg(F.sum("tokens")).first()[0]
+    if not total:
+        return stored(counted.withColumn("probability", F.lit(float(budget)))), 0.0
+    probability = F.least("weight", F.lit(1.0))
+    reached = F.sum(F.col("tokens") / (budget * total) * probability)
+
+    def rescale(cells: DataFrame, name: str) -> DataFrame:
+        factor = F.when(reached > 1 / _MOST_WEIGHT, F.max(f"{name}_share") / reached).otherwise(0.0)
+        scaled = join_null_safe(cells, cells.groupBy(name).agg(factor.alias("factor")), [name])
+        weight = F.least(F.col("weight") * F.col("factor"), F.lit(_MOST_WEIGHT))
+        return scaled.withColumn("weight", weight).drop("factor")
+
+    def misses(cells: DataFrame, name: str) -> DataFrame:
+        return cells.groupBy(name).agg(F.abs(reached - F.max(f"{name}_share")).alias("miss"))
+
+    cells = counted.withColumn("weight", F.lit(float(budget)))
+    for name, target in targets.items():
+        cells = join_null_safe(cells, _share_table(counted, name, target), [name])
+    for _ in range(_MAX_SWEEPS):
+        cells = cells.withColumn("before", probability)
+        for name in targets:
+            cells = scratch.store(rescale(cells, name))
+        moves = cells.select(F.abs(probability - F.col("before")).alias("move"))
+        progress = stack(moves, *(misses(cells, name) for name in targets))
+        deviation, movement = progress.agg(F.max("miss"), F.max("move")).first()
+        if _is_settled(deviation, movement):
+            break
+    return stored(cells.select(*counted.columns, probability.alias("probability"))), deviation
+
+
+def _share_table(counted: DataFrame, name: str, target: Target) -> DataFrame:
+    """Each value of the column `name`, with its target in `<name>_share`."""
+    values = counted.groupBy(name).agg(F.sum("tokens").alias("mass"))
+    if isinstance(target, Flatten):
+        values = values.withColumn("wanted", F.col("mass") ** target.power)
+    else:
+        columns = StructType([counted.schema[name]]).add("wanted", "double")
+        weights = [(value, float(weight)) for value, weight in target.items()]
+        listed = counted.sparkSession.createDataFrame(weights, columns)
+        values = join_null_safe(values, listed, [name], "left")
+    weight = F.zeroifnull(F.when(F.col("mass") > 0, F.col("wanted")))
+    total = values.agg(F.sum(weight)).first()[0]
+    return values.select(name, (weight / (total or 1)).alias(f"{name}_share"))
