@@ -42,6 +42,7 @@ _UNITS = {"ms": MILLISECOND, "s": SECOND, "m": MINUTE, "h": HOUR, "d": DAY}
 _TOPIC = r"kafka://([^/]+)/([\w.,-]+)(?:\?(.*))?"
 _RECORD_PARTS = "key_column", "key_format", "deleted_column", "time_column"
 _DATABASE_TABLE = r"(jdbc:.+)#([\w.]+)"
+_KEYED_ADDRESS = r"(?s)(.*?)(?:\(([^()]*)\))?"
 
 
 def parse_duration(text: str) -> timedelta:
@@ -80,7 +81,7 @@ def parse_source(text: str) -> Files | KafkaTopic | JdbcTable:
 
 def parse_sink(text: str) -> Sink:
     """A topic or a database table, with its keys in brackets."""
-    address, _, keys = text.removesuffix(")").partition("(")
+    address, keys = re.fullmatch(_KEYED_ADDRESS, text).groups()
     keys = keys.split(",") if keys else []
     if found := re.fullmatch(_TOPIC, address):
         settings = _topic_settings(found[3], ["key_format"])
