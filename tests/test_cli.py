@@ -18,6 +18,12 @@ from tidewheel.sources.jdbc import Database, JdbcTable
 from tidewheel.sources.kafka import KafkaTopic
 
 
+def test_brackets_in_a_database_url_are_not_keys():
+    database = Database("jdbc:oracle:thin:@(DESCRIPTION=(ADDRESS=(HOST=db)))")
+    assert cli.parse_sink(f"{database.url}#totals(a,b)") == JdbcSink(database, "totals", ["a", "b"])
+    assert cli.parse_sink(f"{database.url}#totals") == JdbcSink(database, "totals", [])
+
+
 def test_addresses_and_times():
     database = Database("jdbc:postgresql://db/shop")
     assert cli.parse_source("s3a://lake/clicks") == Files("s3a://lake/clicks")
