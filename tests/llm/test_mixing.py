@@ -104,6 +104,14 @@ def test_null_counts_missing_ids_and_repeated_rows(spark):
     assert tuples(Mixture.fit(odd, {"lang": Flatten(1)}, budget=1).sample(odd)) == rows
 
 
+@pytest.mark.parametrize("n_tokens", [None, 9])
+def test_raking_by_joins_takes_null_values_and_strata_without_tokens(spark, n_tokens):
+    odd = frame(spark, SIZED, [(1, "a", None, 0, -1), (None, None, None, 0, n_tokens)] * 2)
+    targets = {"source": Flatten(0), "lang": {None: 1}}
+    local, joined = (Mixture.fit(odd, targets, budget=0.5, local_strata=n) for n in (100, 0))
+    assert tuples(joined.strata) == tuples(local.strata)
+
+
 def test_topics_follow_vocabulary_and_odd_texts_get_one_too(spark):
     random = Random(2)
     themes = [[f"{word}{theme}xyz" for word in prose(theme, 30)] for theme in range(2)]
