@@ -40,6 +40,15 @@ def test_no_all_pairs_join_single_task_or_python(spark, small_dir, tiny_slices,
     assert not re.search("CartesianProduct|NestedLoopJoin|SinglePartition|Python", plan)
 
 
+def test_health_history_reads_once_and_shuffles_windows_only_when_added_up(
+    spark, small_dir, plan_of
+):
+    plan = plan_of(replays()["equipment_health"](spark, small_dir))
+    assert len(re.findall("ReadSchema: .*sensor_value", plan)) == 1
+    after_windows_are_made = plan.partition("Generate")[0]
+    assert after_windows_are_made.count("Exchange") == 1
+
+
 def test_fraud_detection_reads_only_what_it_needs(spark, small_dir, plan_of):
     tables = (load(spark, small_dir, table) for table in ("transactions", "customers"))
     plan = plan_of(detect_fraud(*tables))

@@ -2,7 +2,7 @@
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidewheel import schemas
@@ -25,6 +25,7 @@ from tidewheel.operators.latest import first_by_key
 from tidewheel.operators.windows import assign_windows, merge_by_pane
 from tidewheel.plans.view import View
 from tidewheel.replay import Replay, load
+from tidewheel.session import task_slots
 from tidewheel.sinks.tables import KeyedTable
 from tidewheel.sources import StreamSource, TableSource, read_stream
 from tidewheel.streaming.job import JobConfig
@@ -40,6 +41,8 @@ STATUS_FLOORS = {"HEALTHY": 80, "DEGRADED": 60, "WARNING": 40}
 _EQUIPMENT = ["asset_id", "asset_type", "device_name"]
 _PLACED_SENSOR = [*SENSOR, "reported_asset_id", "location"]
 _TOTALS = ("value_sum", "value_count", "violations", "critical")
+# The windows of a device that start within one such stretch of time are computed by one task.
+_STRETCH = 12 * WINDOW
 
 
 def judge_readings(readings: DataFrame, devices: DataFrame, thresholds: DataFrame) -> DataFrame:
@@ -63,13 +66,37 @@ def health_history(judged: DataFrame) -> DataFrame:
 
     A violation exactly at a window's end still counts against that window.
     """
+    sensors = _sensor_windows(judged)
+    device = Window.partitionBy("device_id", "stretch", "window_start")
+    violations, critical = (F.sum(name).over(device) for name in ("violations", "critical"))
+    weighted = sensors.select(
+        "*",
+        F.when(violations > 0, violations).alias("weight"),
+        F.when(violations > 0, critical > 0).alias("is_critical"),
+    )
+    return _score(weighted.filter(~F.col("at_end")), "stretch")
+
+
+def _sensor_windows(judged: DataFrame) -> DataFrame:
+    """The totals of each sensor and window, with readings exactly `at_end` in rows of their own.
+
+    Panes are brought together by device and `stretch` before they are repeated for their windows,
+    so the repeats add up where they arise. The number of tasks is given because these wide keys
+    compress so well that tasks sized by their shuffled bytes would hold far too many of them.
+    """
+    tasks = task_slots(judged.sparkSession)
     keys = [*_EQUIPMENT, *_PLACED_SENSOR, "on_boundary"]
-    marked = judged.withColumn("on_boundary", F.col(TIME) == floor_time(TIME, SLIDE))
+    pane = floor_time(TIME, SLIDE)
+    marked = judged.withColumn("on_boundary", F.col(TIME) == pane).repartition(tasks, *keys, pane)
     panes = merge_by_pane(marked, keys, TIME, SLIDE, **{name: F.sum(name) for name in _TOTALS})
-    return _score(
-        _add_up(assign_windows(panes, TIME, WINDOW, SLIDE)),
-        assign_windows(panes, TIME, WINDOW, SLIDE, end_included=True),
+    stretches = assign_windows(panes, TIME, _STRETCH + WINDOW, _STRETCH, name="stretch")
+    together = stretches.repartition(tasks, "device_id", "stretch")
+    windows = (
+        assign_windows(together, TIME, WINDOW, SLIDE, end_included=True)
+        .filter(floor_time("window_start", _STRETCH) == F.col("stretch"))
+        .withColumn("at_end", F.col(TIME) == shift("window_start", WINDOW))
     )
+    return _add_up(windows, "stretch", "at_end")
 
 
 def dashboard_view(as_of: datetime | None = None) -> View:
@@ -89,7 +116,7 @@ def dashboard_view(as_of: datetime | None = None) -> View:
         worst_first = [F.asc_nulls_last(column) for column in order]
         floors = {status: F.col("health_score") >= floor for status, floor in STATUS_FLOORS.items()}
         return (
-            first_by_key(_score(current, current), ["asset_id"], worst_first)
+            first_by_key(_score(_with_violations(current)), ["asset_id"], worst_first)
             .withColumn("status", first_match(floors, default="CRITICAL"))
             .withColumn("last_updated", run_time(as_of))
             .drop("window_start")
@@ -103,35 +130,39 @@ def dashboard_view(as_of: datetime | None = None) -> View:
     )
 
 
-def _add_up(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*_EQUIPMENT, *_PLACED_SENSOR, "window_start").agg(
+def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
+    return rows.groupBy(*_EQUIPMENT, *_PLACED_SENSOR, "window_start", *keys).agg(
         *(F.sum(name).alias(name) for name in _TOTALS)
     )
 
 
-def _score(statistics: DataFrame, judged: DataFrame) -> DataFrame:
-    """Combine per-sensor `statistics` with the violations that `judged` holds for each window."""
+def _with_violations(statistics: DataFrame) -> DataFrame:
+    """Add the `weight` and `is_critical` of each device's violations in the window, if any."""
     troubled = (
-        judged.filter(F.col("violations") > 0)
+        statistics.filter(F.col("violations") > 0)
         .groupBy("device_id", "window_start")
         .agg(
             F.sum("violations").alias("weight"),
             F.bool_or(F.col("critical") > 0).alias("is_critical"),
         )
     )
+    return join_lookup(statistics, troubled, ["device_id", "window_start"], "left")
+
+
+def _score(statistics: DataFrame, *partitioned_by: str) -> DataFrame:
+    """Combine per-sensor `statistics` that carry their device's `weight` and `is_critical`.
+
+    Naming what they are `partitioned_by` besides the device and the window saves a shuffle.
+    """
     weight = F.when(F.col("value_count") > 0, F.coalesce("weight", F.lit(1)))
     kinds = {"temperature": "TEMPERATURE", "vibration": "VIBRATION"}
     weights = {name: F.when(F.col("sensor_type") == kind, weight) for name, kind in kinds.items()}
     mean = ratio("value_sum", "value_count")
 
     group = [*_EQUIPMENT, "location", "window_start"]
-    per_device = (
-        join_lookup(statistics, troubled, ["device_id", "window_start"], "left")
-        .groupBy(*group, "device_id", "is_critical")
-        .agg(
-            *(F.sum(share * mean).alias(f"{name}_sum") for name, share in weights.items()),
-            *(F.sum(share).alias(f"{name}_weight") for name, share in weights.items()),
-        )
+    per_device = statistics.groupBy(*group, *partitioned_by, "device_id", "is_critical").agg(
+        *(F.sum(share * mean).alias(f"{name}_sum") for name, share in weights.items()),
+        *(F.sum(share).alias(f"{name}_weight") for name, share in weights.items()),
     )
 
     def weighted_mean(name: str) -> Column:
