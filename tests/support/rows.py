@@ -10,7 +10,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import Accumulator
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -33,6 +35,18 @@ def frame(spark: SparkSession, schema: str, rows: Iterable[dict | tuple]) -> Dat
     return spark.createDataFrame(arrow_table(schema, rows))
 
 
+def count_reads(rows: DataFrame, column: str) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many values of `column` Spark has computed."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.arrow_udf(rows.schema[column].dataType)
+    def counted(values: pa.Array) -> pa.Array:
+        reads.add(len(values))
+        return values
+
+    return rows.withColumn(column, counted(column)), reads
+
+
 def records(rows: DataFrame | pa.Table) -> list[dict]:
     """Rows as dicts, with times in UTC."""
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
